@@ -183,13 +183,13 @@ def keyed_scan(
     return result
 
 
-def first_rows(df: DataFrame, keys: list[str], order: list[str], row_id: str) -> DataFrame:
-    """Keep, per key, the row that comes first in ``order``; ``row_id`` must be unique.
+def first_rows(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Keep, per key, the row that comes first in ``order`` (unique within a key).
 
-    The choice is an aggregate (with map-side partial aggregation), and the rows
-    are then kept by a semi join on the unique id, so a key with a huge number
-    of copies never lands whole in one task.
+    One aggregate of ``min(struct(order..., other columns...))``: map-side
+    partial aggregation keeps only each task's earliest copy, so a key with
+    an enormous number of copies never lands whole in one task.
     """
-    firsts = df.groupBy(*keys).agg(F.min(F.struct(*[F.col(c) for c in order], F.col(row_id).alias("_kf_id"))).alias("_kf_m"))
-    ids = firsts.select(F.col("_kf_m._kf_id").alias(row_id))
-    return df.join(ids, on=row_id, how="left_semi")
+    others = [c for c in df.columns if c not in keys and c not in order]
+    first = F.min(F.struct(*[F.col(c) for c in order + others])).alias("_kf_m")
+    return df.groupBy(*keys).agg(first).select(*keys, *[F.col("_kf_m")[c].alias(c) for c in order + others])

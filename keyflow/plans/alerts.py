@@ -114,7 +114,7 @@ def spend_threshold_alert(
         .filter(F.col("user_id").isNotNull() & F.col("amount_cents").isNotNull())
         .select("event_id", "user_id", "arrival_ts", "arrival_seq", "amount_cents")
     )
-    firsts = first_rows(rows, ["event_id"], ARRIVAL, "arrival_seq")
+    firsts = first_rows(rows, ["event_id"], ARRIVAL)
     running = keyed_scan(firsts, ["user_id"], ARRIVAL, [scan("total_cents", "sum", "amount_cents")], hot_key_rows)
     crossed = running.filter(F.col("total_cents") >= F.lit(threshold_cents))
     first_cross = crossed.groupBy("user_id").agg(
