@@ -22,8 +22,6 @@ def first_deliveries(rows: DataFrame) -> DataFrame:
     return first_rows(rows, ["event_id"], ["arrival_ts", "arrival_seq"])
 
 
-
-
 def views_per_type_minute(spark: SparkSession, base_dir: str) -> DataFrame:
     """Page views per page type per one-minute event-time window, every delivered row counting.
 
