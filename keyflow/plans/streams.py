@@ -1,0 +1,408 @@
+"""Streaming jobs: stored tables replayed as streams that stop and resume from their checkpoints.
+
+Every job lands its input slice by slice (in arrival order) and restarts the
+query from the same checkpoint after each slice, then returns what its sink
+holds. Sinks are Spark's file sink (exactly once through its commit log) or
+per-batch folders written by ``foreachBatch`` (replaying a batch replaces its
+own folder).
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+
+import pandas as pd
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from keyflow.functions.parse import json_object, utf8_text
+from keyflow.functions.text import normalize_action, word_tokens
+from keyflow.functions.time import hour_start, utc_day
+from keyflow.operators.joins import latest_versions
+from keyflow.plans.dimensions import VERSION_TIEBREAK
+from keyflow.plans.text import sliding_counts
+from keyflow.plans.topics import parsed_views, topic_hourly_counts, view_rows
+from keyflow.session import new_run_dir
+from keyflow.sources.tables import SCHEMAS, read_table
+from keyflow.sources.topics import TEST_TOPICS, decode_records, select_topics
+from keyflow.streaming.dedup import init_store, key_store_sink
+from keyflow.streaming.runner import replay
+from keyflow.streaming.sinks import latest_per_key, read_batches, write_batch
+
+ARRIVAL = ["arrival_ts", "arrival_seq"]
+# Checkpoint cadence for live (unbounded) runs; bounded replays run until caught up instead.
+CHECKPOINT_INTERVAL = "5 seconds"
+
+
+def _run_dirs(spark: SparkSession, job: str) -> tuple[str, str, str]:
+    run = new_run_dir(spark, job)
+    return f"{run}/landing", f"{run}/checkpoint", f"{run}/out"
+
+
+def activity_replay_to_table(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
+    """Replay the activity log in arrival order into a table, unchanged, stopping when caught up."""
+    landing, ckpt, out = _run_dirs(spark, "activity_replay_to_table")
+    table = read_table(spark, base_dir, "activity_log")
+    replay(
+        spark, table, "arrival_ts", landing, ckpt,
+        lambda s: s.writeStream.format("parquet").option("path", out).outputMode("append"),
+        slices=slices,
+    )
+    written = spark.read.schema(SCHEMAS["activity_log"]).parquet(out)
+    return written.select("arrival_seq", "arrival_ts", "event_id", "event_ts", "user_id", "action", "amount_cents")
+
+
+ACTIVITY_REPLAY_TO_TABLE_SQL = """
+SELECT arrival_seq, arrival_ts, event_id, event_ts, user_id, action, amount_cents FROM activity_log
+"""
+
+CONTINUOUS_ACTION_TOTALS = r"""
+SELECT lower(regexp_replace(action, '^\\s+|\\s+$', '')) AS action,
+       count(*) AS events,
+       sum(amount_cents) AS amount_cents
+FROM {view}
+GROUP BY lower(regexp_replace(action, '^\\s+|\\s+$', ''))
+"""
+
+
+def continuous_action_totals_sql(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
+    """A SQL aggregate over the activity stream, published after every micro-batch (update mode)."""
+    landing, ckpt, out = _run_dirs(spark, "continuous_action_totals_sql")
+    view = f"activity_stream_{uuid.uuid4().hex[:8]}"
+
+    def build(stream: DataFrame):
+        stream.createOrReplaceTempView(view)
+        totals = spark.sql(CONTINUOUS_ACTION_TOTALS.format(view=view))
+        return totals.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, out, bid))
+
+    replay(spark, read_table(spark, base_dir, "activity_log"), "arrival_ts", landing, ckpt, build, slices=slices)
+    return latest_per_key(spark, out, ["action"]).select("action", "events", "amount_cents")
+
+
+CONTINUOUS_ACTION_TOTALS_SQL = """
+SELECT lower(trim(action)) AS action, count(*) AS events, CAST(sum(amount_cents) AS BIGINT) AS amount_cents
+FROM activity_log GROUP BY 1
+"""
+
+
+def streaming_word_count_resume(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
+    """Lower-cased word counts over the line stream, updated per batch and resumed after every slice."""
+    landing, ckpt, out = _run_dirs(spark, "streaming_word_count_resume")
+
+    def build(stream: DataFrame):
+        counts = stream.select(F.explode(word_tokens("line")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+        return counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, out, bid))
+
+    replay(spark, read_table(spark, base_dir, "word_lines"), "arrival_ts", landing, ckpt, build, slices=slices)
+    return latest_per_key(spark, out, ["word"]).select("word", "count")
+
+
+STREAMING_WORD_COUNT_RESUME_SQL = """
+SELECT word, count(*) AS count FROM (
+  SELECT unnest(regexp_extract_all(lower(line), '[A-Za-z0-9_]+')) AS word FROM word_lines
+) GROUP BY word
+"""
+
+
+def sliding_word_count(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
+    """Whitespace tokens counted in 5-second windows every second on arrival time, read as a stream.
+
+    Arrival time only grows, so a watermark on it bounds the state without
+    dropping rows; update mode publishes every changed window.
+    """
+    landing, ckpt, out = _run_dirs(spark, "sliding_word_count")
+
+    def build(stream: DataFrame):
+        counts = sliding_counts(stream.withWatermark("arrival_ts", "10 seconds"))
+        return counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, out, bid))
+
+    replay(spark, read_table(spark, base_dir, "word_lines"), "arrival_ts", landing, ckpt, build, slices=slices, max_files_per_trigger=None)
+    return latest_per_key(spark, out, ["word", "window_start"]).select("word", "window_start", "window_end", "count")
+
+
+def sliding_word_count_wall_clock(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
+    """Sliding 5-second word counts on true processing time (the micro-batch clock), as on a live socket.
+
+    Counts depend on when batches run; summed over windows, each token counts five times.
+    """
+    landing, ckpt, out = _run_dirs(spark, "sliding_word_count_wall_clock")
+
+    def build(stream: DataFrame):
+        timed = stream.withColumn("proc_ts", F.current_timestamp())
+        counts = sliding_counts(timed, time_col="proc_ts")
+        return counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, out, bid))
+
+    replay(spark, read_table(spark, base_dir, "word_lines"), "arrival_ts", landing, ckpt, build, slices=slices)
+    return latest_per_key(spark, out, ["word", "window_start"]).select("word", "window_start", "window_end", "count")
+
+
+def line_record_counter(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
+    """Pass every line unchanged to a sink while counting records; the total is read after the job.
+
+    Each batch's count is an ``Observation`` of the rows written, stored next
+    to them under the batch id, so a replayed batch is neither written nor
+    counted twice.
+    """
+    landing, ckpt, out = _run_dirs(spark, "line_record_counter")
+    counters = f"{out}_counters"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        obs = Observation(f"records_{batch_id}")
+        observed = batch.select("line_no", "line").observe(obs, F.count(F.lit(1)).alias("records"))
+        write_batch(observed, f"{out}/lines", batch_id)
+        n = obs.get["records"]
+        write_batch(spark.createDataFrame([(n,)], "records bigint"), counters, batch_id)
+
+    replay(
+        spark, read_table(spark, base_dir, "word_lines"), "arrival_ts", landing, ckpt,
+        lambda s: s.writeStream.foreachBatch(sink), slices=slices,
+    )
+    return read_batches(spark, counters).agg(F.sum("records").cast("bigint").alias("records"))
+
+
+LINE_RECORD_COUNTER_SQL = "SELECT count(*) AS records FROM word_lines"
+
+
+def _activity_dedup_run(
+    spark: SparkSession, base_dir: str, job: str, on_new, store_root: str | None, base: DataFrame | None, slices: int
+) -> str:
+    landing, ckpt, out = _run_dirs(spark, job)
+    store = store_root or f"{out}_keys"
+    init_store(spark, store)
+    run_id = uuid.uuid5(uuid.NAMESPACE_URL, ckpt).hex
+    sink = key_store_sink(spark, store, ARRIVAL, lambda df, bid: on_new(df, bid, out), run_id, base=base)
+    replay(
+        spark, read_table(spark, base_dir, "activity_log"), "arrival_ts", landing, ckpt,
+        lambda s: s.writeStream.foreachBatch(sink), slices=slices, max_files_per_trigger=None,
+    )
+    return out
+
+
+def store_dedup_load(
+    spark: SparkSession, base_dir: str, store_root: str | None = None, slices: int = 3, target: str | None = None
+) -> DataFrame:
+    """Load events not yet in the key store, once each, recording their keys in the store.
+
+    The store is ``seen_keys`` plus the keys this job appends under
+    ``store_root``; a second run against the same store loads nothing.
+    """
+    seen = read_table(spark, base_dir, "seen_keys").select("event_id")
+
+    def on_new(rows: DataFrame, batch_id: int, out: str) -> None:
+        write_batch(rows.select("arrival_seq", "event_id"), target or out, batch_id)
+
+    out = _activity_dedup_run(spark, base_dir, "store_dedup_load", on_new, store_root, seen, slices)
+    return read_batches(spark, target or out, "arrival_seq bigint, event_id string, batch_id int").select("arrival_seq", "event_id")
+
+
+STORE_DEDUP_LOAD_SQL = """
+SELECT arrival_seq, event_id FROM (
+  SELECT arrival_seq, event_id, row_number() OVER (PARTITION BY event_id ORDER BY arrival_ts, arrival_seq) AS rn
+  FROM activity_log
+) WHERE rn = 1 AND event_id NOT IN (SELECT event_id FROM seen_keys)
+"""
+
+
+def deduped_hourly_views(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
+    """Exactly-once page views per page type per event-time hour, first arrivals only, across restarts."""
+
+    def on_new(rows: DataFrame, batch_id: int, out: str) -> None:
+        views = rows.filter((normalize_action() == "view") & F.col("event_ts").isNotNull())
+        counts = views.groupBy("page_type", hour_start("event_ts").alias("hour_start")).agg(F.count(F.lit(1)).alias("views"))
+        write_batch(counts, out, batch_id)
+
+    out = _activity_dedup_run(spark, base_dir, "deduped_hourly_views", on_new, None, None, slices)
+    return (
+        read_batches(spark, out, "page_type string, hour_start timestamp, views bigint, batch_id int")
+        .groupBy("page_type", "hour_start")
+        .agg(F.sum("views").cast("bigint").alias("views"))
+    )
+
+
+DEDUPED_HOURLY_VIEWS_SQL = """
+SELECT page_type, time_bucket(INTERVAL 1 HOUR, event_ts) AS hour_start, count(*) AS views FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrival_ts, arrival_seq) AS rn FROM activity_log
+) WHERE rn = 1 AND lower(trim(action)) = 'view' AND event_ts IS NOT NULL GROUP BY ALL
+"""
+
+
+def _topic_replay(spark: SparkSession, base_dir: str, job: str, build, slices: int) -> str:
+    landing, ckpt, out = _run_dirs(spark, job)
+    replay(spark, read_table(spark, base_dir, "topic_records"), "offset", landing, ckpt, lambda s: build(s, out), slices=slices)
+    return out
+
+
+def topic_single_read(spark: SparkSession, base_dir: str, topic: str = "test", slices: int = 3) -> DataFrame:
+    """Consume one topic from its earliest offsets into an output table exactly once (file sink)."""
+
+    def build(stream: DataFrame, out: str):
+        rows = decode_records(stream.filter(F.col("topic") == topic), keep=("partition", "offset"))
+        return rows.writeStream.format("parquet").option("path", out).outputMode("append")
+
+    out = _topic_replay(spark, base_dir, "topic_single_read", build, slices)
+    return spark.read.parquet(out).select("partition", "offset", "key", "value", "timestamp", "bad_utf8")
+
+
+def topic_pattern_read(spark: SparkSession, base_dir: str, pattern: str = TEST_TOPICS, slices: int = 3) -> DataFrame:
+    """Consume every topic whose whole name matches the pattern, including topics that appear later."""
+
+    def build(stream: DataFrame, out: str):
+        rows = decode_records(select_topics(stream, pattern))
+        return rows.writeStream.format("parquet").option("path", out).outputMode("append")
+
+    out = _topic_replay(spark, base_dir, "topic_pattern_read", build, slices)
+    return spark.read.parquet(out).select("topic", "partition", "offset", "key", "value", "timestamp", "bad_utf8")
+
+
+def topic_hourly_counts_checkpointed(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
+    """Hourly record counts per selected topic, written per batch and resumable from the checkpoint."""
+
+    def build(stream: DataFrame, out: str):
+        counts = topic_hourly_counts(select_topics(stream))
+        return counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, out, bid))
+
+    out = _topic_replay(spark, base_dir, "topic_hourly_counts_checkpointed", build, slices)
+    return latest_per_key(spark, out, ["topic", "hour_start"]).select("topic", "hour_start", "records")
+
+
+def view_topic_to_table(spark: SparkSession, base_dir: str, topic: str = "testViews", slices: int = 3) -> DataFrame:
+    """Page-view records to a typed table partitioned by day, invalid ones to quarantine, per batch."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+    def build(stream: DataFrame, out: str):
+        def sink(batch: DataFrame, batch_id: int) -> None:
+            rows = view_rows(parsed_views(batch.filter(F.col("topic") == topic))).persist()
+            try:
+                valid = rows.filter("valid").withColumn("day", utc_day("event_ts"))
+                write_batch(valid.select("partition", "offset", "page_type", "user_name", "event_ts", "day"), f"{out}/views", batch_id, ["day"])
+                write_batch(rows.filter(~F.col("valid")).select("partition", "offset", "value"), f"{out}/quarantine", batch_id)
+            finally:
+                rows.unpersist()
+
+        return stream.writeStream.foreachBatch(sink)
+
+    out = _topic_replay(spark, base_dir, "view_topic_to_table", build, slices)
+    views = read_batches(spark, f"{out}/views")
+    return views.select("partition", "offset", "page_type", "user_name", "event_ts", F.col("day").cast("date").alias("day"))
+
+
+def even_odd_name_join(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
+    """Split the product stream by id parity and inner-join the branches on name (add-only changelog)."""
+    landing, ckpt, out = _run_dirs(spark, "even_odd_name_join")
+
+    def build(stream: DataFrame):
+        even = stream.filter(F.pmod("product_id", F.lit(2)) == 0).select(
+            F.col("product_id").alias("even_id"), F.col("product_name").alias("even_name")
+        )
+        odd = stream.filter(F.pmod("product_id", F.lit(2)) == 1).select(
+            F.col("product_id").alias("odd_id"), F.col("product_name").alias("odd_name")
+        )
+        pairs = even.join(odd, F.col("even_name") == F.col("odd_name"), "inner").withColumn("is_add", F.lit(True))
+        return pairs.writeStream.format("parquet").option("path", out).outputMode("append")
+
+    replay(spark, read_table(spark, base_dir, "products"), "product_id", landing, ckpt, build, slices=slices)
+    return spark.read.parquet(out).select("even_id", "even_name", "odd_id", "odd_name", "is_add")
+
+
+EVEN_ODD_NAME_JOIN_SQL = """
+SELECT e.product_id AS even_id, e.product_name AS even_name, o.product_id AS odd_id, o.product_name AS odd_name, true AS is_add
+FROM products e JOIN products o ON e.product_name = o.product_name
+WHERE e.product_id % 2 = 0 AND o.product_id % 2 = 1
+"""
+
+
+def profile_lookup_live_refresh(
+    spark: SparkSession, base_dir: str, refresh_seconds: float = 0.0, slices: int = 3
+) -> DataFrame:
+    """Enrich the live activity stream from the profile store, re-read when the cached copy is stale.
+
+    The dimension is re-read at most every ``refresh_seconds`` (0: every
+    micro-batch) and reduced to each user's latest version, so a change in the
+    store reaches the stream without a restart.
+    """
+    landing, ckpt, out = _run_dirs(spark, "profile_lookup_live_refresh")
+    cache: dict[str, object] = {}
+
+    def current_profiles() -> DataFrame:
+        now = time.monotonic()
+        if "df" not in cache or now - cache["at"] >= refresh_seconds:
+            if "df" in cache:
+                cache["df"].unpersist()
+            prof = latest_versions(read_table(spark, base_dir, "user_profiles").dropDuplicates(), ["user_id"], ["updated_at", *VERSION_TIEBREAK])
+            cache["df"] = prof.persist()
+            cache["at"] = now
+        return cache["df"]
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        prof = current_profiles()
+        rows = batch.filter(F.col("user_id").isNotNull()).select("arrival_seq", "user_id")
+        joined = rows.join(prof, "user_id", "left")
+        matched = F.coalesce(~F.col("deleted"), F.lit(False))
+        write_batch(
+            joined.select(
+                "arrival_seq", "user_id", matched.alias("matched"),
+                F.when(matched, F.col("province")).alias("province"),
+                F.when(matched, F.col("city")).alias("city"),
+                F.when(matched, F.col("member_level")).alias("member_level"),
+            ),
+            out, batch_id,
+        )
+
+    replay(
+        spark, read_table(spark, base_dir, "activity_log"), "arrival_ts", landing, ckpt,
+        lambda s: s.writeStream.foreachBatch(sink), slices=slices,
+    )
+    if "df" in cache:
+        cache["df"].unpersist()
+    return read_batches(spark, out).drop("batch_id")
+
+
+PAIR_STATE_SCHEMA = "seq long, qty long, written_ms long"
+PAIR_OUTPUT_SCHEMA = "user_id long, first_seq long, second_seq long, avg_qty long"
+
+
+def _pair_by_processing_time(ttl_ms: int):
+    def fn(key, pdfs, state):
+        waiting = state.get if state.exists else None
+        out = []
+        frames = [p for p in pdfs]
+        rows = pd.concat(frames).sort_values(["arrival_ts", "arrival_seq"]) if frames else pd.DataFrame()
+        for r in rows.itertuples(index=False):
+            now_ms = int(pd.Timestamp(r.proc_ts).value // 1_000_000)
+            if waiting is not None and now_ms - waiting[2] < ttl_ms:
+                total = int(waiting[1]) + int(r.qty)
+                out.append((int(key[0]), int(waiting[0]), int(r.arrival_seq), int(total / 2)))
+                waiting = None
+            else:
+                waiting = (int(r.arrival_seq), int(r.qty), now_ms)
+        if waiting is None:
+            state.remove()
+        else:
+            state.update(waiting)
+        yield pd.DataFrame(out, columns=["user_id", "first_seq", "second_seq", "avg_qty"])
+
+    return fn
+
+
+def pair_average_processing_ttl(spark: SparkSession, base_dir: str, ttl_seconds: int = 10, slices: int = 3) -> DataFrame:
+    """Pair averages per user where a waiting value expires ``ttl_seconds`` of wall-clock processing time after its write.
+
+    Keyed state (the waiting value and when it was written, on the
+    micro-batch clock) is kept by ``applyInPandasWithState``; an expired
+    value is never used, and is replaced by the next row.
+    """
+    landing, ckpt, out = _run_dirs(spark, "pair_average_processing_ttl")
+
+    def build(stream: DataFrame):
+        rows = stream.filter(F.col("user_id").isNotNull() & F.col("qty").isNotNull()).select(
+            "user_id", "arrival_ts", "arrival_seq", "qty", F.current_timestamp().alias("proc_ts")
+        )
+        pairs = rows.groupBy("user_id").applyInPandasWithState(
+            _pair_by_processing_time(ttl_seconds * 1000), PAIR_OUTPUT_SCHEMA, PAIR_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        )
+        return pairs.writeStream.format("parquet").option("path", out).outputMode("append")
+
+    replay(spark, read_table(spark, base_dir, "activity_log"), "arrival_ts", landing, ckpt, build, slices=slices, max_files_per_trigger=None)
+    return spark.read.schema(PAIR_OUTPUT_SCHEMA).parquet(out)
