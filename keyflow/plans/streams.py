@@ -20,7 +20,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from keyflow.functions.parse import json_object, utf8_text
 from keyflow.functions.text import normalize_action, word_tokens
 from keyflow.functions.time import hour_start, utc_day
+from keyflow.operators.bloom import BloomSpec, bloom_words, maybe_seen, merge_words
 from keyflow.operators.joins import latest_versions
+from keyflow.operators.ordered import first_rows
 from keyflow.plans.dimensions import VERSION_TIEBREAK
 from keyflow.plans.text import sliding_counts
 from keyflow.plans.topics import parsed_views, topic_hourly_counts, view_rows
@@ -406,3 +408,55 @@ def pair_average_processing_ttl(spark: SparkSession, base_dir: str, ttl_seconds:
 
     replay(spark, read_table(spark, base_dir, "activity_log"), "arrival_ts", landing, ckpt, build, slices=slices, max_files_per_trigger=None)
     return spark.read.schema(PAIR_OUTPUT_SCHEMA).parquet(out)
+
+
+def _latest_version_before(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    best = None
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("batch_id="):
+            v = int(name.split("=", 1)[1])
+            if v < batch_id and (best is None or v > best):
+                best = v
+    return None if best is None else f"{root}/batch_id={best}"
+
+
+def bloom_screen_dedup(
+    spark: SparkSession, base_dir: str, false_positive_rate: float = 0.001, slices: int = 4
+) -> DataFrame:
+    """Drop redeliveries by screening ids against a Bloom filter of ids seen in earlier micro-batches.
+
+    Within a batch the first arrival of each id is kept exactly; across
+    batches the compact filter replaces an exact key store, so a first
+    delivery is lost only when the filter gives a false positive. The filter
+    is sized for the log's row count at ``false_positive_rate`` and stored as
+    one version per batch (a replayed batch rebuilds its own version).
+    """
+    landing, ckpt, out = _run_dirs(spark, "bloom_screen_dedup")
+    table = read_table(spark, base_dir, "activity_log")
+    spec = BloomSpec.for_items(table.count(), false_positive_rate)
+    filters = f"{out}_filter"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        firsts = first_rows(batch.select("event_id", *ARRIVAL), ["event_id"], ARRIVAL).persist()
+        try:
+            prev = _latest_version_before(spark, filters, batch_id)
+            if prev is None:
+                kept = firsts
+                words = bloom_words(firsts, "event_id", spec)
+            else:
+                old = spark.read.parquet(prev)
+                kept = maybe_seen(firsts, "event_id", "arrival_seq", old, spec).filter(~F.col("maybe_seen"))
+                words = merge_words(old, bloom_words(firsts, "event_id", spec))
+            write_batch(kept.select("arrival_seq", "event_id"), out, batch_id)
+            words.write.mode("overwrite").parquet(f"{filters}/batch_id={batch_id}")
+        finally:
+            firsts.unpersist()
+
+    replay(spark, table, "arrival_ts", landing, ckpt, lambda s: s.writeStream.foreachBatch(sink), slices=slices, max_files_per_trigger=None)
+    return read_batches(spark, out, "arrival_seq bigint, event_id string, batch_id int").select("arrival_seq", "event_id")

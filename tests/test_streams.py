@@ -57,3 +57,26 @@ def test_wall_clock_jobs_keep_their_laws(spark, sf_dir):
     rows = rows_of(pairs)
     assert len({r[2] for r in rows}) == len(rows)
     assert all(r[1] != r[2] for r in rows)
+
+
+def test_bloom_screen_keeps_guarantees(spark, sf_dir):
+    from keyflow.plans.visitors import DEDUP_REDELIVERIES_SQL
+    from tests.oracle import duck
+
+    exact = {(r[0], r[1]) for r in duck(sf_dir, DEDUP_REDELIVERIES_SQL)}
+    got = rows_of(streams.bloom_screen_dedup(spark, sf_dir))
+    ids = [r[1] for r in got]
+    assert len(ids) == len(set(ids))
+    assert set(got) <= exact
+    assert len(exact) - len(got) <= 0.01 * len(exact)
+
+
+def test_bloom_filter_has_no_false_negatives(spark):
+    from keyflow.operators.bloom import BloomSpec, bloom_words, maybe_seen
+
+    spec = BloomSpec.for_items(500, 0.01)
+    seen = spark.range(0, 500).select(F.col("id").cast("string").alias("k"))
+    probe = spark.range(0, 1000).select(F.col("id").alias("rid"), F.col("id").cast("string").alias("k"))
+    flags = {r.rid: r.maybe_seen for r in maybe_seen(probe, "k", "rid", bloom_words(seen, "k", spec), spec).collect()}
+    assert all(flags[i] for i in range(500))
+    assert sum(flags[i] for i in range(500, 1000)) <= 25
