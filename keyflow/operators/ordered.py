@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from keyflow.session import materialize
+
 # Keys with more rows than this are split into slices of about this many rows.
 HOT_KEY_ROWS = 1_000_000
 
@@ -89,12 +91,17 @@ def keyed_scan(
     order: list[str] | tuple[str, ...],
     scans: list[Scan],
     hot_key_rows: int = HOT_KEY_ROWS,
+    materialize_input: bool = False,
 ) -> DataFrame:
     """Add running values per key in ``order`` (ascending, unique within a key).
 
     ``keys`` may be empty for one scan over all rows; that single key is then
-    sliced like any other hot key.
+    sliced like any other hot key. The input is read three times (key sizes,
+    windows, slice totals); pass ``materialize_input`` when it is expensive
+    to compute, so it is stored once instead.
     """
+    if materialize_input:
+        df = materialize(df)
     keys = list(keys)
     order = list(order)
     drop_all = False

@@ -65,7 +65,7 @@ def count_pairs_with_expiry(
     gap = F.unix_micros(F.col(time_col)) - F.unix_micros(F.col("prev")[time_col])
     close = F.coalesce(gap < F.lit(ttl_micros), F.lit(False))
     step1 = step1.withColumn("_kf_start", F.when(~close, F.col("_kf_rn")))
-    step2 = keyed_scan(step1, keys, order, [scan("_kf_run", "max", "_kf_start")], hot_key_rows)
+    step2 = keyed_scan(step1, keys, order, [scan("_kf_run", "max", "_kf_start")], hot_key_rows, materialize_input=True)
     paired = F.pmod(F.col("_kf_rn") - F.col("_kf_run"), F.lit(2)) == 1
     return step2.filter(paired).drop("_kf_rn", "_kf_start", "_kf_run")
 

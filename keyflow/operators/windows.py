@@ -64,6 +64,7 @@ def sessions(
     order: list[str],
     gap_micros: int,
     hot_key_rows: int = HOT_KEY_ROWS,
+    materialize_input: bool = False,
 ) -> DataFrame:
     """Number each key's rows into sessions: a new one starts after more than ``gap_micros`` of silence.
 
@@ -72,8 +73,9 @@ def sessions(
     count of session starts) replace a per-key sort in one task.
     """
     ts = order[0]
-    step = keyed_scan(df, keys, order, [scan("_kf_prev", "prev", ts)], hot_key_rows)
+    step = keyed_scan(df, keys, order, [scan("_kf_prev", "prev", ts)], hot_key_rows, materialize_input)
     gap = F.unix_micros(F.col(ts)) - F.unix_micros(F.col("_kf_prev")[ts])
     step = step.withColumn("_kf_new", F.when(F.col("_kf_prev").isNull() | (gap > F.lit(gap_micros)), 1).otherwise(0))
-    out = keyed_scan(step, keys, order, [scan("session_no", "sum", "_kf_new")], hot_key_rows)
-    return out.drop("_kf_prev", "_kf_new")
+    step = step.drop("_kf_prev")
+    out = keyed_scan(step, keys, order, [scan("session_no", "sum", "_kf_new")], hot_key_rows, materialize_input=True)
+    return out.drop("_kf_new")

@@ -75,7 +75,9 @@ def user_sessions(spark: SparkSession, base_dir: str, gap_minutes: int = 30, hot
         .select("event_id", "arrival_ts", "arrival_seq", "user_id", "event_ts")
     )
     events = first_deliveries(events)
-    numbered = sessions(events, ["user_id"], ["event_ts", "event_id"], gap_minutes * MICROS_PER_MINUTE, hot_key_rows)
+    numbered = sessions(
+        events, ["user_id"], ["event_ts", "event_id"], gap_minutes * MICROS_PER_MINUTE, hot_key_rows, materialize_input=True
+    )
     return numbered.groupBy("user_id", "session_no").agg(
         F.min("event_ts").alias("session_start"),
         (F.max("event_ts") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),

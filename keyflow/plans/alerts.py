@@ -115,7 +115,9 @@ def spend_threshold_alert(
         .select("event_id", "user_id", "arrival_ts", "arrival_seq", "amount_cents")
     )
     firsts = first_rows(rows, ["event_id"], ARRIVAL)
-    running = keyed_scan(firsts, ["user_id"], ARRIVAL, [scan("total_cents", "sum", "amount_cents")], hot_key_rows)
+    running = keyed_scan(
+        firsts, ["user_id"], ARRIVAL, [scan("total_cents", "sum", "amount_cents")], hot_key_rows, materialize_input=True
+    )
     crossed = running.filter(F.col("total_cents") >= F.lit(threshold_cents))
     first_cross = crossed.groupBy("user_id").agg(
         F.min(F.struct("arrival_ts", "arrival_seq", "total_cents")).alias("m")

@@ -174,7 +174,7 @@ def median_purchase_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = first_deliveries(rows.select("event_id", *ARRIVAL, "user_id", "amount_cents"))
     hist = rows.groupBy("user_id", "amount_cents").agg(F.count(F.lit(1)).alias("cnt"))
     totals = hist.groupBy("user_id").agg(F.sum("cnt").alias("n"))
-    cum = keyed_scan(hist, ["user_id"], ["amount_cents"], [scan("cum", "sum", "cnt")])
+    cum = keyed_scan(hist, ["user_id"], ["amount_cents"], [scan("cum", "sum", "cnt")], materialize_input=True)
     cum = cum.join(totals, "user_id")
     lo_pos = F.expr("(n + 1) div 2")
     hi_pos = F.expr("n div 2 + 1")

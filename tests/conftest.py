@@ -12,10 +12,8 @@ DATA_DIR = os.environ["TEST_DATA_DIR"]
 def spark():
     session = build_session("local[4]", shuffle_partitions=8, app_name="keyflow-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="keyflow-tests-")
-        session.conf.set("spark.checkpoint.dir", root)
-        session.sparkContext.setCheckpointDir(root)
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="keyflow-tests-"))
     yield session
     session.stop()
 
