@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from keyflow.functions.parse import json_object, utf8_text
+from keyflow.functions.parse import parse_key_epoch
 from keyflow.functions.text import normalize_action, word_tokens
 from keyflow.functions.time import hour_start, utc_day
 from keyflow.operators.bloom import BloomSpec, bloom_words, maybe_seen, merge_words
@@ -32,6 +32,7 @@ from keyflow.sources.topics import TEST_TOPICS, decode_records, select_topics
 from keyflow.streaming.dedup import init_store, key_store_sink
 from keyflow.streaming.runner import replay
 from keyflow.streaming.sinks import latest_per_key, read_batches, write_batch
+from keyflow.streaming.watermark import flush, window_sink
 
 ARRIVAL = ["arrival_ts", "arrival_seq"]
 # Checkpoint cadence for live (unbounded) runs; bounded replays run until caught up instead.
@@ -460,3 +461,38 @@ def bloom_screen_dedup(
 
     replay(spark, table, "arrival_ts", landing, ckpt, lambda s: s.writeStream.foreachBatch(sink), slices=slices, max_files_per_trigger=None)
     return read_batches(spark, out, "arrival_seq bigint, event_id string, batch_id int").select("arrival_seq", "event_id")
+
+
+def _tick_window_stream(spark: SparkSession, base_dir: str, job: str, window_ms: int, aggregate: str, slices: int) -> str:
+    landing, ckpt, out = _run_dirs(spark, job)
+    state, rejects = f"{out}_state", f"{out}_rejects"
+
+    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
+        parsed = batch.select("line_no", "arrival_ts", "line", parse_key_epoch("line").alias("p"))
+        write_batch(parsed.filter(~F.col("p.ok")).select("line_no", "arrival_ts", "line"), rejects, batch_id)
+        return parsed.filter("p.ok").select("line_no", "arrival_ts", F.col("p.key").alias("key"), F.col("p.ts_ms").alias("ts_ms"))
+
+    sink = window_sink(spark, state, out, ["arrival_ts", "line_no"], window_ms, 5000, aggregate, prepare)
+    replay(
+        spark, read_table(spark, base_dir, "tick_lines"), "arrival_ts", landing, ckpt,
+        lambda s: s.writeStream.foreachBatch(sink), slices=slices, max_files_per_trigger=None,
+    )
+    flush(spark, state, out, window_ms, aggregate)
+    return out
+
+
+def tick_window_min_by_stream(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
+    """Earliest tick per key and 5-second window on the line stream, with the exact per-row watermark.
+
+    Unparsable lines go to a reject output, late rows are dropped silently,
+    each window is written once when the watermark closes it, and the
+    windows still open are written when the input ends.
+    """
+    out = _tick_window_stream(spark, base_dir, "tick_window_min_by", 5000, "earliest", slices)
+    return read_batches(spark, out).select("key", "window_start", "window_end", "ts_ms", "line_no")
+
+
+def tick_minute_counts_stream(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
+    """Accepted ticks per key per one-minute window on the line stream, with the exact per-row watermark."""
+    out = _tick_window_stream(spark, base_dir, "tick_minute_counts", 60000, "count", slices)
+    return read_batches(spark, out).select("key", "window_start", "window_end", "ticks")

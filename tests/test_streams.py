@@ -80,3 +80,11 @@ def test_bloom_filter_has_no_false_negatives(spark):
     flags = {r.rid: r.maybe_seen for r in maybe_seen(probe, "k", "rid", bloom_words(seen, "k", spec), spec).collect()}
     assert all(flags[i] for i in range(500))
     assert sum(flags[i] for i in range(500, 1000)) <= 25
+
+
+@pytest.mark.parametrize("slices", [1, 4])
+def test_tick_windows_on_a_stream_equal_the_per_row_rule(spark, sf_dir, slices):
+    from keyflow.plans import ticks
+
+    assert_same(streams.tick_window_min_by_stream(spark, sf_dir, slices=slices), sf_dir, ticks.TICK_WINDOW_MIN_BY_SQL)
+    assert_same(streams.tick_minute_counts_stream(spark, sf_dir, slices=slices), sf_dir, ticks.TICK_MINUTE_COUNTS_SQL)
