@@ -156,9 +156,14 @@ def purchase_profile_asof(spark: SparkSession, base_dir: str, hot_key_rows: int
     """Each purchase with the buyer's profile version in effect at its arrival."""
     purchases = activity(spark, base_dir).filter(F.col("user_id").isNotNull() & (normalize_action() == "purchase"))
     purchases = purchases.select("user_id", "arrival_ts", "arrival_seq")
+    return profile_at_arrival(purchases, profiles(spark, base_dir), hot_key_rows)
+
+
+def profile_at_arrival(purchases: DataFrame, versions: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """(arrival_seq, user_id, matched, province, city, member_level) of the version in effect at each arrival."""
     joined = asof_join(
         purchases,
-        profiles(spark, base_dir),
+        versions,
         ["user_id"],
         "arrival_ts",
         "updated_at",

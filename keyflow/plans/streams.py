@@ -23,7 +23,7 @@ from keyflow.functions.time import hour_start, utc_day
 from keyflow.operators.bloom import BloomSpec, bloom_words, maybe_seen, merge_words
 from keyflow.operators.joins import latest_versions
 from keyflow.operators.ordered import first_rows
-from keyflow.plans.dimensions import VERSION_TIEBREAK
+from keyflow.plans.dimensions import VERSION_TIEBREAK, profile_at_arrival
 from keyflow.plans.text import sliding_counts
 from keyflow.plans.topics import parsed_views, topic_hourly_counts, view_rows
 from keyflow.session import new_run_dir
@@ -496,3 +496,34 @@ def tick_minute_counts_stream(spark: SparkSession, base_dir: str, slices: int =
     """Accepted ticks per key per one-minute window on the line stream, with the exact per-row watermark."""
     out = _tick_window_stream(spark, base_dir, "tick_minute_counts", 60000, "count", slices)
     return read_batches(spark, out).select("key", "window_start", "window_end", "ticks")
+
+
+def purchase_profile_asof_stream(
+    spark: SparkSession,
+    base_dir: str,
+    profile_store: str | None = None,
+    slices: int = 3,
+    before_slice=None,
+) -> DataFrame:
+    """Each purchase with the buyer's profile version in effect at its arrival, on the activity stream.
+
+    Every micro-batch re-reads the profile store (``profile_store``, the
+    stored ``user_profiles`` table by default), limited to the batch's buyers,
+    so versions added while the stream runs are used without a restart.
+    """
+    landing, ckpt, out = _run_dirs(spark, "purchase_profile_asof")
+    store = profile_store or f"{base_dir.rstrip('/')}/user_profiles.parquet"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        purchases = batch.filter(F.col("user_id").isNotNull() & (normalize_action() == "purchase")).select(
+            "user_id", "arrival_ts", "arrival_seq"
+        )
+        versions = spark.read.schema(SCHEMAS["user_profiles"]).parquet(store).dropDuplicates()
+        versions = versions.join(purchases.select("user_id").distinct(), "user_id", "left_semi")
+        write_batch(profile_at_arrival(purchases, versions), out, batch_id)
+
+    replay(
+        spark, read_table(spark, base_dir, "activity_log"), "arrival_ts", landing, ckpt,
+        lambda s: s.writeStream.foreachBatch(sink), slices=slices, before_slice=before_slice,
+    )
+    return read_batches(spark, out).drop("batch_id")

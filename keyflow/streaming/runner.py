@@ -51,15 +51,19 @@ def replay(
     build: Callable[[DataFrame], DataStreamWriter],
     slices: int = 3,
     max_files_per_trigger: int | None = 2,
+    before_slice: Callable[[int], None] | None = None,
 ) -> None:
     """Replay ``table`` as a stream in ``slices`` arrival-ordered slices, resuming from ``checkpoint`` each time.
 
     ``build`` turns the streaming DataFrame into a configured writer (sink,
-    output mode); the checkpoint location is set here.
+    output mode); the checkpoint location is set here. ``before_slice(i)``
+    runs before slice ``i`` lands (for example to change a dimension).
     """
     sliced = _slice_index(table, order_col, slices)
     schema = table.schema
     for i in range(slices):
+        if before_slice is not None:
+            before_slice(i)
         part = sliced.filter(F.col("_kf_slice") == i).drop("_kf_slice")
         part.write.mode("append").parquet(landing)
         reader = spark.readStream.schema(schema)

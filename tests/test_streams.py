@@ -88,3 +88,22 @@ def test_tick_windows_on_a_stream_equal_the_per_row_rule(spark, sf_dir, slices):
 
     assert_same(streams.tick_window_min_by_stream(spark, sf_dir, slices=slices), sf_dir, ticks.TICK_WINDOW_MIN_BY_SQL)
     assert_same(streams.tick_minute_counts_stream(spark, sf_dir, slices=slices), sf_dir, ticks.TICK_MINUTE_COUNTS_SQL)
+
+
+def test_asof_stream_picks_up_new_versions_without_restart(spark, sf_dir):
+    from keyflow.plans.dimensions import PURCHASE_PROFILE_ASOF_SQL
+    from keyflow.sources.tables import read_table
+
+    # The store starts with the versions older than the second slice and gains the rest before it lands.
+    store = new_run_dir(spark, "test_profile_store")
+    versions = read_table(spark, sf_dir, "user_profiles")
+    arrivals = read_table(spark, sf_dir, "activity_log").agg(F.min("arrival_ts"), F.max("arrival_ts")).collect()[0]
+    cut = arrivals[0] + (arrivals[1] - arrivals[0]) / 2
+    versions.filter(F.col("updated_at") <= F.lit(cut)).write.mode("overwrite").parquet(store)
+
+    def before_slice(i):
+        if i == 1:
+            versions.filter(F.col("updated_at") > F.lit(cut)).write.mode("append").parquet(store)
+
+    out = streams.purchase_profile_asof_stream(spark, sf_dir, profile_store=store, slices=2, before_slice=before_slice)
+    assert_same(out, sf_dir, PURCHASE_PROFILE_ASOF_SQL)
