@@ -37,14 +37,23 @@ SELECT word, count(*) AS count FROM (
 """
 
 
+# Grouped sum over the named view of (word, frequency) rows.
+WORD_FREQUENCY_STATEMENT = "SELECT word AS word, sum(frequency) AS frequency FROM {view} GROUP BY word"
+
+
+def word_frequency_sql(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Register (word, frequency) rows as a named view and sum frequency per word with SQL."""
+    view = f"word_frequency_{uuid.uuid4().hex[:8]}"
+    rows.select("word", "frequency").createOrReplaceTempView(view)
+    return spark.sql(WORD_FREQUENCY_STATEMENT.format(view=view))
+
+
 def sql_word_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Grouped SQL sum over a view of (word, frequency) rows; tokens keep their case."""
+    """Grouped SQL sum over a view of (word, frequency) rows made from the lines; tokens keep their case."""
     rows = _lines(spark, base_dir).select(
         F.explode(word_tokens("line", lower=False)).alias("word"), F.lit(1).cast("bigint").alias("frequency")
     )
-    view = f"word_frequency_{uuid.uuid4().hex[:8]}"
-    rows.createOrReplaceTempView(view)
-    return spark.sql(f"SELECT word AS word, sum(frequency) AS frequency FROM {view} GROUP BY word")
+    return word_frequency_sql(spark, rows)
 
 
 SQL_WORD_FREQUENCY_SQL = """
