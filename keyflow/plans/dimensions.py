@@ -21,9 +21,13 @@ def products(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "products")
 
 
+# Profile columns the jobs use; exact repeats need no removal, since picking a maximum ignores them.
+PROFILE_COLUMNS = ["user_id", "updated_at", *VERSION_TIEBREAK]
+
+
 def profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Profile versions; exact repeats are one version."""
-    return read_table(spark, base_dir, "user_profiles").dropDuplicates()
+    """Profile versions (the columns the jobs use)."""
+    return read_table(spark, base_dir, "user_profiles").select(*PROFILE_COLUMNS)
 
 
 def latest_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -202,7 +206,7 @@ FROM pur LEFT JOIN (SELECT * FROM v WHERE k = 1) v ON v.arrival_seq = pur.arriva
 
 def current_profiles(versions: DataFrame) -> DataFrame:
     """Current-state users from version rows: latest version per user, minus users deleted there."""
-    latest = latest_versions(versions.dropDuplicates(), ["user_id"], ["updated_at", *VERSION_TIEBREAK])
+    latest = latest_versions(versions.select(*PROFILE_COLUMNS), ["user_id"], ["updated_at", *VERSION_TIEBREAK])
     return latest.filter(~F.col("deleted")).select("user_id", "user_name", "province", "city", "member_level", "updated_at")
 
 
@@ -213,8 +217,9 @@ def upsert_profiles(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     applying batches in any order, or twice, gives the same state, and an
     older version never overwrites a newer one.
     """
-    rows = batch if state is None else state.unionByName(batch)
-    return latest_versions(rows.dropDuplicates(), ["user_id"], ["updated_at", *VERSION_TIEBREAK])
+    rows = batch.select(*PROFILE_COLUMNS)
+    rows = rows if state is None else state.select(*PROFILE_COLUMNS).unionByName(rows)
+    return latest_versions(rows, ["user_id"], ["updated_at", *VERSION_TIEBREAK])
 
 
 def profile_current_upsert(spark: SparkSession, base_dir: str, batches: int = 3, target: str | None = None) -> DataFrame:

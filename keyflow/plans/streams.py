@@ -23,7 +23,7 @@ from keyflow.functions.time import hour_start, utc_day
 from keyflow.operators.bloom import BloomSpec, bloom_words, maybe_seen, merge_words
 from keyflow.operators.joins import latest_versions
 from keyflow.operators.ordered import first_rows
-from keyflow.plans.dimensions import VERSION_TIEBREAK, profile_at_arrival
+from keyflow.plans.dimensions import PROFILE_COLUMNS, VERSION_TIEBREAK, profile_at_arrival
 from keyflow.plans.text import sliding_counts
 from keyflow.plans.topics import parsed_views, topic_hourly_counts, view_rows
 from keyflow.session import new_run_dir
@@ -333,7 +333,8 @@ def profile_lookup_live_refresh(
         if "df" not in cache or now - cache["at"] >= refresh_seconds:
             if "df" in cache:
                 cache["df"].unpersist()
-            prof = latest_versions(read_table(spark, base_dir, "user_profiles").dropDuplicates(), ["user_id"], ["updated_at", *VERSION_TIEBREAK])
+            versions = read_table(spark, base_dir, "user_profiles").select(*PROFILE_COLUMNS)
+            prof = latest_versions(versions, ["user_id"], ["updated_at", *VERSION_TIEBREAK])
             cache["df"] = prof.persist()
             cache["at"] = now
         return cache["df"]
@@ -518,7 +519,7 @@ def purchase_profile_asof_stream(
         purchases = batch.filter(F.col("user_id").isNotNull() & (normalize_action() == "purchase")).select(
             "user_id", "arrival_ts", "arrival_seq"
         )
-        versions = spark.read.schema(SCHEMAS["user_profiles"]).parquet(store).dropDuplicates()
+        versions = spark.read.schema(SCHEMAS["user_profiles"]).parquet(store).select(*PROFILE_COLUMNS)
         versions = versions.join(purchases.select("user_id").distinct(), "user_id", "left_semi")
         write_batch(profile_at_arrival(purchases, versions), out, batch_id)
 

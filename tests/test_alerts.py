@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from keyflow.plans import alerts
 from tests.oracle import assert_same

@@ -1,6 +1,4 @@
-import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from keyflow.operators.distinct import bitmap_count, bitmap_sets
 from keyflow.plans import visitors as plans
