@@ -106,11 +106,12 @@ def purchase_refund_route(spark: SparkSession, base_dir: str) -> DataFrame:
 def purchase_refund_routes(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """One pass sends purchases and refunds to their own outputs; other rows reach none.
 
-    Writes ``target/route=purchase`` and ``target/route=refund`` and returns what was written.
+    Writes ``target/routes/route=purchase`` and ``target/routes/route=refund``
+    and an empty ``target/main``, and returns what the routes hold.
     """
     target = target or new_run_dir(spark, "purchase_refund_routes")
     write_routes(purchase_refund_route(spark, base_dir), "route", target)
-    return spark.read.parquet(target).select("arrival_seq", "route")
+    return spark.read.parquet(f"{target}/routes").select("arrival_seq", "route")
 
 
 PURCHASE_REFUND_ROUTES_SQL = """

@@ -35,8 +35,6 @@ from keyflow.streaming.sinks import latest_per_key, read_batches, write_batch
 from keyflow.streaming.watermark import flush, window_sink
 
 ARRIVAL = ["arrival_ts", "arrival_seq"]
-# Checkpoint cadence for live (unbounded) runs; bounded replays run until caught up instead.
-CHECKPOINT_INTERVAL = "5 seconds"
 
 
 def _run_dirs(spark: SparkSession, job: str) -> tuple[str, str, str]:
