@@ -25,12 +25,12 @@ def select_branch(df: DataFrame, label_col: str, name: str) -> DataFrame:
 
 
 def write_routes(df: DataFrame, route_col: str, target: str, fmt: str = "parquet") -> None:
-    """Write each route to its own folder ``target/routes/<route_col>=<name>`` in one pass.
+    """Write each route to its own folder ``target/routes/<route_col>=<name>`` in one pass (``target`` must be new).
 
     Unrouted rows reach no output, and the main output ``target/main`` is
     written empty (with the input's columns), as a process function that only
     emits to side outputs leaves it.
     """
     routed = df.filter(F.col(route_col).isNotNull())
-    routed.write.mode("overwrite").partitionBy(route_col).format(fmt).save(f"{target}/routes")
-    df.drop(route_col).limit(0).write.mode("overwrite").format(fmt).save(f"{target}/main")
+    routed.write.partitionBy(route_col).format(fmt).save(f"{target}/routes")
+    df.drop(route_col).limit(0).write.format(fmt).save(f"{target}/main")

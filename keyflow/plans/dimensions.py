@@ -11,6 +11,7 @@ from keyflow.operators.joins import asof_join, checked_broadcast, latest_version
 from keyflow.operators.ordered import HOT_KEY_ROWS
 from keyflow.operators.relational import top_n
 from keyflow.plans.common import ARRIVAL, activity, first_deliveries
+from keyflow.session import new_output_path
 from keyflow.sources.tables import read_table
 
 # Tie-break order among profile versions sharing updated_at (false before true, nulls lowest).
@@ -226,18 +227,17 @@ def profile_current_upsert(spark: SparkSession, base_dir: str, batches: int = 3,
     """Apply the profile rows in ``batches`` hash-split batches, newest batch first, to a stored user table.
 
     Each merge writes a new snapshot of the version state (keyed by user_id)
-    under ``target``; the returned table is the final snapshot without deleted users.
+    under ``target``, a new folder; the returned table is the final snapshot
+    without deleted users.
     """
-    from keyflow.session import new_run_dir
-
-    target = target or new_run_dir(spark, "profile_current_upsert")
+    target = target or new_output_path(spark, "profile_current_upsert")
     rows = read_table(spark, base_dir, "user_profiles")
     state_path = None
     for i in reversed(range(batches)):
         batch = rows.filter(F.pmod(F.xxhash64("user_id", "updated_at"), F.lit(batches)) == i)
         state = upsert_profiles(spark.read.parquet(state_path) if state_path else None, batch)
         next_path = f"{target}/snapshot={batches - i}"
-        state.repartition("user_id").write.mode("overwrite").parquet(next_path)
+        state.repartition("user_id").write.parquet(next_path)
         state_path = next_path
     final = spark.read.parquet(state_path)
     return final.filter(~F.col("deleted")).select("user_id", "user_name", "province", "city", "member_level", "updated_at")

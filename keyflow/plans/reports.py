@@ -13,7 +13,7 @@ from keyflow.operators.ordered import keyed_scan, scan
 from keyflow.operators.relational import distinct_except, distinct_intersect, distinct_union, top_n
 from keyflow.operators.routing import first_match_route, write_routes
 from keyflow.plans.common import ARRIVAL, activity, first_deliveries
-from keyflow.session import new_run_dir
+from keyflow.session import new_output_path
 
 ACTIONS = ["view", "search", "click", "cart", "purchase", "refund"]
 
@@ -109,7 +109,7 @@ def purchase_refund_routes(spark: SparkSession, base_dir: str, target: str | Non
     Writes ``target/routes/route=purchase`` and ``target/routes/route=refund``
     and an empty ``target/main``, and returns what the routes hold.
     """
-    target = target or new_run_dir(spark, "purchase_refund_routes")
+    target = target or new_output_path(spark, "purchase_refund_routes")
     write_routes(purchase_refund_route(spark, base_dir), "route", target)
     return spark.read.parquet(f"{target}/routes").select("arrival_seq", "route")
 
@@ -139,13 +139,13 @@ def activity_validate_quarantine(spark: SparkSession, base_dir: str, target: str
     the result lists every row with ``valid`` and ``reason``, read from what was written.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    target = target or new_run_dir(spark, "activity_validate_quarantine")
+    target = target or new_output_path(spark, "activity_validate_quarantine")
     checked = validation_reason(activity(spark, base_dir))
     valid = F.col("reason").isNull()
     out = checked.withColumn("action", F.when(valid, normalize_action()).otherwise(F.col("action"))).withColumn(
         "outcome", F.when(valid, F.lit("clean")).otherwise(F.lit("quarantine"))
     )
-    out.write.mode("overwrite").partitionBy("outcome").parquet(target)
+    out.write.partitionBy("outcome").parquet(target)
     written = spark.read.parquet(target)
     return written.select("arrival_seq", F.col("reason").isNull().alias("valid"), "reason")
 

@@ -181,9 +181,7 @@ def _activity_dedup_run(
     return out
 
 
-def store_dedup_load(
-    spark: SparkSession, base_dir: str, store_root: str | None = None, slices: int = 3, target: str | None = None
-) -> DataFrame:
+def store_dedup_load(spark: SparkSession, base_dir: str, store_root: str | None = None, slices: int = 3) -> DataFrame:
     """Load events not yet in the key store, once each, recording their keys in the store.
 
     The store is ``seen_keys`` plus the keys this job appends under
@@ -192,10 +190,10 @@ def store_dedup_load(
     seen = read_table(spark, base_dir, "seen_keys").select("event_id")
 
     def on_new(rows: DataFrame, batch_id: int, out: str) -> None:
-        write_batch(rows.select("arrival_seq", "event_id"), target or out, batch_id)
+        write_batch(rows.select("arrival_seq", "event_id"), out, batch_id)
 
     out = _activity_dedup_run(spark, base_dir, "store_dedup_load", on_new, store_root, seen, slices)
-    return read_batches(spark, target or out, "arrival_seq bigint, event_id string, batch_id int").select("arrival_seq", "event_id")
+    return read_batches(spark, out, "arrival_seq bigint, event_id string, batch_id int").select("arrival_seq", "event_id")
 
 
 STORE_DEDUP_LOAD_SQL = """

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.text import whitespace_tokens, word_tokens
 from keyflow.operators.relational import top_k_per_group
-from keyflow.session import new_run_dir
+from keyflow.session import new_output_path
 from keyflow.sources.tables import read_table
 
 
@@ -24,9 +24,12 @@ def word_counts(lines: DataFrame, line_col: str = "line", keys: tuple[str, ...]
 
 
 def batch_word_count(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """Count lower-cased ASCII words over all lines and write the counts as a table; returns that table."""
-    target = target or new_run_dir(spark, "batch_word_count")
-    word_counts(_lines(spark, base_dir)).write.mode("overwrite").parquet(target)
+    """Count lower-cased ASCII words over all lines and write the counts as a table; returns that table.
+
+    ``target`` must be a new folder (a fresh one under the checkpoint root by default).
+    """
+    target = target or new_output_path(spark, "batch_word_count")
+    word_counts(_lines(spark, base_dir)).write.parquet(target)
     return spark.read.parquet(target)
 
 

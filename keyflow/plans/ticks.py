@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.parse import parse_key_epoch
 from keyflow.operators.ordered import HOT_KEY_ROWS
 from keyflow.operators.windows import running_watermark
-from keyflow.session import new_run_dir
+from keyflow.session import new_output_path
 from keyflow.sources.tables import read_table
 
 TICK_ORDER = ["arrival_ts", "line_no"]
@@ -34,12 +34,12 @@ def parse_tick_lines(spark: SparkSession, base_dir: str, target: str | None = No
     One pass writes ``target/ok=true`` (typed events) and ``target/ok=false``
     (raw rejected lines); the result is read back from both.
     """
-    target = target or new_run_dir(spark, "parse_tick_lines")
+    target = target or new_output_path(spark, "parse_tick_lines")
     parsed = parsed_ticks(spark, base_dir)
     out = parsed.select(
         "line_no", "key", "ts_ms", "event_ts", F.when(~F.col("ok"), F.col("line")).alias("raw_line"), "ok"
     )
-    out.write.mode("overwrite").partitionBy("ok").parquet(target)
+    out.write.partitionBy("ok").parquet(target)
     return spark.read.parquet(target).select("line_no", F.col("ok").cast("boolean").alias("ok"), "key", "ts_ms", "event_ts")
 
 

@@ -10,7 +10,7 @@ from keyflow.functions.text import normalize_action
 from keyflow.functions.time import hour_start, minute_start, utc_day
 from keyflow.operators.relational import salted_count
 from keyflow.plans.common import activity
-from keyflow.session import new_run_dir
+from keyflow.session import new_output_path, new_run_dir
 from keyflow.sources.tables import read_table
 from keyflow.sources.topics import TEST_TOPICS, decode_records, select_topics, to_records
 
@@ -103,18 +103,19 @@ def view_rows(parsed: DataFrame, require_user: bool = True) -> DataFrame:
 def view_topic_to_table(spark: SparkSession, base_dir: str, target: str | None = None, topic: str = "testViews") -> DataFrame:
     """Typed page-view table partitioned by day, with invalid records quarantined raw.
 
-    Writes ``target/views`` (partitioned by day) and ``target/quarantine``
-    (partition, offset, raw value); returns the views table as written.
+    Writes ``target/table=views`` (partitioned by day) and
+    ``target/table=quarantine`` (partition, offset, raw value) into a new
+    folder; returns the views table as written.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    target = target or new_run_dir(spark, "view_topic_to_table")
+    target = target or new_output_path(spark, "view_topic_to_table")
     rows = view_rows(parsed_views(topic_log(spark, base_dir).filter(F.col("topic") == topic)))
     rows = rows.withColumn("day", utc_day("event_ts"))
     out = rows.select(
         "partition", "offset", "page_type", "user_name", "event_ts", "day", "value",
         F.when(F.col("valid"), F.lit("views")).otherwise(F.lit("quarantine")).alias("table"),
     )
-    out.write.mode("overwrite").partitionBy("table", "day").parquet(target)
+    out.write.partitionBy("table", "day").parquet(target)
     views = spark.read.parquet(f"{target}/table=views")
     return views.select("partition", "offset", "page_type", "user_name", "event_ts", F.col("day").cast("date").alias("day"))
 

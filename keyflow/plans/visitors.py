@@ -9,7 +9,7 @@ from keyflow.functions.text import normalize_action
 from keyflow.functions.time import hour_start, utc_day, week_start
 from keyflow.operators.distinct import HLL_LG_K, hll_estimate, hll_sketches
 from keyflow.plans.common import ARRIVAL, activity, first_deliveries
-from keyflow.session import new_run_dir
+from keyflow.session import new_output_path
 
 
 def _visits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,8 +69,8 @@ def visitors_from_hourly_sketches(
     checkpoint root by default); both outputs are then computed from the
     stored sketches alone, the total by merging them, never by rescanning rows.
     """
-    target = sketch_dir or new_run_dir(spark, "hourly_visitor_sketches")
-    hourly_visitor_sketches(spark, base_dir, lg_k).write.mode("overwrite").parquet(target)
+    target = sketch_dir or new_output_path(spark, "hourly_visitor_sketches")
+    hourly_visitor_sketches(spark, base_dir, lg_k).write.parquet(target)
     stored = spark.read.parquet(target)
     per_hour = stored.select("hour_start", F.hll_sketch_estimate("sketch").cast("double").alias("approx_visitors"))
     overall = stored.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).cast("double").alias("approx_visitors"))
@@ -84,9 +84,9 @@ def weekly_distinct_visitors_by_device(spark: SparkSession, base_dir: str, set_d
     stored partitioned by day in ``set_dir``; weeks are their union. Unlike
     bitmaps, this costs the same for sparse 64-bit ids as for dense ones.
     """
-    target = set_dir or new_run_dir(spark, "daily_visitor_sets")
+    target = set_dir or new_output_path(spark, "daily_visitor_sets")
     daily = _visits(spark, base_dir).select(utc_day("event_ts").alias("day"), "device", "visitor_id").distinct()
-    daily.write.mode("overwrite").partitionBy("day").parquet(target)
+    daily.write.partitionBy("day").parquet(target)
     stored = spark.read.parquet(target)
     return stored.groupBy(week_start("day").alias("week_start"), "device").agg(
         F.countDistinct("visitor_id").alias("visitors")

@@ -42,8 +42,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def new_output_path(spark: SparkSession, job: str) -> str:
+    """A path, not yet existing, for the table one run of a job writes."""
+    return f"{new_run_dir(spark, job)}/out"
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A folder for one run of a job (outputs, stream checkpoints, staged inputs)."""
+    """A new folder for one run of a job (outputs, stream checkpoints, staged inputs)."""
     path = f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
     if "://" not in path:
         os.makedirs(path, exist_ok=True)

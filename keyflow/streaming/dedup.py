@@ -30,7 +30,7 @@ def init_store(spark: SparkSession, store_root: str, key: str = "event_id") -> N
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
-        empty.write.mode("overwrite").parquet(path)
+        empty.write.parquet(path)
 
 
 def known_keys(

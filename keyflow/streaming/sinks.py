@@ -7,8 +7,6 @@ batch folders (or, for updated aggregates, the newest value per key).
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,15 +31,6 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> D
     return reader.option("basePath", root).parquet(f"{root}/batch_id=*")
 
 
-def upsert_sink(root: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function storing the rows an update-mode aggregate emitted in this batch."""
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, root, batch_id)
-
-    return sink
-
-
 def latest_per_key(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
     """Current result of an update-mode aggregate: each key's row from the newest batch that emitted it."""
     rows = read_batches(spark, root)
@@ -50,12 +39,3 @@ def latest_per_key(spark: SparkSession, root: str, keys: list[str]) -> DataFrame
     cols = [c for c in rows.columns if c not in keys and c != "batch_id"]
     return latest.select(*keys, *[F.col("_kf_n")[c].alias(c) for c in cols])
 
-
-def overwrite_sink(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function replacing a table with a complete-mode result after every batch."""
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return sink
-
