@@ -75,3 +75,24 @@ def truncated_average(a: Column, b: Column) -> Column:
     total = (a + b).cast("bigint")
     # An arithmetic shift floors; adding 1 to negative totals first makes it truncate.
     return F.shiftright(total + F.when(total < 0, F.lit(1)).otherwise(F.lit(0)), 1)
+
+
+def count_window_average(
+    df: DataFrame, keys: list[str], order: list[str], value: str, size: int = 2, hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """For every ``size`` consecutive rows of a key, their integer average (truncated toward zero), then reset.
+
+    Rows are numbered per key with a sliced running count; row n belongs to
+    window (n - 1) div size. Leftover rows that never fill a window emit
+    nothing. Returns keys, ``window_no``, ``last_row`` (the order values of the
+    window's last row) and ``average``.
+    """
+    numbered = keyed_scan(df, keys, order, [scan("_kf_n", "count")], hot_key_rows)
+    numbered = numbered.withColumn("window_no", F.floor((F.col("_kf_n") - 1) / F.lit(size)).cast("bigint"))
+    last = F.max(F.struct(*[F.col(c) for c in order])).alias("last_row")
+    windows = numbered.groupBy(*keys, "window_no").agg(
+        F.count(F.lit(1)).alias("_kf_c"), F.sum(F.col(value)).alias("_kf_s"), last
+    )
+    # SQL's integral division truncates toward zero, in exact 64-bit arithmetic.
+    avg = F.expr(f"_kf_s div {int(size)}")
+    return windows.filter(F.col("_kf_c") == size).select(*keys, "window_no", "last_row", avg.alias("average"))

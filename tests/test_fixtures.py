@@ -119,3 +119,15 @@ def test_topic_records_decode_and_select(spark):
     assert decoded[("test", 0, 1)] == ("k5", None, True)
     assert sorted(r.topic for r in df.filter(F.col("topic") == "test").collect()) == ["test"] * 3
     assert sorted({r.topic for r in select_topics(df, TEST_TOPICS).collect()}) == ["test", "testA1"]
+
+
+def test_count_window_average_general_size(spark):
+    from keyflow.operators.rolling import count_window_average
+
+    df = spark.createDataFrame([(i, 1, v) for i, v in enumerate([3, 5, 7, 5, 2])] + [(9, 2, -7)], "seq bigint, k bigint, v bigint")
+    got = sorted((r.k, r.average) for r in count_window_average(df, ["k"], ["seq"], "v", 2).collect())
+    assert got == [(1, 4), (1, 6)]
+    got3 = sorted((r.k, r.average) for r in count_window_average(df, ["k"], ["seq"], "v", 3, hot_key_rows=2).collect())
+    assert got3 == [(1, 5)]
+    neg = spark.createDataFrame([(0, 1, -3), (1, 1, -4)], "seq bigint, k bigint, v bigint")
+    assert [r.average for r in count_window_average(neg, ["k"], ["seq"], "v").collect()] == [-3]
