@@ -57,8 +57,12 @@ def _order_as_long(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("bigint")
 
 
-def slice_hot_keys(df: DataFrame, keys: list[str], order_col: str, hot_key_rows: int) -> DataFrame:
-    """Add ``_kf_hot`` and ``_kf_slice``: slice 0 for ordinary keys, an even time slice for hot ones."""
+def hot_keys(df: DataFrame, keys: list[str], order_col: str, hot_key_rows: int) -> DataFrame:
+    """Keys with more than ``hot_key_rows`` rows, with the start and width of their time slices.
+
+    Computed once and stored (it has at most rows / ``hot_key_rows`` entries),
+    so later passes reuse it instead of recounting the keys.
+    """
     t = _order_as_long(df, order_col)
     span = (F.col("_kf_t1") - F.col("_kf_t0") + F.lit(1)).cast("double")
     hot = (
@@ -71,6 +75,12 @@ def slice_hot_keys(df: DataFrame, keys: list[str], order_col: str, hot_key_rows:
             F.greatest(F.lit(1), F.ceil(span * F.lit(hot_key_rows) / F.col("_kf_n"))).cast("bigint").alias("_kf_w"),
         )
     )
+    return materialize(hot)
+
+
+def slice_hot_keys(df: DataFrame, keys: list[str], order_col: str, hot: DataFrame) -> DataFrame:
+    """Add ``_kf_hot`` and ``_kf_slice``: slice 0 for ordinary keys, an even time slice for hot ones."""
+    t = _order_as_long(df, order_col)
     # At most (rows / hot_key_rows) keys can be hot, so this side is small by construction.
     out = df.join(F.broadcast(hot), on=keys, how="left")
     is_hot = F.col("_kf_w").isNotNull()
@@ -85,6 +95,20 @@ def slice_hot_keys(df: DataFrame, keys: list[str], order_col: str, hot_key_rows:
     )
 
 
+def _local_value(s: Scan, w_incl, w_excl, w_ord) -> Column:
+    w = w_excl if s.exclusive else w_incl
+    if s.kind in ("sum", "min", "max"):
+        fn = {"sum": F.sum, "min": F.min, "max": F.max}[s.kind]
+        return fn(F.col(s.cols[0])).over(w)
+    if s.kind == "count":
+        return F.count(F.lit(1)).over(w)
+    if s.kind == "first":
+        return F.first(F.col(s.cols[0])).over(w_incl)
+    if s.kind == "prev":
+        return F.lag(F.struct(*[F.col(c) for c in s.cols])).over(w_ord)
+    raise ValueError(f"unknown scan kind {s.kind!r}")
+
+
 def keyed_scan(
     df: DataFrame,
     keys: list[str] | tuple[str, ...],
@@ -96,9 +120,11 @@ def keyed_scan(
     """Add running values per key in ``order`` (ascending, unique within a key).
 
     ``keys`` may be empty for one scan over all rows; that single key is then
-    sliced like any other hot key. The input is read three times (key sizes,
-    windows, slice totals); pass ``materialize_input`` when it is expensive
-    to compute, so it is stored once instead.
+    sliced like any other hot key. Key sizes are counted first (one pass,
+    stored as a small table). With no hot key the scan is one window per key;
+    otherwise the input is read again for the slice windows and the slice
+    totals. Pass ``materialize_input`` when the input is expensive to compute,
+    so it is stored once instead of recomputed by each pass.
     """
     if materialize_input:
         df = materialize(df)
@@ -109,7 +135,15 @@ def keyed_scan(
         df = df.withColumn(_ALL, F.lit(0))
         keys = [_ALL]
         drop_all = True
-    sliced = slice_hot_keys(df, keys, order[0], hot_key_rows)
+    hot = hot_keys(df, keys, order[0], hot_key_rows)
+    if hot.isEmpty():
+        # No key is hot: one window per key is the whole job.
+        w_ord = Window.partitionBy(*keys).orderBy(*order)
+        w_incl = w_ord.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        w_excl = w_ord.rowsBetween(Window.unboundedPreceding, -1)
+        result = df.select(*[F.col(c) for c in df.columns], *[_local_value(s, w_incl, w_excl, w_ord).alias(s.out) for s in scans])
+        return result.drop(_ALL) if drop_all else result
+    sliced = slice_hot_keys(df, keys, order[0], hot)
     part = keys + [_SLICE]
     w_ord = Window.partitionBy(*part).orderBy(*order)
     w_incl = w_ord.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -117,18 +151,7 @@ def keyed_scan(
 
     local = sliced
     for s in scans:
-        w = w_excl if s.exclusive else w_incl
-        if s.kind in ("sum", "min", "max"):
-            fn = {"sum": F.sum, "min": F.min, "max": F.max}[s.kind]
-            local = local.withColumn(f"_kf_l_{s.out}", fn(F.col(s.cols[0])).over(w))
-        elif s.kind == "count":
-            local = local.withColumn(f"_kf_l_{s.out}", F.count(F.lit(1)).over(w))
-        elif s.kind == "first":
-            local = local.withColumn(f"_kf_l_{s.out}", F.first(F.col(s.cols[0])).over(w_incl))
-        elif s.kind == "prev":
-            local = local.withColumn(f"_kf_l_{s.out}", F.lag(F.struct(*[F.col(c) for c in s.cols])).over(w_ord))
-        else:
-            raise ValueError(f"unknown scan kind {s.kind!r}")
+        local = local.withColumn(f"_kf_l_{s.out}", _local_value(s, w_incl, w_excl, w_ord))
 
     # Per-slice totals of hot keys, then what all earlier slices of the key add up to.
     order_struct = F.struct(*[F.col(c) for c in order])
