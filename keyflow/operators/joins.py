@@ -62,6 +62,7 @@ def asof_join(
     ``version`` (null when none is in effect).
     """
     vstruct = F.struct(F.col(version_time).alias("_t"), *[F.col(c) for c in version_cols])
+    vtype = versions.select(vstruct.alias("v")).schema["v"].dataType
     fact_cols = facts.columns
     v_rows = versions.select(
         *keys,
@@ -76,15 +77,10 @@ def asof_join(
         F.col(fact_time).alias("_kf_time"),
         F.lit(1).alias("_kf_kind"),
         F.col(fact_seq).cast("bigint").alias("_kf_seq"),
-        F.lit(None).cast(vstruct_type(versions, version_time, version_cols)).alias("_kf_ver"),
+        F.lit(None).cast(vtype).alias("_kf_ver"),
         *[F.col(c) for c in fact_cols if c not in keys],
     )
     merged = v_rows.unionByName(f_rows)
     scanned = keyed_scan(merged, keys, ["_kf_time", "_kf_kind", "_kf_seq"], [scan("version", "max", "_kf_ver")], hot_key_rows)
     return scanned.filter(F.col("_kf_kind") == 1).select(*fact_cols, "version")
 
-
-def vstruct_type(versions: DataFrame, version_time: str, version_cols: list[str]):
-    return versions.select(
-        F.struct(F.col(version_time).alias("_t"), *[F.col(c) for c in version_cols]).alias("s")
-    ).schema["s"].dataType

@@ -1,10 +1,7 @@
-"""Streaming jobs: stored tables replayed as streams that stop and resume from their checkpoints.
+"""Streaming jobs over the activity log: replay, continuous SQL, exactly-once and Bloom dedup, live lookups, keyed state.
 
-Every job lands its input slice by slice (in arrival order) and restarts the
-query from the same checkpoint after each slice, then returns what its sink
-holds. Sinks are Spark's file sink (exactly once through its commit log) or
-per-batch folders written by ``foreachBatch`` (replaying a batch replaces its
-own folder).
+The log is replayed in arrival-ordered slices and the query restarts from its
+checkpoint after each slice (see ``keyflow.streaming.runner.replay``).
 """
 
 from __future__ import annotations
@@ -13,38 +10,27 @@ import time
 import uuid
 
 import pandas as pd
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from keyflow.functions.parse import parse_key_epoch
-from keyflow.functions.text import normalize_action, word_tokens
-from keyflow.functions.time import hour_start, utc_day
+from keyflow.functions.text import normalize_action
+from keyflow.functions.time import hour_start
 from keyflow.operators.bloom import BloomSpec, bloom_words, maybe_seen, merge_words
 from keyflow.operators.joins import latest_versions
 from keyflow.operators.ordered import first_rows
 from keyflow.plans.dimensions import PROFILE_COLUMNS, VERSION_TIEBREAK, profile_at_arrival
-from keyflow.plans.text import sliding_counts
-from keyflow.plans.topics import parsed_views, topic_hourly_counts, view_rows
-from keyflow.session import new_run_dir
 from keyflow.sources.tables import SCHEMAS, read_table
-from keyflow.sources.topics import TEST_TOPICS, decode_records, select_topics
 from keyflow.streaming.dedup import init_store, key_store_sink
-from keyflow.streaming.runner import replay
+from keyflow.streaming.runner import replay, run_dirs
 from keyflow.streaming.sinks import latest_per_key, read_batches, write_batch
-from keyflow.streaming.watermark import flush, window_sink
 
 ARRIVAL = ["arrival_ts", "arrival_seq"]
 
 
-def _run_dirs(spark: SparkSession, job: str) -> tuple[str, str, str]:
-    run = new_run_dir(spark, job)
-    return f"{run}/landing", f"{run}/checkpoint", f"{run}/out"
-
-
 def activity_replay_to_table(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
     """Replay the activity log in arrival order into a table, unchanged, stopping when caught up."""
-    landing, ckpt, out = _run_dirs(spark, "activity_replay_to_table")
+    landing, ckpt, out = run_dirs(spark, "activity_replay_to_table")
     table = read_table(spark, base_dir, "activity_log")
     replay(
         spark, table, "arrival_ts", landing, ckpt,
@@ -54,7 +40,6 @@ def activity_replay_to_table(spark: SparkSession, base_dir: str, slices: int = 3
     written = spark.read.schema(SCHEMAS["activity_log"]).parquet(out)
     return written.select("arrival_seq", "arrival_ts", "event_id", "event_ts", "user_id", "action", "amount_cents")
 
-
 ACTIVITY_REPLAY_TO_TABLE_SQL = """
 SELECT arrival_seq, arrival_ts, event_id, event_ts, user_id, action, amount_cents FROM activity_log
 """
@@ -67,10 +52,9 @@ FROM {view}
 GROUP BY lower(regexp_replace(action, '^\\s+|\\s+$', ''))
 """
 
-
 def continuous_action_totals_sql(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
     """A SQL aggregate over the activity stream, published after every micro-batch (update mode)."""
-    landing, ckpt, out = _run_dirs(spark, "continuous_action_totals_sql")
+    landing, ckpt, out = run_dirs(spark, "continuous_action_totals_sql")
     view = f"activity_stream_{uuid.uuid4().hex[:8]}"
 
     def build(stream: DataFrame):
@@ -81,95 +65,15 @@ def continuous_action_totals_sql(spark: SparkSession, base_dir: str, slices: int
     replay(spark, read_table(spark, base_dir, "activity_log"), "arrival_ts", landing, ckpt, build, slices=slices)
     return latest_per_key(spark, out, ["action"]).select("action", "events", "amount_cents")
 
-
 CONTINUOUS_ACTION_TOTALS_SQL = """
 SELECT lower(trim(action)) AS action, count(*) AS events, CAST(sum(amount_cents) AS BIGINT) AS amount_cents
 FROM activity_log GROUP BY 1
 """
 
-
-def streaming_word_count_resume(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
-    """Lower-cased word counts over the line stream, updated per batch and resumed after every slice."""
-    landing, ckpt, out = _run_dirs(spark, "streaming_word_count_resume")
-
-    def build(stream: DataFrame):
-        counts = stream.select(F.explode(word_tokens("line")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-        return counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, out, bid))
-
-    replay(spark, read_table(spark, base_dir, "word_lines"), "arrival_ts", landing, ckpt, build, slices=slices)
-    return latest_per_key(spark, out, ["word"]).select("word", "count")
-
-
-STREAMING_WORD_COUNT_RESUME_SQL = """
-SELECT word, count(*) AS count FROM (
-  SELECT unnest(regexp_extract_all(lower(line), '[A-Za-z0-9_]+')) AS word FROM word_lines
-) GROUP BY word
-"""
-
-
-def sliding_word_count(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
-    """Whitespace tokens counted in 5-second windows every second on arrival time, read as a stream.
-
-    Arrival time only grows, so a watermark on it bounds the state without
-    dropping rows; update mode publishes every changed window.
-    """
-    landing, ckpt, out = _run_dirs(spark, "sliding_word_count")
-
-    def build(stream: DataFrame):
-        counts = sliding_counts(stream.withWatermark("arrival_ts", "10 seconds"))
-        return counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, out, bid))
-
-    replay(spark, read_table(spark, base_dir, "word_lines"), "arrival_ts", landing, ckpt, build, slices=slices, max_files_per_trigger=None)
-    return latest_per_key(spark, out, ["word", "window_start"]).select("word", "window_start", "window_end", "count")
-
-
-def sliding_word_count_wall_clock(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
-    """Sliding 5-second word counts on true processing time (the micro-batch clock), as on a live socket.
-
-    Counts depend on when batches run; summed over windows, each token counts five times.
-    """
-    landing, ckpt, out = _run_dirs(spark, "sliding_word_count_wall_clock")
-
-    def build(stream: DataFrame):
-        timed = stream.withColumn("proc_ts", F.current_timestamp())
-        counts = sliding_counts(timed, time_col="proc_ts")
-        return counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, out, bid))
-
-    replay(spark, read_table(spark, base_dir, "word_lines"), "arrival_ts", landing, ckpt, build, slices=slices)
-    return latest_per_key(spark, out, ["word", "window_start"]).select("word", "window_start", "window_end", "count")
-
-
-def line_record_counter(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
-    """Pass every line unchanged to a sink while counting records; the total is read after the job.
-
-    Each batch's count is an ``Observation`` of the rows written, stored next
-    to them under the batch id, so a replayed batch is neither written nor
-    counted twice.
-    """
-    landing, ckpt, out = _run_dirs(spark, "line_record_counter")
-    counters = f"{out}_counters"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        obs = Observation(f"records_{batch_id}")
-        observed = batch.select("line_no", "line").observe(obs, F.count(F.lit(1)).alias("records"))
-        write_batch(observed, f"{out}/lines", batch_id)
-        n = obs.get["records"]
-        write_batch(spark.createDataFrame([(n,)], "records bigint"), counters, batch_id)
-
-    replay(
-        spark, read_table(spark, base_dir, "word_lines"), "arrival_ts", landing, ckpt,
-        lambda s: s.writeStream.foreachBatch(sink), slices=slices,
-    )
-    return read_batches(spark, counters).agg(F.sum("records").cast("bigint").alias("records"))
-
-
-LINE_RECORD_COUNTER_SQL = "SELECT count(*) AS records FROM word_lines"
-
-
 def _activity_dedup_run(
     spark: SparkSession, base_dir: str, job: str, on_new, store_root: str | None, base: DataFrame | None, slices: int
 ) -> str:
-    landing, ckpt, out = _run_dirs(spark, job)
+    landing, ckpt, out = run_dirs(spark, job)
     store = store_root or f"{out}_keys"
     init_store(spark, store)
     run_id = uuid.uuid5(uuid.NAMESPACE_URL, ckpt).hex
@@ -180,7 +84,6 @@ def _activity_dedup_run(
     )
     return out
 
-
 def store_dedup_load(spark: SparkSession, base_dir: str, store_root: str | None = None, slices: int = 3) -> DataFrame:
     """Load events not yet in the key store, once each, recording their keys in the store.
 
@@ -195,7 +98,6 @@ def store_dedup_load(spark: SparkSession, base_dir: str, store_root: str | None
     out = _activity_dedup_run(spark, base_dir, "store_dedup_load", on_new, store_root, seen, slices)
     return read_batches(spark, out, "arrival_seq bigint, event_id string, batch_id int").select("arrival_seq", "event_id")
 
-
 STORE_DEDUP_LOAD_SQL = """
 SELECT arrival_seq, event_id FROM (
   SELECT arrival_seq, event_id, row_number() OVER (PARTITION BY event_id ORDER BY arrival_ts, arrival_seq) AS rn
@@ -203,7 +105,6 @@ SELECT arrival_seq, event_id FROM (
 ) WHERE rn = 1 AND event_id NOT IN (SELECT event_id FROM seen_keys)
 """
 
-
 def deduped_hourly_views(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
     """Exactly-once page views per page type per event-time hour, first arrivals only, across restarts."""
 
@@ -219,98 +120,61 @@ def deduped_hourly_views(spark: SparkSession, base_dir: str, slices: int = 3) ->
         .agg(F.sum("views").cast("bigint").alias("views"))
     )
 
-
 DEDUPED_HOURLY_VIEWS_SQL = """
 SELECT page_type, time_bucket(INTERVAL 1 HOUR, event_ts) AS hour_start, count(*) AS views FROM (
   SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrival_ts, arrival_seq) AS rn FROM activity_log
 ) WHERE rn = 1 AND lower(trim(action)) = 'view' AND event_ts IS NOT NULL GROUP BY ALL
 """
 
+def _latest_version_before(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    best = None
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("batch_id="):
+            v = int(name.split("=", 1)[1])
+            if v < batch_id and (best is None or v > best):
+                best = v
+    return None if best is None else f"{root}/batch_id={best}"
 
-def _topic_replay(spark: SparkSession, base_dir: str, job: str, build, slices: int) -> str:
-    landing, ckpt, out = _run_dirs(spark, job)
-    replay(spark, read_table(spark, base_dir, "topic_records"), "offset", landing, ckpt, lambda s: build(s, out), slices=slices)
-    return out
-
-
-def topic_single_read(spark: SparkSession, base_dir: str, topic: str = "test", slices: int = 3) -> DataFrame:
-    """Consume one topic from its earliest offsets into an output table exactly once (file sink)."""
-
-    def build(stream: DataFrame, out: str):
-        rows = decode_records(stream.filter(F.col("topic") == topic), keep=("partition", "offset"))
-        return rows.writeStream.format("parquet").option("path", out).outputMode("append")
-
-    out = _topic_replay(spark, base_dir, "topic_single_read", build, slices)
-    return spark.read.parquet(out).select("partition", "offset", "key", "value", "timestamp", "bad_utf8")
-
-
-def topic_pattern_read(spark: SparkSession, base_dir: str, pattern: str = TEST_TOPICS, slices: int = 3) -> DataFrame:
-    """Consume every topic whose whole name matches the pattern, including topics that appear later."""
-
-    def build(stream: DataFrame, out: str):
-        rows = decode_records(select_topics(stream, pattern))
-        return rows.writeStream.format("parquet").option("path", out).outputMode("append")
-
-    out = _topic_replay(spark, base_dir, "topic_pattern_read", build, slices)
-    return spark.read.parquet(out).select("topic", "partition", "offset", "key", "value", "timestamp", "bad_utf8")
-
-
-def topic_hourly_counts_checkpointed(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
-    """Hourly record counts per selected topic, written per batch and resumable from the checkpoint."""
-
-    def build(stream: DataFrame, out: str):
-        counts = topic_hourly_counts(select_topics(stream))
-        return counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, out, bid))
-
-    out = _topic_replay(spark, base_dir, "topic_hourly_counts_checkpointed", build, slices)
-    return latest_per_key(spark, out, ["topic", "hour_start"]).select("topic", "hour_start", "records")
-
-
-def view_topic_to_table(spark: SparkSession, base_dir: str, topic: str = "testViews", slices: int = 3) -> DataFrame:
-    """Page-view records to a typed table partitioned by day, invalid ones to quarantine, per batch."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-    def build(stream: DataFrame, out: str):
-        def sink(batch: DataFrame, batch_id: int) -> None:
-            rows = view_rows(parsed_views(batch.filter(F.col("topic") == topic))).persist()
-            try:
-                valid = rows.filter("valid").withColumn("day", utc_day("event_ts"))
-                write_batch(valid.select("partition", "offset", "page_type", "user_name", "event_ts", "day"), f"{out}/views", batch_id, ["day"])
-                write_batch(rows.filter(~F.col("valid")).select("partition", "offset", "value"), f"{out}/quarantine", batch_id)
-            finally:
-                rows.unpersist()
-
-        return stream.writeStream.foreachBatch(sink)
-
-    out = _topic_replay(spark, base_dir, "view_topic_to_table", build, slices)
-    views = read_batches(spark, f"{out}/views")
-    return views.select("partition", "offset", "page_type", "user_name", "event_ts", F.col("day").cast("date").alias("day"))
-
-
-def even_odd_name_join(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
-    """Split the product stream by id parity and inner-join the branches on name (add-only changelog)."""
-    landing, ckpt, out = _run_dirs(spark, "even_odd_name_join")
-
-    def build(stream: DataFrame):
-        even = stream.filter(F.pmod("product_id", F.lit(2)) == 0).select(
-            F.col("product_id").alias("even_id"), F.col("product_name").alias("even_name")
-        )
-        odd = stream.filter(F.pmod("product_id", F.lit(2)) == 1).select(
-            F.col("product_id").alias("odd_id"), F.col("product_name").alias("odd_name")
-        )
-        pairs = even.join(odd, F.col("even_name") == F.col("odd_name"), "inner").withColumn("is_add", F.lit(True))
-        return pairs.writeStream.format("parquet").option("path", out).outputMode("append")
-
-    replay(spark, read_table(spark, base_dir, "products"), "product_id", landing, ckpt, build, slices=slices)
-    return spark.read.parquet(out).select("even_id", "even_name", "odd_id", "odd_name", "is_add")
+def bloom_screen_dedup(
+    spark: SparkSession, base_dir: str, false_positive_rate: float = 0.001, slices: int = 4
+) -> DataFrame:
+    """Drop redeliveries by screening ids against a Bloom filter of ids seen in earlier micro-batches.
 
+    Within a batch the first arrival of each id is kept exactly; across
+    batches the compact filter replaces an exact key store, so a first
+    delivery is lost only when the filter gives a false positive. The filter
+    is sized for the log's row count at ``false_positive_rate`` and stored as
+    one version per batch (a replayed batch rebuilds its own version).
+    """
+    landing, ckpt, out = run_dirs(spark, "bloom_screen_dedup")
+    table = read_table(spark, base_dir, "activity_log")
+    spec = BloomSpec.for_items(table.count(), false_positive_rate)
+    filters = f"{out}_filter"
 
-EVEN_ODD_NAME_JOIN_SQL = """
-SELECT e.product_id AS even_id, e.product_name AS even_name, o.product_id AS odd_id, o.product_name AS odd_name, true AS is_add
-FROM products e JOIN products o ON e.product_name = o.product_name
-WHERE e.product_id % 2 = 0 AND o.product_id % 2 = 1
-"""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        firsts = first_rows(batch.select("event_id", *ARRIVAL), ["event_id"], ARRIVAL).persist()
+        try:
+            prev = _latest_version_before(spark, filters, batch_id)
+            if prev is None:
+                kept = firsts
+                words = bloom_words(firsts, "event_id", spec)
+            else:
+                old = spark.read.parquet(prev)
+                kept = maybe_seen(firsts, "event_id", "arrival_seq", old, spec).filter(~F.col("maybe_seen"))
+                words = merge_words(old, bloom_words(firsts, "event_id", spec))
+            write_batch(kept.select("arrival_seq", "event_id"), out, batch_id)
+            words.write.mode("overwrite").parquet(f"{filters}/batch_id={batch_id}")
+        finally:
+            firsts.unpersist()
 
+    replay(spark, table, "arrival_ts", landing, ckpt, lambda s: s.writeStream.foreachBatch(sink), slices=slices, max_files_per_trigger=None)
+    return read_batches(spark, out, "arrival_seq bigint, event_id string, batch_id int").select("arrival_seq", "event_id")
 
 def profile_lookup_live_refresh(
     spark: SparkSession, base_dir: str, refresh_seconds: float = 0.0, slices: int = 3
@@ -321,7 +185,7 @@ def profile_lookup_live_refresh(
     micro-batch) and reduced to each user's latest version, so a change in the
     store reaches the stream without a restart.
     """
-    landing, ckpt, out = _run_dirs(spark, "profile_lookup_live_refresh")
+    landing, ckpt, out = run_dirs(spark, "profile_lookup_live_refresh")
     cache: dict[str, object] = {}
 
     def current_profiles() -> DataFrame:
@@ -358,10 +222,39 @@ def profile_lookup_live_refresh(
         cache["df"].unpersist()
     return read_batches(spark, out).drop("batch_id")
 
+def purchase_profile_asof_stream(
+    spark: SparkSession,
+    base_dir: str,
+    profile_store: str | None = None,
+    slices: int = 3,
+    before_slice=None,
+) -> DataFrame:
+    """Each purchase with the buyer's profile version in effect at its arrival, on the activity stream.
+
+    Every micro-batch re-reads the profile store (``profile_store``, the
+    stored ``user_profiles`` table by default), limited to the batch's buyers,
+    so versions added while the stream runs are used without a restart.
+    """
+    landing, ckpt, out = run_dirs(spark, "purchase_profile_asof")
+    store = profile_store or f"{base_dir.rstrip('/')}/user_profiles.parquet"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        purchases = batch.filter(F.col("user_id").isNotNull() & (normalize_action() == "purchase")).select(
+            "user_id", "arrival_ts", "arrival_seq"
+        )
+        versions = spark.read.schema(SCHEMAS["user_profiles"]).parquet(store).select(*PROFILE_COLUMNS)
+        versions = versions.join(purchases.select("user_id").distinct(), "user_id", "left_semi")
+        write_batch(profile_at_arrival(purchases, versions), out, batch_id)
+
+    replay(
+        spark, read_table(spark, base_dir, "activity_log"), "arrival_ts", landing, ckpt,
+        lambda s: s.writeStream.foreachBatch(sink), slices=slices, before_slice=before_slice,
+    )
+    return read_batches(spark, out).drop("batch_id")
 
 PAIR_STATE_SCHEMA = "seq long, qty long, written_ms long"
-PAIR_OUTPUT_SCHEMA = "user_id long, first_seq long, second_seq long, avg_qty long"
 
+PAIR_OUTPUT_SCHEMA = "user_id long, first_seq long, second_seq long, avg_qty long"
 
 def _pair_by_processing_time(ttl_ms: int):
     def fn(key, pdfs, state):
@@ -385,7 +278,6 @@ def _pair_by_processing_time(ttl_ms: int):
 
     return fn
 
-
 def pair_average_processing_ttl(spark: SparkSession, base_dir: str, ttl_seconds: int = 10, slices: int = 3) -> DataFrame:
     """Pair averages per user where a waiting value expires ``ttl_seconds`` of wall-clock processing time after its write.
 
@@ -393,7 +285,7 @@ def pair_average_processing_ttl(spark: SparkSession, base_dir: str, ttl_seconds:
     micro-batch clock) is kept by ``applyInPandasWithState``; an expired
     value is never used, and is replaced by the next row.
     """
-    landing, ckpt, out = _run_dirs(spark, "pair_average_processing_ttl")
+    landing, ckpt, out = run_dirs(spark, "pair_average_processing_ttl")
 
     def build(stream: DataFrame):
         rows = stream.filter(F.col("user_id").isNotNull() & F.col("qty").isNotNull()).select(
@@ -406,121 +298,3 @@ def pair_average_processing_ttl(spark: SparkSession, base_dir: str, ttl_seconds:
 
     replay(spark, read_table(spark, base_dir, "activity_log"), "arrival_ts", landing, ckpt, build, slices=slices, max_files_per_trigger=None)
     return spark.read.schema(PAIR_OUTPUT_SCHEMA).parquet(out)
-
-
-def _latest_version_before(spark: SparkSession, root: str, batch_id: int) -> str | None:
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    best = None
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch_id="):
-            v = int(name.split("=", 1)[1])
-            if v < batch_id and (best is None or v > best):
-                best = v
-    return None if best is None else f"{root}/batch_id={best}"
-
-
-def bloom_screen_dedup(
-    spark: SparkSession, base_dir: str, false_positive_rate: float = 0.001, slices: int = 4
-) -> DataFrame:
-    """Drop redeliveries by screening ids against a Bloom filter of ids seen in earlier micro-batches.
-
-    Within a batch the first arrival of each id is kept exactly; across
-    batches the compact filter replaces an exact key store, so a first
-    delivery is lost only when the filter gives a false positive. The filter
-    is sized for the log's row count at ``false_positive_rate`` and stored as
-    one version per batch (a replayed batch rebuilds its own version).
-    """
-    landing, ckpt, out = _run_dirs(spark, "bloom_screen_dedup")
-    table = read_table(spark, base_dir, "activity_log")
-    spec = BloomSpec.for_items(table.count(), false_positive_rate)
-    filters = f"{out}_filter"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        firsts = first_rows(batch.select("event_id", *ARRIVAL), ["event_id"], ARRIVAL).persist()
-        try:
-            prev = _latest_version_before(spark, filters, batch_id)
-            if prev is None:
-                kept = firsts
-                words = bloom_words(firsts, "event_id", spec)
-            else:
-                old = spark.read.parquet(prev)
-                kept = maybe_seen(firsts, "event_id", "arrival_seq", old, spec).filter(~F.col("maybe_seen"))
-                words = merge_words(old, bloom_words(firsts, "event_id", spec))
-            write_batch(kept.select("arrival_seq", "event_id"), out, batch_id)
-            words.write.mode("overwrite").parquet(f"{filters}/batch_id={batch_id}")
-        finally:
-            firsts.unpersist()
-
-    replay(spark, table, "arrival_ts", landing, ckpt, lambda s: s.writeStream.foreachBatch(sink), slices=slices, max_files_per_trigger=None)
-    return read_batches(spark, out, "arrival_seq bigint, event_id string, batch_id int").select("arrival_seq", "event_id")
-
-
-def _tick_window_stream(spark: SparkSession, base_dir: str, job: str, window_ms: int, aggregate: str, slices: int) -> str:
-    landing, ckpt, out = _run_dirs(spark, job)
-    state, rejects = f"{out}_state", f"{out}_rejects"
-
-    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
-        parsed = batch.select("line_no", "arrival_ts", "line", parse_key_epoch("line").alias("p"))
-        write_batch(parsed.filter(~F.col("p.ok")).select("line_no", "arrival_ts", "line"), rejects, batch_id)
-        return parsed.filter("p.ok").select("line_no", "arrival_ts", F.col("p.key").alias("key"), F.col("p.ts_ms").alias("ts_ms"))
-
-    sink = window_sink(spark, state, out, ["arrival_ts", "line_no"], window_ms, 5000, aggregate, prepare)
-    replay(
-        spark, read_table(spark, base_dir, "tick_lines"), "arrival_ts", landing, ckpt,
-        lambda s: s.writeStream.foreachBatch(sink), slices=slices, max_files_per_trigger=None,
-    )
-    flush(spark, state, out, window_ms, aggregate)
-    return out
-
-
-def tick_window_min_by_stream(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
-    """Earliest tick per key and 5-second window on the line stream, with the exact per-row watermark.
-
-    Unparsable lines go to a reject output, late rows are dropped silently,
-    each window is written once when the watermark closes it, and the
-    windows still open are written when the input ends.
-    """
-    out = _tick_window_stream(spark, base_dir, "tick_window_min_by", 5000, "earliest", slices)
-    return read_batches(spark, out).select("key", "window_start", "window_end", "ts_ms", "line_no")
-
-
-def tick_minute_counts_stream(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
-    """Accepted ticks per key per one-minute window on the line stream, with the exact per-row watermark."""
-    out = _tick_window_stream(spark, base_dir, "tick_minute_counts", 60000, "count", slices)
-    return read_batches(spark, out).select("key", "window_start", "window_end", "ticks")
-
-
-def purchase_profile_asof_stream(
-    spark: SparkSession,
-    base_dir: str,
-    profile_store: str | None = None,
-    slices: int = 3,
-    before_slice=None,
-) -> DataFrame:
-    """Each purchase with the buyer's profile version in effect at its arrival, on the activity stream.
-
-    Every micro-batch re-reads the profile store (``profile_store``, the
-    stored ``user_profiles`` table by default), limited to the batch's buyers,
-    so versions added while the stream runs are used without a restart.
-    """
-    landing, ckpt, out = _run_dirs(spark, "purchase_profile_asof")
-    store = profile_store or f"{base_dir.rstrip('/')}/user_profiles.parquet"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        purchases = batch.filter(F.col("user_id").isNotNull() & (normalize_action() == "purchase")).select(
-            "user_id", "arrival_ts", "arrival_seq"
-        )
-        versions = spark.read.schema(SCHEMAS["user_profiles"]).parquet(store).select(*PROFILE_COLUMNS)
-        versions = versions.join(purchases.select("user_id").distinct(), "user_id", "left_semi")
-        write_batch(profile_at_arrival(purchases, versions), out, batch_id)
-
-    replay(
-        spark, read_table(spark, base_dir, "activity_log"), "arrival_ts", landing, ckpt,
-        lambda s: s.writeStream.foreachBatch(sink), slices=slices, before_slice=before_slice,
-    )
-    return read_batches(spark, out).drop("batch_id")

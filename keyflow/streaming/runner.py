@@ -15,10 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import TimestampType
 
+from keyflow.session import new_run_dir
+
 # Longest time one bounded run may take before it is stopped and reported.
 RUN_TIMEOUT_SECONDS = 900
 
 
+def run_dirs(spark: SparkSession, job: str) -> tuple[str, str, str]:
+    """Landing, checkpoint and output folders of a new run of a streaming job."""
+    run = new_run_dir(spark, job)
+    return f"{run}/landing", f"{run}/checkpoint", f"{run}/out"
+
+
 def run_until_caught_up(writer: DataStreamWriter, timeout_s: int = RUN_TIMEOUT_SECONDS) -> None:
     """Start with ``availableNow`` (all input present now, in as many micro-batches as limits allow) and wait."""
     query = writer.trigger(availableNow=True).start()

@@ -1,23 +1,23 @@
 import pytest
 from pyspark.sql import functions as F
 
-from keyflow.plans import streams, text, topics
+from keyflow.plans import activity_streams, line_streams, product_streams, text, topic_streams, topics
 from keyflow.session import new_run_dir
 from tests.oracle import assert_same, rows_of
 
 CASES = [
-    (streams.activity_replay_to_table, streams.ACTIVITY_REPLAY_TO_TABLE_SQL),
-    (streams.continuous_action_totals_sql, streams.CONTINUOUS_ACTION_TOTALS_SQL),
-    (streams.streaming_word_count_resume, streams.STREAMING_WORD_COUNT_RESUME_SQL),
-    (streams.sliding_word_count, text.SLIDING_WORD_COUNT_SQL),
-    (streams.line_record_counter, streams.LINE_RECORD_COUNTER_SQL),
-    (streams.store_dedup_load, streams.STORE_DEDUP_LOAD_SQL),
-    (streams.deduped_hourly_views, streams.DEDUPED_HOURLY_VIEWS_SQL),
-    (streams.topic_single_read, topics.TOPIC_SINGLE_READ_SQL),
-    (streams.topic_pattern_read, topics.TOPIC_PATTERN_READ_SQL),
-    (streams.topic_hourly_counts_checkpointed, topics.TOPIC_HOURLY_COUNTS_SQL),
-    (streams.view_topic_to_table, topics.VIEW_TOPIC_TO_TABLE_SQL),
-    (streams.even_odd_name_join, streams.EVEN_ODD_NAME_JOIN_SQL),
+    (activity_streams.activity_replay_to_table, activity_streams.ACTIVITY_REPLAY_TO_TABLE_SQL),
+    (activity_streams.continuous_action_totals_sql, activity_streams.CONTINUOUS_ACTION_TOTALS_SQL),
+    (line_streams.streaming_word_count_resume, line_streams.STREAMING_WORD_COUNT_RESUME_SQL),
+    (line_streams.sliding_word_count, text.SLIDING_WORD_COUNT_SQL),
+    (line_streams.line_record_counter, line_streams.LINE_RECORD_COUNTER_SQL),
+    (activity_streams.store_dedup_load, activity_streams.STORE_DEDUP_LOAD_SQL),
+    (activity_streams.deduped_hourly_views, activity_streams.DEDUPED_HOURLY_VIEWS_SQL),
+    (topic_streams.topic_single_read, topics.TOPIC_SINGLE_READ_SQL),
+    (topic_streams.topic_pattern_read, topics.TOPIC_PATTERN_READ_SQL),
+    (topic_streams.topic_hourly_counts_checkpointed, topics.TOPIC_HOURLY_COUNTS_SQL),
+    (topic_streams.view_topic_to_table, topics.VIEW_TOPIC_TO_TABLE_SQL),
+    (product_streams.even_odd_name_join, product_streams.EVEN_ODD_NAME_JOIN_SQL),
 ]
 
 
@@ -27,21 +27,21 @@ def test_stream_jobs_equal_one_batch_run(spark, sf_dir, job, sql):
 
 
 def test_stream_jobs_on_odd_rows(spark, odd_dir):
-    assert_same(streams.deduped_hourly_views(spark, odd_dir, slices=4), odd_dir, streams.DEDUPED_HOURLY_VIEWS_SQL)
-    assert_same(streams.store_dedup_load(spark, odd_dir, slices=2), odd_dir, streams.STORE_DEDUP_LOAD_SQL)
+    assert_same(activity_streams.deduped_hourly_views(spark, odd_dir, slices=4), odd_dir, activity_streams.DEDUPED_HOURLY_VIEWS_SQL)
+    assert_same(activity_streams.store_dedup_load(spark, odd_dir, slices=2), odd_dir, activity_streams.STORE_DEDUP_LOAD_SQL)
 
 
 def test_store_dedup_rerun_loads_nothing(spark, sf_dir):
     store = new_run_dir(spark, "test_store")
-    first = streams.store_dedup_load(spark, sf_dir, store_root=store)
+    first = activity_streams.store_dedup_load(spark, sf_dir, store_root=store)
     n_first = first.count()
     assert n_first > 0
-    second = streams.store_dedup_load(spark, sf_dir, store_root=store, slices=2)
+    second = activity_streams.store_dedup_load(spark, sf_dir, store_root=store, slices=2)
     assert second.count() == 0
 
 
 def test_profile_lookup_enriches_every_signed_in_row(spark, sf_dir):
-    out = streams.profile_lookup_live_refresh(spark, sf_dir)
+    out = activity_streams.profile_lookup_live_refresh(spark, sf_dir)
     got = out.count()
     want = spark.read.parquet(f"{sf_dir}/activity_log.parquet").filter("user_id is not null").count()
     assert got == want
@@ -49,11 +49,11 @@ def test_profile_lookup_enriches_every_signed_in_row(spark, sf_dir):
 
 
 def test_wall_clock_jobs_keep_their_laws(spark, sf_dir):
-    counts = streams.sliding_word_count_wall_clock(spark, sf_dir)
+    counts = line_streams.sliding_word_count_wall_clock(spark, sf_dir)
     total = counts.agg(F.sum("count")).collect()[0][0]
     tokens = text.sliding_counts(spark.read.parquet(f"{sf_dir}/word_lines.parquet")).agg(F.sum("count")).collect()[0][0]
     assert total == tokens
-    pairs = streams.pair_average_processing_ttl(spark, sf_dir)
+    pairs = activity_streams.pair_average_processing_ttl(spark, sf_dir)
     rows = rows_of(pairs)
     assert len({r[2] for r in rows}) == len(rows)
     assert all(r[1] != r[2] for r in rows)
@@ -64,7 +64,7 @@ def test_bloom_screen_keeps_guarantees(spark, sf_dir):
     from tests.oracle import duck
 
     exact = {(r[0], r[1]) for r in duck(sf_dir, DEDUP_REDELIVERIES_SQL)}
-    got = rows_of(streams.bloom_screen_dedup(spark, sf_dir))
+    got = rows_of(activity_streams.bloom_screen_dedup(spark, sf_dir))
     ids = [r[1] for r in got]
     assert len(ids) == len(set(ids))
     assert set(got) <= exact
@@ -86,8 +86,8 @@ def test_bloom_filter_has_no_false_negatives(spark):
 def test_tick_windows_on_a_stream_equal_the_per_row_rule(spark, sf_dir, slices):
     from keyflow.plans import ticks
 
-    assert_same(streams.tick_window_min_by_stream(spark, sf_dir, slices=slices), sf_dir, ticks.TICK_WINDOW_MIN_BY_SQL)
-    assert_same(streams.tick_minute_counts_stream(spark, sf_dir, slices=slices), sf_dir, ticks.TICK_MINUTE_COUNTS_SQL)
+    assert_same(line_streams.tick_window_min_by_stream(spark, sf_dir, slices=slices), sf_dir, ticks.TICK_WINDOW_MIN_BY_SQL)
+    assert_same(line_streams.tick_minute_counts_stream(spark, sf_dir, slices=slices), sf_dir, ticks.TICK_MINUTE_COUNTS_SQL)
 
 
 def test_asof_stream_picks_up_new_versions_without_restart(spark, sf_dir):
@@ -105,5 +105,5 @@ def test_asof_stream_picks_up_new_versions_without_restart(spark, sf_dir):
         if i == 1:
             versions.filter(F.col("updated_at") > F.lit(cut)).write.mode("append").parquet(store)
 
-    out = streams.purchase_profile_asof_stream(spark, sf_dir, profile_store=store, slices=2, before_slice=before_slice)
+    out = activity_streams.purchase_profile_asof_stream(spark, sf_dir, profile_store=store, slices=2, before_slice=before_slice)
     assert_same(out, sf_dir, PURCHASE_PROFILE_ASOF_SQL)
