@@ -252,24 +252,27 @@ def purchase_profile_asof_stream(
     )
     return read_batches(spark, out).drop("batch_id")
 
-PAIR_STATE_SCHEMA = "seq long, qty long, written_ms long"
-
+PAIR_STATE_SCHEMA = "seq long, qty long, written_us long"
 PAIR_OUTPUT_SCHEMA = "user_id long, first_seq long, second_seq long, avg_qty long"
 
-def _pair_by_processing_time(ttl_ms: int):
+
+def _pair_on_clock(ttl_us: int):
+    """Keyed state function: one waiting (seq, qty, written_us) per user; pairs within the TTL of the clock."""
+
     def fn(key, pdfs, state):
         waiting = state.get if state.exists else None
         out = []
-        frames = [p for p in pdfs]
+        frames = list(pdfs)
         rows = pd.concat(frames).sort_values(["arrival_ts", "arrival_seq"]) if frames else pd.DataFrame()
         for r in rows.itertuples(index=False):
-            now_ms = int(pd.Timestamp(r.proc_ts).value // 1_000_000)
-            if waiting is not None and now_ms - waiting[2] < ttl_ms:
+            now_us = pd.Timestamp(r.clock_ts).value // 1000
+            if waiting is not None and now_us - waiting[2] < ttl_us:
                 total = int(waiting[1]) + int(r.qty)
-                out.append((int(key[0]), int(waiting[0]), int(r.arrival_seq), int(total / 2)))
+                half = abs(total) // 2
+                out.append((int(key[0]), int(waiting[0]), int(r.arrival_seq), half if total >= 0 else -half))
                 waiting = None
             else:
-                waiting = (int(r.arrival_seq), int(r.qty), now_ms)
+                waiting = (int(r.arrival_seq), int(r.qty), now_us)
         if waiting is None:
             state.remove()
         else:
@@ -278,21 +281,26 @@ def _pair_by_processing_time(ttl_ms: int):
 
     return fn
 
-def pair_average_processing_ttl(spark: SparkSession, base_dir: str, ttl_seconds: int = 10, slices: int = 3) -> DataFrame:
+
+def pair_average_processing_ttl(
+    spark: SparkSession, base_dir: str, ttl_seconds: int = 10, slices: int = 3, clock: str | None = None
+) -> DataFrame:
     """Pair averages per user where a waiting value expires ``ttl_seconds`` of wall-clock processing time after its write.
 
-    Keyed state (the waiting value and when it was written, on the
-    micro-batch clock) is kept by ``applyInPandasWithState``; an expired
-    value is never used, and is replaced by the next row.
+    Keyed state (the waiting value and when it was written) is kept by
+    ``applyInPandasWithState``; an expired value is never used and is
+    replaced by the next row. The clock is the micro-batch's processing time,
+    or the timestamp column ``clock`` when given (with ``clock="arrival_ts"``
+    the result equals the batch job ``pair_average_ttl``).
     """
     landing, ckpt, out = run_dirs(spark, "pair_average_processing_ttl")
 
     def build(stream: DataFrame):
         rows = stream.filter(F.col("user_id").isNotNull() & F.col("qty").isNotNull()).select(
-            "user_id", "arrival_ts", "arrival_seq", "qty", F.current_timestamp().alias("proc_ts")
+            "user_id", "arrival_ts", "arrival_seq", "qty", (F.col(clock) if clock else F.current_timestamp()).alias("clock_ts")
         )
         pairs = rows.groupBy("user_id").applyInPandasWithState(
-            _pair_by_processing_time(ttl_seconds * 1000), PAIR_OUTPUT_SCHEMA, PAIR_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+            _pair_on_clock(ttl_seconds * 1_000_000), PAIR_OUTPUT_SCHEMA, PAIR_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
         )
         return pairs.writeStream.format("parquet").option("path", out).outputMode("append")
 

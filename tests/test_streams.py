@@ -107,3 +107,11 @@ def test_asof_stream_picks_up_new_versions_without_restart(spark, sf_dir):
 
     out = activity_streams.purchase_profile_asof_stream(spark, sf_dir, profile_store=store, slices=2, before_slice=before_slice)
     assert_same(out, sf_dir, PURCHASE_PROFILE_ASOF_SQL)
+
+
+@pytest.mark.parametrize("slices", [1, 3])
+def test_keyed_state_pairs_on_arrival_clock_equal_batch_rule(spark, sf_dir, slices):
+    from keyflow.plans.rolling import PAIR_AVERAGE_TTL_SQL
+
+    out = activity_streams.pair_average_processing_ttl(spark, sf_dir, slices=slices, clock="arrival_ts")
+    assert_same(out, sf_dir, PAIR_AVERAGE_TTL_SQL)
