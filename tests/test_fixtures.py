@@ -17,15 +17,15 @@ from keyflow.sources.topics import TEST_TOPICS, decode_records, select_topics
 
 def test_text_lines_word_count(spark):
     lines = spark.createDataFrame(
-        [("Flink Spark Storm",), ("Flink Flink Flink",), ("Spark Spark Spark",), ("Storm,Storm,Storm",)], "line string"
+        [("Beam Spark Storm",), ("Beam Beam Beam",), ("Spark Spark Spark",), ("Storm,Storm,Storm",)], "line string"
     )
-    assert sorted(tuple(r) for r in word_counts(lines).collect()) == [("flink", 4), ("spark", 4), ("storm", 4)]
+    assert sorted(tuple(r) for r in word_counts(lines).collect()) == [("beam", 4), ("spark", 4), ("storm", 4)]
 
 
 def test_word_frequencies_sql(spark):
-    rows = spark.createDataFrame([("hello", 1), ("flink", 1), ("hello", 1), ("xiaoxue", 1)], "word string, frequency bigint")
+    rows = spark.createDataFrame([("hello", 1), ("beam", 1), ("hello", 1), ("world", 1)], "word string, frequency bigint")
     got = sorted(tuple(r) for r in word_frequency_sql(spark, rows).collect())
-    assert got == [("flink", 1), ("hello", 2), ("xiaoxue", 1)]
+    assert got == [("beam", 1), ("hello", 2), ("world", 1)]
 
 
 def test_integer_triples_running_values_and_routes(spark):
@@ -50,6 +50,7 @@ def test_keyed_values_pair_average(spark):
 
 
 def test_search_events_adjacent_pattern(spark):
+    # Made-up users and search terms.
     hat = "帽子"
     events = [
         ("Marry", "外套", 1), ("Marry", hat, 1), ("Marry", hat, 2), ("Marry", hat, 3), ("Ming", "衣服", 1),

@@ -75,10 +75,10 @@ def test_pair_average_matches_brute_force_on_odd_rows(spark, odd_dir):
 
 
 def test_changelog_replays_to_totals(spark):
-    df = spark.createDataFrame([("hello", 1), ("flink", 2), ("hello", 3), ("xiaoxue", 4)], "word string, seq bigint")
+    df = spark.createDataFrame([("hello", 1), ("beam", 2), ("hello", 3), ("world", 4)], "word string, seq bigint")
     rows = sorted(retract_changelog(df, ["word"], ["seq"], "frequency").collect(), key=lambda r: (r.seq, r.is_add))
     assert [(r.word, r.is_add, r.frequency) for r in rows] == [
-        ("hello", True, 1), ("flink", True, 1), ("hello", False, 1), ("hello", True, 2), ("xiaoxue", True, 1),
+        ("hello", True, 1), ("beam", True, 1), ("hello", False, 1), ("hello", True, 2), ("world", True, 1),
     ]
 
 
