@@ -21,9 +21,22 @@ def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(dim) if n <= max_rows else dim
 
 
-def preload_join(facts: DataFrame, dim: DataFrame, on: Column, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Left join every fact to the fully loaded dimension; unmatched facts keep null dimension columns."""
-    return facts.join(checked_broadcast(dim, max_rows), on, "left")
+def preload_join(
+    facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, max_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """Left join every fact to the fully loaded dimension; unmatched facts keep null dimension columns.
+
+    Facts with a null key cannot match, so they skip the join; if the
+    dimension is too large to broadcast, they would otherwise all hash to one
+    shuffle partition.
+    """
+    dim_cols = [c for c in dim.columns]
+    small = checked_broadcast(dim, max_rows)
+    keyed = facts.filter(F.col(fact_key).isNotNull()).join(small, F.col(fact_key) == F.col(dim_key), "left")
+    unkeyed = facts.filter(F.col(fact_key).isNull()).select(
+        *facts.columns, *[F.lit(None).cast(dim.schema[c].dataType).alias(c) for c in dim_cols]
+    )
+    return keyed.unionByName(unkeyed)
 
 
 def version_order(cols: list[str]) -> Column:

@@ -40,7 +40,7 @@ def product_enrich_preload(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every activity row with its product's name, category and price from the fully loaded catalogue."""
     facts = activity(spark, base_dir).select("arrival_seq", "item_id")
     dim = products(spark, base_dir).select("product_id", "product_name", "category", "price_cents")
-    joined = preload_join(facts, dim, F.col("item_id") == F.col("product_id"))
+    joined = preload_join(facts, dim, "item_id", "product_id")
     return joined.select("arrival_seq", "item_id", "product_name", "category", "price_cents")
 
 
