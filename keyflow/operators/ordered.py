@@ -3,11 +3,13 @@
 ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to one task,
 so a key holding a third of a 100 TB table would run in one task. Here keys
 with more than ``hot_key_rows`` rows are cut into slices of consecutive rows
-(by the first order column), the window runs per slice, and what earlier
-slices contribute (their sums, minima, maxima, counts, first and last rows) is
-carried in from a small table of slice summaries. That table has at most about
-two rows per ``hot_key_rows`` input rows, so broadcasting it has a proven bound;
-the table of hot keys is bounded the same way.
+(equal spans of the first order column; a slice that still holds too many
+rows is cut again by its own span), the window runs per slice, and what
+earlier slices contribute (their sums, minima, maxima, counts, first and last
+rows) is carried in from a small table of slice summaries. That table has at
+most a few rows per ``hot_key_rows`` input rows, so broadcasting it has a
+proven bound; the tables of hot keys and oversized slices are bounded the
+same way.
 
 The scans supported are the associative ones the jobs need: running sum, min,
 max and count (inclusive or exclusive of the current row), the key's first
@@ -28,6 +30,7 @@ from keyflow.session import materialize
 HOT_KEY_ROWS = 1_000_000
 
 _SLICE = "_kf_slice"
+_SUB = "_kf_sub"
 _HOT = "_kf_hot"
 _ALL = "_kf_all"
 
@@ -95,6 +98,34 @@ def slice_hot_keys(df: DataFrame, keys: list[str], order_col: str, hot: DataFram
     )
 
 
+def split_big_slices(sliced: DataFrame, keys: list[str], order_col: str, hot_key_rows: int) -> DataFrame:
+    """Add ``_kf_sub``: slices of hot keys holding more than ``hot_key_rows`` rows are cut again by their own span.
+
+    Time slices are even only if a key's rows are spread over time; a burst
+    puts many more rows into one slice. Each oversized slice gets its own
+    width from its own count and span. The table of oversized slices has at
+    most rows / ``hot_key_rows`` entries, so it is broadcast with a bound.
+    """
+    t = _order_as_long(sliced, order_col)
+    span = (F.col("_kf_a1") - F.col("_kf_a0") + F.lit(1)).cast("double")
+    big = (
+        sliced.filter(F.col(_HOT))
+        .groupBy(*keys, _SLICE)
+        .agg(F.count(F.lit(1)).alias("_kf_n2"), F.min(t).alias("_kf_a0"), F.max(t).alias("_kf_a1"))
+        .filter(F.col("_kf_n2") > F.lit(hot_key_rows))
+        .select(
+            *keys,
+            _SLICE,
+            "_kf_a0",
+            F.greatest(F.lit(1), F.ceil(span * F.lit(hot_key_rows) / F.col("_kf_n2"))).cast("bigint").alias("_kf_w2"),
+        )
+    )
+    big = materialize(big)
+    out = sliced.join(F.broadcast(big), on=[*keys, _SLICE], how="left")
+    sub = F.when(F.col("_kf_w2").isNotNull(), F.floor((t - F.col("_kf_a0")) / F.col("_kf_w2"))).otherwise(F.lit(0))
+    return out.withColumn(_SUB, sub.cast("bigint")).drop("_kf_a0", "_kf_w2")
+
+
 def _local_value(s: Scan, w_incl, w_excl, w_ord) -> Column:
     w = w_excl if s.exclusive else w_incl
     if s.kind in ("sum", "min", "max"):
@@ -143,8 +174,8 @@ def keyed_scan(
         w_excl = w_ord.rowsBetween(Window.unboundedPreceding, -1)
         result = df.select(*[F.col(c) for c in df.columns], *[_local_value(s, w_incl, w_excl, w_ord).alias(s.out) for s in scans])
         return result.drop(_ALL) if drop_all else result
-    sliced = slice_hot_keys(df, keys, order[0], hot)
-    part = keys + [_SLICE]
+    sliced = split_big_slices(slice_hot_keys(df, keys, order[0], hot), keys, order[0], hot_key_rows)
+    part = keys + [_SLICE, _SUB]
     w_ord = Window.partitionBy(*part).orderBy(*order)
     w_incl = w_ord.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_excl = w_ord.rowsBetween(Window.unboundedPreceding, -1)
@@ -169,7 +200,7 @@ def keyed_scan(
             last = F.struct(*[F.col(c) for c in s.cols])
             tot_aggs.append(F.max(F.struct(order_struct.alias("o"), last.alias("v")))["v"].alias(name))
     totals = sliced.filter(F.col(_HOT)).groupBy(*part).agg(*tot_aggs)
-    w_slices = Window.partitionBy(*keys).orderBy(_SLICE)
+    w_slices = Window.partitionBy(*keys).orderBy(_SLICE, _SUB)
     w_before = w_slices.rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = [(F.count(F.lit(1)).over(w_before) > 0).alias("_kf_has_before")]
     for s in scans:

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from keyflow.operators.distinct import bitmap_count, bitmap_sets
-from keyflow.operators.ordered import keyed_scan, scan
+from keyflow.operators.ordered import hot_keys, keyed_scan, scan, slice_hot_keys, split_big_slices
 from keyflow.operators.relational import salted_count
 
 BASE = dt.datetime(2026, 3, 2)
@@ -71,6 +71,9 @@ def test_bitmap_count_equals_count_distinct(spark, ids):
     got = {r.g: r.distinct_count for r in bitmap_count(bitmap_sets(df, ["g"], "id"), ["g"]).collect()}
     want = {r.g: r.c for r in df.groupBy("g").agg(F.countDistinct("id").alias("c")).collect() if r.c}
     assert got == want
+    # The burst really was cut again: its rows span many sub-slices.
+    sliced = split_big_slices(slice_hot_keys(df, ["k"], "ts", hot_keys(df, ["k"], "ts", 20)), ["k"], "ts", 20)
+    assert sliced.filter("k = 0").select("_kf_slice", "_kf_sub").distinct().count() > 10
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -80,3 +83,29 @@ def test_salted_count_equals_plain_count(spark, keys, salts):
     got = {r.k: r["count"] for r in salted_count(df, ["k"], F.col("id"), salts).collect()}
     want = {r.k: r["count"] for r in df.groupBy("k").count().collect()}
     assert got == want
+    # The burst really was cut again: its rows span many sub-slices.
+    sliced = split_big_slices(slice_hot_keys(df, ["k"], "ts", hot_keys(df, ["k"], "ts", 20)), ["k"], "ts", 20)
+    assert sliced.filter("k = 0").select("_kf_slice", "_kf_sub").distinct().count() > 10
+
+
+def test_sliced_scan_with_a_burst_in_one_slice(spark):
+    # One key: a few rows spread over an hour and a dense burst of 400 rows inside one second.
+    rows = [(0, t * 600, (t * 7) % 11) for t in range(6)] + [(0, 1800, i % 5 - 2) for i in range(400)] + [(1, 5, 1)]
+    df = spark.createDataFrame(
+        [(seq, k, BASE + dt.timedelta(seconds=t, microseconds=seq), v) for seq, (k, t, v) in enumerate(rows)],
+        "seq bigint, k int, ts timestamp, v bigint",
+    )
+    out = keyed_scan(df, ["k"], ["ts", "seq"], [scan("s", "sum", "v"), scan("n", "count"), scan("p", "prev", "v")], hot_key_rows=20)
+    got = {r.seq: (r.s, r.n, None if r.p is None else r.p.v) for r in out.collect()}
+    want = {}
+    for k in (0, 1):
+        items = sorted((rows[i][1] * 1_000_000 + i, i, rows[i][2]) for i in range(len(rows)) if rows[i][0] == k)
+        total, prev = 0, None
+        for n, (_, seq, v) in enumerate(items, 1):
+            total += v
+            want[seq] = (total, n, prev)
+            prev = v
+    assert got == want
+    # The burst really was cut again: its rows span many sub-slices.
+    sliced = split_big_slices(slice_hot_keys(df, ["k"], "ts", hot_keys(df, ["k"], "ts", 20)), ["k"], "ts", 20)
+    assert sliced.filter("k = 0").select("_kf_slice", "_kf_sub").distinct().count() > 10
