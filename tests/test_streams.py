@@ -115,3 +115,36 @@ def test_keyed_state_pairs_on_arrival_clock_equal_batch_rule(spark, sf_dir, slic
 
     out = activity_streams.pair_average_processing_ttl(spark, sf_dir, slices=slices, clock="arrival_ts")
     assert_same(out, sf_dir, PAIR_AVERAGE_TTL_SQL)
+
+
+def test_key_store_sink_survives_a_failed_batch(spark, sf_dir):
+    from keyflow.sources.tables import read_table
+    from keyflow.streaming.dedup import init_store, key_store_sink
+    from keyflow.streaming.runner import replay, run_dirs, run_until_caught_up
+    from keyflow.streaming.sinks import read_batches, write_batch
+
+    landing, ckpt, out = run_dirs(spark, "test_failed_batch")
+    store = f"{out}_keys"
+    init_store(spark, store)
+    failures = {"left": 1}
+
+    def on_new(rows, batch_id):
+        write_batch(rows.select("arrival_seq", "event_id"), out, batch_id)
+        if batch_id == 1 and failures["left"]:
+            failures["left"] -= 1
+            raise RuntimeError("simulated crash after the rows were written, before the keys were stored")
+
+    sink = key_store_sink(spark, store, ["arrival_ts", "arrival_seq"], on_new, "run-under-test")
+
+    def build(stream):
+        return stream.writeStream.foreachBatch(sink)
+
+    table = read_table(spark, sf_dir, "activity_log")
+    with pytest.raises(Exception):
+        replay(spark, table, "arrival_ts", landing, ckpt, build, slices=3, max_files_per_trigger=None)
+    # Restart from the same checkpoint: the failed batch runs again over what had landed.
+    run_until_caught_up(build(spark.readStream.schema(table.schema).parquet(landing)).option("checkpointLocation", ckpt))
+    got = rows_of(read_batches(spark, out, "arrival_seq bigint, event_id string, batch_id int").select("arrival_seq", "event_id"))
+    firsts = spark.read.parquet(landing).groupBy("event_id").agg(F.min(F.struct("arrival_ts", "arrival_seq")).alias("m"))
+    want = {(r.seq, r.event_id) for r in firsts.select(F.col("m.arrival_seq").alias("seq"), "event_id").collect()}
+    assert len(got) == len(set(got)) and set(got) == want
