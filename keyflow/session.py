@@ -9,12 +9,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "keyflow") -> SparkSession:
-    """A session with UTC time, adaptive execution and no web UI."""
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "keyflow") -> SparkSession:
+    """A session with UTC time, adaptive execution and no web UI.
+
+    ``master`` and ``shuffle_partitions`` are left to the cluster's settings
+    when not given (as under ``spark-submit``).
+    """
+    builder = SparkSession.builder
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
