@@ -19,7 +19,7 @@ from keyflow.functions.time import hour_start
 from keyflow.operators.bloom import BloomSpec, bloom_words, maybe_seen, merge_words
 from keyflow.operators.joins import latest_versions
 from keyflow.operators.ordered import first_rows
-from keyflow.plans.dimensions import PROFILE_COLUMNS, VERSION_TIEBREAK, profile_at_arrival
+from keyflow.plans.dimensions import LATEST_PROFILE_SQL, PROFILE_COLUMNS, VERSION_TIEBREAK, profile_at_arrival
 from keyflow.sources.tables import SCHEMAS, read_table
 from keyflow.streaming.dedup import init_store, key_store_sink
 from keyflow.streaming.runner import replay, run_dirs
@@ -222,6 +222,16 @@ def profile_lookup_live_refresh(
         cache["df"].unpersist()
     return read_batches(spark, out).drop("batch_id")
 
+PROFILE_LOOKUP_LIVE_REFRESH_SQL = f"""
+WITH p AS ({LATEST_PROFILE_SQL})
+SELECT a.arrival_seq, a.user_id, coalesce(NOT p.deleted, false) AS matched,
+       CASE WHEN NOT p.deleted THEN p.province END AS province,
+       CASE WHEN NOT p.deleted THEN p.city END AS city,
+       CASE WHEN NOT p.deleted THEN p.member_level END AS member_level
+FROM activity_log a LEFT JOIN p USING (user_id) WHERE a.user_id IS NOT NULL
+"""
+
+
 def purchase_profile_asof_stream(
     spark: SparkSession,
     base_dir: str,

@@ -82,7 +82,8 @@ SELECT p.category, count(*) FILTER (WHERE act = 'purchase') AS purchases, count(
 FROM e JOIN products p ON e.item_id = p.product_id WHERE p.category IS NOT NULL GROUP BY p.category
 """
 
-_LATEST_PROFILE_SQL = """
+# DuckDB form of latest_profiles.
+LATEST_PROFILE_SQL = """
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC, deleted DESC,
              province DESC NULLS LAST, city DESC NULLS LAST, member_level DESC NULLS LAST, user_name DESC NULLS LAST) AS vrn
@@ -112,7 +113,7 @@ WITH o AS (
     SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrival_ts, arrival_seq) AS rn
     FROM activity_log WHERE user_id IS NOT NULL AND lower(trim(action)) = 'purchase'
   ) WHERE rn = 1
-), p AS ({_LATEST_PROFILE_SQL})
+), p AS ({LATEST_PROFILE_SQL})
 SELECT CAST(row_number() OVER (ORDER BY orders DESC, province) AS INTEGER) AS rank, province, orders FROM (
   SELECT p.province, CAST(count(*) AS BIGINT) AS orders FROM o JOIN p USING (user_id)
   WHERE p.province IS NOT NULL GROUP BY p.province
@@ -150,7 +151,7 @@ WITH e AS (
     FROM activity_log WHERE user_id IS NOT NULL AND event_ts IS NOT NULL AND amount_cents IS NOT NULL
       AND lower(trim(action)) IN ('purchase', 'refund')
   ) WHERE rn = 1
-), p AS ({_LATEST_PROFILE_SQL})
+), p AS ({LATEST_PROFILE_SQL})
 SELECT CAST(e.event_ts AS DATE) AS day, p.province, CAST(sum(e.amount_cents) AS BIGINT) AS net_cents,
        CAST(count(*) FILTER (WHERE e.act = 'purchase') AS BIGINT) AS orders
 FROM e LEFT JOIN p USING (user_id) GROUP BY ALL
@@ -244,5 +245,5 @@ def profile_current_upsert(spark: SparkSession, base_dir: str, batches: int = 3,
 
 
 PROFILE_CURRENT_UPSERT_SQL = f"""
-SELECT user_id, user_name, province, city, member_level, updated_at FROM ({_LATEST_PROFILE_SQL}) WHERE NOT deleted
+SELECT user_id, user_name, province, city, member_level, updated_at FROM ({LATEST_PROFILE_SQL}) WHERE NOT deleted
 """

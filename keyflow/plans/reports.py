@@ -150,6 +150,21 @@ def activity_validate_quarantine(spark: SparkSession, base_dir: str, target: str
     return written.select("arrival_seq", F.col("reason").isNull().alias("valid"), "reason")
 
 
+ACTIVITY_VALIDATE_QUARANTINE_SQL = r"""
+SELECT arrival_seq, reason IS NULL AS valid, reason FROM (
+  SELECT arrival_seq,
+         CASE WHEN event_ts IS NULL THEN 'no_event_ts'
+              WHEN event_ts > arrival_ts + INTERVAL 1 MINUTE THEN 'clock_ahead'
+              WHEN lower(regexp_replace(action, '^\s+|\s+$', '', 'g'))
+                   NOT IN ('view', 'search', 'click', 'cart', 'purchase', 'refund') THEN 'bad_action'
+              WHEN props IS NOT NULL AND NOT CASE WHEN json_valid(props) THEN json_type(props) = 'OBJECT' ELSE false END
+                   THEN 'bad_props'
+         END AS reason
+  FROM activity_log
+)
+"""
+
+
 def props_explode(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per top-level field of each row's JSON properties; none for missing or broken JSON.
 

@@ -87,3 +87,8 @@ def test_validation_reasons_match_rules(spark, odd_dir):
         want[r.arrival_seq] = (reason is None, reason)
     got = {r.arrival_seq: (r.valid, r.reason) for r in plans.activity_validate_quarantine(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_validation_matches_sql(spark, sf_dir, odd_dir):
+    assert_same(plans.activity_validate_quarantine(spark, sf_dir), sf_dir, plans.ACTIVITY_VALIDATE_QUARANTINE_SQL)
+    assert_same(plans.activity_validate_quarantine(spark, odd_dir), odd_dir, plans.ACTIVITY_VALIDATE_QUARANTINE_SQL)

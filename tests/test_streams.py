@@ -148,3 +148,7 @@ def test_key_store_sink_survives_a_failed_batch(spark, sf_dir):
     firsts = spark.read.parquet(landing).groupBy("event_id").agg(F.min(F.struct("arrival_ts", "arrival_seq")).alias("m"))
     want = {(r.seq, r.event_id) for r in firsts.select(F.col("m.arrival_seq").alias("seq"), "event_id").collect()}
     assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_profile_lookup_matches_sql(spark, odd_dir):
+    assert_same(activity_streams.profile_lookup_live_refresh(spark, odd_dir, slices=2), odd_dir, activity_streams.PROFILE_LOOKUP_LIVE_REFRESH_SQL)
