@@ -5,29 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-# Number of sub-groups a group's candidates are spread over before the final top-k.
-TOP_K_SPREAD = 64
-
-
 def top_k_per_group(
-    df: DataFrame,
-    group_cols: list[str],
-    order: list[Column],
-    k: int,
-    rank_name: str = "rank",
-    spread_cols: list[str] | None = None,
-    spread: int = TOP_K_SPREAD,
+    df: DataFrame, group_cols: list[str], order: list[Column], k: int, rank_name: str = "rank"
 ) -> DataFrame:
     """The first ``k`` rows of each group in ``order`` (which must be a total order), with their rank.
 
-    Two stages: each group's rows are first cut to ``k`` per sub-group (a hash
-    of ``spread_cols``), then ranked. A group with millions of candidates is
-    thus ranked by many tasks and the final window only sees ``spread * k`` rows.
+    ``row_number() <= k`` lets Spark put a partial group limit on the map side
+    of the shuffle (``WindowGroupLimit``), so a group with millions of
+    candidates reaches its final task as at most ``k`` rows per map task.
+    Without groups, a global top-k is taken per partition and merged.
     """
-    if spread_cols:
-        sub = F.pmod(F.xxhash64(*[F.col(c) for c in spread_cols]), F.lit(spread))
-        w1 = Window.partitionBy(*[F.col(c) for c in group_cols], sub).orderBy(*order)
-        df = df.withColumn("_kf_r1", F.row_number().over(w1)).filter(F.col("_kf_r1") <= k).drop("_kf_r1")
     if group_cols:
         w = Window.partitionBy(*group_cols).orderBy(*order)
     else:

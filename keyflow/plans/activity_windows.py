@@ -149,7 +149,7 @@ def trending_search_terms(spark: SparkSession, base_dir: str, k: int = 3) -> Dat
         .groupBy("w", "term")
         .agg(F.count(F.lit(1)).alias("searches"))
     )
-    top = top_k_per_group(counts, ["w"], [F.desc("searches"), F.asc("term")], k, spread_cols=["term"])
+    top = top_k_per_group(counts, ["w"], [F.desc("searches"), F.asc("term")], k)
     return top.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), F.col("rank").cast("int"), "term", "searches"
     )
@@ -183,7 +183,7 @@ def top_users_per_hour(spark: SparkSession, base_dir: str, k: int = 3) -> DataFr
     events = first_deliveries(events).withColumn("hour_start", hour_start("event_ts"))
     per_user = events.groupBy("hour_start", "user_id").agg(F.count(F.lit(1)).alias("events"))
     per_hour = per_user.groupBy("hour_start").agg(F.sum("events").alias("_total"))
-    top = top_k_per_group(per_user, ["hour_start"], [F.desc("events"), F.asc("user_id")], k, spread_cols=["user_id"])
+    top = top_k_per_group(per_user, ["hour_start"], [F.desc("events"), F.asc("user_id")], k)
     # One row per hour on the right: small next to the events it summarises.
     return top.join(per_hour, "hour_start").select(
         "hour_start", F.col("rank").cast("int"), "user_id", "events", (F.col("events") / F.col("_total")).alias("share")

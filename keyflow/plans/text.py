@@ -69,7 +69,7 @@ SELECT word, count(*) AS frequency FROM (
 def top_words_per_channel(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent lower-cased words in each channel."""
     counts = word_counts(_lines(spark, base_dir), keys=("channel",))
-    top = top_k_per_group(counts, ["channel"], [F.desc("count"), F.asc("word")], k, spread_cols=["word"])
+    top = top_k_per_group(counts, ["channel"], [F.desc("count"), F.asc("word")], k)
     return top.select("channel", F.col("rank").cast("int"), "word", "count")
 
 
