@@ -71,9 +71,6 @@ def test_bitmap_count_equals_count_distinct(spark, ids):
     got = {r.g: r.distinct_count for r in bitmap_count(bitmap_sets(df, ["g"], "id"), ["g"]).collect()}
     want = {r.g: r.c for r in df.groupBy("g").agg(F.countDistinct("id").alias("c")).collect() if r.c}
     assert got == want
-    # The burst really was cut again: its rows span many sub-slices.
-    sliced = split_big_slices(slice_hot_keys(df, ["k"], "ts", hot_keys(df, ["k"], "ts", 20)), ["k"], "ts", 20)
-    assert sliced.filter("k = 0").select("_kf_slice", "_kf_sub").distinct().count() > 10
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -83,9 +80,6 @@ def test_salted_count_equals_plain_count(spark, keys, salts):
     got = {r.k: r["count"] for r in salted_count(df, ["k"], F.col("id"), salts).collect()}
     want = {r.k: r["count"] for r in df.groupBy("k").count().collect()}
     assert got == want
-    # The burst really was cut again: its rows span many sub-slices.
-    sliced = split_big_slices(slice_hot_keys(df, ["k"], "ts", hot_keys(df, ["k"], "ts", 20)), ["k"], "ts", 20)
-    assert sliced.filter("k = 0").select("_kf_slice", "_kf_sub").distinct().count() > 10
 
 
 def test_sliced_scan_with_a_burst_in_one_slice(spark):
