@@ -45,3 +45,14 @@ def hll_estimate(sketches: DataFrame, group_cols: list[str], lg_k: int = HLL_LG_
     """Estimated distinct count per group, merging any number of stored sketches per group."""
     merged = sketches.groupBy(*group_cols).agg(F.hll_union_agg("sketch", True).alias("sketch"))
     return merged.select(*group_cols, F.hll_sketch_estimate("sketch").cast("double").alias("estimate"))
+
+
+def dedup_within_watermark(stream: DataFrame, keys: list[str], time_col: str, delay: str) -> DataFrame:
+    """Streaming deduplication with bounded state: a key is dropped while an earlier copy is within ``delay``.
+
+    Keys are remembered until the watermark on ``time_col`` passes their time
+    plus ``delay``, so state stays bounded; copies further apart than that
+    pass again. Use the key-store load in ``keyflow.streaming.dedup`` when
+    duplicates must be dropped whatever their distance.
+    """
+    return stream.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(keys)

@@ -97,3 +97,29 @@ def asof_join(
     scanned = keyed_scan(merged, keys, ["_kf_time", "_kf_kind", "_kf_seq"], [scan("version", "max", "_kf_ver")], hot_key_rows)
     return scanned.filter(F.col("_kf_kind") == 1).select(*fact_cols, "version")
 
+
+
+def stream_inner_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    left_time: str | None = None,
+    right_time: str | None = None,
+    delay: str | None = None,
+    within_seconds: int | None = None,
+) -> DataFrame:
+    """Inner equi-join of two streams; each matching pair is emitted once, whichever side arrives first.
+
+    By default both sides are kept in state forever, as an unbounded join
+    needs. For long-running jobs give event-time columns, a watermark
+    ``delay`` and ``within_seconds``: pairs must then lie within that many
+    seconds of each other, and Spark drops state the watermark has passed.
+    """
+    cond = F.col(left_key) == F.col(right_key)
+    if delay and left_time and right_time and within_seconds is not None:
+        left = left.withWatermark(left_time, delay)
+        right = right.withWatermark(right_time, delay)
+        bound = F.expr(f"INTERVAL {int(within_seconds)} SECONDS")
+        cond = cond & F.col(left_time).between(F.col(right_time) - bound, F.col(right_time) + bound)
+    return left.join(right, cond, "inner")

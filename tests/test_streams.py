@@ -152,3 +152,28 @@ def test_key_store_sink_survives_a_failed_batch(spark, sf_dir):
 
 def test_profile_lookup_matches_sql(spark, odd_dir):
     assert_same(activity_streams.profile_lookup_live_refresh(spark, odd_dir, slices=2), odd_dir, activity_streams.PROFILE_LOOKUP_LIVE_REFRESH_SQL)
+
+
+def test_bounded_stream_join_keeps_pairs_within_the_bound(spark, sf_dir):
+    out = product_streams.even_odd_name_join(spark, sf_dir, delay="36500 days", within_seconds=30 * 86400)
+    sql = product_streams.EVEN_ODD_NAME_JOIN_SQL.replace(
+        "WHERE e.product_id % 2 = 0", "WHERE abs(epoch(e.listed_at) - epoch(o.listed_at)) <= 30 * 86400 AND e.product_id % 2 = 0"
+    )
+    assert_same(out, sf_dir, sql)
+
+
+def test_dedup_within_watermark_on_a_stream(spark, sf_dir):
+    from keyflow.operators.distinct import dedup_within_watermark
+    from keyflow.sources.tables import read_table
+    from keyflow.streaming.runner import replay, run_dirs
+
+    landing, ckpt, out = run_dirs(spark, "test_dedup_within_watermark")
+
+    def build(stream):
+        kept = dedup_within_watermark(stream.select("event_id", "arrival_ts"), ["event_id"], "arrival_ts", "7 days")
+        return kept.writeStream.format("parquet").option("path", out).outputMode("append")
+
+    table = read_table(spark, sf_dir, "activity_log")
+    replay(spark, table, "arrival_ts", landing, ckpt, build, slices=3)
+    ids = [r.event_id for r in spark.read.parquet(out).collect()]
+    assert len(ids) == len(set(ids)) == table.select("event_id").distinct().count()
