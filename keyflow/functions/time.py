@@ -47,8 +47,3 @@ def week_start(day: Column | str) -> Column:
     """The Monday on or before a date (1970-01-01 was a Thursday)."""
     d = F.unix_date(_col(day))
     return F.date_from_unix_date(d - F.pmod(d + F.lit(3), F.lit(7)))
-
-
-def ms_to_ts(ms: Column | str) -> Column:
-    """Epoch milliseconds to a timestamp."""
-    return F.timestamp_millis(_col(ms))

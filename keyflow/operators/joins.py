@@ -39,17 +39,14 @@ def preload_join(
     return keyed.unionByName(unkeyed)
 
 
-def version_order(cols: list[str]) -> Column:
-    """Struct whose ordering picks the latest version: the listed columns compared left to right.
+def latest_versions(versions: DataFrame, keys: list[str], order_cols: list[str]) -> DataFrame:
+    """One row per key: the version greatest by ``order_cols`` (an aggregate with map-side combining).
 
-    Spark orders nulls lowest and false before true, and compares strings by
-    code point, which is the tie-break rule for versions sharing a timestamp.
+    The columns are compared left to right as a struct: Spark orders nulls
+    lowest and false before true, and compares strings by code point, which
+    is the tie-break rule for versions sharing a timestamp. Exact repeats of a
+    row cannot change a maximum, so they need no removal first.
     """
-    return F.struct(*[F.col(c) for c in cols])
-
-
-def latest_versions(versions: DataFrame, keys: list[str], order_cols: list[str]) -> DataFrame:
-    """One row per key: the version greatest by ``order_cols`` (an aggregate with map-side combining)."""
     payload = [c for c in versions.columns if c not in keys and c not in order_cols]
     best = F.max(F.struct(*[F.col(c) for c in order_cols + payload])).alias("_kf_v")
     return versions.groupBy(*keys).agg(best).select(*keys, *[F.col("_kf_v")[c].alias(c) for c in order_cols + payload])
@@ -98,7 +95,6 @@ def asof_join(
     return scanned.filter(F.col("_kf_kind") == 1).select(*fact_cols, "version")
 
 
-
 def stream_inner_join(
     left: DataFrame,
     right: DataFrame,

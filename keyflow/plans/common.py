@@ -17,11 +17,3 @@ def activity(spark: SparkSession, base_dir: str) -> DataFrame:
 def first_deliveries(rows: DataFrame) -> DataFrame:
     """Each event id once: its first arrival. ``rows`` must carry event_id, arrival_ts and arrival_seq."""
     return first_rows(rows, ["event_id"], ARRIVAL)
-
-
-def first_deliveries_sql(where: str = "TRUE", table: str = "activity_log") -> str:
-    """DuckDB form of ``first_deliveries`` over the rows of ``table`` matching ``where``."""
-    return (
-        f"(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER "
-        f"(PARTITION BY event_id ORDER BY arrival_ts, arrival_seq) AS rn FROM {table} WHERE {where}) WHERE rn = 1)"
-    )

@@ -64,3 +64,14 @@ def test_text_line_stream_reads_landing_files(spark):
     )
     total = spark.sql("SELECT sum(count) FROM kf_line_counts").collect()[0][0]
     assert total == 5 * 5
+
+
+def test_stream_table_reads_a_stored_table_as_a_stream(spark, sf_dir):
+    from keyflow.sources.tables import stream_table
+
+    root = tempfile.mkdtemp(prefix="kf-stream-table-")
+    stream = stream_table(spark, sf_dir, "products", max_files_per_trigger=1)
+    run_until_caught_up(
+        stream.writeStream.format("memory").queryName("kf_products").option("checkpointLocation", os.path.join(root, "ck"))
+    )
+    assert spark.sql("SELECT count(*) FROM kf_products").collect()[0][0] == spark.read.parquet(f"{sf_dir}/products.parquet").count()
