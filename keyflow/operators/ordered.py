@@ -147,6 +147,7 @@ def keyed_scan(
     scans: list[Scan],
     hot_key_rows: int = HOT_KEY_ROWS,
     materialize_input: bool = False,
+    known_rows: int | None = None,
 ) -> DataFrame:
     """Add running values per key in ``order`` (ascending, unique within a key).
 
@@ -155,7 +156,9 @@ def keyed_scan(
     stored as a small table). With no hot key the scan is one window per key;
     otherwise the input is read again for the slice windows and the slice
     totals. Pass ``materialize_input`` when the input is expensive to compute,
-    so it is stored once instead of recomputed by each pass.
+    so it is stored once instead of recomputed by each pass. ``known_rows``
+    (the input's row count, if the caller has it) skips the key-size pass
+    when it shows that no key can be hot.
     """
     if materialize_input:
         df = materialize(df)
@@ -166,8 +169,9 @@ def keyed_scan(
         df = df.withColumn(_ALL, F.lit(0))
         keys = [_ALL]
         drop_all = True
-    hot = hot_keys(df, keys, order[0], hot_key_rows)
-    if hot.isEmpty():
+    small = known_rows is not None and known_rows <= hot_key_rows
+    hot = None if small else hot_keys(df, keys, order[0], hot_key_rows)
+    if hot is None or hot.isEmpty():
         # No key is hot: one window per key is the whole job.
         w_ord = Window.partitionBy(*keys).orderBy(*order)
         w_incl = w_ord.rowsBetween(Window.unboundedPreceding, Window.currentRow)

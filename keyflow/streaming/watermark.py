@@ -71,7 +71,9 @@ def window_sink(
                 got = spark.read.parquet(f"{base}/max").collect()
                 prev_max = got[0]["max_ts"] if got else None
                 prev_open = spark.read.schema(open_schema).parquet(f"{base}/open")
-            traced = keyed_scan(rows, [], order, [scan("_mb", "max", "ts_ms", exclusive=True)])
+            stats = rows.agg(F.count(F.lit(1)).alias("n"), F.max("ts_ms").alias("m")).collect()[0]
+            batch_max = stats["m"]
+            traced = keyed_scan(rows, [], order, [scan("_mb", "max", "ts_ms", exclusive=True)], known_rows=stats["n"])
             before = F.greatest(F.col("_mb"), F.lit(prev_max).cast("bigint"))
             wm_before = F.greatest(F.coalesce(before, F.lit(0)), F.lit(0)) - F.lit(delay_ms)
             ts = F.col("ts_ms")
@@ -86,7 +88,6 @@ def window_sink(
             merged = accepted.unionByName(prev_open).groupBy("key", "w0").agg(
                 F.min("best").alias("best"), F.sum("n").alias("n")
             ).persist()
-            batch_max = rows.agg(F.max("ts_ms")).collect()[0][0]
             known = [v for v in (prev_max, batch_max) if v is not None]
             new_max = max(known) if known else None
             wm_after = max(0, new_max if new_max is not None else 0) - delay_ms
