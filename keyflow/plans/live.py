@@ -11,11 +11,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keyflow.plans.topic_streams import CHECKPOINT_INTERVAL
 from keyflow.sources.topics import TEST_TOPICS, decode_records, kafka_stream
 
-# How often progress (offsets and sink commits) is checkpointed on a live run.
-CHECKPOINT_INTERVAL = "5 seconds"
-
 
 def topic_to_table(
     spark: SparkSession, bootstrap_servers: str, topic: str, target: str, checkpoint: str

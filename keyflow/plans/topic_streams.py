@@ -17,19 +17,30 @@ from keyflow.streaming.runner import replay, run_dirs
 from keyflow.streaming.sinks import latest_per_key, read_batches, write_batch
 
 
-def _topic_replay(spark: SparkSession, base_dir: str, job: str, build, slices: int) -> str:
+# Progress is committed to the checkpoint at this cadence.
+CHECKPOINT_INTERVAL = "5 seconds"
+
+
+def _topic_replay(spark: SparkSession, base_dir: str, job: str, build, slices: int, interval: str | None = None) -> str:
     landing, ckpt, out = run_dirs(spark, job)
-    replay(spark, read_table(spark, base_dir, "topic_records"), "offset", landing, ckpt, lambda s: build(s, out), slices=slices)
+    replay(
+        spark, read_table(spark, base_dir, "topic_records"), "offset", landing, ckpt, lambda s: build(s, out),
+        slices=slices, interval=interval,
+    )
     return out
 
 def topic_single_read(spark: SparkSession, base_dir: str, topic: str = "test", slices: int = 3) -> DataFrame:
-    """Consume one topic from its earliest offsets into an output table exactly once (file sink)."""
+    """Consume one topic from its earliest offsets into an output table exactly once (file sink).
+
+    Runs on a 5-second processing-time trigger, so progress is checkpointed
+    every 5 seconds; each replayed slice resumes from that checkpoint.
+    """
 
     def build(stream: DataFrame, out: str):
         rows = decode_records(stream.filter(F.col("topic") == topic), keep=("partition", "offset"))
         return rows.writeStream.format("parquet").option("path", out).outputMode("append")
 
-    out = _topic_replay(spark, base_dir, "topic_single_read", build, slices)
+    out = _topic_replay(spark, base_dir, "topic_single_read", build, slices, CHECKPOINT_INTERVAL)
     return spark.read.parquet(out).select("partition", "offset", "key", "value", "timestamp", "bad_utf8")
 
 def topic_pattern_read(spark: SparkSession, base_dir: str, pattern: str = TEST_TOPICS, slices: int = 3) -> DataFrame:
@@ -39,7 +50,7 @@ def topic_pattern_read(spark: SparkSession, base_dir: str, pattern: str = TEST_T
         rows = decode_records(select_topics(stream, pattern))
         return rows.writeStream.format("parquet").option("path", out).outputMode("append")
 
-    out = _topic_replay(spark, base_dir, "topic_pattern_read", build, slices)
+    out = _topic_replay(spark, base_dir, "topic_pattern_read", build, slices, CHECKPOINT_INTERVAL)
     return spark.read.parquet(out).select("topic", "partition", "offset", "key", "value", "timestamp", "bad_utf8")
 
 def topic_hourly_counts_checkpointed(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
@@ -49,7 +60,7 @@ def topic_hourly_counts_checkpointed(spark: SparkSession, base_dir: str, slices:
         counts = topic_hourly_counts(select_topics(stream))
         return counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, out, bid))
 
-    out = _topic_replay(spark, base_dir, "topic_hourly_counts_checkpointed", build, slices)
+    out = _topic_replay(spark, base_dir, "topic_hourly_counts_checkpointed", build, slices, CHECKPOINT_INTERVAL)
     return latest_per_key(spark, out, ["topic", "hour_start"]).select("topic", "hour_start", "records")
 
 def view_topic_to_table(spark: SparkSession, base_dir: str, topic: str = "testViews", slices: int = 3) -> DataFrame:

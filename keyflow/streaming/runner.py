@@ -27,8 +27,21 @@ def run_dirs(spark: SparkSession, job: str) -> tuple[str, str, str]:
     return f"{run}/landing", f"{run}/checkpoint", f"{run}/out"
 
 
-def run_until_caught_up(writer: DataStreamWriter, timeout_s: int = RUN_TIMEOUT_SECONDS) -> None:
-    """Start with ``availableNow`` (all input present now, in as many micro-batches as limits allow) and wait."""
+def run_until_caught_up(writer: DataStreamWriter, timeout_s: int = RUN_TIMEOUT_SECONDS, interval: str | None = None) -> None:
+    """Run until all input present now is processed, then stop.
+
+    By default the query uses ``availableNow`` (as many micro-batches as the
+    limits need, then it ends). With ``interval`` (such as "5 seconds") it
+    runs on a processing-time trigger, committing progress to the checkpoint
+    at that cadence, and is stopped once everything available is processed.
+    """
+    if interval is not None:
+        query = writer.trigger(processingTime=interval).start()
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        return
     query = writer.trigger(availableNow=True).start()
     finished = query.awaitTermination(timeout_s)
     if not finished:
@@ -60,12 +73,15 @@ def replay(
     slices: int = 3,
     max_files_per_trigger: int | None = 2,
     before_slice: Callable[[int], None] | None = None,
+    interval: str | None = None,
 ) -> None:
     """Replay ``table`` as a stream in ``slices`` arrival-ordered slices, resuming from ``checkpoint`` each time.
 
     ``build`` turns the streaming DataFrame into a configured writer (sink,
     output mode); the checkpoint location is set here. ``before_slice(i)``
     runs before slice ``i`` lands (for example to change a dimension).
+    ``interval`` runs each resume on a processing-time trigger instead of
+    ``availableNow`` (see ``run_until_caught_up``).
     """
     sliced = _slice_index(table, order_col, slices)
     schema = table.schema
@@ -78,4 +94,4 @@ def replay(
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         stream = reader.parquet(landing)
-        run_until_caught_up(build(stream).option("checkpointLocation", checkpoint))
+        run_until_caught_up(build(stream).option("checkpointLocation", checkpoint), interval=interval)
