@@ -177,3 +177,17 @@ def test_dedup_within_watermark_on_a_stream(spark, sf_dir):
     replay(spark, table, "arrival_ts", landing, ckpt, build, slices=3)
     ids = [r.event_id for r in spark.read.parquet(out).collect()]
     assert len(ids) == len(set(ids)) == table.select("event_id").distinct().count()
+
+
+CUT_CASES = [
+    (activity_streams.continuous_action_totals_sql, activity_streams.CONTINUOUS_ACTION_TOTALS_SQL),
+    (line_streams.streaming_word_count_resume, line_streams.STREAMING_WORD_COUNT_RESUME_SQL),
+    (activity_streams.deduped_hourly_views, activity_streams.DEDUPED_HOURLY_VIEWS_SQL),
+    (activity_streams.store_dedup_load, activity_streams.STORE_DEDUP_LOAD_SQL),
+]
+
+
+@pytest.mark.parametrize("slices", [1, 5])
+@pytest.mark.parametrize("job,sql", CUT_CASES, ids=[c[0].__name__ for c in CUT_CASES])
+def test_stream_result_does_not_depend_on_batch_cuts(spark, odd_dir, job, sql, slices):
+    assert_same(job(spark, odd_dir, slices=slices), odd_dir, sql)
