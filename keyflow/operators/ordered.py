@@ -22,7 +22,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from keyflow.session import materialize
 
@@ -55,8 +55,14 @@ def scan(out: str, kind: str, *cols: str, exclusive: bool = False) -> Scan:
 
 
 def _order_as_long(df: DataFrame, name: str) -> Column:
-    if isinstance(df.schema[name].dataType, TimestampType):
+    """The first order column as a number for slicing (microseconds for timestamps, days for dates)."""
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, TimestampType):
         return F.unix_micros(F.col(name))
+    if isinstance(dtype, TimestampNTZType):
+        return F.unix_micros(F.col(name).cast("timestamp"))
+    if isinstance(dtype, DateType):
+        return F.unix_date(F.col(name)).cast("bigint")
     return F.col(name).cast("bigint")
 
 
