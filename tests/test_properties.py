@@ -103,3 +103,52 @@ def test_sliced_scan_with_a_burst_in_one_slice(spark):
     # The burst really was cut again: its rows span many sub-slices.
     sliced = split_big_slices(slice_hot_keys(df, ["k"], "ts", hot_keys(df, ["k"], "ts", 20)), ["k"], "ts", 20)
     assert sliced.filter("k = 0").select("_kf_slice", "_kf_sub").distinct().count() > 10
+
+
+def _walk_pairs(items, ttl):
+    out, waiting = [], None
+    for t, seq, v in items:
+        if waiting is not None and t - waiting[0] < ttl:
+            total = waiting[2] + v
+            out.append((waiting[1], seq, abs(total) // 2 * (1 if total >= 0 else -1)))
+            waiting = None
+        else:
+            waiting = (t, seq, v)
+    return out
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(st.tuples(st.integers(0, 2), st.integers(0, 60), st.integers(-9, 9)), min_size=1, max_size=50),
+    hot=st.integers(1, 30),
+)
+def test_expiring_pairs_equal_state_machine(spark, rows, hot):
+    from keyflow.operators.rolling import count_pairs_with_expiry, truncated_average
+
+    df = spark.createDataFrame(
+        [(seq, k, BASE + dt.timedelta(seconds=t), v) for seq, (k, t, v) in enumerate(rows)], "seq bigint, k int, ts timestamp, v bigint"
+    )
+    pairs = count_pairs_with_expiry(df, ["k"], ["ts", "seq"], "ts", ["seq", "v"], 10_000_000, hot)
+    got = sorted(tuple(r) for r in pairs.select(F.col("prev.seq"), "seq", truncated_average(F.col("prev.v"), F.col("v"))).collect())
+    want = []
+    for k in {r[0] for r in rows}:
+        items = sorted((t, seq, v) for seq, (kk, t, v) in enumerate(rows) if kk == k)
+        want += _walk_pairs(items, 10)
+    assert got == sorted(want)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(times=st.lists(st.integers(-20000, 90000), min_size=1, max_size=60), hot=st.integers(1, 30))
+def test_watermark_late_flags_equal_direct_loop(spark, times, hot):
+    from keyflow.operators.windows import late_flag, running_watermark
+
+    df = spark.createDataFrame(list(enumerate(times)), "seq bigint, ts_ms bigint")
+    traced = running_watermark(df, ["seq"], "ts_ms", 5000, floor_at_zero=True, hot_key_rows=hot)
+    got = {r.seq: (r.wm_before, r.late) for r in traced.withColumn("late", late_flag(F.col("ts_ms"), 5000, F.col("wm_before"))).collect()}
+    want, high = {}, None
+    for seq, t in enumerate(times):
+        wm = max(0, high if high is not None else 0) - 5000
+        window_last = (t // 5000) * 5000 + 4999
+        want[seq] = (wm, window_last <= wm)
+        high = t if high is None else max(high, t)
+    assert got == want
