@@ -25,6 +25,7 @@ from keyflow.streaming.dedup import init_store, key_store_sink
 from keyflow.streaming.runner import replay, run_dirs
 from keyflow.streaming.sinks import latest_per_key, read_batches, write_batch
 
+
 ARRIVAL = ["arrival_ts", "arrival_seq"]
 
 
@@ -40,10 +41,12 @@ def activity_replay_to_table(spark: SparkSession, base_dir: str, slices: int = 3
     written = spark.read.schema(SCHEMAS["activity_log"]).parquet(out)
     return written.select("arrival_seq", "arrival_ts", "event_id", "event_ts", "user_id", "action", "amount_cents")
 
+
 ACTIVITY_REPLAY_TO_TABLE_SQL = """
 SELECT arrival_seq, arrival_ts, event_id, event_ts, user_id, action, amount_cents FROM activity_log
 """
 
+
 CONTINUOUS_ACTION_TOTALS = r"""
 SELECT lower(regexp_replace(action, '^\\s+|\\s+$', '')) AS action,
        count(*) AS events,
@@ -52,6 +55,7 @@ FROM {view}
 GROUP BY lower(regexp_replace(action, '^\\s+|\\s+$', ''))
 """
 
+
 def continuous_action_totals_sql(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
     """A SQL aggregate over the activity stream, published after every micro-batch (update mode)."""
     landing, ckpt, out = run_dirs(spark, "continuous_action_totals_sql")
@@ -65,11 +69,13 @@ def continuous_action_totals_sql(spark: SparkSession, base_dir: str, slices: int
     replay(spark, read_table(spark, base_dir, "activity_log"), "arrival_ts", landing, ckpt, build, slices=slices)
     return latest_per_key(spark, out, ["action"]).select("action", "events", "amount_cents")
 
+
 CONTINUOUS_ACTION_TOTALS_SQL = """
 SELECT lower(trim(action)) AS action, count(*) AS events, CAST(sum(amount_cents) AS BIGINT) AS amount_cents
 FROM activity_log GROUP BY 1
 """
 
+
 def _activity_dedup_run(
     spark: SparkSession, base_dir: str, job: str, on_new, store_root: str | None, base: DataFrame | None, slices: int
 ) -> str:
@@ -84,6 +90,7 @@ def _activity_dedup_run(
     )
     return out
 
+
 def store_dedup_load(spark: SparkSession, base_dir: str, store_root: str | None = None, slices: int = 3) -> DataFrame:
     """Load events not yet in the key store, once each, recording their keys in the store.
 
@@ -98,6 +105,7 @@ def store_dedup_load(spark: SparkSession, base_dir: str, store_root: str | None
     out = _activity_dedup_run(spark, base_dir, "store_dedup_load", on_new, store_root, seen, slices)
     return read_batches(spark, out, "arrival_seq bigint, event_id string, batch_id int").select("arrival_seq", "event_id")
 
+
 STORE_DEDUP_LOAD_SQL = """
 SELECT arrival_seq, event_id FROM (
   SELECT arrival_seq, event_id, row_number() OVER (PARTITION BY event_id ORDER BY arrival_ts, arrival_seq) AS rn
@@ -105,6 +113,7 @@ SELECT arrival_seq, event_id FROM (
 ) WHERE rn = 1 AND event_id NOT IN (SELECT event_id FROM seen_keys)
 """
 
+
 def deduped_hourly_views(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
     """Exactly-once page views per page type per event-time hour, first arrivals only, across restarts."""
 
@@ -120,12 +129,14 @@ def deduped_hourly_views(spark: SparkSession, base_dir: str, slices: int = 3) ->
         .agg(F.sum("views").cast("bigint").alias("views"))
     )
 
+
 DEDUPED_HOURLY_VIEWS_SQL = """
 SELECT page_type, time_bucket(INTERVAL 1 HOUR, event_ts) AS hour_start, count(*) AS views FROM (
   SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrival_ts, arrival_seq) AS rn FROM activity_log
 ) WHERE rn = 1 AND lower(trim(action)) = 'view' AND event_ts IS NOT NULL GROUP BY ALL
 """
 
+
 def _latest_version_before(spark: SparkSession, root: str, batch_id: int) -> str | None:
     jvm = spark._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
@@ -141,6 +152,7 @@ def _latest_version_before(spark: SparkSession, root: str, batch_id: int) -> str
                 best = v
     return None if best is None else f"{root}/batch_id={best}"
 
+
 def bloom_screen_dedup(
     spark: SparkSession, base_dir: str, false_positive_rate: float = 0.001, slices: int = 4
 ) -> DataFrame:
@@ -176,6 +188,7 @@ def bloom_screen_dedup(
     replay(spark, table, "arrival_ts", landing, ckpt, lambda s: s.writeStream.foreachBatch(sink), slices=slices, max_files_per_trigger=None)
     return read_batches(spark, out, "arrival_seq bigint, event_id string, batch_id int").select("arrival_seq", "event_id")
 
+
 def profile_lookup_live_refresh(
     spark: SparkSession, base_dir: str, refresh_seconds: float = 0.0, slices: int = 3
 ) -> DataFrame:
@@ -222,6 +235,7 @@ def profile_lookup_live_refresh(
         cache["df"].unpersist()
     return read_batches(spark, out).drop("batch_id")
 
+
 PROFILE_LOOKUP_LIVE_REFRESH_SQL = f"""
 WITH p AS ({LATEST_PROFILE_SQL})
 SELECT a.arrival_seq, a.user_id, coalesce(NOT p.deleted, false) AS matched,
@@ -262,6 +276,7 @@ def purchase_profile_asof_stream(
     )
     return read_batches(spark, out).drop("batch_id")
 
+
 PAIR_STATE_SCHEMA = "seq long, qty long, written_us long"
 PAIR_OUTPUT_SCHEMA = "user_id long, first_seq long, second_seq long, avg_qty long"
 

@@ -29,12 +29,14 @@ def streaming_word_count_resume(spark: SparkSession, base_dir: str, slices: int
     replay(spark, read_table(spark, base_dir, "word_lines"), "arrival_ts", landing, ckpt, build, slices=slices)
     return latest_per_key(spark, out, ["word"]).select("word", "count")
 
+
 STREAMING_WORD_COUNT_RESUME_SQL = """
 SELECT word, count(*) AS count FROM (
   SELECT unnest(regexp_extract_all(lower(line), '[A-Za-z0-9_]+')) AS word FROM word_lines
 ) GROUP BY word
 """
 
+
 def sliding_word_count(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
     """Whitespace tokens counted in 5-second windows every second on arrival time, read as a stream.
 
@@ -50,6 +52,7 @@ def sliding_word_count(spark: SparkSession, base_dir: str, slices: int = 3) -> D
     replay(spark, read_table(spark, base_dir, "word_lines"), "arrival_ts", landing, ckpt, build, slices=slices, max_files_per_trigger=None)
     return latest_per_key(spark, out, ["word", "window_start"]).select("word", "window_start", "window_end", "count")
 
+
 def sliding_word_count_wall_clock(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
     """Sliding 5-second word counts on true processing time (the micro-batch clock), as on a live socket.
 
@@ -65,6 +68,7 @@ def sliding_word_count_wall_clock(spark: SparkSession, base_dir: str, slices: in
     replay(spark, read_table(spark, base_dir, "word_lines"), "arrival_ts", landing, ckpt, build, slices=slices)
     return latest_per_key(spark, out, ["word", "window_start"]).select("word", "window_start", "window_end", "count")
 
+
 def line_record_counter(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
     """Pass every line unchanged to a sink while counting records; the total is read after the job.
 
@@ -88,8 +92,10 @@ def line_record_counter(spark: SparkSession, base_dir: str, slices: int = 3) ->
     )
     return read_batches(spark, counters).agg(F.sum("records").cast("bigint").alias("records"))
 
+
 LINE_RECORD_COUNTER_SQL = "SELECT count(*) AS records FROM word_lines"
 
+
 def _tick_window_stream(spark: SparkSession, base_dir: str, job: str, window_ms: int, aggregate: str, slices: int) -> str:
     landing, ckpt, out = run_dirs(spark, job)
     state, rejects = f"{out}_state", f"{out}_rejects"
@@ -107,6 +113,7 @@ def _tick_window_stream(spark: SparkSession, base_dir: str, job: str, window_ms:
     flush(spark, state, out, window_ms, aggregate)
     return out
 
+
 def tick_window_min_by_stream(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
     """Earliest tick per key and 5-second window on the line stream, with the exact per-row watermark.
 
@@ -117,6 +124,7 @@ def tick_window_min_by_stream(spark: SparkSession, base_dir: str, slices: int =
     out = _tick_window_stream(spark, base_dir, "tick_window_min_by", 5000, "earliest", slices)
     return read_batches(spark, out).select("key", "window_start", "window_end", "ts_ms", "line_no")
 
+
 def tick_minute_counts_stream(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
     """Accepted ticks per key per one-minute window on the line stream, with the exact per-row watermark."""
     out = _tick_window_stream(spark, base_dir, "tick_minute_counts", 60000, "count", slices)

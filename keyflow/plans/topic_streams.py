@@ -29,6 +29,7 @@ def _topic_replay(spark: SparkSession, base_dir: str, job: str, build, slices: i
     )
     return out
 
+
 def topic_single_read(spark: SparkSession, base_dir: str, topic: str = "test", slices: int = 3) -> DataFrame:
     """Consume one topic from its earliest offsets into an output table exactly once (file sink).
 
@@ -43,6 +44,7 @@ def topic_single_read(spark: SparkSession, base_dir: str, topic: str = "test", s
     out = _topic_replay(spark, base_dir, "topic_single_read", build, slices, CHECKPOINT_INTERVAL)
     return spark.read.parquet(out).select("partition", "offset", "key", "value", "timestamp", "bad_utf8")
 
+
 def topic_pattern_read(spark: SparkSession, base_dir: str, pattern: str = TEST_TOPICS, slices: int = 3) -> DataFrame:
     """Consume every topic whose whole name matches the pattern, including topics that appear later."""
 
@@ -53,6 +55,7 @@ def topic_pattern_read(spark: SparkSession, base_dir: str, pattern: str = TEST_T
     out = _topic_replay(spark, base_dir, "topic_pattern_read", build, slices, CHECKPOINT_INTERVAL)
     return spark.read.parquet(out).select("topic", "partition", "offset", "key", "value", "timestamp", "bad_utf8")
 
+
 def topic_hourly_counts_checkpointed(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
     """Hourly record counts per selected topic, written per batch and resumable from the checkpoint."""
 
@@ -63,6 +66,7 @@ def topic_hourly_counts_checkpointed(spark: SparkSession, base_dir: str, slices:
     out = _topic_replay(spark, base_dir, "topic_hourly_counts_checkpointed", build, slices, CHECKPOINT_INTERVAL)
     return latest_per_key(spark, out, ["topic", "hour_start"]).select("topic", "hour_start", "records")
 
+
 def view_topic_to_table(spark: SparkSession, base_dir: str, topic: str = "testViews", slices: int = 3) -> DataFrame:
     """Page-view records to a typed table partitioned by day, invalid ones to quarantine, per batch."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
