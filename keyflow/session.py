@@ -63,12 +63,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+    """Write ``df`` once as Parquet under the shared checkpoint folder and continue from the written table.
 
     Used before multi-pass operators whose input is itself expensive (an
     aggregate or an earlier scan): every later pass reads the stored result
-    instead of recomputing it, and a lost executor does not replay the
-    whole chain.
+    (columnar, compressed, pruned to the columns it needs) instead of
+    recomputing it, and a lost executor does not replay the whole chain.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_output_path(spark, "stored")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
