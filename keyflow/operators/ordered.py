@@ -28,6 +28,9 @@ from keyflow.session import materialize
 
 # Keys with more rows than this are split into slices of about this many rows.
 HOT_KEY_ROWS = 1_000_000
+# Summary tables up to this many rows are brought to the driver and broadcast from there;
+# larger ones are stored as Parquet and broadcast from storage.
+SMALL_TABLE_ROWS = 100_000
 
 _SLICE = "_kf_slice"
 _SUB = "_kf_sub"
@@ -66,11 +69,21 @@ def _order_as_long(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("bigint")
 
 
-def hot_keys(df: DataFrame, keys: list[str], order_col: str, hot_key_rows: int) -> DataFrame:
-    """Keys with more than ``hot_key_rows`` rows, with the start and width of their time slices.
+def _computed_once(table: DataFrame) -> DataFrame | None:
+    """Compute a small summary table once: None when empty, in driver memory when tiny, else stored as Parquet."""
+    rows = table.limit(SMALL_TABLE_ROWS + 1).collect()
+    if not rows:
+        return None
+    if len(rows) <= SMALL_TABLE_ROWS:
+        return table.sparkSession.createDataFrame(rows, table.schema)
+    return materialize(table)
 
-    Computed once and stored (it has at most rows / ``hot_key_rows`` entries),
-    so later passes reuse it instead of recounting the keys.
+
+def hot_keys(df: DataFrame, keys: list[str], order_col: str, hot_key_rows: int) -> DataFrame | None:
+    """Keys with more than ``hot_key_rows`` rows, with the start and width of their time slices (None if none).
+
+    Computed once (it has at most rows / ``hot_key_rows`` entries), so later
+    passes reuse it instead of recounting the keys.
     """
     t = _order_as_long(df, order_col)
     span = (F.col("_kf_t1") - F.col("_kf_t0") + F.lit(1)).cast("double")
@@ -84,7 +97,7 @@ def hot_keys(df: DataFrame, keys: list[str], order_col: str, hot_key_rows: int)
             F.greatest(F.lit(1), F.ceil(span * F.lit(hot_key_rows) / F.col("_kf_n"))).cast("bigint").alias("_kf_w"),
         )
     )
-    return materialize(hot)
+    return _computed_once(hot)
 
 
 def slice_hot_keys(df: DataFrame, keys: list[str], order_col: str, hot: DataFrame) -> DataFrame:
@@ -126,7 +139,9 @@ def split_big_slices(sliced: DataFrame, keys: list[str], order_col: str, hot_key
             F.greatest(F.lit(1), F.ceil(span * F.lit(hot_key_rows) / F.col("_kf_n2"))).cast("bigint").alias("_kf_w2"),
         )
     )
-    big = materialize(big)
+    big = _computed_once(big)
+    if big is None:
+        return sliced.withColumn(_SUB, F.lit(0).cast("bigint"))
     out = sliced.join(F.broadcast(big), on=[*keys, _SLICE], how="left")
     sub = F.when(F.col("_kf_w2").isNotNull(), F.floor((t - F.col("_kf_a0")) / F.col("_kf_w2"))).otherwise(F.lit(0))
     return out.withColumn(_SUB, sub.cast("bigint")).drop("_kf_a0", "_kf_w2")
@@ -177,7 +192,7 @@ def keyed_scan(
         drop_all = True
     small = known_rows is not None and known_rows <= hot_key_rows
     hot = None if small else hot_keys(df, keys, order[0], hot_key_rows)
-    if hot is None or hot.isEmpty():
+    if hot is None:
         # No key is hot: one window per key is the whole job.
         w_ord = Window.partitionBy(*keys).orderBy(*order)
         w_incl = w_ord.rowsBetween(Window.unboundedPreceding, Window.currentRow)
