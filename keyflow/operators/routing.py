@@ -34,3 +34,17 @@ def write_routes(df: DataFrame, route_col: str, target: str, fmt: str = "parquet
     routed = df.filter(F.col(route_col).isNotNull())
     routed.write.partitionBy(route_col).format(fmt).save(f"{target}/routes")
     df.drop(route_col).limit(0).write.format(fmt).save(f"{target}/main")
+
+
+def rows_where(df: DataFrame, cond: Column | str, cols: list[str]) -> DataFrame:
+    """Rows where ``cond`` holds, projected to ``cols``, with each column expression evaluated once.
+
+    A plain ``filter`` over columns computed by an expensive expression (a
+    JSON parse, a line parse) is pushed below their projection by
+    substituting the expression, so every row computes it twice. Selecting
+    the wanted rows through a generator (``inline`` of a one-element array)
+    keeps the projection, and its single evaluation, in place.
+    """
+    cond = F.expr(cond) if isinstance(cond, str) else cond
+    picked = F.when(cond, F.array(F.struct(*[F.col(c) for c in cols])))
+    return df.select(F.inline(picked))

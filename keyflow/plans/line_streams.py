@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.parse import parse_key_epoch
 from keyflow.functions.text import word_tokens
+from keyflow.operators.routing import rows_where
 from keyflow.plans.text import sliding_counts
 from keyflow.sources.tables import read_table
 from keyflow.streaming.runner import replay, run_dirs
@@ -101,9 +102,11 @@ def _tick_window_stream(spark: SparkSession, base_dir: str, job: str, window_ms:
     state, rejects = f"{out}_state", f"{out}_rejects"
 
     def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
-        parsed = batch.select("line_no", "arrival_ts", "line", parse_key_epoch("line").alias("p"))
-        write_batch(parsed.filter(~F.col("p.ok")).select("line_no", "arrival_ts", "line"), rejects, batch_id)
-        return parsed.filter("p.ok").select("line_no", "arrival_ts", F.col("p.key").alias("key"), F.col("p.ts_ms").alias("ts_ms"))
+        parsed = batch.select("line_no", "arrival_ts", "line", parse_key_epoch("line").alias("p")).select(
+            "line_no", "arrival_ts", "line", "p.ok", "p.key", "p.ts_ms"
+        )
+        write_batch(rows_where(parsed, "NOT ok", ["line_no", "arrival_ts", "line"]), rejects, batch_id)
+        return rows_where(parsed, "ok", ["line_no", "arrival_ts", "key", "ts_ms"])
 
     sink = window_sink(spark, state, out, ["arrival_ts", "line_no"], window_ms, 5000, aggregate, prepare)
     replay(

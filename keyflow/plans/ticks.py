@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.parse import parse_key_epoch
 from keyflow.operators.ordered import HOT_KEY_ROWS
+from keyflow.operators.routing import rows_where
 from keyflow.operators.windows import running_watermark
 from keyflow.session import new_output_path
 from keyflow.sources.tables import read_table
@@ -59,7 +60,7 @@ FROM p
 
 def traced_ticks(spark: SparkSession, base_dir: str, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Parsed ticks with ``wm_before`` and ``wm_after`` in milliseconds (arrival order)."""
-    ok = parsed_ticks(spark, base_dir).filter("ok").select(*TICK_ORDER, "key", "ts_ms")
+    ok = rows_where(parsed_ticks(spark, base_dir), "ok", [*TICK_ORDER, "key", "ts_ms"])
     return running_watermark(ok, TICK_ORDER, "ts_ms", DELAY_MS, floor_at_zero=True, hot_key_rows=hot_key_rows)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.time import utc_day
+from keyflow.operators.routing import rows_where
 from keyflow.plans.topics import parsed_views, topic_hourly_counts, view_rows
 from keyflow.sources.tables import read_table
 from keyflow.sources.topics import TEST_TOPICS, decode_records, select_topics
@@ -75,9 +76,10 @@ def view_topic_to_table(spark: SparkSession, base_dir: str, topic: str = "testVi
         def sink(batch: DataFrame, batch_id: int) -> None:
             rows = view_rows(parsed_views(batch.filter(F.col("topic") == topic))).persist()
             try:
-                valid = rows.filter("valid").withColumn("day", utc_day("event_ts"))
+                valid = rows_where(rows, "valid", ["partition", "offset", "page_type", "user_name", "event_ts"])
+                valid = valid.withColumn("day", utc_day("event_ts"))
                 write_batch(valid.select("partition", "offset", "page_type", "user_name", "event_ts", "day"), f"{out}/views", batch_id, ["day"])
-                write_batch(rows.filter(~F.col("valid")).select("partition", "offset", "value"), f"{out}/quarantine", batch_id)
+                write_batch(rows_where(rows, "NOT valid", ["partition", "offset", "value"]), f"{out}/quarantine", batch_id)
             finally:
                 rows.unpersist()
 

@@ -9,6 +9,7 @@ from keyflow.functions.parse import json_int_field, json_object, json_string_fie
 from keyflow.functions.text import normalize_action
 from keyflow.functions.time import hour_start, minute_start, utc_day
 from keyflow.operators.relational import salted_count
+from keyflow.operators.routing import rows_where
 from keyflow.plans.common import activity
 from keyflow.session import new_output_path, new_run_dir
 from keyflow.sources.tables import read_table
@@ -144,7 +145,8 @@ def salted_view_type_counts(spark: SparkSession, base_dir: str, salts: int = 100
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     rows = view_rows(parsed_views(topic_log(spark, base_dir).filter(F.col("topic") == topic)), require_user=False)
-    rows = rows.filter("valid").select("partition", "offset", "page_type", minute_start("event_ts").alias("window_start"))
+    rows = rows_where(rows, "valid", ["partition", "offset", "page_type", "event_ts"])
+    rows = rows.select("partition", "offset", "page_type", minute_start("event_ts").alias("window_start"))
     counts = salted_count(rows, ["page_type", "window_start"], F.struct("partition", "offset"), salts, "views")
     return counts.select(
         "page_type", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("window_end"), "views"
@@ -177,7 +179,11 @@ def order_topic_daily_totals(spark: SparkSession, base_dir: str, topic: str = "t
         json_int_field(F.col("obj"), "amount_cents").alias("amount_cents"),
         json_int_field(F.col("obj"), "ts").alias("ts"),
     )
-    valid = rows.filter("order_id IS NOT NULL AND user_name IS NOT NULL AND amount_cents IS NOT NULL AND ts IS NOT NULL")
+    valid = rows_where(
+        rows,
+        "order_id IS NOT NULL AND user_name IS NOT NULL AND amount_cents IS NOT NULL AND ts IS NOT NULL",
+        ["partition", "offset", "order_id", "user_name", "amount_cents", "ts"],
+    )
     firsts = valid.groupBy("order_id").agg(F.min(F.struct("partition", "offset", "user_name", "amount_cents", "ts")).alias("m"))
     orders = firsts.select("order_id", "m.user_name", "m.amount_cents", utc_day(F.timestamp_millis("m.ts")).alias("day"))
     return orders.groupBy("user_name", "day").agg(
