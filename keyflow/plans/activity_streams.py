@@ -1,7 +1,9 @@
 """Streaming jobs over the activity log: replay, continuous SQL, exactly-once and Bloom dedup, live lookups, keyed state.
 
-The log is replayed in arrival-ordered slices and the query restarts from its
-checkpoint after each slice (see ``keyflow.streaming.runner.replay``).
+By default the log is replayed in arrival-ordered slices and the query
+restarts from its checkpoint after each slice; with ``slices=0`` a job streams
+the table's own folder in place, as it would a folder files land in (see
+``keyflow.streaming.runner.replay_table``).
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from keyflow.operators.ordered import first_rows
 from keyflow.plans.dimensions import LATEST_PROFILE_SQL, PROFILE_COLUMNS, VERSION_TIEBREAK, profile_at_arrival
 from keyflow.sources.tables import SCHEMAS, read_table
 from keyflow.streaming.dedup import init_store, key_store_sink
-from keyflow.streaming.runner import replay, run_dirs
+from keyflow.streaming.runner import replay_table, run_dirs
 from keyflow.streaming.sinks import latest_per_key, read_batches, write_batch
 
 
@@ -32,9 +34,8 @@ ARRIVAL = ["arrival_ts", "arrival_seq"]
 def activity_replay_to_table(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
     """Replay the activity log in arrival order into a table, unchanged, stopping when caught up."""
     landing, ckpt, out = run_dirs(spark, "activity_replay_to_table")
-    table = read_table(spark, base_dir, "activity_log")
-    replay(
-        spark, table, "arrival_ts", landing, ckpt,
+    replay_table(
+        spark, base_dir, "activity_log", "arrival_ts", landing, ckpt,
         lambda s: s.writeStream.format("parquet").option("path", out).outputMode("append"),
         slices=slices,
     )
@@ -66,7 +67,7 @@ def continuous_action_totals_sql(spark: SparkSession, base_dir: str, slices: int
         totals = spark.sql(CONTINUOUS_ACTION_TOTALS.format(view=view))
         return totals.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, out, bid))
 
-    replay(spark, read_table(spark, base_dir, "activity_log"), "arrival_ts", landing, ckpt, build, slices=slices)
+    replay_table(spark, base_dir, "activity_log", "arrival_ts", landing, ckpt, build, slices=slices)
     return latest_per_key(spark, out, ["action"]).select("action", "events", "amount_cents")
 
 
@@ -84,8 +85,8 @@ def _activity_dedup_run(
     init_store(spark, store)
     run_id = uuid.uuid5(uuid.NAMESPACE_URL, ckpt).hex
     sink = key_store_sink(spark, store, ARRIVAL, lambda df, bid: on_new(df, bid, out), run_id, base=base)
-    replay(
-        spark, read_table(spark, base_dir, "activity_log"), "arrival_ts", landing, ckpt,
+    replay_table(
+        spark, base_dir, "activity_log", "arrival_ts", landing, ckpt,
         lambda s: s.writeStream.foreachBatch(sink), slices=slices, max_files_per_trigger=None,
     )
     return out
@@ -185,7 +186,10 @@ def bloom_screen_dedup(
         finally:
             firsts.unpersist()
 
-    replay(spark, table, "arrival_ts", landing, ckpt, lambda s: s.writeStream.foreachBatch(sink), slices=slices, max_files_per_trigger=None)
+    replay_table(
+        spark, base_dir, "activity_log", "arrival_ts", landing, ckpt,
+        lambda s: s.writeStream.foreachBatch(sink), slices=slices, max_files_per_trigger=None,
+    )
     return read_batches(spark, out, "arrival_seq bigint, event_id string, batch_id int").select("arrival_seq", "event_id")
 
 
@@ -227,8 +231,8 @@ def profile_lookup_live_refresh(
             out, batch_id,
         )
 
-    replay(
-        spark, read_table(spark, base_dir, "activity_log"), "arrival_ts", landing, ckpt,
+    replay_table(
+        spark, base_dir, "activity_log", "arrival_ts", landing, ckpt,
         lambda s: s.writeStream.foreachBatch(sink), slices=slices,
     )
     if "df" in cache:
@@ -270,8 +274,8 @@ def purchase_profile_asof_stream(
         versions = versions.join(purchases.select("user_id").distinct(), "user_id", "left_semi")
         write_batch(profile_at_arrival(purchases, versions), out, batch_id)
 
-    replay(
-        spark, read_table(spark, base_dir, "activity_log"), "arrival_ts", landing, ckpt,
+    replay_table(
+        spark, base_dir, "activity_log", "arrival_ts", landing, ckpt,
         lambda s: s.writeStream.foreachBatch(sink), slices=slices, before_slice=before_slice,
     )
     return read_batches(spark, out).drop("batch_id")
@@ -329,5 +333,5 @@ def pair_average_processing_ttl(
         )
         return pairs.writeStream.format("parquet").option("path", out).outputMode("append")
 
-    replay(spark, read_table(spark, base_dir, "activity_log"), "arrival_ts", landing, ckpt, build, slices=slices, max_files_per_trigger=None)
+    replay_table(spark, base_dir, "activity_log", "arrival_ts", landing, ckpt, build, slices=slices, max_files_per_trigger=None)
     return spark.read.schema(PAIR_OUTPUT_SCHEMA).parquet(out)

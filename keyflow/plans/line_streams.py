@@ -2,6 +2,8 @@
 
 The lines are replayed in arrival-ordered slices and each query restarts from
 its checkpoint after each slice (see ``keyflow.streaming.runner.replay``).
+With ``slices=0`` a job streams the table's own folder in place instead of
+copying it (see ``keyflow.streaming.runner.replay_table``).
 """
 
 from __future__ import annotations
@@ -13,8 +15,7 @@ from keyflow.functions.parse import parse_key_epoch
 from keyflow.functions.text import word_tokens
 from keyflow.operators.routing import rows_where
 from keyflow.plans.text import sliding_counts
-from keyflow.sources.tables import read_table
-from keyflow.streaming.runner import replay, run_dirs
+from keyflow.streaming.runner import replay_table, run_dirs
 from keyflow.streaming.sinks import latest_per_key, read_batches, write_batch
 from keyflow.streaming.watermark import flush, window_sink
 
@@ -27,7 +28,7 @@ def streaming_word_count_resume(spark: SparkSession, base_dir: str, slices: int
         counts = stream.select(F.explode(word_tokens("line")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
         return counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, out, bid))
 
-    replay(spark, read_table(spark, base_dir, "word_lines"), "arrival_ts", landing, ckpt, build, slices=slices)
+    replay_table(spark, base_dir, "word_lines", "arrival_ts", landing, ckpt, build, slices=slices)
     return latest_per_key(spark, out, ["word"]).select("word", "count")
 
 
@@ -50,7 +51,7 @@ def sliding_word_count(spark: SparkSession, base_dir: str, slices: int = 3) -> D
         counts = sliding_counts(stream.withWatermark("arrival_ts", "10 seconds"))
         return counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, out, bid))
 
-    replay(spark, read_table(spark, base_dir, "word_lines"), "arrival_ts", landing, ckpt, build, slices=slices, max_files_per_trigger=None)
+    replay_table(spark, base_dir, "word_lines", "arrival_ts", landing, ckpt, build, slices=slices, max_files_per_trigger=None)
     return latest_per_key(spark, out, ["word", "window_start"]).select("word", "window_start", "window_end", "count")
 
 
@@ -66,7 +67,7 @@ def sliding_word_count_wall_clock(spark: SparkSession, base_dir: str, slices: in
         counts = sliding_counts(timed, time_col="proc_ts")
         return counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, out, bid))
 
-    replay(spark, read_table(spark, base_dir, "word_lines"), "arrival_ts", landing, ckpt, build, slices=slices)
+    replay_table(spark, base_dir, "word_lines", "arrival_ts", landing, ckpt, build, slices=slices)
     return latest_per_key(spark, out, ["word", "window_start"]).select("word", "window_start", "window_end", "count")
 
 
@@ -87,8 +88,8 @@ def line_record_counter(spark: SparkSession, base_dir: str, slices: int = 3) ->
         n = obs.get["records"]
         write_batch(spark.createDataFrame([(n,)], "records bigint"), counters, batch_id)
 
-    replay(
-        spark, read_table(spark, base_dir, "word_lines"), "arrival_ts", landing, ckpt,
+    replay_table(
+        spark, base_dir, "word_lines", "arrival_ts", landing, ckpt,
         lambda s: s.writeStream.foreachBatch(sink), slices=slices,
     )
     return read_batches(spark, counters).agg(F.sum("records").cast("bigint").alias("records"))
@@ -109,8 +110,8 @@ def _tick_window_stream(spark: SparkSession, base_dir: str, job: str, window_ms:
         return rows_where(parsed, "ok", ["line_no", "arrival_ts", "key", "ts_ms"])
 
     sink = window_sink(spark, state, out, ["arrival_ts", "line_no"], window_ms, 5000, aggregate, prepare)
-    replay(
-        spark, read_table(spark, base_dir, "tick_lines"), "arrival_ts", landing, ckpt,
+    replay_table(
+        spark, base_dir, "tick_lines", "arrival_ts", landing, ckpt,
         lambda s: s.writeStream.foreachBatch(sink), slices=slices, max_files_per_trigger=None,
     )
     flush(spark, state, out, window_ms, aggregate)

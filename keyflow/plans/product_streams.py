@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from keyflow.operators.joins import stream_inner_join
 from keyflow.operators.routing import labels, select_branch
-from keyflow.sources.tables import read_table
-from keyflow.streaming.runner import replay, run_dirs
+from keyflow.streaming.runner import replay_table, run_dirs
 
 
 def even_odd_name_join(
@@ -36,7 +35,7 @@ def even_odd_name_join(
         pairs = pairs.select("even_id", "even_name", "odd_id", "odd_name", F.lit(True).alias("is_add"))
         return pairs.writeStream.format("parquet").option("path", out).outputMode("append")
 
-    replay(spark, read_table(spark, base_dir, "products"), "product_id", landing, ckpt, build, slices=slices)
+    replay_table(spark, base_dir, "products", "product_id", landing, ckpt, build, slices=slices)
     return spark.read.parquet(out).select("even_id", "even_name", "odd_id", "odd_name", "is_add")
 
 

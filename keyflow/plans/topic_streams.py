@@ -2,6 +2,8 @@
 
 The log is replayed in offset-ordered slices; each query restarts from its
 checkpoint after each slice, as a consumer resumes from committed offsets.
+With ``slices=0`` a job streams the table's own folder in place instead of
+copying it (see ``keyflow.streaming.runner.replay_table``).
 """
 
 from __future__ import annotations
@@ -12,9 +14,8 @@ from pyspark.sql import functions as F
 from keyflow.functions.time import utc_day
 from keyflow.operators.routing import rows_where
 from keyflow.plans.topics import parsed_views, topic_hourly_counts, view_rows
-from keyflow.sources.tables import read_table
 from keyflow.sources.topics import TEST_TOPICS, decode_records, select_topics
-from keyflow.streaming.runner import replay, run_dirs
+from keyflow.streaming.runner import replay_table, run_dirs
 from keyflow.streaming.sinks import latest_per_key, read_batches, write_batch
 
 
@@ -24,8 +25,8 @@ CHECKPOINT_INTERVAL = "5 seconds"
 
 def _topic_replay(spark: SparkSession, base_dir: str, job: str, build, slices: int, interval: str | None = None) -> str:
     landing, ckpt, out = run_dirs(spark, job)
-    replay(
-        spark, read_table(spark, base_dir, "topic_records"), "offset", landing, ckpt, lambda s: build(s, out),
+    replay_table(
+        spark, base_dir, "topic_records", "offset", landing, ckpt, lambda s: build(s, out),
         slices=slices, interval=interval,
     )
     return out

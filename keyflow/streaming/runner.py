@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import TimestampType
 
 from keyflow.session import new_run_dir
+from keyflow.sources.tables import read_table, stream_table
 
 # Longest time one bounded run may take before it is stopped and reported.
 RUN_TIMEOUT_SECONDS = 900
@@ -95,3 +96,32 @@ def replay(
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         stream = reader.parquet(landing)
         run_until_caught_up(build(stream).option("checkpointLocation", checkpoint), interval=interval)
+
+
+def replay_table(
+    spark: SparkSession,
+    base_dir: str,
+    name: str,
+    order_col: str,
+    landing: str,
+    checkpoint: str,
+    build: Callable[[DataFrame], DataStreamWriter],
+    slices: int = 3,
+    max_files_per_trigger: int | None = 2,
+    before_slice: Callable[[int], None] | None = None,
+    interval: str | None = None,
+) -> None:
+    """Stream the stored table ``name`` of ``base_dir`` through ``build``.
+
+    With ``slices`` > 0 the table is replayed in arrival-ordered slices that
+    land in ``landing`` (see ``replay``), so the run stops and resumes. With
+    ``slices=0`` the table's own folder is the stream source: nothing is
+    copied, files are taken as they are (``max_files_per_trigger`` at a time),
+    and the query runs until caught up; run it again later to pick up new files.
+    """
+    if slices == 0:
+        stream = stream_table(spark, base_dir, name, max_files_per_trigger)
+        run_until_caught_up(build(stream).option("checkpointLocation", checkpoint), interval=interval)
+        return
+    table = read_table(spark, base_dir, name)
+    replay(spark, table, order_col, landing, checkpoint, build, slices, max_files_per_trigger, before_slice, interval)

@@ -191,3 +191,18 @@ CUT_CASES = [
 @pytest.mark.parametrize("job,sql", CUT_CASES, ids=[c[0].__name__ for c in CUT_CASES])
 def test_stream_result_does_not_depend_on_batch_cuts(spark, odd_dir, job, sql, slices):
     assert_same(job(spark, odd_dir, slices=slices), odd_dir, sql)
+
+
+IN_PLACE_CASES = [
+    (activity_streams.continuous_action_totals_sql, activity_streams.CONTINUOUS_ACTION_TOTALS_SQL),
+    (line_streams.tick_window_min_by_stream, None),
+    (topic_streams.topic_hourly_counts_checkpointed, topics.TOPIC_HOURLY_COUNTS_SQL),
+    (activity_streams.store_dedup_load, activity_streams.STORE_DEDUP_LOAD_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", IN_PLACE_CASES, ids=[c[0].__name__ for c in IN_PLACE_CASES])
+def test_stream_jobs_read_the_table_folder_in_place(spark, sf_dir, job, sql):
+    from keyflow.plans import ticks
+
+    assert_same(job(spark, sf_dir, slices=0), sf_dir, sql or ticks.TICK_WINDOW_MIN_BY_SQL)
