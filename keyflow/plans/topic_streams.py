@@ -19,7 +19,8 @@ from keyflow.streaming.runner import replay_table, run_dirs
 from keyflow.streaming.sinks import latest_per_key, read_batches, write_batch
 
 
-# Progress is committed to the checkpoint at this cadence.
+# Checkpoint cadence of live runs (``keyflow.plans.live``). Bounded replays run
+# with ``availableNow``, which commits progress after every micro-batch, at least as often.
 CHECKPOINT_INTERVAL = "5 seconds"
 
 
@@ -35,15 +36,16 @@ def _topic_replay(spark: SparkSession, base_dir: str, job: str, build, slices: i
 def topic_single_read(spark: SparkSession, base_dir: str, topic: str = "test", slices: int = 3) -> DataFrame:
     """Consume one topic from its earliest offsets into an output table exactly once (file sink).
 
-    Runs on a 5-second processing-time trigger, so progress is checkpointed
-    every 5 seconds; each replayed slice resumes from that checkpoint.
+    Progress is committed to the checkpoint after every micro-batch and each
+    replayed slice resumes from it; ``keyflow.plans.live.topic_to_table``
+    runs the same read against a broker on a 5-second trigger.
     """
 
     def build(stream: DataFrame, out: str):
         rows = decode_records(stream.filter(F.col("topic") == topic), keep=("partition", "offset"))
         return rows.writeStream.format("parquet").option("path", out).outputMode("append")
 
-    out = _topic_replay(spark, base_dir, "topic_single_read", build, slices, CHECKPOINT_INTERVAL)
+    out = _topic_replay(spark, base_dir, "topic_single_read", build, slices)
     return spark.read.parquet(out).select("partition", "offset", "key", "value", "timestamp", "bad_utf8")
 
 
@@ -54,7 +56,7 @@ def topic_pattern_read(spark: SparkSession, base_dir: str, pattern: str = TEST_T
         rows = decode_records(select_topics(stream, pattern))
         return rows.writeStream.format("parquet").option("path", out).outputMode("append")
 
-    out = _topic_replay(spark, base_dir, "topic_pattern_read", build, slices, CHECKPOINT_INTERVAL)
+    out = _topic_replay(spark, base_dir, "topic_pattern_read", build, slices)
     return spark.read.parquet(out).select("topic", "partition", "offset", "key", "value", "timestamp", "bad_utf8")
 
 
@@ -65,7 +67,7 @@ def topic_hourly_counts_checkpointed(spark: SparkSession, base_dir: str, slices:
         counts = topic_hourly_counts(select_topics(stream))
         return counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, out, bid))
 
-    out = _topic_replay(spark, base_dir, "topic_hourly_counts_checkpointed", build, slices, CHECKPOINT_INTERVAL)
+    out = _topic_replay(spark, base_dir, "topic_hourly_counts_checkpointed", build, slices)
     return latest_per_key(spark, out, ["topic", "hour_start"]).select("topic", "hour_start", "records")
 
 
