@@ -206,3 +206,20 @@ def test_stream_jobs_read_the_table_folder_in_place(spark, sf_dir, job, sql):
     from keyflow.plans import ticks
 
     assert_same(job(spark, sf_dir, slices=0), sf_dir, sql or ticks.TICK_WINDOW_MIN_BY_SQL)
+
+
+def test_pattern_read_picks_up_a_topic_that_appears_later(spark):
+    import datetime as dt
+
+    from keyflow.sources.tables import SCHEMAS
+
+    # Made-up log: 'testLate' only has records at high offsets, so it lands in the last replayed slice.
+    ts = dt.datetime(2026, 3, 2)
+    rows = [(None, f"v{i}".encode(), "testViews", 0, i, ts, 0) for i in range(30)]
+    rows += [(b"k", b"late", "testLate", 0, 25 + i, ts, 0) for i in range(5)]
+    rows += [(None, b"x", "test_audit", 0, i, ts, 0) for i in range(30)]
+    base = new_run_dir(spark, "test_topic_discovery")
+    spark.createDataFrame(rows, SCHEMAS["topic_records"]).write.parquet(f"{base}/topic_records.parquet")
+    got = topic_streams.topic_pattern_read(spark, base, slices=3)
+    counts = {r.topic: r["count"] for r in got.groupBy("topic").count().collect()}
+    assert counts == {"testViews": 30, "testLate": 5}
