@@ -59,18 +59,22 @@ def bad_utf8(*cols: Column | str) -> Column:
 def json_object(text: Column | str) -> Column:
     """The text parsed as a VARIANT when it holds exactly one JSON object, else null.
 
-    Only white space may surround the object. The text is parsed inside '[...]'
-    so trailing content after the object makes the array malformed and is
-    rejected, which plain ``try_parse_json`` would ignore. Repeated field names
-    resolve to the last occurrence when ``spark.sql.variant.allowDuplicateKeys``
-    is on (``keyflow.session.build_session`` turns it on).
+    Only white space may surround the object. ``try_parse_json`` alone
+    ignores anything after the first value, so the text is parsed inside
+    ``[...]`` and must give exactly one element: trailing content then either
+    breaks the array or adds elements. Such text could only pass by putting
+    ``]`` right after its first value; that text in turn breaks the wrapper
+    ``{"k": ...}``, so when the text contains ``]`` that parse must succeed
+    too. Repeated field names resolve to the last occurrence when
+    ``spark.sql.variant.allowDuplicateKeys`` is on (``build_session`` turns it on).
     """
     col = _col(text)
     wrapped = F.try_parse_json(F.concat(F.lit("["), col, F.lit("]")))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
-    first = F.try_element_at(items, F.lit(1))
-    is_object = F.try_variant_get(first, "$", "map<string,variant>").isNotNull()
-    return F.when((F.size(items) == 1) & is_object, first)
+    first = F.try_variant_get(wrapped, "$[0]", "variant")
+    second = F.try_variant_get(wrapped, "$[1]", "variant")
+    single_object = first.isNotNull() & second.isNull() & col.rlike(r"^\s*\{")
+    in_object = F.try_parse_json(F.concat(F.lit('{"k":'), col, F.lit("}"))).isNotNull()
+    return F.when(single_object & (~col.contains("]") | in_object), first)
 
 
 def variant_type(v: Column, path: str) -> Column:

@@ -92,3 +92,17 @@ def test_validation_reasons_match_rules(spark, odd_dir):
 def test_validation_matches_sql(spark, sf_dir, odd_dir):
     assert_same(plans.activity_validate_quarantine(spark, sf_dir), sf_dir, plans.ACTIVITY_VALIDATE_QUARANTINE_SQL)
     assert_same(plans.activity_validate_quarantine(spark, odd_dir), odd_dir, plans.ACTIVITY_VALIDATE_QUARANTINE_SQL)
+
+
+def test_json_object_is_strict(spark):
+    from keyflow.functions.parse import json_object
+
+    # Made-up property texts, valid and broken.
+    cases = {
+        '{"a":1}': True, ' {"a": [1, 2]}\n': True, '{"a":"]"}': True, '{"a":1,"a":2}': True, "{}": True,
+        '{"a":1} x': False, '{}],[{}': False, '{"a":1}]': False, '{"a":1}}': False, "[1]": False, '"s"': False,
+        '{"a":': False, "": False, '{"a":1},{"b":2}': False, '{"a":[1]]}': False,
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "t string")
+    got = {r.t: r.ok for r in df.select("t", json_object("t").isNotNull().alias("ok")).collect()}
+    assert got == cases
