@@ -4,7 +4,8 @@
 so a key holding a third of a 100 TB table would run in one task. Here keys
 with more than ``hot_key_rows`` rows are cut into slices of consecutive rows
 (equal spans of the first order column; a slice that still holds too many
-rows is cut again by its own span), the window runs per slice, and what
+rows is cut again by its own span, and a piece whose rows all share one
+first order value by the second order column), the window runs per slice, and what
 earlier slices contribute (their sums, minima, maxima, counts, first and last
 rows) is carried in from a small table of slice summaries. That table has at
 most a few rows per ``hot_key_rows`` input rows, so broadcasting it has a
@@ -22,7 +23,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from keyflow.session import materialize
 
@@ -34,6 +35,7 @@ SMALL_TABLE_ROWS = 100_000
 
 _SLICE = "_kf_slice"
 _SUB = "_kf_sub"
+_TIE = "_kf_tie"
 _HOT = "_kf_hot"
 _ALL = "_kf_all"
 
@@ -57,6 +59,11 @@ def scan(out: str, kind: str, *cols: str, exclusive: bool = False) -> Scan:
     return Scan(out, kind, tuple(cols), exclusive)
 
 
+def _sliceable(df: DataFrame, name: str) -> bool:
+    """Whether a column can be cut into ranges (numbers, dates and timestamps)."""
+    return isinstance(df.schema[name].dataType, (NumericType, DateType, TimestampType, TimestampNTZType))
+
+
 def _order_as_long(df: DataFrame, name: str) -> Column:
     """The first order column as a number for slicing (microseconds for timestamps, days for dates)."""
     dtype = df.schema[name].dataType
@@ -117,15 +124,20 @@ def slice_hot_keys(df: DataFrame, keys: list[str], order_col: str, hot: DataFram
     )
 
 
-def split_big_slices(sliced: DataFrame, keys: list[str], order_col: str, hot_key_rows: int) -> DataFrame:
-    """Add ``_kf_sub``: slices of hot keys holding more than ``hot_key_rows`` rows are cut again by their own span.
+def split_big_slices(sliced: DataFrame, keys: list[str], order: list[str], hot_key_rows: int) -> DataFrame:
+    """Add ``_kf_sub`` and ``_kf_tie``: oversized slices of hot keys are cut again.
 
     Time slices are even only if a key's rows are spread over time; a burst
-    puts many more rows into one slice. Each oversized slice gets its own
-    width from its own count and span. The table of oversized slices has at
-    most rows / ``hot_key_rows`` entries, so it is broadcast with a bound.
+    puts many more rows into one slice. Each slice with more than
+    ``hot_key_rows`` rows gets its own width from its own count and span
+    (``_kf_sub``). A piece that is still too big because all its rows share
+    one exact first order value is ordered by the second order column alone,
+    so it is cut by that column's range (``_kf_tie``) when that column is a
+    number, date or timestamp. The tables of oversized
+    slices and pieces have at most rows / ``hot_key_rows`` entries each, so
+    they are broadcast with a bound.
     """
-    t = _order_as_long(sliced, order_col)
+    t = _order_as_long(sliced, order[0])
     span = (F.col("_kf_a1") - F.col("_kf_a0") + F.lit(1)).cast("double")
     big = (
         sliced.filter(F.col(_HOT))
@@ -141,10 +153,37 @@ def split_big_slices(sliced: DataFrame, keys: list[str], order_col: str, hot_key
     )
     big = _computed_once(big)
     if big is None:
-        return sliced.withColumn(_SUB, F.lit(0).cast("bigint"))
+        return sliced.withColumn(_SUB, F.lit(0).cast("bigint")).withColumn(_TIE, F.lit(0).cast("bigint"))
     out = sliced.join(F.broadcast(big), on=[*keys, _SLICE], how="left")
-    sub = F.when(F.col("_kf_w2").isNotNull(), F.floor((t - F.col("_kf_a0")) / F.col("_kf_w2"))).otherwise(F.lit(0))
-    return out.withColumn(_SUB, sub.cast("bigint")).drop("_kf_a0", "_kf_w2")
+    in_big = F.col("_kf_w2").isNotNull()
+    sub = F.when(in_big, F.floor((t - F.col("_kf_a0")) / F.col("_kf_w2"))).otherwise(F.lit(0))
+    out = out.withColumn(_SUB, sub.cast("bigint")).withColumn("_kf_in_big", in_big).drop("_kf_a0", "_kf_w2")
+    if len(order) < 2 or not _sliceable(out, order[1]):
+        return out.withColumn(_TIE, F.lit(0).cast("bigint")).drop("_kf_in_big")
+    second = _order_as_long(out, order[1])
+    tie_span = (F.col("_kf_b1") - F.col("_kf_b0") + F.lit(1)).cast("double")
+    ties = (
+        out.filter(F.col("_kf_in_big"))
+        .groupBy(*keys, _SLICE, _SUB)
+        .agg(
+            F.count(F.lit(1)).alias("_kf_n3"), F.min(t).alias("_kf_c0"), F.max(t).alias("_kf_c1"),
+            F.min(second).alias("_kf_b0"), F.max(second).alias("_kf_b1"),
+        )
+        .filter((F.col("_kf_n3") > F.lit(hot_key_rows)) & (F.col("_kf_c0") == F.col("_kf_c1")))
+        .select(
+            *keys,
+            _SLICE,
+            _SUB,
+            "_kf_b0",
+            F.greatest(F.lit(1), F.ceil(tie_span * F.lit(hot_key_rows) / F.col("_kf_n3"))).cast("bigint").alias("_kf_w3"),
+        )
+    )
+    ties = _computed_once(ties)
+    if ties is None:
+        return out.withColumn(_TIE, F.lit(0).cast("bigint")).drop("_kf_in_big")
+    out = out.join(F.broadcast(ties), on=[*keys, _SLICE, _SUB], how="left")
+    tie = F.when(F.col("_kf_w3").isNotNull(), F.floor((second - F.col("_kf_b0")) / F.col("_kf_w3"))).otherwise(F.lit(0))
+    return out.withColumn(_TIE, tie.cast("bigint")).drop("_kf_b0", "_kf_w3", "_kf_in_big")
 
 
 def _local_value(s: Scan, w_incl, w_excl, w_ord) -> Column:
@@ -199,8 +238,8 @@ def keyed_scan(
         w_excl = w_ord.rowsBetween(Window.unboundedPreceding, -1)
         result = df.select(*[F.col(c) for c in df.columns], *[_local_value(s, w_incl, w_excl, w_ord).alias(s.out) for s in scans])
         return result.drop(_ALL) if drop_all else result
-    sliced = split_big_slices(slice_hot_keys(df, keys, order[0], hot), keys, order[0], hot_key_rows)
-    part = keys + [_SLICE, _SUB]
+    sliced = split_big_slices(slice_hot_keys(df, keys, order[0], hot), keys, order, hot_key_rows)
+    part = keys + [_SLICE, _SUB, _TIE]
     w_ord = Window.partitionBy(*part).orderBy(*order)
     w_incl = w_ord.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_excl = w_ord.rowsBetween(Window.unboundedPreceding, -1)
@@ -225,7 +264,7 @@ def keyed_scan(
             last = F.struct(*[F.col(c) for c in s.cols])
             tot_aggs.append(F.max(F.struct(order_struct.alias("o"), last.alias("v")))["v"].alias(name))
     totals = sliced.filter(F.col(_HOT)).groupBy(*part).agg(*tot_aggs)
-    w_slices = Window.partitionBy(*keys).orderBy(_SLICE, _SUB)
+    w_slices = Window.partitionBy(*keys).orderBy(_SLICE, _SUB, _TIE)
     w_before = w_slices.rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = [(F.count(F.lit(1)).over(w_before) > 0).alias("_kf_has_before")]
     for s in scans:

@@ -101,7 +101,7 @@ def test_sliced_scan_with_a_burst_in_one_slice(spark):
             prev = v
     assert got == want
     # The burst really was cut again: its rows span many sub-slices.
-    sliced = split_big_slices(slice_hot_keys(df, ["k"], "ts", hot_keys(df, ["k"], "ts", 20)), ["k"], "ts", 20)
+    sliced = split_big_slices(slice_hot_keys(df, ["k"], "ts", hot_keys(df, ["k"], "ts", 20)), ["k"], ["ts", "seq"], 20)
     assert sliced.filter("k = 0").select("_kf_slice", "_kf_sub").distinct().count() > 10
 
 
@@ -152,3 +152,24 @@ def test_watermark_late_flags_equal_direct_loop(spark, times, hot):
         want[seq] = (wm, window_last <= wm)
         high = t if high is None else max(high, t)
     assert got == want
+
+
+def test_sliced_scan_with_many_rows_at_one_instant(spark):
+    # A bulk load: 300 rows of one key share one timestamp; a few more come before and after.
+    rows = [(0, 0, 1)] + [(0, 100, i % 7 - 3) for i in range(300)] + [(0, 200, 5), (1, 50, 2)]
+    df = spark.createDataFrame(
+        [(seq, k, BASE + dt.timedelta(seconds=t), v) for seq, (k, t, v) in enumerate(rows)], "seq bigint, k int, ts timestamp, v bigint"
+    )
+    out = keyed_scan(df, ["k"], ["ts", "seq"], [scan("s", "sum", "v"), scan("p", "prev", "seq")], hot_key_rows=20)
+    got = {r.seq: (r.s, None if r.p is None else r.p.seq) for r in out.collect()}
+    want, total, prev = {}, 0, None
+    for seq, (k, t, v) in sorted(enumerate(rows), key=lambda x: (x[1][0], x[1][1], x[0])):
+        if k == 1:
+            continue
+        total += v
+        want[seq] = (total, prev)
+        prev = seq
+    want[len(rows) - 1] = (2, None)
+    assert got == want
+    sliced = split_big_slices(slice_hot_keys(df, ["k"], "ts", hot_keys(df, ["k"], "ts", 20)), ["k"], ["ts", "seq"], 20)
+    assert sliced.filter("k = 0").select("_kf_slice", "_kf_sub", "_kf_tie").distinct().count() > 10
