@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.text import normalize_action, strip_ws
-from keyflow.functions.time import MICROS_PER_MINUTE, MICROS_PER_SECOND, hour_start, minute_start
-from keyflow.operators.ordered import HOT_KEY_ROWS, first_rows
+from keyflow.functions.time import MICROS_PER_MINUTE, MICROS_PER_SECOND, hour_start, minute_start, utc_day
+from keyflow.operators.ordered import HOT_KEY_ROWS, first_rows, keyed_scan, scan
 from keyflow.operators.relational import top_k_per_group
 from keyflow.operators.windows import late_flag, running_watermark, sessions, window_bounds
 from keyflow.sources.tables import read_table
@@ -241,3 +241,84 @@ SELECT time_bucket(INTERVAL 1 HOUR, event_ts) AS hour_start, count(*) AS rows,
        count(*) FILTER (WHERE (ev - (ev % 60000000) + 59999999) <= wm) AS late_rows
 FROM w GROUP BY ALL
 """
+
+
+def session_purchase_funnel(
+    spark: SparkSession, base_dir: str, gap_minutes: int = 30, hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Per UTC day of session start: sessions, and how many reached view, then cart, then purchase in order.
+
+    Sessions are split by more than ``gap_minutes`` of event-time silence
+    (each event once, its first arrival). A cart counts when a view came
+    earlier in the session, a purchase when such a cart came earlier; order
+    is event time, then event id. Each step is a running count on the sliced
+    scan, keyed by session, so even one endless session of a hot user is
+    handled by many tasks.
+    """
+    events = (
+        _activity(spark, base_dir)
+        .filter(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
+        .select("event_id", "arrival_ts", "arrival_seq", "user_id", "event_ts", normalize_action().alias("act"))
+    )
+    events = first_deliveries(events).drop("arrival_ts", "arrival_seq")
+    order = ["event_ts", "event_id"]
+    numbered = sessions(events, ["user_id"], order, gap_minutes * MICROS_PER_MINUTE, hot_key_rows, materialize_input=True)
+    keys = ["user_id", "session_no"]
+    flagged = numbered.withColumn("_is_view", (F.col("act") == "view").cast("int"))
+    step1 = keyed_scan(flagged, keys, order, [scan("_views_before", "sum", "_is_view", exclusive=True)], hot_key_rows, True)
+    step1 = step1.withColumn(
+        "_cart_after_view", ((F.col("act") == "cart") & (F.coalesce(F.col("_views_before"), F.lit(0)) > 0)).cast("int")
+    )
+    step2 = keyed_scan(step1, keys, order, [scan("_carts_before", "sum", "_cart_after_view", exclusive=True)], hot_key_rows, True)
+    step2 = step2.withColumn(
+        "_purchase_after_cart", (F.col("act") == "purchase") & (F.coalesce(F.col("_carts_before"), F.lit(0)) > 0)
+    )
+    per_session = step2.groupBy(*keys).agg(
+        F.min("event_ts").alias("start"),
+        F.max(F.col("_is_view")).alias("viewed"),
+        F.max(F.col("_cart_after_view")).alias("carted"),
+        F.max(F.col("_purchase_after_cart").cast("int")).alias("purchased"),
+    )
+    return per_session.groupBy(utc_day("start").alias("day")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("viewed").cast("bigint").alias("viewed"),
+        F.sum("carted").cast("bigint").alias("carted"),
+        F.sum("purchased").cast("bigint").alias("purchased"),
+    )
+
+
+SESSION_PURCHASE_FUNNEL_SQL = """
+WITH e AS (
+  SELECT * FROM (
+    SELECT event_id, user_id, event_ts, lower(trim(action)) AS act,
+           row_number() OVER (PARTITION BY event_id ORDER BY arrival_ts, arrival_seq) AS rn
+    FROM activity_log WHERE user_id IS NOT NULL AND event_ts IS NOT NULL
+  ) WHERE rn = 1
+), g AS (
+  SELECT *, CASE WHEN lag(event_ts) OVER w IS NULL OR event_ts - lag(event_ts) OVER w > INTERVAL 30 MINUTE
+                 THEN 1 ELSE 0 END AS new_session
+  FROM e WINDOW w AS (PARTITION BY user_id ORDER BY event_ts, event_id)
+), s AS (
+  SELECT *, sum(new_session) OVER (PARTITION BY user_id ORDER BY event_ts, event_id
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no FROM g
+), v AS (
+  SELECT *, coalesce(sum(CASE WHEN act = 'view' THEN 1 ELSE 0 END) OVER w, 0) AS views_before
+  FROM s WINDOW w AS (PARTITION BY user_id, session_no ORDER BY event_ts, event_id
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), c AS (
+  SELECT *, CASE WHEN act = 'cart' AND views_before > 0 THEN 1 ELSE 0 END AS cart_after_view FROM v
+), p AS (
+  SELECT *, coalesce(sum(cart_after_view) OVER w, 0) AS carts_before
+  FROM c WINDOW w AS (PARTITION BY user_id, session_no ORDER BY event_ts, event_id
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), per_session AS (
+  SELECT user_id, session_no, min(event_ts) AS start,
+         max(CASE WHEN act = 'view' THEN 1 ELSE 0 END) AS viewed,
+         max(cart_after_view) AS carted,
+         max(CASE WHEN act = 'purchase' AND carts_before > 0 THEN 1 ELSE 0 END) AS purchased
+  FROM p GROUP BY user_id, session_no
+)
+SELECT CAST(start AS DATE) AS day, count(*) AS sessions, CAST(sum(viewed) AS BIGINT) AS viewed,
+       CAST(sum(carted) AS BIGINT) AS carted, CAST(sum(purchased) AS BIGINT) AS purchased
+FROM per_session GROUP BY 1
+"""
