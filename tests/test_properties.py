@@ -173,3 +173,37 @@ def test_sliced_scan_with_many_rows_at_one_instant(spark):
     assert got == want
     sliced = split_big_slices(slice_hot_keys(df, ["k"], "ts", hot_keys(df, ["k"], "ts", 20)), ["k"], ["ts", "seq"], 20)
     assert sliced.filter("k = 0").select("_kf_slice", "_kf_sub", "_kf_tie").distinct().count() > 10
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    versions=st.lists(
+        st.tuples(st.integers(0, 2), st.integers(0, 20), st.booleans(), st.one_of(st.none(), st.sampled_from(["a", "b", "c"]))),
+        max_size=25,
+    ),
+    facts=st.lists(st.tuples(st.integers(0, 2), st.integers(0, 25)), min_size=1, max_size=25),
+    hot=st.integers(1, 10),
+)
+def test_asof_join_equals_brute_force(spark, versions, facts, hot):
+    from keyflow.operators.joins import asof_join
+
+    vdf = spark.createDataFrame(
+        [(k, BASE + dt.timedelta(seconds=t), d, p) for k, t, d, p in versions] or [(9, BASE, False, None)],
+        "k int, updated_at timestamp, deleted boolean, province string",
+    )
+    fdf = spark.createDataFrame(
+        [(k, BASE + dt.timedelta(seconds=t), seq) for seq, (k, t) in enumerate(facts)], "k int, ts timestamp, seq bigint"
+    )
+    out = asof_join(fdf, vdf, ["k"], "ts", "updated_at", ["deleted", "province"], "seq", hot)
+    got = {r.seq: None if r.version is None else (r.version.deleted, r.version.province) for r in out.collect()}
+
+    def rank(v):
+        # Greatest time wins; then deleted (true above false), then province (null lowest).
+        return (v[1], v[2], (v[3] is not None, v[3] or ""))
+
+    want = {}
+    for seq, (k, t) in enumerate(facts):
+        candidates = [v for v in versions if v[0] == k and v[1] <= t]
+        best = max(candidates, key=rank) if candidates else None
+        want[seq] = None if best is None else (best[2], best[3])
+    assert got == want
