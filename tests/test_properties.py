@@ -207,3 +207,26 @@ def test_asof_join_equals_brute_force(spark, versions, facts, hot):
         best = max(candidates, key=rank) if candidates else None
         want[seq] = None if best is None else (best[2], best[3])
     assert got == want
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.sampled_from(["e1", "e2", "e3"]), st.integers(0, 9), st.integers(0, 3)), min_size=1, max_size=60))
+def test_first_rows_and_top_k_equal_brute_force(spark, rows):
+    from keyflow.operators.ordered import first_rows
+    from keyflow.operators.relational import top_k_per_group
+
+    df = spark.createDataFrame([(e, t, seq, g) for seq, (e, t, g) in enumerate(rows)], "e string, t int, seq bigint, g int").repartition(4)
+    got = {r.e: r.seq for r in first_rows(df, ["e"], ["t", "seq"]).collect()}
+    want = {}
+    for seq, (e, t, g) in enumerate(rows):
+        if e not in want or (t, seq) < want[e]:
+            want[e] = (t, seq)
+    assert got == {e: s for e, (t, s) in want.items()}
+
+    top = top_k_per_group(df, ["g"], [F.desc("t"), F.asc("seq")], 2)
+    got_top = sorted((r.g, r["rank"], r.seq) for r in top.collect())
+    want_top = []
+    for g in {r[2] for r in rows}:
+        ranked = sorted(((t, seq) for seq, (e, t, gg) in enumerate(rows) if gg == g), key=lambda x: (-x[0], x[1]))[:2]
+        want_top += [(g, i + 1, seq) for i, (t, seq) in enumerate(ranked)]
+    assert got_top == sorted(want_top)
