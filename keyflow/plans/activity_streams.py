@@ -335,3 +335,23 @@ def pair_average_processing_ttl(
 
     replay_table(spark, base_dir, "activity_log", "arrival_ts", landing, ckpt, build, slices=slices, max_files_per_trigger=None)
     return spark.read.schema(PAIR_OUTPUT_SCHEMA).parquet(out)
+
+
+def views_per_type_minute_stream(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
+    """Page views per page type per event-time minute, kept current over the activity stream.
+
+    No watermark: a late row still counts in its own minute however late it
+    arrives, so the final counts equal one batch count over the table (the
+    state holds every minute seen). Update mode publishes the changed minutes
+    after each micro-batch.
+    """
+    landing, ckpt, out = run_dirs(spark, "views_per_type_minute")
+
+    def build(stream: DataFrame):
+        views = stream.filter((normalize_action() == "view") & F.col("event_ts").isNotNull())
+        counts = views.groupBy("page_type", F.window("event_ts", "1 minute").alias("w")).agg(F.count(F.lit(1)).alias("views"))
+        counts = counts.select("page_type", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "views")
+        return counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, out, bid))
+
+    replay_table(spark, base_dir, "activity_log", "arrival_ts", landing, ckpt, build, slices=slices)
+    return latest_per_key(spark, out, ["page_type", "window_start"]).select("page_type", "window_start", "window_end", "views")

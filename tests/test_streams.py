@@ -223,3 +223,9 @@ def test_pattern_read_picks_up_a_topic_that_appears_later(spark):
     got = topic_streams.topic_pattern_read(spark, base, slices=3)
     counts = {r.topic: r["count"] for r in got.groupBy("topic").count().collect()}
     assert counts == {"testViews": 30, "testLate": 5}
+
+
+def test_views_per_minute_stream_ends_with_batch_counts(spark, odd_dir):
+    from keyflow.plans.activity_windows import VIEWS_PER_TYPE_MINUTE_SQL
+
+    assert_same(activity_streams.views_per_type_minute_stream(spark, odd_dir, slices=4), odd_dir, VIEWS_PER_TYPE_MINUTE_SQL)
