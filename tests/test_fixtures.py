@@ -132,3 +132,23 @@ def test_count_window_average_general_size(spark):
     assert got3 == [(1, 5)]
     neg = spark.createDataFrame([(0, 1, -3), (1, 1, -4)], "seq bigint, k bigint, v bigint")
     assert [r.average for r in count_window_average(neg, ["k"], ["seq"], "v").collect()] == [-3]
+
+
+def test_utc_buckets_on_both_sides_of_the_epoch(spark):
+    from keyflow.functions.time import hour_start, minute_start, utc_day, week_start
+
+    stamps = [
+        dt.datetime(1969, 12, 31, 23, 59, 59, 999999),
+        dt.datetime(1970, 1, 1, 0, 0, 0),
+        dt.datetime(2026, 3, 8, 23, 30, 0, 1),
+        dt.datetime(2026, 3, 9, 0, 0, 0),
+    ]
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    df = spark.createDataFrame([(s,) for s in stamps], "ts timestamp")
+    got = df.select(utc_day("ts").alias("d"), hour_start("ts").alias("h"), minute_start("ts").alias("m")).collect()
+    assert [r.d for r in got] == [dt.date(1969, 12, 31), dt.date(1970, 1, 1), dt.date(2026, 3, 8), dt.date(2026, 3, 9)]
+    assert got[0].h == dt.datetime(1969, 12, 31, 23, 0) and got[0].m == dt.datetime(1969, 12, 31, 23, 59)
+    assert got[2].h == dt.datetime(2026, 3, 8, 23, 0) and got[2].m == dt.datetime(2026, 3, 8, 23, 30)
+    days = spark.createDataFrame([(dt.date(2026, 3, d),) for d in range(2, 10)], "d date")
+    weeks = [r.w for r in days.select(week_start("d").alias("w")).collect()]
+    assert weeks == [dt.date(2026, 3, 2)] * 7 + [dt.date(2026, 3, 9)]
