@@ -35,3 +35,14 @@ def test_upsert_is_order_free_and_idempotent(spark, odd_dir):
     assert sorted(rows_of(plans.current_profiles(rows))) == sorted(
         rows_of(one.filter(~F.col("deleted")).select("user_id", "user_name", "province", "city", "member_level", "updated_at"))
     )
+
+
+def test_preload_join_falls_back_to_a_shuffle_join_beyond_the_bound(spark, sf_dir):
+    from keyflow.operators.joins import preload_join
+
+    facts = read_table(spark, sf_dir, "activity_log").select("arrival_seq", "item_id")
+    dim = read_table(spark, sf_dir, "products").select("product_id", "product_name", "category", "price_cents")
+    # Beyond the bound no broadcast is forced; Spark picks the join by its own size estimates.
+    joined = preload_join(facts, dim, "item_id", "product_id", max_rows=10)
+    out = joined.select("arrival_seq", "item_id", "product_name", "category", "price_cents")
+    assert_same(out, sf_dir, plans.PRODUCT_ENRICH_PRELOAD_SQL)
