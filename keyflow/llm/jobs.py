@@ -7,11 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.llm.attribution import section_counts
 from keyflow.llm.bpe import decode_documents, encode_documents
 from keyflow.llm.common import table
 from keyflow.llm.jaccard import near_classes
+from keyflow.llm.maxent import score_documents
 from keyflow.llm.mixing import mix_sources
+from keyflow.llm.neighbours import nearest
 from keyflow.llm.quality import quality_report
+from keyflow.llm.shards import shard_by_bytes
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,3 +53,33 @@ def token_digests(docs: DataFrame, spec: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Digests of every document's tokens under the word-end vocabulary."""
     return token_digests(table(spark, base_dir, "documents"), vocabulary("word_bpe_49k.json"))
+
+
+def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents in 24 shards of nearly equal bytes."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    return shard_by_bytes(docs, 24).select(
+        "doc_id",
+        "size",
+        F.coalesce(F.crc32("text"), F.lit(0)).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    return nearest(table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def scored_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probabilities of all documents, learnt from four fifths of them chosen by their id."""
+    fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5
+    return score_documents(table(spark, base_dir, "documents"), fold != 1)
+
+
+def section_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokens of every line of every document, from one encoding of the whole document."""
+    return section_counts(table(spark, base_dir, "documents").select("doc_id", "text"), vocabulary("byte_bpe_50k.tiktoken"))
