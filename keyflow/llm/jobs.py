@@ -14,6 +14,7 @@ from keyflow.llm.jaccard import near_classes
 from keyflow.llm.maxent import score_documents
 from keyflow.llm.mixing import mix_sources
 from keyflow.llm.neighbours import nearest
+from keyflow.llm.pages import extract_main_text
 from keyflow.llm.quality import quality_report
 from keyflow.llm.shards import shard_by_bytes
 
@@ -83,3 +84,8 @@ def scored_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def section_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tokens of every line of every document, from one encoding of the whole document."""
     return section_counts(table(spark, base_dir, "documents").select("doc_id", "text"), vocabulary("byte_bpe_50k.tiktoken"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every stored page."""
+    return extract_main_text(table(spark, base_dir, "pages")).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
