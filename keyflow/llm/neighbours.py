@@ -25,8 +25,9 @@ LEAF_ROWS = 128
 TREES = 6
 #: Vectors of a block used to measure recall.
 TRIALS = 48
-#: Queries searched at once.
+#: Queries searched at once, and the groups they travel in for each block of vectors.
 QUERY_ROWS = 256
+BUNDLES = 4
 
 
 class Forest:
@@ -132,7 +133,7 @@ def nearest(
 
     dealt = rows.join(F.broadcast(sizes), "dim").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     index = materialize(dealt.groupBy("dim", "block").applyInPandas(build, f"{packed}, forest binary"))
-    part = F.pmod(F.xxhash64("id", F.lit(seed)), F.col("blocks") * (BLOCK_ROWS // QUERY_ROWS // 16)).alias("part")
+    part = F.pmod(F.xxhash64("id", F.lit(seed)), F.col("blocks") * BUNDLES).alias("part")
     bundles = dealt.where("asks").groupBy("dim", part).applyInPandas(bundle, "dim int, blocks int, ids binary, matrix binary")
     asked = bundles.select(
         F.col("dim").alias("of"), F.col("ids").alias("asking"), F.col("matrix").alias("queries"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("at")

@@ -63,7 +63,7 @@ class Page:
             closing, tag, given = found[1] or found[4], (found[2] or found[5] or "").lower(), found[3] or found[6] or ""
             if not tag:
                 continue
-            if tag not in INLINE:
+            if tag not in INLINE and tag not in RAW:
                 self.texts.append((at, None))
             if closing:
                 at = self._close(at, (tag,))
