@@ -26,13 +26,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Pieces of text a worker remembers before it starts anew.
-MEMO = 1 << 18
+MEMO = 1 << 17
 #: Longer pieces are not remembered.
 MEMO_CHARS = 64
 #: Symbols merged at once beyond the lookahead.
 WINDOW = 256
 #: Characters of a document, at least, that are split into pieces at once.
 SLICE = 1 << 16
+#: Documents turned into one array of results, so that a batch of rows needn't be held twice.
+SLICE_ROWS = 256
 #: Tokens decoded at once.
 DECODE_SLICE = 1 << 14
 #: Ranks behind every merge.
@@ -240,12 +242,18 @@ def decoder(spec: str) -> Decoder:
     return Decoder(spec)
 
 
+def slices(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for part in parts:
+        for start in range(0, max(1, len(part)), SLICE_ROWS):
+            yield part.slice(start, SLICE_ROWS)
+
+
 def token_ids(text: Column | str, spec: str) -> Column:
     """The ids of a text as an array of integers; none for a null or empty text."""
 
     def encode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = encoder(spec)
-        for part in parts:
+        for part in slices(parts):
             ids = [own.encode(t.as_py()) for t in part]
             offsets = np.cumsum([0, *map(len, ids)])
             yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
@@ -258,7 +266,7 @@ def decoded_text(ids: Column | str, spec: str) -> Column:
 
     def decode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = decoder(spec)
-        for part in parts:
+        for part in slices(parts):
             yield pa.array([own.decode(np.asarray(x.values) if x.is_valid else np.empty(0, np.int32)) for x in part], pa.string())
 
     return F.arrow_udf(decode, "string")(ids)
