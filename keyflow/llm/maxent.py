@@ -128,9 +128,9 @@ def common_words(counts: DataFrame) -> Words:
         if n > room:
             break
         least, room = group, room - n
-    found = counts.where((size >= least) | (F.col("word") == F.lit(END))).toPandas()
-    found = found.assign(last=found["word"].map(bytes) != END).sort_values(["last", "n", "word"], ascending=[True, False, True])
-    words, n = [bytes(w) for w in found["word"]] or [END], found["n"].to_numpy(np.float64) if len(found) else np.zeros(1)
+    found = counts.where((size >= least) | (F.col("word") == F.lit(END))).toArrow().to_pandas()
+    found = found.assign(last=found["word"] != END).sort_values(["last", "n", "word"], ascending=[True, False, True])
+    words, n = list(found["word"]) or [END], found["n"].to_numpy(np.float64) if len(found) else np.zeros(1)
     classes = np.array([tail_class(w) for w in words])
     own = min(OWN_CLASS + 1, len(words))
     classes[:own] = np.arange(own)
@@ -177,9 +177,16 @@ def gradient(cells: DataFrame, weights: np.ndarray | None) -> np.ndarray:
                 total[found] += np.add.reduceat(seen[order], starts, axis=0)
         yield pd.DataFrame({"sums": [total.tobytes()]})
 
-    total = np.zeros((FEATURE_ROWS, CLASSES))
-    for row in cells.coalesce(GRADIENT_TASKS).mapInPandas(part_sum, "sums binary").collect():
-        total += np.frombuffer(row["sums"], np.float32).reshape(total.shape)
+    def whole_sum(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(FEATURE_ROWS * CLASSES, np.float32)
+        for part in parts:
+            for sums in part["sums"]:
+                total += np.frombuffer(sums, np.float32)
+        yield pd.DataFrame({"sums": [total.tobytes()]})
+
+    # The sums of a fixed number of tasks are added up before one of them goes to the driver.
+    sums = cells.coalesce(GRADIENT_TASKS).mapInPandas(part_sum, "sums binary")
+    total = np.frombuffer(sums.repartition(1).mapInPandas(whole_sum, "sums binary").first()["sums"], np.float32).reshape(FEATURE_ROWS, CLASSES)
     shared.destroy()
     return total
 
