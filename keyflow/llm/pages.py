@@ -27,6 +27,9 @@ LEAST_IMPORTANCE = 0.2
 #: Pages of a host, at least, before its statistics count, and the share of them a frame branch stands on.
 LEAST_PAGES, LEAST_SHARE = 8, 0.2
 
+#: Parts that the pages of a host are spread over.
+HOST_PARTS = 64
+
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?][^>]*+>", re.S
 )
@@ -166,7 +169,7 @@ def extract_main_text(pages: DataFrame, url: str = "url", source: str = "html",
 
     A null page gives an empty text. Pages without a host share one tree.
     """
-    host, frame, out = free_name(pages, "host"), free_name(pages, "frame"), free_name(pages, text)
+    host, frame, salt, out = (free_name(pages, n) for n in ("host", "frame", "salt", text))
     hosted = pages.withColumn(host, F.lower(F.coalesce(F.regexp_extract(url, r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1), F.lit(""))))
     frames = frame_branches(hosted.select(F.col(host).alias("host"), F.col(source).alias("html")))
 
@@ -174,5 +177,8 @@ def extract_main_text(pages: DataFrame, url: str = "url", source: str = "html",
         for sources, paths in parts:
             yield pd.Series([Page(s or "").main_text(set(() if p is None else p)) for s, p in zip(sources, paths)], dtype=object)
 
-    joined = hosted.join(frames.select(F.col("host").alias(host), F.col("frame").alias(frame)), host, "left")
+    # A host may hold a large share of all pages: its pages are spread, and its short list goes along with each part.
+    spread = hosted.withColumn(salt, F.pmod(F.xxhash64(url, source), F.lit(HOST_PARTS)).cast("int"))
+    lists = frames.select(F.col("host").alias(host), F.col("frame").alias(frame), F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias(salt))
+    joined = spread.join(lists, [host, salt], "left")
     return joined.select(*(F.col(f"`{c}`") for c in pages.columns), F.pandas_udf(extract, "string")(source, frame).alias(out))
