@@ -44,13 +44,15 @@ def token_starts(text: str, ranks: str) -> np.ndarray:
 
 
 def line_sections(text: Column) -> Column:
-    """The lines of a text as sections: an array of (name, start, end), the line break with its line."""
+    """The lines of a text as sections: an array of (start, end), the line break with its line."""
     lines = F.split(F.coalesce(text, F.lit("")), "\n")
     sizes = F.transform(lines, lambda line: F.char_length(line) + 1)
     ends = F.aggregate(
         sizes, F.array(F.lit(0)), lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n))
     )
-    return F.transform(F.slice(ends, 2, F.size(lines)), lambda end, i: F.struct(i.cast("string").alias("name"), F.get(ends, i).alias("start"), end.alias("end")))
+    spans = lambda at: F.transform(F.slice(at, 2, F.size(at)), lambda end, i: F.struct(F.get(at, i).alias("start"), end.alias("end")))
+    # Through an array of one, so that the ends are worked out once and not for every line.
+    return F.get(F.transform(F.array(ends), spans), 0)
 
 
 def attribute_tokens(docs: DataFrame, ranks: str, sections: str, text: str = "text", counts: str = "section_tokens") -> DataFrame:

@@ -25,6 +25,8 @@ MARKS = re.compile(r"^((?:[ \t]*>)*)(.*)$", re.S)
 INTRODUCTION = re.compile(r"^\s*(on|am|le|el)\b.{0,200}(wrote|schrieb|a écrit|escribió)\s*:\s*$", re.I)
 #: A match of the whole quoted text outweighs any number of single lines.
 WHOLE = 1 << 20
+#: Messages parsed before their results leave the worker.
+SLICE = 256
 
 
 def quote_levels(text: str | None) -> list[tuple[int, str]]:
@@ -70,7 +72,8 @@ def link_conversations(messages: DataFrame, key: str = "msg_id", sent: str = "se
 
     def read(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            yield pd.DataFrame([parse(t) for t in part], columns=["own", "said", "quoted"])
+            for start in range(0, len(part), SLICE):
+                yield pd.DataFrame([parse(t) for t in part.iloc[start : start + SLICE]], columns=["own", "said", "quoted"])
 
     parsed = F.pandas_udf(read, "own string, said array<bigint>, quoted array<bigint>")(text)
     rows = materialize(messages.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(sent).alias("sent"), parsed.alias("p")).select("id", "sent", "p.*"))
