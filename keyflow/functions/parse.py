@@ -32,7 +32,7 @@ def parse_key_epoch(line: Column | str) -> Column:
     ts_ms = F.when(second.rlike(SIGNED_DIGITS), second.try_cast("bigint"))
     ok = (F.size(parts) >= 2) & ts_ms.isNotNull()
     ok = F.coalesce(ok, F.lit(False))
-    event_ts = F.when(ok & (F.abs(ts_ms) <= F.lit(MAX_EPOCH_MS)), F.timestamp_millis(ts_ms))
+    event_ts = F.when(ok & ts_ms.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(ts_ms))
     return F.struct(
         ok.alias("ok"),
         F.when(ok, F.element_at(parts, 1)).alias("key"),

@@ -37,10 +37,9 @@ def normalize_action(c: Column | str = "action") -> Column:
 
 def word_tokens(c: Column | str, lower: bool = True) -> Column:
     """Array of ASCII word tokens; no empty tokens. 'déjà' gives ['d', 'j']."""
-    col = _col(c)
-    if lower:
-        col = F.lower(col)
-    return F.regexp_extract_all(col, F.lit(ASCII_WORD), 0)
+    found = F.regexp_extract_all(_col(c), F.lit(ASCII_WORD), 0)
+    # Lowered afterwards: lowering may turn other letters into ASCII ones.
+    return F.transform(found, F.lower) if lower else found
 
 
 def whitespace_tokens(c: Column | str) -> Column:

@@ -34,7 +34,7 @@ def streaming_word_count_resume(spark: SparkSession, base_dir: str, slices: int
 
 STREAMING_WORD_COUNT_RESUME_SQL = """
 SELECT word, count(*) AS count FROM (
-  SELECT unnest(regexp_extract_all(lower(line), '[A-Za-z0-9_]+')) AS word FROM word_lines
+  SELECT lower(unnest(regexp_extract_all(line, '[A-Za-z0-9_]+'))) AS word FROM word_lines
 ) GROUP BY word
 """
 

@@ -35,7 +35,7 @@ def batch_word_count(spark: SparkSession, base_dir: str, target: str | None = No
 
 BATCH_WORD_COUNT_SQL = """
 SELECT word, count(*) AS count FROM (
-  SELECT unnest(regexp_extract_all(lower(line), '[A-Za-z0-9_]+')) AS word FROM word_lines
+  SELECT lower(unnest(regexp_extract_all(line, '[A-Za-z0-9_]+'))) AS word FROM word_lines
 ) GROUP BY word
 """
 
@@ -77,7 +77,7 @@ TOP_WORDS_PER_CHANNEL_SQL = """
 SELECT channel, CAST(rank AS INTEGER) AS rank, word, count FROM (
   SELECT channel, word, count, row_number() OVER (PARTITION BY channel ORDER BY count DESC, word) AS rank FROM (
     SELECT channel, word, count(*) AS count FROM (
-      SELECT channel, unnest(regexp_extract_all(lower(line), '[A-Za-z0-9_]+')) AS word FROM word_lines
+      SELECT channel, lower(unnest(regexp_extract_all(line, '[A-Za-z0-9_]+'))) AS word FROM word_lines
     ) GROUP BY ALL
   )
 ) WHERE rank <= 10

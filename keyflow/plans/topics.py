@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.functions.parse import json_int_field, json_object, json_string_field, utf8_text
+from keyflow.functions.parse import MAX_EPOCH_MS, json_int_field, json_object, json_string_field, utf8_text
 from keyflow.functions.text import normalize_action
 from keyflow.functions.time import hour_start, minute_start, utc_day
 from keyflow.operators.relational import salted_count
@@ -86,6 +86,7 @@ def view_rows(parsed: DataFrame, require_user: bool = True) -> DataFrame:
     page_type = json_string_field(F.col("obj"), "type")
     user = json_string_field(F.col("obj"), "user")
     ts = json_int_field(F.col("obj"), "ts")
+    ts = F.when(ts.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), ts)
     valid = page_type.isNotNull() & ts.isNotNull()
     if require_user:
         valid = valid & user.isNotNull()
@@ -181,7 +182,8 @@ def order_topic_daily_totals(spark: SparkSession, base_dir: str, topic: str = "t
     )
     valid = rows_where(
         rows,
-        "order_id IS NOT NULL AND user_name IS NOT NULL AND amount_cents IS NOT NULL AND ts IS NOT NULL",
+        "order_id IS NOT NULL AND user_name IS NOT NULL AND amount_cents IS NOT NULL AND "
+        f"ts BETWEEN -{MAX_EPOCH_MS} AND {MAX_EPOCH_MS}",
         ["partition", "offset", "order_id", "user_name", "amount_cents", "ts"],
     )
     firsts = valid.groupBy("order_id").agg(F.min(F.struct("partition", "offset", "user_name", "amount_cents", "ts")).alias("m"))

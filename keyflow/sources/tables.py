@@ -42,12 +42,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of the folder holding ``name.parquet``.
+    """Streaming read of a stored table in place.
 
-    A file stream source watches folders, so the folder is watched and only
-    ``name.parquet`` (and staged slices named ``name*.parquet``) are picked up.
+    A file stream source watches folders: a table stored as a folder of part
+    files is watched itself; for one stored as a single file, the folder around
+    it is, and only ``name.parquet`` (and slices named ``name*.parquet``) count.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(path) and files.getFileStatus(path).isDirectory():
+        return reader.parquet(table_path(base_dir, name))
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(base_dir)

@@ -18,9 +18,6 @@ from pyspark.sql.types import TimestampType
 from keyflow.session import new_run_dir
 from keyflow.sources.tables import read_table, stream_table
 
-# Longest time one bounded run may take before it is stopped and reported.
-RUN_TIMEOUT_SECONDS = 900
-
 
 def run_dirs(spark: SparkSession, job: str) -> tuple[str, str, str]:
     """Landing, checkpoint and output folders of a new run of a streaming job."""
@@ -28,13 +25,14 @@ def run_dirs(spark: SparkSession, job: str) -> tuple[str, str, str]:
     return f"{run}/landing", f"{run}/checkpoint", f"{run}/out"
 
 
-def run_until_caught_up(writer: DataStreamWriter, timeout_s: int = RUN_TIMEOUT_SECONDS, interval: str | None = None) -> None:
+def run_until_caught_up(writer: DataStreamWriter, timeout_s: int | None = None, interval: str | None = None) -> None:
     """Run until all input present now is processed, then stop.
 
     By default the query uses ``availableNow`` (as many micro-batches as the
     limits need, then it ends). With ``interval`` (such as "5 seconds") it
     runs on a processing-time trigger, committing progress to the checkpoint
     at that cadence, and is stopped once everything available is processed.
+    A run may take as long as its input needs unless ``timeout_s`` is given.
     """
     if interval is not None:
         query = writer.trigger(processingTime=interval).start()
@@ -44,8 +42,8 @@ def run_until_caught_up(writer: DataStreamWriter, timeout_s: int = RUN_TIMEOUT_S
             query.stop()
         return
     query = writer.trigger(availableNow=True).start()
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+    finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
+    if timeout_s and not finished:
         query.stop()
         raise TimeoutError(f"stream did not catch up within {timeout_s} s")
     if query.exception() is not None:

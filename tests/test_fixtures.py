@@ -16,53 +16,37 @@ from keyflow.sources.topics import TEST_TOPICS, decode_records, select_topics
 
 
 def test_text_lines_word_count(spark):
-    lines = spark.createDataFrame(
-        [("Beam Spark Storm",), ("Beam Beam Beam",), ("Spark Spark Spark",), ("Storm,Storm,Storm",)], "line string"
-    )
-    assert sorted(tuple(r) for r in word_counts(lines).collect()) == [("beam", 4), ("spark", 4), ("storm", 4)]
+    lines = spark.createDataFrame([("Rain; rain & RAIN!",), ("",), ("snow_2 then sun",), ("xİy sun",)], "line string")
+    assert sorted(tuple(r) for r in word_counts(lines).collect()) == [("rain", 3), ("snow_2", 1), ("sun", 2), ("then", 1), ("x", 1), ("y", 1)]
 
 
 def test_word_frequencies_sql(spark):
-    rows = spark.createDataFrame([("hello", 1), ("beam", 1), ("hello", 1), ("world", 1)], "word string, frequency bigint")
-    got = sorted(tuple(r) for r in word_frequency_sql(spark, rows).collect())
-    assert got == [("beam", 1), ("hello", 2), ("world", 1)]
+    rows = spark.createDataFrame([("oak", 7), ("Elm", 2), ("oak", 5)], "word string, frequency bigint")
+    assert sorted(tuple(r) for r in word_frequency_sql(spark, rows).collect()) == [("Elm", 2), ("oak", 12)]
 
 
-def test_integer_triples_running_values_and_routes(spark):
-    rows = [(0, 0, 1, 0), (1, 0, 1, 1), (2, 0, 2, 2), (3, 0, 1, 3), (4, 1, 2, 5), (5, 1, 2, 9), (6, 1, 2, 11), (7, 1, 2, 13)]
-    df = spark.createDataFrame(rows + [(8, 2, 0, 1)], "seq bigint, k int, tag int, v int")
-    out = rolling(df.filter("k < 2"), ["k"], ["seq"], [scan("s", "sum", "v")])
-    assert [r.s for r in out.orderBy("seq").collect()] == [0, 1, 3, 6, 5, 14, 25, 38]
-    routed = df.select("seq", first_match_route([("zeroStream", F.col("k") == 0), ("oneStream", F.col("k") == 1)]).alias("route"))
-    got = {r.seq: r.route for r in routed.collect()}
-    assert [got[i] for i in range(9)] == ["zeroStream"] * 4 + ["oneStream"] * 4 + [None]
+def test_meter_readings_running_values_and_routes(spark):
+    df = spark.createDataFrame([(10, "gas", 40), (20, "water", 15), (30, "gas", -8), (40, "heat", 3), (50, "water", 6)], "seq bigint, meter string, v int")
+    out = rolling(df.filter("meter != 'heat'"), ["meter"], ["seq"], [scan("s", "sum", "v")])
+    assert [r.s for r in out.orderBy("seq").collect()] == [40, 15, 32, 21]
+    routed = df.select("seq", first_match_route([("fuel", F.col("meter") == "gas"), ("wet", F.col("meter") == "water")]).alias("route"))
+    assert [r.route for r in routed.orderBy("seq").collect()] == ["fuel", "wet", "fuel", None, "wet"]
 
 
 def test_keyed_values_pair_average(spark):
-    df = spark.createDataFrame(
-        [(i, 1, v, dt.datetime(2026, 3, 2)) for i, v in enumerate([3, 5, 7, 5, 2])], "seq bigint, k bigint, v bigint, ts timestamp"
-    )
+    start = dt.datetime(2026, 3, 2)
+    rows = [(1, "p", 10, start), (2, "q", -9, start), (3, "p", 21, start), (4, "q", -2, start), (5, "p", 100, start)]
+    df = spark.createDataFrame(rows, "seq bigint, k string, v bigint, ts timestamp")
     pairs = count_pairs_with_expiry(df, ["k"], ["seq"], "ts", ["v"], 10**12)
-    assert sorted(r[0] for r in pairs.select(truncated_average(F.col("prev.v"), F.col("v"))).collect()) == [4, 6]
-    neg = spark.createDataFrame([(0, 1, -3, dt.datetime(2026, 3, 2)), (1, 1, -4, dt.datetime(2026, 3, 2))], df.schema)
-    pairs = count_pairs_with_expiry(neg, ["k"], ["seq"], "ts", ["v"], 10**12)
-    assert [r[0] for r in pairs.select(truncated_average(F.col("prev.v"), F.col("v"))).collect()] == [-3]
+    assert sorted(r[0] for r in pairs.select(truncated_average(F.col("prev.v"), F.col("v"))).collect()) == [-5, 15]
 
 
 def test_search_events_adjacent_pattern(spark):
-    # Made-up users and search terms.
-    hat = "帽子"
-    events = [
-        ("Marry", "外套", 1), ("Marry", hat, 1), ("Marry", hat, 2), ("Marry", hat, 3), ("Ming", "衣服", 1),
-        ("Marry", "鞋子", 1), ("Marry", "鞋子", 2), ("LiLei", hat, 1), ("LiLei", hat, 2), ("LiLei", hat, 3),
-    ]
-    df = spark.createDataFrame([(i, u, item, n) for i, (u, item, n) in enumerate(events)], "seq bigint, user string, item string, n bigint")
-    hits = adjacent_matches(df, ["user"], ["seq"], ["item"], lambda c: c("item") == hat, lambda c: c("item") == hat)
-    alerts = hits.select(F.concat_ws(":", "user", F.col("n").cast("string"), F.lit("连续搜索两次" + hat)).alias("a"), "seq")
-    got = [r.a for r in alerts.orderBy("seq").collect()]
-    assert got == ["Marry:2:连续搜索两次帽子", "Marry:3:连续搜索两次帽子", "LiLei:2:连续搜索两次帽子", "LiLei:3:连续搜索两次帽子"]
-    by_n = adjacent_matches(df, ["user"], ["n", "seq"], ["item"], lambda c: c("item") == hat, lambda c: c("item") == hat)
-    assert by_n.filter(F.col("user") == "Marry").count() == 0
+    # Visitors and terms made up for the test.
+    rows = [(1, "v7", "tent"), (2, "v9", "tent"), (3, "v7", "tent"), (4, "v9", "rope"), (5, "v9", "tent"), (6, "v7", "tent"), (7, "v7", None), (8, "v7", "tent")]
+    df = spark.createDataFrame(rows, "seq bigint, visitor string, term string")
+    tent = lambda c: c("term") == "tent"
+    assert sorted(r.seq for r in adjacent_matches(df, ["visitor"], ["seq"], ["term"], tent, tent).collect()) == [3, 6]
 
 
 def test_items_split_and_join(spark):
@@ -108,7 +92,7 @@ def test_lines_with_arrival_time_sliding_counts_and_counter(spark):
 
 
 def test_topic_records_decode_and_select(spark):
-    title = "Java从入门到放弃"
+    title = "Größe – 42 €"
     rows = [
         ("test", 0, 0, None, title.encode()), ("test", 1, 0, b"k1", None), ("testA1", 0, 0, b"k2", b"x"),
         ("test_a", 0, 0, b"k3", b"y"), ("mytest", 0, 0, b"k4", b"z"), ("test", 0, 1, b"k5", b"\xff\xfe"),
@@ -125,13 +109,9 @@ def test_topic_records_decode_and_select(spark):
 def test_count_window_average_general_size(spark):
     from keyflow.operators.rolling import count_window_average
 
-    df = spark.createDataFrame([(i, 1, v) for i, v in enumerate([3, 5, 7, 5, 2])] + [(9, 2, -7)], "seq bigint, k bigint, v bigint")
-    got = sorted((r.k, r.average) for r in count_window_average(df, ["k"], ["seq"], "v", 2).collect())
-    assert got == [(1, 4), (1, 6)]
-    got3 = sorted((r.k, r.average) for r in count_window_average(df, ["k"], ["seq"], "v", 3, hot_key_rows=2).collect())
-    assert got3 == [(1, 5)]
-    neg = spark.createDataFrame([(0, 1, -3), (1, 1, -4)], "seq bigint, k bigint, v bigint")
-    assert [r.average for r in count_window_average(neg, ["k"], ["seq"], "v").collect()] == [-3]
+    df = spark.createDataFrame([(1, "a", 8), (2, "a", -1), (3, "b", 50), (4, "a", 4), (5, "a", -11), (6, "a", 90)], "seq bigint, k string, v bigint")
+    assert sorted(r.average for r in count_window_average(df, ["k"], ["seq"], "v", 2).collect()) == [-3, 3]
+    assert [r.average for r in count_window_average(df, ["k"], ["seq"], "v", 3, hot_key_rows=2).collect()] == [3]
 
 
 def test_utc_buckets_on_both_sides_of_the_epoch(spark):

@@ -25,16 +25,13 @@ def test_rolling_jobs_match_sql(spark, sf_dir, odd_dir, job, sql):
     assert_same(job(spark, odd_dir, hot_key_rows=25), odd_dir, sql)
 
 
-def test_fixture_triples_running_max_first_carry(spark):
-    rows = [(0, 0, 1, 0), (1, 0, 1, 1), (2, 0, 2, 2), (3, 0, 1, 3), (4, 1, 2, 5), (5, 1, 2, 9), (6, 1, 2, 11), (7, 1, 2, 13)]
-    df = spark.createDataFrame(rows, "seq bigint, k int, tag int, v int")
+def test_running_max_sum_and_first_value(spark):
+    rows = [(1, "n", "x", 12), (2, "s", "y", -4), (3, "n", "z", 30), (4, "n", "x", 7), (5, "s", "x", -9)]
+    df = spark.createDataFrame(rows, "seq bigint, k string, tag string, v int")
     for split in (1_000_000, 2):
-        out = rolling(df, ["k"], ["seq"], [scan("vmax", "max", "v"), scan("tag0", "first", "tag"), scan("vsum", "sum", "v")], split)
-        got = sorted((r.seq, r.k, r.tag0, r.vmax, r.vsum) for r in out.collect())
-        assert got == [
-            (0, 0, 1, 0, 0), (1, 0, 1, 1, 1), (2, 0, 1, 2, 3), (3, 0, 1, 3, 6),
-            (4, 1, 2, 5, 5), (5, 1, 2, 9, 14), (6, 1, 2, 11, 25), (7, 1, 2, 13, 38),
-        ]
+        out = rolling(df, ["k"], ["seq"], [scan("top", "max", "v"), scan("tag0", "first", "tag"), scan("total", "sum", "v")], split)
+        got = sorted((r.seq, r.tag0, r.top, r.total) for r in out.collect())
+        assert got == [(1, "x", 12, 12), (2, "y", -4, -4), (3, "x", 30, 42), (4, "x", 30, 49), (5, "y", -4, -13)]
 
 
 def _walk_pairs(rows, ttl):
@@ -50,14 +47,14 @@ def _walk_pairs(rows, ttl):
 
 
 def test_pairs_with_expiry_equal_state_machine(spark):
-    # Fixture rows (1,3) (1,5) (1,7) (1,5) (1,2) at 0, 11, 12, 13, 14 s, plus a negative pair and a tie in time.
+    # One value expires alone; then come pairs, one of them negative, and a tie in time.
     base = dt.datetime(2026, 3, 2)
-    rows = [(1, 0, 3), (2, 11, 5), (3, 12, 7), (4, 13, 5), (5, 14, 2), (6, 30, -3), (7, 31, -4), (8, 31, 9)]
+    rows = [(1, 0, 40), (2, 25, 9), (3, 27, 16), (4, 33, -6), (5, 36, -1), (6, 70, 11), (7, 71, 2), (8, 71, 5)]
     df = spark.createDataFrame(
         [(1, seq, base + dt.timedelta(seconds=s), v) for seq, s, v in rows], "k int, seq bigint, ts timestamp, v bigint"
     )
     want = _walk_pairs([(seq, s, v) for seq, s, v in rows], 10)
-    assert want[:2] == [(2, 3, 6), (4, 5, 3)]
+    assert want == [(2, 3, 12), (4, 5, -3), (6, 7, 6)]
     for split in (1_000_000, 2):
         got = count_pairs_with_expiry(df, ["k"], ["ts", "seq"], "ts", ["seq", "v"], 10_000_000, split)
         got = got.select(F.col("prev.seq"), "seq", truncated_average(F.col("prev.v"), F.col("v"))).collect()
@@ -75,10 +72,10 @@ def test_pair_average_matches_brute_force_on_odd_rows(spark, odd_dir):
 
 
 def test_changelog_replays_to_totals(spark):
-    df = spark.createDataFrame([("hello", 1), ("beam", 2), ("hello", 3), ("world", 4)], "word string, seq bigint")
+    df = spark.createDataFrame([("fig", 1), ("fig", 2), ("plum", 3)], "word string, seq bigint")
     rows = sorted(retract_changelog(df, ["word"], ["seq"], "frequency").collect(), key=lambda r: (r.seq, r.is_add))
     assert [(r.word, r.is_add, r.frequency) for r in rows] == [
-        ("hello", True, 1), ("beam", True, 1), ("hello", False, 1), ("hello", True, 2), ("world", True, 1),
+        ("fig", True, 1), ("fig", False, 1), ("fig", True, 2), ("plum", True, 1),
     ]
 
 

@@ -75,3 +75,19 @@ def test_stream_table_reads_a_stored_table_as_a_stream(spark, sf_dir):
         stream.writeStream.format("memory").queryName("kf_products").option("checkpointLocation", os.path.join(root, "ck"))
     )
     assert spark.sql("SELECT count(*) FROM kf_products").collect()[0][0] == spark.read.parquet(f"{sf_dir}/products.parquet").count()
+
+
+def test_stream_table_reads_a_folder_of_part_files(spark, sf_dir, tmp_path):
+    from keyflow.sources.tables import read_table, stream_table
+
+    read_table(spark, sf_dir, "products").repartition(4).write.parquet(str(tmp_path / "products.parquet"))
+    query = stream_table(spark, str(tmp_path), "products").writeStream.format("memory").queryName("parted").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("parted").count() == read_table(spark, sf_dir, "products").count()
+
+
+def test_extreme_epochs_parse_without_an_error(spark):
+    from keyflow.functions.parse import parse_key_epoch
+
+    rows = spark.createDataFrame([(f"k,{n}",) for n in (-(2**63), 2**63 - 1, 2**63)], "line string").select(parse_key_epoch("line").alias("p"))
+    assert [(r.p.ok, r.p.ts_ms, r.p.event_ts) for r in rows.collect()] == [(True, -(2**63), None), (True, 2**63 - 1, None), (False, None, None)]
