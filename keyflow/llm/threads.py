@@ -47,14 +47,15 @@ def parse(text: str | None) -> dict:
     """A message's own text, and hashes of what it says and what it quotes.
 
     ``said`` and ``quoted`` start with the hash of the whole (0 if there is
-    none), then have one for each line of the upper level.
+    none), then have one for each line of the upper level. The whole is a text
+    with what it quotes itself; older quotations are often cut and don't count.
     """
     lines = quote_levels(text)
     full = [(level, said) for level, said in lines if said.strip()]
 
     def hashes(shift: int) -> list[int]:
         seen = [(level - shift, line_hash(0, said)) for level, said in full if level >= shift]
-        whole = xxhash.xxh3_64_intdigest(repr(seen).encode(), 1) - (1 << 63) if seen else 0
+        whole = xxhash.xxh3_64_intdigest(repr([x for x in seen if x[0] <= 1]).encode(), 1) - (1 << 63) if seen else 0
         return [whole, *dict.fromkeys(h - (1 << 63) for level, h in seen if level == 0)]
 
     return {"own": "\n".join(said for level, said in lines if not level).strip(), "said": hashes(0), "quoted": hashes(1)}
