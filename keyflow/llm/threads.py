@@ -16,7 +16,6 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.components import connected_components
 from keyflow.operators.ordered import keyed_scan, scan
 from keyflow.session import materialize
 
@@ -61,12 +60,31 @@ def parse(text: str | None) -> dict:
     return {"own": "\n".join(said for level, said in lines if not level).strip(), "said": hashes(0), "quoted": hashes(1)}
 
 
+def first_ancestors(parents: DataFrame) -> DataFrame:
+    """The start of the chain that each row of ``parents (id, parent_id)`` belongs to: ``(id, ancestor)``.
+
+    Each pass replaces a message's ancestor by that one's own, which doubles
+    the distance, so passes grow with the logarithm of the longest chain.
+    Messages that have reached the start take no part in later passes. Every
+    pass is written to the shared folder. ``parents`` must not hold a circle.
+    """
+    reached = parents.select("id", F.col("parent_id").alias("ancestor"), F.lit(False).alias("done"))
+    while not reached.where("NOT done").isEmpty():
+        ahead = reached.select(F.col("id").alias("at"), F.col("ancestor").alias("next"), F.col("done").alias("last"))
+        moved = reached.where("NOT done").join(ahead, F.col("ancestor") == F.col("at"), "left").select(
+            "id", F.coalesce("next", "ancestor").alias("ancestor"), F.coalesce("last", F.lit(True)).alias("done")
+        )
+        reached = materialize(reached.where("done").union(moved))
+    return reached.drop("done")
+
+
 def link_conversations(messages: DataFrame, key: str = "msg_id", sent: str = "sent_at", text: str = "text") -> DataFrame:
     """Every message in its conversation: ``conversation_id, position, key, parent_id, text``, the text without quotes.
 
     ``key`` is a whole number and unique; ``sent`` orders messages. A parent was
-    always sent before its reply. A conversation's id is the smallest key in it
-    and positions run from 1 by time, so replies follow what they answer.
+    always sent before its reply. A conversation's id is the key of the message
+    that started it and positions run from 1 by time, so replies follow what
+    they answer.
     Where several messages said the same, the first is taken for the source.
     Null texts are empty; messages that quote nothing known start a conversation.
     """
@@ -89,8 +107,7 @@ def link_conversations(messages: DataFrame, key: str = "msg_id", sent: str = "se
         .select("id", F.col("best.first.id").alias("parent_id"))
     )
     votes = materialize(votes)
-    threads = connected_components(votes.select(F.col("id").alias("a"), F.col("parent_id").alias("b")))
-    linked = rows.select("id", "sent", "own").join(votes, "id", "left").join(threads.withColumnRenamed("node", "id"), "id", "left")
-    linked = materialize(linked.withColumn("conversation_id", F.coalesce("component", "id")))
+    linked = rows.select("id", "sent", "own").join(votes, "id", "left").join(first_ancestors(votes), "id", "left")
+    linked = materialize(linked.withColumn("conversation_id", F.coalesce("ancestor", "id")))
     placed = keyed_scan(linked, ["conversation_id"], ["sent", "id"], [scan("position", "count")])
     return placed.select("conversation_id", "position", F.col("id").alias(key), "parent_id", F.col("own").alias(text))

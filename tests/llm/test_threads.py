@@ -1,6 +1,6 @@
 """Quotation linking on messages made up for the test."""
 
-from keyflow.llm.threads import link_conversations, parse
+from keyflow.llm.threads import first_ancestors, link_conversations, parse
 
 FIRST = "Shall we meet on Monday?\nThe room is free."
 
@@ -34,3 +34,11 @@ def test_empty_table(spark):
 def test_quote_marks_with_and_without_spaces():
     assert parse("a\n>b\n>>c\n> > d")["own"] == "a"
     assert parse("x\n> b\n>> c")["quoted"] == parse("b\n> c")["said"]
+
+
+def test_ancestors_of_long_chains_and_wide_trees(spark):
+    chain = [(i, i - 1) for i in range(1, 38)]
+    wide = [(i, 100) for i in range(101, 160)] + [(200, 130)]
+    got = dict(first_ancestors(spark.createDataFrame(chain + wide, "id long, parent_id long")).collect())
+    assert got == {i: 0 for i, _ in chain} | {i: 100 for i, _ in wide}
+    assert first_ancestors(spark.createDataFrame([], "id long, parent_id long")).count() == 0
