@@ -1,13 +1,19 @@
 """Parsing and decoding expressions: 'key,epoch_ms' lines, UTF-8 bytes, JSON objects.
 
-Everything here is a built-in Spark expression; bad input gives nulls or a
-false flag, never an error.
+Everything here but ``json_fields`` is a built-in Spark expression; bad input
+gives nulls or a false flag, never an error.
 """
 
 from __future__ import annotations
 
+import json
+import re
+from json.decoder import scanstring
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
 
 # Optionally signed run of ASCII digits, nothing else (no spaces, no decimals).
 SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
@@ -92,3 +98,37 @@ def json_int_field(v: Column, name: str) -> Column:
     """Field ``name`` of a parsed object when it is a JSON integer within 64 bits, else null."""
     path = f"$.{name}"
     return F.when(variant_type(v, path) == "BIGINT", F.try_variant_get(v, path, "bigint"))
+
+
+# A JSON string, or white space outside of one.
+STRING_OR_SPACE = re.compile(r'("(?:[^"\\]|\\.)*")|[ \t\n\r]+')
+# What stands between names and values.
+BETWEEN = re.compile(r"[ \t\n\r]*[,:]?[ \t\n\r]*")
+# Numbers are only skipped, so their size doesn't matter.
+VALUES = json.JSONDecoder(strict=False, parse_int=str, parse_float=str)
+
+
+def object_fields(text: str) -> dict[str, str | None]:
+    """The top-level fields of a JSON object: strings as text, other values as written without white space."""
+    clean = lambda s: s.encode("utf-8", "replace").decode()  # half a surrogate pair is no character
+    skip = lambda at: BETWEEN.match(text, at).end()
+    fields: dict[str, str | None] = {}
+    at = skip(text.index("{") + 1)
+    while text[at] != "}":
+        name, at = scanstring(text, at + 1, False)
+        start = skip(at)
+        value, at = VALUES.raw_decode(text, start)
+        if text[start] != '"' and value is not None:
+            value = STRING_OR_SPACE.sub(lambda m: m[1] or "", text[start:at])
+        fields[clean(name)] = None if value is None else clean(value)
+        at = skip(at)
+    return fields
+
+
+@F.pandas_udf(MapType(StringType(), StringType()))
+def json_fields(objects: pd.Series) -> pd.Series:
+    """Top-level fields of texts that hold one JSON object each (see ``object_fields``); null for null.
+
+    Spark's own readers write numbers anew and sort the fields of nested objects.
+    """
+    return objects.map(object_fields, na_action="ignore")

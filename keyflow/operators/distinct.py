@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Sketch size for approximate distinct counts: 2^13 one-byte registers, about 8 KB per group.
-HLL_LG_K = 13
+# Stored sketches: 2^15 one-byte registers, 32 KB, for a standard error of about 0.6%.
+HLL_LG_K = 15
+# Counts in bounded memory: this error takes 2^14 six-bit registers, about 12 KB per group.
+SMALL_STATE_ERROR = 0.0087
 
 
 def bitmap_parts(id_col: Column | str) -> tuple[Column, Column]:
@@ -36,6 +38,11 @@ def bitmap_count(sets: DataFrame, group_cols: list[str]) -> DataFrame:
     return merged.groupBy(*group_cols).agg(F.sum(F.bitmap_count("bitmap")).cast("bigint").alias("distinct_count"))
 
 
+def distinct_estimate(df: DataFrame, group_cols: list[str], id_col: str, error: float = SMALL_STATE_ERROR) -> DataFrame:
+    """Estimated distinct count per group; each task's state is merged, so groups of any size keep to their registers."""
+    return df.groupBy(*group_cols).agg(F.approx_count_distinct(id_col, error).cast("double").alias("estimate"))
+
+
 def hll_sketches(df: DataFrame, group_cols: list[str], id_col: str, lg_k: int = HLL_LG_K) -> DataFrame:
     """One mergeable HyperLogLog sketch per group (``sketch`` binary column)."""
     return df.groupBy(*group_cols).agg(F.hll_sketch_agg(F.col(id_col), lg_k).alias("sketch"))

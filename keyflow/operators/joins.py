@@ -26,17 +26,10 @@ def preload_join(
 ) -> DataFrame:
     """Left join every fact to the fully loaded dimension; unmatched facts keep null dimension columns.
 
-    Facts with a null key cannot match, so they skip the join; if the
-    dimension is too large to broadcast, they would otherwise all hash to one
-    shuffle partition.
+    One pass over the facts. Beyond ``max_rows`` the dimension is shuffled, and
+    adaptive execution splits the partition that facts without a key share.
     """
-    dim_cols = [c for c in dim.columns]
-    small = checked_broadcast(dim, max_rows)
-    keyed = facts.filter(F.col(fact_key).isNotNull()).join(small, F.col(fact_key) == F.col(dim_key), "left")
-    unkeyed = facts.filter(F.col(fact_key).isNull()).select(
-        *facts.columns, *[F.lit(None).cast(dim.schema[c].dataType).alias(c) for c in dim_cols]
-    )
-    return keyed.unionByName(unkeyed)
+    return facts.join(checked_broadcast(dim, max_rows), F.col(fact_key) == F.col(dim_key), "left")
 
 
 def latest_versions(versions: DataFrame, keys: list[str], order_cols: list[str]) -> DataFrame:

@@ -50,3 +50,19 @@ def adjacent_matches(
     cur_col = F.col
     cond = F.col("prev").isNotNull() & first(prev_col) & second(cur_col)
     return with_prev.filter(F.coalesce(cond, F.lit(False)))
+
+
+def adjacent_runs(
+    df: DataFrame, keys: list[str], order: list[str], carry: list[str], length: int, hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Add array ``run``: the ``carry`` columns of the key's last ``length`` rows, this one included, oldest first.
+
+    It is null where a key has fewer rows so far. Any condition on the run then
+    states a pattern of ``length`` steps.
+    """
+    rows = df.withColumn("run", F.array(F.struct(*carry)))
+    for _ in range(length - 1):
+        rows = with_previous(rows, keys, order, ["run"], "_kf_before", hot_key_rows)
+        # The row before, with what came before it, then this row.
+        rows = rows.withColumn("run", F.concat(F.col("_kf_before.run"), F.array(F.struct(*carry)))).drop("_kf_before")
+    return rows

@@ -1,9 +1,8 @@
 """Streaming jobs over the activity log: replay, continuous SQL, exactly-once and Bloom dedup, live lookups, keyed state.
 
-By default the log is replayed in arrival-ordered slices and the query
-restarts from its checkpoint after each slice; with ``slices=0`` a job streams
-the table's own folder in place, as it would a folder files land in (see
-``keyflow.streaming.runner.replay_table``).
+A job streams the table's own folder in place, as it would a folder files land
+in. With ``slices`` > 0 it replays a copy in arrival-ordered slices and restarts
+from its checkpoint after each (see ``keyflow.streaming.runner.replay_table``).
 """
 
 from __future__ import annotations
@@ -31,7 +30,7 @@ from keyflow.streaming.sinks import latest_per_key, read_batches, write_batch
 ARRIVAL = ["arrival_ts", "arrival_seq"]
 
 
-def activity_replay_to_table(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
+def activity_replay_to_table(spark: SparkSession, base_dir: str, slices: int = 0) -> DataFrame:
     """Replay the activity log in arrival order into a table, unchanged, stopping when caught up."""
     landing, ckpt, out = run_dirs(spark, "activity_replay_to_table")
     replay_table(
@@ -57,7 +56,7 @@ GROUP BY lower(regexp_replace(action, '^\\s+|\\s+$', ''))
 """
 
 
-def continuous_action_totals_sql(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
+def continuous_action_totals_sql(spark: SparkSession, base_dir: str, slices: int = 0) -> DataFrame:
     """A SQL aggregate over the activity stream, published after every micro-batch (update mode)."""
     landing, ckpt, out = run_dirs(spark, "continuous_action_totals_sql")
     view = f"activity_stream_{uuid.uuid4().hex[:8]}"
@@ -77,22 +76,31 @@ FROM activity_log GROUP BY 1
 """
 
 
-def _activity_dedup_run(
-    spark: SparkSession, base_dir: str, job: str, on_new, store_root: str | None, base: DataFrame | None, slices: int
+def new_events_run(
+    spark: SparkSession, base_dir: str, job: str, on_new, store_root: str | None, base: DataFrame | None, slices: int,
+    with_newest: bool = False,
 ) -> str:
+    """Stream the activity log and hand each event's first arrival to ``on_new(rows, batch_id, out)``; returns ``out``.
+
+    ``with_newest`` also hands on the latest arrival time of the micro-batch, redelivered rows included.
+    """
     landing, ckpt, out = run_dirs(spark, job)
     store = store_root or f"{out}_keys"
     init_store(spark, store)
     run_id = uuid.uuid5(uuid.NAMESPACE_URL, ckpt).hex
-    sink = key_store_sink(spark, store, ARRIVAL, lambda df, bid: on_new(df, bid, out), run_id, base=base)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        more = (batch.agg(F.max("arrival_ts")).first()[0],) if with_newest else ()
+        key_store_sink(spark, store, ARRIVAL, lambda df, bid: on_new(df, bid, out, *more), run_id, base=base)(batch, batch_id)
+
     replay_table(
         spark, base_dir, "activity_log", "arrival_ts", landing, ckpt,
-        lambda s: s.writeStream.foreachBatch(sink), slices=slices, max_files_per_trigger=None,
+        lambda s: s.writeStream.foreachBatch(sink), slices=slices,
     )
     return out
 
 
-def store_dedup_load(spark: SparkSession, base_dir: str, store_root: str | None = None, slices: int = 3) -> DataFrame:
+def store_dedup_load(spark: SparkSession, base_dir: str, store_root: str | None = None, slices: int = 0) -> DataFrame:
     """Load events not yet in the key store, once each, recording their keys in the store.
 
     The store is ``seen_keys`` plus the keys this job appends under
@@ -103,7 +111,7 @@ def store_dedup_load(spark: SparkSession, base_dir: str, store_root: str | None
     def on_new(rows: DataFrame, batch_id: int, out: str) -> None:
         write_batch(rows.select("arrival_seq", "event_id"), out, batch_id)
 
-    out = _activity_dedup_run(spark, base_dir, "store_dedup_load", on_new, store_root, seen, slices)
+    out = new_events_run(spark, base_dir, "store_dedup_load", on_new, store_root, seen, slices)
     return read_batches(spark, out, "arrival_seq bigint, event_id string, batch_id int").select("arrival_seq", "event_id")
 
 
@@ -115,7 +123,7 @@ SELECT arrival_seq, event_id FROM (
 """
 
 
-def deduped_hourly_views(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
+def deduped_hourly_views(spark: SparkSession, base_dir: str, slices: int = 0) -> DataFrame:
     """Exactly-once page views per page type per event-time hour, first arrivals only, across restarts."""
 
     def on_new(rows: DataFrame, batch_id: int, out: str) -> None:
@@ -123,7 +131,7 @@ def deduped_hourly_views(spark: SparkSession, base_dir: str, slices: int = 3) ->
         counts = views.groupBy("page_type", hour_start("event_ts").alias("hour_start")).agg(F.count(F.lit(1)).alias("views"))
         write_batch(counts, out, batch_id)
 
-    out = _activity_dedup_run(spark, base_dir, "deduped_hourly_views", on_new, None, None, slices)
+    out = new_events_run(spark, base_dir, "deduped_hourly_views", on_new, None, None, slices)
     return (
         read_batches(spark, out, "page_type string, hour_start timestamp, views bigint, batch_id int")
         .groupBy("page_type", "hour_start")
@@ -155,7 +163,7 @@ def _latest_version_before(spark: SparkSession, root: str, batch_id: int) -> str
 
 
 def bloom_screen_dedup(
-    spark: SparkSession, base_dir: str, false_positive_rate: float = 0.001, slices: int = 4
+    spark: SparkSession, base_dir: str, false_positive_rate: float = 0.001, slices: int = 0
 ) -> DataFrame:
     """Drop redeliveries by screening ids against a Bloom filter of ids seen in earlier micro-batches.
 
@@ -188,13 +196,13 @@ def bloom_screen_dedup(
 
     replay_table(
         spark, base_dir, "activity_log", "arrival_ts", landing, ckpt,
-        lambda s: s.writeStream.foreachBatch(sink), slices=slices, max_files_per_trigger=None,
+        lambda s: s.writeStream.foreachBatch(sink), slices=slices,
     )
     return read_batches(spark, out, "arrival_seq bigint, event_id string, batch_id int").select("arrival_seq", "event_id")
 
 
 def profile_lookup_live_refresh(
-    spark: SparkSession, base_dir: str, refresh_seconds: float = 0.0, slices: int = 3
+    spark: SparkSession, base_dir: str, refresh_seconds: float = 0.0, slices: int = 0
 ) -> DataFrame:
     """Enrich the live activity stream from the profile store, re-read when the cached copy is stale.
 
@@ -254,7 +262,7 @@ def purchase_profile_asof_stream(
     spark: SparkSession,
     base_dir: str,
     profile_store: str | None = None,
-    slices: int = 3,
+    slices: int = 0,
     before_slice=None,
 ) -> DataFrame:
     """Each purchase with the buyer's profile version in effect at its arrival, on the activity stream.
@@ -312,7 +320,7 @@ def _pair_on_clock(ttl_us: int):
 
 
 def pair_average_processing_ttl(
-    spark: SparkSession, base_dir: str, ttl_seconds: int = 10, slices: int = 3, clock: str | None = None
+    spark: SparkSession, base_dir: str, ttl_seconds: int = 10, slices: int = 0, clock: str | None = None
 ) -> DataFrame:
     """Pair averages per user where a waiting value expires ``ttl_seconds`` of wall-clock processing time after its write.
 
@@ -333,11 +341,11 @@ def pair_average_processing_ttl(
         )
         return pairs.writeStream.format("parquet").option("path", out).outputMode("append")
 
-    replay_table(spark, base_dir, "activity_log", "arrival_ts", landing, ckpt, build, slices=slices, max_files_per_trigger=None)
+    replay_table(spark, base_dir, "activity_log", "arrival_ts", landing, ckpt, build, slices=slices)
     return spark.read.schema(PAIR_OUTPUT_SCHEMA).parquet(out)
 
 
-def views_per_type_minute_stream(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
+def views_per_type_minute_stream(spark: SparkSession, base_dir: str, slices: int = 0) -> DataFrame:
     """Page views per page type per event-time minute, kept current over the activity stream.
 
     No watermark: a late row still counts in its own minute however late it

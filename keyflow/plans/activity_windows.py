@@ -7,19 +7,10 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.text import normalize_action, strip_ws
 from keyflow.functions.time import MICROS_PER_MINUTE, MICROS_PER_SECOND, hour_start, minute_start, utc_day
-from keyflow.operators.ordered import HOT_KEY_ROWS, first_rows, keyed_scan, scan
+from keyflow.operators.ordered import HOT_KEY_ROWS, keyed_scan, scan
 from keyflow.operators.relational import top_k_per_group
 from keyflow.operators.windows import late_flag, running_watermark, sessions, window_bounds
-from keyflow.sources.tables import read_table
-
-
-def _activity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "activity_log")
-
-
-def first_deliveries(rows: DataFrame) -> DataFrame:
-    """Each event id once: its first arrival. ``rows`` must carry event_id, arrival_ts and arrival_seq."""
-    return first_rows(rows, ["event_id"], ["arrival_ts", "arrival_seq"])
+from keyflow.plans.common import activity, first_deliveries
 
 
 def views_per_type_minute(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -28,7 +19,7 @@ def views_per_type_minute(spark: SparkSession, base_dir: str) -> DataFrame:
     A plain grouped count: partial aggregation on each task means a dominant
     page type is pre-counted before the shuffle.
     """
-    views = _activity(spark, base_dir).filter((normalize_action() == "view") & F.col("event_ts").isNotNull())
+    views = activity(spark, base_dir).filter((normalize_action() == "view") & F.col("event_ts").isNotNull())
     return (
         views.groupBy("page_type", window_bounds("event_ts", "1 minute").alias("w"))
         .agg(F.count(F.lit(1)).alias("views"))
@@ -51,7 +42,7 @@ def user_minute_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     per (user, minute) before the shuffle, so the hot user's rows arrive at the
     final aggregate as one partial count per task.
     """
-    rows = _activity(spark, base_dir).filter(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
+    rows = activity(spark, base_dir).filter(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
     return rows.groupBy("user_id", minute_start("event_ts").alias("window_start")).agg(
         F.count(F.lit(1)).alias("events")
     )
@@ -70,7 +61,7 @@ def user_sessions(spark: SparkSession, base_dir: str, gap_minutes: int = 30, hot
     A session ends ``gap_minutes`` after its last event.
     """
     events = (
-        _activity(spark, base_dir)
+        activity(spark, base_dir)
         .filter(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
         .select("event_id", "arrival_ts", "arrival_seq", "user_id", "event_ts")
     )
@@ -109,7 +100,7 @@ FROM s GROUP BY user_id, session_no
 def minute_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per event-time minute: views, exact distinct visitors, purchases and revenue, each event once."""
     events = (
-        _activity(spark, base_dir)
+        activity(spark, base_dir)
         .filter(F.col("event_ts").isNotNull())
         .select("event_id", "arrival_ts", "arrival_seq", "event_ts", "visitor_id", "amount_cents", normalize_action().alias("act"))
     )
@@ -141,7 +132,7 @@ FROM e GROUP BY ALL
 
 def trending_search_terms(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     """Top ``k`` search terms in 10-minute event-time windows sliding every 5 minutes."""
-    searches = _activity(spark, base_dir).filter(
+    searches = activity(spark, base_dir).filter(
         (normalize_action() == "search") & F.col("item_name").isNotNull() & F.col("event_ts").isNotNull()
     )
     counts = (
@@ -176,7 +167,7 @@ WHERE rank <= 3
 def top_users_per_hour(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` most active users per event-time hour and their share of the hour's events."""
     events = (
-        _activity(spark, base_dir)
+        activity(spark, base_dir)
         .filter(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
         .select("event_id", "arrival_ts", "arrival_seq", "user_id", "event_ts")
     )
@@ -216,7 +207,7 @@ def activity_late_audit(
     clock errors and are left out, also from the watermark.
     """
     rows = (
-        _activity(spark, base_dir)
+        activity(spark, base_dir)
         .filter(F.col("event_ts").isNotNull())
         .filter(F.unix_micros("event_ts") <= F.unix_micros("arrival_ts") + F.lit(MICROS_PER_MINUTE))
         .select("arrival_ts", "arrival_seq", "event_ts", F.unix_micros("event_ts").alias("ev_us"))
@@ -256,7 +247,7 @@ def session_purchase_funnel(
     handled by many tasks.
     """
     events = (
-        _activity(spark, base_dir)
+        activity(spark, base_dir)
         .filter(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
         .select("event_id", "arrival_ts", "arrival_seq", "user_id", "event_ts", normalize_action().alias("act"))
     )
@@ -322,3 +313,46 @@ SELECT CAST(start AS DATE) AS day, count(*) AS sessions, CAST(sum(viewed) AS BIG
        CAST(sum(carted) AS BIGINT) AS carted, CAST(sum(purchased) AS BIGINT) AS purchased
 FROM per_session GROUP BY 1
 """
+
+
+def peak_concurrent_sessions(spark: SparkSession, base_dir: str, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Per UTC day, the most user sessions open at one instant, and the first instant with that many.
+
+    Sessions end after 30 minutes without an event and are open from their first
+    to their last event, both included; one across midnight counts on both days.
+    Starts and ends are added up per instant and then in order of time.
+    """
+    rows = activity(spark, base_dir).select("user_id", "event_ts").dropna().distinct()
+    numbered = sessions(rows, ["user_id"], ["event_ts"], 30 * 60 * 1_000_000, hot_key_rows, materialize_input=True)
+    spans = numbered.groupBy("user_id", "session_no").agg(F.min("event_ts").alias("start"), F.max("event_ts").alias("end"))
+    days = F.sequence(F.to_date("start"), F.to_date("end"))
+    daily = spans.select("start", "end", F.explode(days).alias("day"))
+    opened = F.unix_micros(F.greatest("start", F.col("day").cast("timestamp")))
+    closed = F.unix_micros(F.least("end", F.date_add("day", 1).cast("timestamp") - F.expr("INTERVAL 1 MICROSECOND"))) + 1
+    changes = daily.select("day", F.explode(F.array(F.struct(opened.alias("at"), F.lit(1).alias("n")), F.struct(closed.alias("at"), F.lit(-1).alias("n")))).alias("c"))
+    steps = changes.groupBy("day", "c.at").agg(F.sum("c.n").alias("n"))
+    open_now = keyed_scan(steps, ["day"], ["at"], [scan("open", "sum", "n")], hot_key_rows, materialize_input=True)
+    best = open_now.groupBy("day").agg(F.max(F.struct("open", (-F.col("at")).alias("before"))).alias("m"))
+    return best.select("day", F.col("m.open").cast("bigint").alias("peak"), F.timestamp_micros(-F.col("m.before")).alias("peak_at"))
+
+
+PEAK_CONCURRENT_SESSIONS_SQL = """
+WITH e AS (
+  SELECT DISTINCT user_id, event_ts AS t FROM activity_log WHERE user_id IS NOT NULL AND event_ts IS NOT NULL
+), g AS (
+  SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY user_id ORDER BY t) <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS new FROM e
+), n AS (
+  SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY t) AS no FROM g
+), s AS (
+  SELECT min(t) AS a, max(t) AS b FROM n GROUP BY user_id, no
+), d AS (
+  SELECT a, b, unnest(generate_series(date_trunc('day', a), date_trunc('day', b), INTERVAL 1 DAY)) AS day FROM s
+), c AS (
+  SELECT day, greatest(a, day) AS t, 1 AS n FROM d
+  UNION ALL SELECT day, least(b + INTERVAL 1 MICROSECOND, day + INTERVAL 1 DAY), -1 FROM d
+), o AS (
+  SELECT day, t, sum(sum(n)) OVER (PARTITION BY day ORDER BY t) AS open FROM c GROUP BY day, t
+)
+SELECT CAST(day AS DATE) AS day, CAST(open AS BIGINT) AS peak, t AS peak_at FROM o
+QUALIFY row_number() OVER (PARTITION BY day ORDER BY open DESC, t) = 1
+"""

@@ -1,9 +1,8 @@
 """Streaming jobs over the text and tick line streams.
 
-The lines are replayed in arrival-ordered slices and each query restarts from
-its checkpoint after each slice (see ``keyflow.streaming.runner.replay``).
-With ``slices=0`` a job streams the table's own folder in place instead of
-copying it (see ``keyflow.streaming.runner.replay_table``).
+A job streams the table's own folder in place. With ``slices`` > 0 it replays a
+copy in that many ordered slices and restarts from its checkpoint after each
+(see ``keyflow.streaming.runner.replay_table``).
 """
 
 from __future__ import annotations
@@ -13,14 +12,15 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.parse import parse_key_epoch
 from keyflow.functions.text import word_tokens
-from keyflow.operators.routing import rows_where
 from keyflow.plans.text import sliding_counts
-from keyflow.streaming.runner import replay_table, run_dirs
+from keyflow.sources.lines import text_line_stream
+from keyflow.sources.tables import read_table
+from keyflow.streaming.runner import replay_table, run_dirs, run_until_caught_up
 from keyflow.streaming.sinks import latest_per_key, read_batches, write_batch
-from keyflow.streaming.watermark import flush, window_sink
+from keyflow.streaming.watermark import flush, has_window, window_sink
 
 
-def streaming_word_count_resume(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
+def streaming_word_count_resume(spark: SparkSession, base_dir: str, slices: int = 0) -> DataFrame:
     """Lower-cased word counts over the line stream, updated per batch and resumed after every slice."""
     landing, ckpt, out = run_dirs(spark, "streaming_word_count_resume")
 
@@ -39,7 +39,7 @@ SELECT word, count(*) AS count FROM (
 """
 
 
-def sliding_word_count(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
+def sliding_word_count(spark: SparkSession, base_dir: str, slices: int = 0) -> DataFrame:
     """Whitespace tokens counted in 5-second windows every second on arrival time, read as a stream.
 
     Arrival time only grows, so a watermark on it bounds the state without
@@ -51,11 +51,11 @@ def sliding_word_count(spark: SparkSession, base_dir: str, slices: int = 3) -> D
         counts = sliding_counts(stream.withWatermark("arrival_ts", "10 seconds"))
         return counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, out, bid))
 
-    replay_table(spark, base_dir, "word_lines", "arrival_ts", landing, ckpt, build, slices=slices, max_files_per_trigger=None)
+    replay_table(spark, base_dir, "word_lines", "arrival_ts", landing, ckpt, build, slices=slices)
     return latest_per_key(spark, out, ["word", "window_start"]).select("word", "window_start", "window_end", "count")
 
 
-def sliding_word_count_wall_clock(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
+def sliding_word_count_wall_clock(spark: SparkSession, base_dir: str, slices: int = 0) -> DataFrame:
     """Sliding 5-second word counts on true processing time (the micro-batch clock), as on a live socket.
 
     Counts depend on when batches run; summed over windows, each token counts five times.
@@ -71,7 +71,7 @@ def sliding_word_count_wall_clock(spark: SparkSession, base_dir: str, slices: in
     return latest_per_key(spark, out, ["word", "window_start"]).select("word", "window_start", "window_end", "count")
 
 
-def line_record_counter(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
+def line_record_counter(spark: SparkSession, base_dir: str, slices: int = 0) -> DataFrame:
     """Pass every line unchanged to a sink while counting records; the total is read after the job.
 
     Each batch's count is an ``Observation`` of the rows written, stored next
@@ -102,26 +102,24 @@ def _tick_window_stream(spark: SparkSession, base_dir: str, job: str, window_ms:
     landing, ckpt, out = run_dirs(spark, job)
     state, rejects = f"{out}_state", f"{out}_rejects"
 
-    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
-        parsed = batch.select("line_no", "arrival_ts", "line", parse_key_epoch("line").alias("p")).select(
-            "line_no", "arrival_ts", "line", "p.ok", "p.key", "p.ts_ms"
-        )
-        write_batch(rows_where(parsed, "NOT ok", ["line_no", "arrival_ts", "line"]), rejects, batch_id)
-        return rows_where(parsed, "ok", ["line_no", "arrival_ts", "key", "ts_ms"])
+    def prepare(batch: DataFrame) -> DataFrame:
+        parsed = batch.select("line_no", "arrival_ts", "line", parse_key_epoch("line").alias("p"))
+        usable = F.col("p.ok") & has_window(F.col("p.ts_ms"), window_ms)
+        return parsed.select("line_no", "arrival_ts", "p.key", "p.ts_ms", F.when(~usable, F.coalesce("line", F.lit(""))).alias("rejected"))
 
-    sink = window_sink(spark, state, out, ["arrival_ts", "line_no"], window_ms, 5000, aggregate, prepare)
+    sink = window_sink(spark, state, out, ["arrival_ts", "line_no"], window_ms, 5000, aggregate, prepare, rejects)
     replay_table(
         spark, base_dir, "tick_lines", "arrival_ts", landing, ckpt,
-        lambda s: s.writeStream.foreachBatch(sink), slices=slices, max_files_per_trigger=None,
+        lambda s: s.writeStream.foreachBatch(sink), slices=slices,
     )
     flush(spark, state, out, window_ms, aggregate)
     return out
 
 
-def tick_window_min_by_stream(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
+def tick_window_min_by_stream(spark: SparkSession, base_dir: str, slices: int = 0) -> DataFrame:
     """Earliest tick per key and 5-second window on the line stream, with the exact per-row watermark.
 
-    Unparsable lines go to a reject output, late rows are dropped silently,
+    Unparsable lines, and times no timestamp can hold, go to a reject output, late rows are dropped silently,
     each window is written once when the watermark closes it, and the
     windows still open are written when the input ends.
     """
@@ -129,7 +127,33 @@ def tick_window_min_by_stream(spark: SparkSession, base_dir: str, slices: int =
     return read_batches(spark, out).select("key", "window_start", "window_end", "ts_ms", "line_no")
 
 
-def tick_minute_counts_stream(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
+def tick_minute_counts_stream(spark: SparkSession, base_dir: str, slices: int = 0) -> DataFrame:
     """Accepted ticks per key per one-minute window on the line stream, with the exact per-row watermark."""
     out = _tick_window_stream(spark, base_dir, "tick_minute_counts", 60000, "count", slices)
     return read_batches(spark, out).select("key", "window_start", "window_end", "ticks")
+
+
+def drop_lines(lines: DataFrame, folder: str) -> None:
+    """Add ``line`` to ``folder`` as text files, those of one ``channel`` in folders named for it."""
+    name = F.coalesce(F.concat(F.lit("c"), F.hex("channel")), F.lit("none"))
+    lines.select("line", name.alias("channel")).write.mode("append").partitionBy("channel").text(folder)
+
+
+def text_drop_load(spark: SparkSession, base_dir: str, drops: int = 2) -> DataFrame:
+    """Load text files as they land in a folder: each line once, as it stands, with its channel.
+
+    The stored lines land in ``drops`` parts; after each the load resumes from
+    its checkpoint and picks up the new files. Only a line feed ends a line.
+    """
+    landing, ckpt, out = run_dirs(spark, "text_drop_load")
+    lines = read_table(spark, base_dir, "word_lines")
+    for part in range(drops):
+        drop_lines(lines.where(F.pmod(F.xxhash64("line_no"), F.lit(drops)) == part), landing)
+        named = F.regexp_extract("file", "/channel=([^/]+)/[^/]*$", 1)
+        channel = F.when(named != "none", F.unhex(F.substring(named, 2, 1 << 30)).cast("string"))
+        loaded = text_line_stream(spark, landing).select(channel.alias("channel"), F.regexp_replace("line", r"\r\z", "").alias("line"))
+        run_until_caught_up(loaded.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt))
+    return spark.read.schema("channel string, line string").parquet(out)
+
+
+TEXT_DROP_LOAD_SQL = "SELECT channel, coalesce(line, '') AS line FROM word_lines"

@@ -11,7 +11,7 @@ from keyflow.streaming.runner import replay_table, run_dirs
 
 
 def even_odd_name_join(
-    spark: SparkSession, base_dir: str, slices: int = 3, delay: str | None = None, within_seconds: int | None = None
+    spark: SparkSession, base_dir: str, slices: int = 0, delay: str | None = None, within_seconds: int | None = None
 ) -> DataFrame:
     """Split the product stream by id parity and inner-join the branches on name (add-only changelog).
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.functions.parse import json_object
+from keyflow.functions.parse import json_fields, json_object
 from keyflow.functions.text import normalize_action, normalize_term
 from keyflow.functions.time import utc_day
 from keyflow.operators.distinct import bitmap_count, bitmap_sets
@@ -13,7 +13,7 @@ from keyflow.operators.ordered import keyed_scan, scan
 from keyflow.operators.relational import distinct_except, distinct_intersect, distinct_union, top_n
 from keyflow.operators.routing import first_match_route, write_routes
 from keyflow.plans.common import ARRIVAL, activity, first_deliveries
-from keyflow.session import new_output_path
+from keyflow.session import materialize, new_output_path
 
 ACTIONS = ["view", "search", "click", "cart", "purchase", "refund"]
 
@@ -48,9 +48,14 @@ def search_term_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_search_terms(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
-    """The ``n`` most searched normalised terms, each event once; empty terms don't count."""
-    terms = first_deliveries(search_terms(spark, base_dir)).filter(F.col("term") != "")
-    counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("searches"))
+    """The ``n`` most searched normalised terms, each event once; empty terms don't count.
+
+    Terms are counted as typed first, so that each is normalised once.
+    """
+    rows = activity(spark, base_dir).filter((normalize_action() == "search") & F.col("item_name").isNotNull())
+    typed = first_deliveries(rows.select("event_id", *ARRIVAL, "item_name")).groupBy("item_name").agg(F.count("*").alias("n"))
+    terms = typed.select(normalize_term("item_name").alias("term"), "n").filter(F.col("term") != "")
+    counts = terms.groupBy("term").agg(F.sum("n").alias("searches"))
     return top_n(counts, [F.desc("searches"), F.asc("term")], n).select(F.col("rank").cast("int"), "term", "searches")
 
 
@@ -168,12 +173,13 @@ SELECT arrival_seq, reason IS NULL AS valid, reason FROM (
 def props_explode(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per top-level field of each row's JSON properties; none for missing or broken JSON.
 
-    A string field gives its text, any other value its JSON text, JSON null a
-    null. A repeated field name keeps its last occurrence.
+    A string field gives its text, any other value its JSON text as written but
+    for white space, JSON null a null. A repeated field name keeps its last
+    occurrence.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    rows = activity(spark, base_dir).select("arrival_seq", json_object("props").alias("obj"))
-    fields = F.try_variant_get(F.col("obj"), "$", "map<string,string>")
+    rows = activity(spark, base_dir).where("props IS NOT NULL")
+    fields = json_fields(F.when(json_object("props").isNotNull(), F.col("props")))
     return rows.select("arrival_seq", F.explode(fields).alias("prop_key", "prop_value"))
 
 
@@ -188,9 +194,9 @@ def median_purchase_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("user_id").isNotNull() & F.col("amount_cents").isNotNull() & (normalize_action() == "purchase")
     )
     rows = first_deliveries(rows.select("event_id", *ARRIVAL, "user_id", "amount_cents"))
-    hist = rows.groupBy("user_id", "amount_cents").agg(F.count(F.lit(1)).alias("cnt"))
+    hist = materialize(rows.groupBy("user_id", "amount_cents").agg(F.count(F.lit(1)).alias("cnt")))
     totals = hist.groupBy("user_id").agg(F.sum("cnt").alias("n"))
-    cum = keyed_scan(hist, ["user_id"], ["amount_cents"], [scan("cum", "sum", "cnt")], materialize_input=True)
+    cum = keyed_scan(hist, ["user_id"], ["amount_cents"], [scan("cum", "sum", "cnt")])
     cum = cum.join(totals, "user_id")
     lo_pos = F.expr("(n + 1) div 2")
     hi_pos = F.expr("n div 2 + 1")

@@ -16,6 +16,7 @@ from keyflow.operators.routing import rows_where
 from keyflow.operators.windows import running_watermark
 from keyflow.session import new_output_path
 from keyflow.sources.tables import read_table
+from keyflow.streaming.watermark import has_window
 
 TICK_ORDER = ["arrival_ts", "line_no"]
 DELAY_MS = 5000
@@ -111,8 +112,11 @@ def _window_ts(ms: F.Column) -> F.Column:
 
 
 def accepted_ticks(spark: SparkSession, base_dir: str, window_ms: int, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Parsed rows not dropped as late for windows of ``window_ms``, with their window start in ms."""
-    t = traced_ticks(spark, base_dir, hot_key_rows).filter(~_late(window_ms))
+    """Parsed rows not dropped as late for windows of ``window_ms``, with their window start in ms.
+
+    Times whose window no timestamp can hold move the watermark but have no window.
+    """
+    t = traced_ticks(spark, base_dir, hot_key_rows).filter(~_late(window_ms) & has_window(F.col("ts_ms"), window_ms))
     return t.withColumn("w0", F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(window_ms)))
 
 

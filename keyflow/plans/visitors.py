@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.text import normalize_action
 from keyflow.functions.time import hour_start, utc_day, week_start
-from keyflow.operators.distinct import HLL_LG_K, hll_estimate, hll_sketches
+from keyflow.operators.distinct import HLL_LG_K, distinct_estimate, hll_sketches
 from keyflow.plans.common import ARRIVAL, activity, first_deliveries
 from keyflow.session import new_output_path
 
@@ -47,11 +47,10 @@ SELECT CAST(first_ts AS DATE) AS day, count(*) AS new_visitors FROM (
 """
 
 
-def approx_distinct_visitors(spark: SparkSession, base_dir: str, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Estimated distinct visitors per UTC day from an 8 KB HyperLogLog sketch per day."""
+def approx_distinct_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct visitors per UTC day, from about 12 KB of registers for each day."""
     rows = _visits(spark, base_dir).select(utc_day("event_ts").alias("day"), "visitor_id")
-    sketches = hll_sketches(rows, ["day"], "visitor_id", lg_k)
-    return hll_estimate(sketches, ["day"], lg_k).withColumnRenamed("estimate", "approx_visitors")
+    return distinct_estimate(rows, ["day"], "visitor_id").withColumnRenamed("estimate", "approx_visitors")
 
 
 def hourly_visitor_sketches(spark: SparkSession, base_dir: str, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -130,3 +129,28 @@ SELECT arrival_seq, event_id FROM (
   FROM activity_log
 ) WHERE rn = 1
 """
+
+
+def visitor_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Of the visitors first seen on each UTC day, how many are active on each later day.
+
+    A visitor's rows are reduced to their active days before they meet, so no
+    visitor brings more rows than there are days.
+    """
+    active = _visits(spark, base_dir).select("visitor_id", utc_day("event_ts").alias("day")).distinct()
+    cohort = active.withColumn("cohort_day", F.min("day").over(Window.partitionBy("visitor_id")))
+    counts = cohort.groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("days_since")).agg(F.count("*").alias("visitors"))
+    first_day = F.max(F.when(F.col("days_since") == 0, F.col("visitors"))).over(Window.partitionBy("cohort_day"))
+    return counts.withColumn("share", F.col("visitors") / first_day)
+
+
+VISITOR_RETENTION_SQL = """
+WITH a AS (
+  SELECT DISTINCT visitor_id, CAST(event_ts AS DATE) AS day FROM activity_log WHERE visitor_id IS NOT NULL AND event_ts IS NOT NULL
+), c AS (
+  SELECT visitor_id, day, min(day) OVER (PARTITION BY visitor_id) AS cohort_day FROM a
+), n AS (
+  SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS days_since, count(*) AS visitors FROM c GROUP BY ALL
+)
+SELECT *, visitors / max(visitors) FILTER (days_since = 0) OVER (PARTITION BY cohort_day) AS share FROM n
+"""

@@ -25,6 +25,7 @@ SCHEMAS: dict[str, str] = {
         "signup_ts TIMESTAMP, updated_at TIMESTAMP, deleted BOOLEAN"
     ),
     "seen_keys": "event_id STRING, first_seen TIMESTAMP, loader STRING",
+    "past_purchases": "line_id BIGINT, user_id BIGINT, item_id INT, purchased_at TIMESTAMP, qty BIGINT, amount_cents BIGINT",
     "products": (
         "product_id INT, product_name STRING, category STRING, price_cents BIGINT, "
         "listed_at TIMESTAMP, active BOOLEAN"
@@ -41,7 +42,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
     """Streaming read of a stored table in place.
 
     A file stream source watches folders: a table stored as a folder of part
@@ -51,6 +54,8 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if files.exists(path) and files.getFileStatus(path).isDirectory():

@@ -1,4 +1,4 @@
-"""Run streaming queries until caught up, and replay stored tables as streams that stop and resume.
+"""Run streaming queries until caught up, over stored tables in place or as replays that stop and resume.
 
 A replay lands a stored table in a folder slice by slice, in arrival order,
 the way files land for a file stream source. After each slice the query is
@@ -18,6 +18,9 @@ from pyspark.sql.types import TimestampType
 from keyflow.session import new_run_dir
 from keyflow.sources.tables import read_table, stream_table
 
+#: Most input, in bytes, that one micro-batch takes.
+BATCH_BYTES = 100 << 30
+
 
 def run_dirs(spark: SparkSession, job: str) -> tuple[str, str, str]:
     """Landing, checkpoint and output folders of a new run of a streaming job."""
@@ -70,7 +73,7 @@ def replay(
     checkpoint: str,
     build: Callable[[DataFrame], DataStreamWriter],
     slices: int = 3,
-    max_files_per_trigger: int | None = 2,
+    batch_bytes: int = BATCH_BYTES,
     before_slice: Callable[[int], None] | None = None,
     interval: str | None = None,
 ) -> None:
@@ -89,10 +92,7 @@ def replay(
             before_slice(i)
         part = sliced.filter(F.col("_kf_slice") == i).drop("_kf_slice")
         part.write.mode("append").parquet(landing)
-        reader = spark.readStream.schema(schema)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        stream = reader.parquet(landing)
+        stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(landing)
         run_until_caught_up(build(stream).option("checkpointLocation", checkpoint), interval=interval)
 
 
@@ -104,22 +104,22 @@ def replay_table(
     landing: str,
     checkpoint: str,
     build: Callable[[DataFrame], DataStreamWriter],
-    slices: int = 3,
-    max_files_per_trigger: int | None = 2,
+    slices: int = 0,
+    batch_bytes: int = BATCH_BYTES,
     before_slice: Callable[[int], None] | None = None,
     interval: str | None = None,
 ) -> None:
     """Stream the stored table ``name`` of ``base_dir`` through ``build``.
 
-    With ``slices`` > 0 the table is replayed in arrival-ordered slices that
-    land in ``landing`` (see ``replay``), so the run stops and resumes. With
-    ``slices=0`` the table's own folder is the stream source: nothing is
-    copied, files are taken as they are (``max_files_per_trigger`` at a time),
-    and the query runs until caught up; run it again later to pick up new files.
+    The table's own folder is the stream source: nothing is copied, files are
+    taken oldest first, up to ``batch_bytes`` at a time, and the query runs until
+    caught up; run it again later to pick up new files. With ``slices`` > 0 the
+    table is copied to ``landing`` in arrival-ordered slices instead (see
+    ``replay``) and the run stops and resumes after each.
     """
     if slices == 0:
-        stream = stream_table(spark, base_dir, name, max_files_per_trigger)
+        stream = stream_table(spark, base_dir, name, max_bytes_per_trigger=batch_bytes)
         run_until_caught_up(build(stream).option("checkpointLocation", checkpoint), interval=interval)
         return
     table = read_table(spark, base_dir, name)
-    replay(spark, table, order_col, landing, checkpoint, build, slices, max_files_per_trigger, before_slice, interval)
+    replay(spark, table, order_col, landing, checkpoint, build, slices, batch_bytes, before_slice, interval)

@@ -19,9 +19,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.functions.parse import MAX_EPOCH_MS
 from keyflow.operators.ordered import keyed_scan, scan
 from keyflow.streaming.sinks import write_batch
 
@@ -40,6 +41,11 @@ def latest_version(spark: SparkSession, root: str, before: int | None = None) ->
     return vs[-1] if vs else None
 
 
+def has_window(ts_ms: Column, window_ms: int) -> Column:
+    """Whether the window around an epoch in milliseconds lies in the range of timestamps."""
+    return ts_ms.between(window_ms - MAX_EPOCH_MS, MAX_EPOCH_MS - window_ms)
+
+
 def window_sink(
     spark: SparkSession,
     state_root: str,
@@ -48,22 +54,26 @@ def window_sink(
     window_ms: int,
     delay_ms: int,
     aggregate: str,
-    prepare: Callable[[DataFrame, int], DataFrame],
+    prepare: Callable[[DataFrame], DataFrame],
+    reject_root: str,
 ) -> Callable[[DataFrame, int], None]:
     """foreachBatch function for per-key event-time windows of ``ts_ms``.
 
-    ``prepare`` turns a raw micro-batch into rows with ``key``, ``ts_ms`` and
-    the ``order`` columns (it may also write rejects). ``aggregate`` is
-    ``"earliest"`` (the row with the smallest time, ties to earliest arrival)
-    or ``"count"``.
+    ``prepare`` turns a raw micro-batch into rows with ``key``, ``ts_ms``, the
+    ``order`` columns and ``rejected``, the raw text of a row that can't be
+    placed in a window, which goes to ``reject_root``. A rejected row with a
+    ``ts_ms`` still moves the watermark. ``aggregate`` is ``"earliest"`` (the
+    row with the smallest time, ties to earliest arrival) or ``"count"``.
     """
     open_schema = (
         "key string, w0 bigint, best struct<ts_ms: bigint, arrival_ts: timestamp, line_no: bigint>, n bigint"
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch, batch_id).select("key", "ts_ms", *order).persist()
+        parsed = prepare(batch).select("key", "ts_ms", *order, "rejected").persist()
         try:
+            write_batch(parsed.where("rejected IS NOT NULL").select(*order, F.col("rejected").alias("line")), reject_root, batch_id)
+            rows = parsed.where("ts_ms IS NOT NULL").drop("rejected")
             prev = latest_version(spark, state_root, batch_id)
             prev_max, prev_open = None, spark.createDataFrame([], open_schema)
             if prev is not None:
@@ -79,7 +89,7 @@ def window_sink(
             ts = F.col("ts_ms")
             start = F.try_subtract(ts, F.pmod(ts, F.lit(window_ms)))
             late = F.coalesce(start <= wm_before - F.lit(window_ms - 1), F.lit(True))
-            accepted = traced.filter(~late).select(
+            accepted = traced.filter(~late & has_window(ts, window_ms)).select(
                 "key",
                 start.alias("w0"),
                 F.struct("ts_ms", "arrival_ts", "line_no").alias("best"),
@@ -98,7 +108,7 @@ def window_sink(
             spark.createDataFrame([(new_max,)], "max_ts bigint").write.mode("overwrite").parquet(f"{base}/max")
             merged.unpersist()
         finally:
-            rows.unpersist()
+            parsed.unpersist()
 
     return sink
 
