@@ -2,7 +2,7 @@
 
 These need the Spark Kafka connector on the classpath and a reachable
 broker. They return the running ``StreamingQuery``; the stored-log jobs in
-``keyflow.plans.streams`` do the same work on a Parquet copy of a topic log.
+``keyflow.plans.topic_streams`` do the same work on a Parquet copy of a topic log.
 """
 
 from __future__ import annotations
