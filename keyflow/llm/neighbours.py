@@ -84,14 +84,25 @@ class Forest:
         return out
 
     def fit_budget(self, x: np.ndarray, k: int, recall: float, seed: int) -> None:
-        """The smallest share of the rows, in eighths of each tree, whose candidates hold enough true neighbours."""
-        tried = x[np.random.default_rng(seed).choice(len(x), min(TRIALS, len(x)), replace=False)]
-        true = tried @ x.T
-        least = np.partition(true, -min(k, len(x)), axis=1)[:, -min(k, len(x))][:, None]
+        """The smallest share of the rows, in eighths of each tree, whose candidates hold enough true neighbours.
+
+        Trials have different vectors and count alike, so a large group of equal
+        rows can't speak for the others.
+        """
+        k = min(k, len(x) - 1)
+        if k < 1:
+            return
+        kinds = np.unique(x, axis=0, return_index=True)[1]
+        rows = np.random.default_rng(seed).choice(kinds, min(TRIALS, len(kinds)), replace=False)
+        own = np.arange(len(rows)), rows
+        true = x[rows] @ x.T
+        true[own] = -np.inf
+        least = np.partition(true, -k, axis=1)[:, -k][:, None]
         for eighths in range(1, 9):
             self.budget = int(np.ceil(len(x) * eighths / 8))
-            found = self.scores(x, tried)
-            if ((found >= least - 1e-9).sum() / (true >= least - 1e-9).sum()) >= recall:
+            found = self.scores(x, x[rows])
+            found[own] = -np.inf
+            if (np.minimum((found >= least - 1e-9).sum(axis=1), k) / k).mean() >= recall:
                 return
 
 
