@@ -3,12 +3,14 @@
 A reply holds the text it answers behind quote marks. Taking one mark off gives
 back the earlier message, with what that one quoted in turn. Both the whole of
 it and its single lines are hashed after normalisation and joined to the first
-message that said the same; the message with the most matches is the parent.
+message that said the same. This is done for every level of quotation: the parent
+comes from the nearest level with a known message, and has the most matches there.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -48,16 +50,23 @@ def parse(text: str | None) -> dict:
     ``said`` and ``quoted`` start with the hash of the whole (0 if there is
     none), then have one for each line of the upper level. The whole is a text
     with what it quotes itself; older quotations are often cut and don't count.
+    ``older`` has the same for each deeper level of quotation, nearest first.
     """
     lines = quote_levels(text)
-    full = [(level, said) for level, said in lines if said.strip()]
+    passages = defaultdict(list)
+    for level, said in lines:
+        if said.strip():
+            h = line_hash(0, said)
+            passages[level].append((0, h))
+            passages[level - 1].append((1, h))
 
-    def hashes(shift: int) -> list[int]:
-        seen = [(level - shift, line_hash(0, said)) for level, said in full if level >= shift]
-        whole = xxhash.xxh3_64_intdigest(repr([x for x in seen if x[0] <= 1]).encode(), 1) - (1 << 63) if seen else 0
-        return [whole, *dict.fromkeys(h - (1 << 63) for level, h in seen if level == 0)]
+    def hashes(level: int) -> list[int]:
+        seen = passages.get(level)
+        whole = xxhash.xxh3_64_intdigest(repr(seen).encode(), 1) - (1 << 63) if seen else 0
+        return [whole, *dict.fromkeys(h - (1 << 63) for below, h in seen or () if not below)]
 
-    return {"own": "\n".join(said for level, said in lines if not level).strip(), "said": hashes(0), "quoted": hashes(1)}
+    own = "\n".join(said for level, said in lines if not level).strip()
+    return {"own": own, "said": hashes(0), "quoted": hashes(1), "older": [hashes(level) for level in sorted(passages) if level > 1]}
 
 
 def first_ancestors(parents: DataFrame) -> DataFrame:
@@ -85,25 +94,28 @@ def link_conversations(messages: DataFrame, key: str = "msg_id", sent: str = "se
     always sent before its reply. A conversation's id is the key of the message
     that started it and positions run from 1 by time, so replies follow what
     they answer.
-    Where several messages said the same, the first is taken for the source.
+    Where several messages said the same, the first is taken for the source. If
+    the message answered is missing, the nearest one quoted in it is the parent.
     Null texts are empty; messages that quote nothing known start a conversation.
     """
 
     def read(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for part in parts:
             for start in range(0, len(part), SLICE):
-                yield pd.DataFrame([parse(t) for t in part.iloc[start : start + SLICE]], columns=["own", "said", "quoted"])
+                yield pd.DataFrame([parse(t) for t in part.iloc[start : start + SLICE]], columns=["own", "said", "quoted", "older"])
 
-    parsed = F.pandas_udf(read, "own string, said array<bigint>, quoted array<bigint>")(text)
+    parsed = F.pandas_udf(read, "own string, said array<bigint>, quoted array<bigint>, older array<array<bigint>>")(text)
     rows = materialize(messages.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(sent).alias("sent"), parsed.alias("p")).select("id", "sent", "p.*"))
-    hashes = lambda c: rows.select("id", "sent", F.posexplode(c).alias("at", "hash")).where("hash != 0")
-    source = hashes("said").groupBy((F.col("at") == 0).alias("whole"), "hash").agg(F.min(F.struct("sent", "id")).alias("first"))
+    hashes = lambda levels: (
+        rows.select("id", "sent", F.posexplode(levels).alias("depth", "level")).select("id", "sent", "depth", F.posexplode("level").alias("at", "hash")).where("hash != 0")
+    )
+    source = hashes(F.array("said")).groupBy((F.col("at") == 0).alias("whole"), "hash").agg(F.min(F.struct("sent", "id")).alias("first"))
     votes = (
-        hashes("quoted").withColumn("whole", F.col("at") == 0)
+        hashes(F.concat(F.array("quoted"), "older")).withColumn("whole", F.col("at") == 0)
         .join(source, ["whole", "hash"])
         .where(F.col("first.sent") < F.col("sent"))
-        .groupBy("id", "first").agg(F.sum(F.when(F.col("whole"), WHOLE).otherwise(1)).alias("weight"))
-        .groupBy("id").agg(F.max(F.struct("weight", "first")).alias("best"))
+        .groupBy("id", "depth", "first").agg(F.sum(F.when(F.col("whole"), WHOLE).otherwise(1)).alias("weight"))
+        .groupBy("id").agg(F.max(F.struct(-F.col("depth"), "weight", "first")).alias("best"))
         .select("id", F.col("best.first.id").alias("parent_id"))
     )
     votes = materialize(votes)

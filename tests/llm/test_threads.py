@@ -27,6 +27,15 @@ def test_first_of_equal_messages_is_the_source(spark):
     assert got[50] == 1 and sum(p is not None for p in got.values()) == 1
 
 
+def test_older_quotes_link_when_the_message_answered_is_missing(spark):
+    texts = ["Where is the key?"]
+    for said in ("Under the mat.", "Which mat?", "The green one.", "Found it."):
+        texts.append(said + "\n" + quoted(texts[-1]))
+    rows = [(i, i, t) for i, t in enumerate(texts) if i not in (1, 3)]
+    got = {r["msg_id"]: (r["conversation_id"], r["parent_id"]) for r in link_conversations(spark.createDataFrame(rows, "msg_id long, sent_at long, text string")).collect()}
+    assert got == {0: (0, None), 2: (0, 0), 4: (0, 2)}
+
+
 def test_empty_table(spark):
     assert link_conversations(spark.createDataFrame([], "msg_id long, sent_at long, text string")).count() == 0
 
