@@ -95,7 +95,7 @@ def mix_sources(
         .where("repeats > 0")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.ceil("repeats").cast("int") - 1)))
         .withColumn("at", F.col("epoch") + (F.sum("tokens").over(shuffled) - F.col("tokens")) / F.col("all_tokens"))
-        .where("at < repeats")
+        .where("at < repeats or (epoch = 0 and repeats >= 1)")  # blocks without words may come at the very end
         .select("of", F.col("block").alias("part"), "epoch", (F.col("at") / F.col("repeats")).alias("at"), (F.col("tokens") / F.col("all_tokens") / F.col("repeats")).alias("width"))
     )
     drawn = rows.join(draws, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("part")))

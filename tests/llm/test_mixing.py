@@ -55,3 +55,9 @@ def test_empty_texts_clashing_names_and_empty_table(spark):
     assert mixed.columns == [*df.columns, "_epoch", "mix_order"]
     assert sorted(map(str, mixed.select(df.columns).collect())) == sorted(map(str, df.collect()))
     assert mix_sources(df.limit(0)).count() == 0
+
+
+def test_an_empty_document_is_drawn_wherever_it_comes(spark):
+    df = spark.createDataFrame([(1, "some words", "a"), (2, "", "a")], "doc_id long, text string, source string")
+    for seed in range(5):
+        assert sorted(r["doc_id"] for r in mix_sources(df, seed=seed).collect()) == [1, 2]
