@@ -4,8 +4,9 @@ The pages of one host are merged into a tree of styles: elements that share a
 path of tags and classes are one node. A node matters as far as its layout and
 its content differ from page to page, measured by entropy; branches that come
 out alike on every page are the site's frame and are cut from each page.
-Elements whose markup names a role, such as a menu, an advert or the article,
-are judged by it.
+Tags for menus, footers and the like are always frame, and text outside a marked
+article is left out. A class, id or role such as "comments" only adds weight: it
+can't cut a branch that differs from page to page or holds most of a page's text.
 """
 
 from __future__ import annotations
@@ -24,11 +25,13 @@ from keyflow.llm.common import free_name
 
 #: Branches below this share of the largest possible entropy belong to the frame.
 LEAST_IMPORTANCE = 0.2
-#: Pages of a host, at least, before its statistics count, and the share of them a frame branch stands on.
-LEAST_PAGES, LEAST_SHARE = 8, 0.2
+#: The same for branches named like a frame; one whose content always differs comes to a half at least.
+LEAST_NAMED = 0.4
+#: Occurrences of a branch, at least, before its statistics count.
+LEAST_PAGES = 8
 
-#: Parts that the pages of a host are spread over.
-HOST_PARTS = 64
+#: Parts that equal pages are spread over.
+COPY_PARTS = 16
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?][^>]*+>", re.S
@@ -40,7 +43,7 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd labe
 #: Start tags that end an open element of the same group.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 MAIN = {"article", "main"}
-#: Tags, and words in class, id and role, of what is not the article.
+#: Tags of what is not the article, and words that a class, id or role of it is made of.
 FRAME_TAGS = set("head nav footer aside form button select dialog menu".split()) | RAW
 FRAME_WORDS = set(
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice alert popup modal newsletter "
@@ -53,7 +56,7 @@ class Page:
     """The elements of a page in order, each with its parent, path and role, and the texts between them."""
 
     def __init__(self, source: str):
-        self.parent, self.tag, self.path, self.frame, self.main = [-1], [""], [0], [False], [False]
+        self.parent, self.tag, self.path, self.frame, self.named, self.inside = [-1], [""], [0], [False], [False], [False]
         self.texts: list[tuple[int, str]] = []  # element and text; a break between blocks is None
         at, pos, end = 0, 0, len(source)
         while pos < end:
@@ -81,14 +84,16 @@ class Page:
             self.texts.append((at, text))
 
     def _open(self, at: int, tag: str, given: str) -> int:
-        words = {w for m in NAMED.finditer(given) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
-        inside = self.main[at]
-        frame = tag in FRAME_TAGS or bool(words & FRAME_WORDS) or (tag == "header" and not inside)
+        names = {n for m in NAMED.finditer(given) for n in (m[1] or m[2] or m[3] or "").lower().split()}
+        parts = [{w for w in re.split(r"[_-]+", n) if w} for n in names]
+        words = set().union(*parts)
+        inside = self.inside[at]
         self.parent.append(at)
         self.tag.append(tag)
         self.path.append(crc32(f"{tag}.{' '.join(sorted(words))}".encode(), self.path[at]))
-        self.frame.append(frame and tag not in ("html", "body"))
-        self.main.append(inside or (tag in MAIN and not frame))
+        self.frame.append(tag in FRAME_TAGS or (tag == "header" and not inside))
+        self.named.append(tag not in ("html", "body") and any(p and p <= FRAME_WORDS for p in parts))
+        self.inside.append(inside or tag in MAIN)
         return len(self.tag) - 1
 
     def _close(self, at: int, tags: tuple[str, ...], within: str = "") -> int:
@@ -122,46 +127,66 @@ class Page:
             if full[node] and self.tag[node] not in INLINE:
                 yield self.path[node], crc32(" ".join(layout[node]).encode()), content[node].intdigest() - (1 << 63)
 
-    def main_text(self, frame_paths: set[int]) -> str:
-        """The text left once the frame is cut: the article's, if the page marks one."""
-        holds = [False] * len(self.tag)  # around a marked article
+    def main_text(self, frame_paths: set[int], varied_paths: set[int] = frozenset()) -> str:
+        """The text left once the frame is cut: the article's, if the page marks one.
+
+        ``varied_paths`` are branches known to differ from page to page, whatever their names.
+        """
+        size = [0] * len(self.tag)
+        for node, text in self.texts:
+            size[node] += len(text.strip()) if text else 0
         for node in range(len(self.tag) - 1, 0, -1):
-            holds[self.parent[node]] |= holds[node] or (self.main[node] and not self.frame[node])
-        marked = holds[0]
+            size[self.parent[node]] += 0 if self.frame[node] else size[node]
+        named = [n and path not in varied_paths and 2 * own <= size[0] for n, path, own in zip(self.named, self.path, size)]
 
         def kept(paths: set[int]) -> str:
-            cut = [False] * len(self.tag)
+            own = [f or n or path in paths for f, n, path in zip(self.frame, named, self.path)]
+            main, holds, cut = ([False] * len(self.tag) for _ in range(3))
             for node in range(1, len(self.tag)):
-                own = self.frame[node] or (not marked and self.path[node] in paths)
-                cut[node] = cut[self.parent[node]] or (own and not (holds[node] and not self.main[node]))
-            shown = (" " if text is None else text for node, text in self.texts if not cut[node] and (self.main[node] or not marked))
+                main[node] = main[self.parent[node]] or (self.tag[node] in MAIN and not own[node])
+            for node in range(len(self.tag) - 1, 0, -1):  # around a marked article
+                holds[self.parent[node]] |= holds[node] or (main[node] and not own[node])
+            for node in range(1, len(self.tag)):
+                cut[node] = cut[self.parent[node]] or (own[node] and not (holds[node] and not main[node]))
+            shown = (" " if text is None else text for node, text in self.texts if not cut[node] and (main[node] or not holds[0]))
             return " ".join(html.unescape("".join(shown)).split())
 
         return kept(frame_paths) or kept(set())
 
 
-def frame_branches(pages: DataFrame) -> DataFrame:
-    """``(host, frame)``: the paths of each host's low-importance branches, from ``pages (host, html)``.
+def judged_branches(pages: DataFrame) -> DataFrame:
+    """``(page, frame, varied)`` from ``pages (host, page, html)``: each page's branches that its host's tree decides on.
 
     Importance is the mean of the entropies of layout and content over a
-    branch's occurrences, as a share of what it would be if all differed. Only
-    branches on a good share of the host's pages count, which bounds the list.
+    branch's occurrences, as a share of what it would be if all differed.
+    ``frame`` has the paths of low importance, ``varied`` those that are named
+    like a frame but differ from page to page.
     """
 
     def read(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            rows = [(host, *b) for host, source in zip(part["host"], part["html"]) for b in [(0, 0, 0), *Page(source or "").branches()]]
+            rows = [(host, *b) for host, source in zip(part["host"], part["html"]) for b in Page(source or "").branches()]
             yield pd.DataFrame(rows, columns=["host", "path", "layout", "content"])
 
-    seen = pages.mapInPandas(read, "host string, path bigint, layout bigint, content bigint")
+    def own_paths(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            rows = []
+            for host, key, source in zip(part["host"], part["page"], part["html"]):
+                page = Page(source or "")
+                # Inline elements are never judged, and frame tags need no judgement.
+                own = {(path, named) for tag, path, frame, named in zip(page.tag[1:], page.path[1:], page.frame[1:], page.named[1:]) if not frame and tag not in INLINE}
+                rows += [(host, key, *branch) for branch in own]
+            yield pd.DataFrame(rows, columns=["host", "page", "path", "named"])
+
+    seen = pages.select("host", "html").mapInPandas(read, "host string, path bigint, layout bigint, content bigint")
     value = F.explode(F.array(F.struct(F.lit(0).alias("kind"), F.col("layout").alias("v")), F.struct(F.lit(1).alias("kind"), F.col("content").alias("v"))))
     counts = seen.groupBy("host", "path", "layout", "content").count().select("host", "path", "count", value.alias("s"))
     counts = counts.groupBy("host", "path", "s.kind", "s.v").agg(F.sum("count").alias("n"))
     spread = counts.groupBy("host", "path").agg((F.sum("n") / 2).alias("n"), (F.sum(F.col("n") * F.log("n")) / 2).alias("same"))
-    importance = 1 - F.col("same") / (F.col("n") * F.log("n"))
-    totals = spread.where("path = 0").select("host", F.col("n").alias("pages"))
-    low = spread.where(f"path != 0 and n >= {LEAST_PAGES}").where(importance < LEAST_IMPORTANCE).join(totals, "host")
-    return low.where(F.col("n") >= LEAST_SHARE * F.col("pages")).groupBy("host").agg(F.collect_list("path").alias("frame"))
+    known = spread.where(f"n >= {LEAST_PAGES}").select("host", "path", (1 - F.col("same") / (F.col("n") * F.log("n"))).alias("importance"))
+    low, varied = F.col("importance") < LEAST_IMPORTANCE, F.col("named") & (F.col("importance") >= LEAST_NAMED)
+    met = pages.mapInPandas(own_paths, "host string, page bigint, path bigint, named boolean").join(known, ["host", "path"]).where(low | varied)
+    return met.groupBy("page").agg(F.collect_set(F.when(low, F.col("path"))).alias("frame"), F.collect_set(F.when(varied, F.col("path"))).alias("varied"))
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", source: str = "html", text: str = "text") -> DataFrame:
@@ -169,16 +194,20 @@ def extract_main_text(pages: DataFrame, url: str = "url", source: str = "html",
 
     A null page gives an empty text. Pages without a host share one tree.
     """
-    host, frame, salt, out = (free_name(pages, n) for n in ("host", "frame", "salt", text))
-    hosted = pages.withColumn(host, F.lower(F.coalesce(F.regexp_extract(url, r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1), F.lit(""))))
-    frames = frame_branches(hosted.select(F.col(host).alias("host"), F.col(source).alias("html")))
-
-    def extract(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for sources, paths in parts:
-            yield pd.Series([Page(s or "").main_text(set(() if p is None else p)) for s, p in zip(sources, paths)], dtype=object)
-
-    # A host may hold a large share of all pages: its pages are spread, and its short list goes along with each part.
-    spread = hosted.withColumn(salt, F.pmod(F.xxhash64(url, source), F.lit(HOST_PARTS)).cast("int"))
-    lists = frames.select(F.col("host").alias(host), F.col("frame").alias(frame), F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias(salt))
-    joined = spread.join(lists, [host, salt], "left")
-    return joined.select(*(F.col(f"`{c}`") for c in pages.columns), F.pandas_udf(extract, "string")(source, frame).alias(out))
+    page, judged, salt, out = (free_name(pages, n) for n in ("page", "judged", "salt", text))
+    host = F.lower(F.coalesce(F.regexp_extract(url, r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1), F.lit("")))
+    key = F.xxhash64(url, source)  # equal pages have equal branches
+    branches = judged_branches(pages.select(host.alias("host"), key.alias("page"), F.col(source).alias("html")))
+
+    def extract(parts: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for sources, frames, varied in parts:
+            known = ([set(() if p is None else p) for p in paths] for paths in (frames, varied))
+            yield pd.Series([Page(s or "").main_text(f, v) for s, f, v in zip(sources, *known)], dtype=object)
+
+    # A page may have many copies: they are spread, and its short lists go along with each part.
+    told = [F.col(f"`{c}`") for c, kind in pages.dtypes if "map<" not in kind and "variant" not in kind]
+    spread = pages.withColumn(page, key).withColumn(salt, F.pmod(F.xxhash64(F.lit(1), *told), F.lit(COPY_PARTS)).cast("int"))
+    lists = branches.select(F.col("page").alias(page), F.struct("frame", "varied").alias(judged), F.explode(F.sequence(F.lit(0), F.lit(COPY_PARTS - 1))).alias(salt))
+    joined = spread.join(lists, [page, salt], "left")
+    main = F.pandas_udf(extract, "string")(source, F.col(f"{judged}.frame"), F.col(f"{judged}.varied"))
+    return joined.select(*(F.col(f"`{c}`") for c in pages.columns), main.alias(out))

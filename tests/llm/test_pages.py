@@ -16,6 +16,9 @@ from keyflow.llm.pages import Page, extract_main_text
         ("<div id=cookie-notice>ok?</div><div><p>a &lt;b&gt;</p><aside>s</aside><form>f</form></div>", "a <b>"),
         ("<ul><li>a<li>b<ul><li>c</ul><li>d</ul>", "a b c d"),
         ("<p>cut off <a href=\"x", "cut off <a href=\"x"),
+        ("<article><p>a</p><section id='search-methods'>b</section><h2 id='related-work'>c</h2></article>", "a b c"),
+        ("<div class='has-sidebar'><p>a</p></div>", "a"),
+        ("<article class='post social'>long text</article><div>x</div>", "long text"),
         ("<article>never closed <!-- comment", "never closed"),
     ],
 )
@@ -36,6 +39,13 @@ def test_site_frame_is_learnt_from_the_host(spark):
     assert got[100] == ""
 
 
+def test_the_tree_decides_within_articles_and_over_names(spark):
+    page = lambda i: f"<body><article><p>{'Long story. ' * 5}{i}</p><div class=box>Write to us</div><div class=notice>Notice {i}</div></article></body>"
+    rows = [(i, f"http://daily.example/{i}", page(i)) for i in range(20)]
+    got = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[7] == "Long story. " * 5 + "7 Notice 7"
+
+
 def test_clashing_names_and_empty_table(spark):
     rows = spark.createDataFrame([(1, "u", "<p>x", "old", "h")], "page_id long, url string, html string, text string, host string")
     got = extract_main_text(rows)
