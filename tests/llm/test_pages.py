@@ -46,6 +46,13 @@ def test_the_tree_decides_within_articles_and_over_names(spark):
     assert got[7] == "Long story. " * 5 + "7 Notice 7"
 
 
+def test_frames_of_small_sections_are_cut(spark):
+    page = lambda i: f"<body><div class=top{i % 10}>Section menu</div><div class=story><p>Number {i}.</p></div></body>"
+    rows = [(i, f"http://daily.example/{i}", page(i)) for i in range(100)]
+    got = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Number {i}." for i in range(100)}
+
+
 def test_clashing_names_and_empty_table(spark):
     rows = spark.createDataFrame([(1, "u", "<p>x", "old", "h")], "page_id long, url string, html string, text string, host string")
     got = extract_main_text(rows)
