@@ -16,6 +16,7 @@ from keyflow.llm.mixing import mix_sources
 from keyflow.llm.neighbours import nearest
 from keyflow.llm.pages import extract_main_text
 from keyflow.llm.quality import quality_report
+from keyflow.llm.repeats import remove_repeats
 from keyflow.llm.shards import shard_by_bytes
 
 
@@ -89,3 +90,13 @@ def section_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every stored page."""
     return extract_main_text(table(spark, base_dir, "pages")).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document repeats an earlier one, and a digest of what remains."""
+    cut = remove_repeats(table(spark, base_dir, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cut.select(
+        "doc_id", (F.octet_length("kept") + n_removed).alias("n_bytes"), n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
