@@ -66,7 +66,7 @@ class Text:
     def ranges(self, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ranges of ``width`` starts that hold a whole string, with the digests of their cores and hulls."""
         starts = starts[(starts + width > 0) & (starts <= self.n - self.length)]
-        core = self.digests(starts + width - 1, self.length - width + 1)
+        core = self.digests(starts + width - 1, self.length - width + 1, 1)
         cut = np.maximum(0, -starts) * 4 * self.length + np.maximum(0, starts + width - 1 + self.length - self.n)
         return starts, core, self.digests(starts, self.length + width - 1, cut)
 
@@ -168,7 +168,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text:
         raise ValueError("strings must have at least 24 bytes")
     data = F.coalesce(F.col(text), F.lit("")).cast("binary")
     doc = F.col(key).cast("long")
-    docs = docs.select(doc.alias("doc_id"), F.coalesce(doc, F.lit(NO_DOC)).alias("doc"), (F.crc32(data) % (1 << 24)).alias("tag"), data.alias("text"))
+    docs = docs.select(doc.alias("doc_id"), F.coalesce(doc, F.lit(NO_DOC)).alias("doc"), F.crc32(data).bitwiseAND(F.lit((1 << 24) - 1)).alias("tag"), data.alias("text"))
     sizes = widths(length)
     open_ranges = materialize(judged(docs.select("doc", "tag", "text").mapInPandas(first_ranges(length, sizes[0]), RANGES)))
     start = (F.col("at") % MOST_BYTES - length).alias("start")
@@ -180,7 +180,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text:
         found = spans if found is None else found.union(spans)
         if width:
             of_text = rows.where("NOT repeated").groupBy("doc", "tag").agg(F.collect_list("start").alias("starts"))
-            met = docs.drop("doc_id").join(of_text, ["doc", "tag"])
+            met = docs.join(of_text, ["doc", "tag"])  # the same columns as below, so that texts are shuffled once
             open_ranges = judged(met.mapInPandas(split_ranges(length, wide, width), RANGES))
     found = found.groupBy("doc", "tag").agg(F.collect_list(F.struct("start", "end")).alias("found"))
     cut = docs.join(found, ["doc", "tag"], "left").select("doc_id", "text", "found")
