@@ -1,10 +1,10 @@
-"""A Bloom filter kept as a table of 64-bit words, built and probed with joins and ``bit_or``.
+"""A Bloom filter kept as a table of blocks, one row for each.
 
-The filter has ``m`` bits and ``k`` hash functions (``xxhash64`` with seeds
-0..k-1). A key sets, and a probe tests, k bits; a probe with all k bits set is
-"maybe seen" (false positives possible, false negatives impossible). Stored
-as rows (word, bits), the filter merges with ``bit_or`` and can be spread
-over any number of tasks, so it is not limited by one machine's memory.
+A key belongs to one block of 256 bits and sets up to eight of them, two in each
+64-bit word. Adding keys is one aggregate and a test is one join, with one row for
+each key. A key whose bits are all set may have been added (false positives are
+possible, false negatives are not). Stored as rows, a filter is spread over any
+number of tasks, so it is not limited by one machine's memory.
 """
 
 from __future__ import annotations
@@ -15,56 +15,43 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+WORDS = ("w0", "w1", "w2", "w3")
+#: Keys don't spread evenly over blocks; this many more bits than a plain filter has make up for it.
+BLOCK_COST = 1.5
+
 
 @dataclass(frozen=True)
 class BloomSpec:
-    bits: int
-    hashes: int
+    blocks: int
 
     @staticmethod
     def for_items(expected_items: int, false_positive_rate: float) -> "BloomSpec":
-        n = max(1, expected_items)
-        m = math.ceil(-n * math.log(false_positive_rate) / (math.log(2) ** 2))
-        k = max(1, round(m / n * math.log(2)))
-        return BloomSpec(bits=max(64, m), hashes=k)
-
-
-def _mask() -> Column:
-    """The bit of column ``pos`` within its 64-bit word."""
-    return F.expr("shiftleft(1L, CAST(pmod(pos, 64) AS INT))")
-
-
-def _positions(key: Column, spec: BloomSpec) -> Column:
-    return F.array(*[F.pmod(F.xxhash64(key, F.lit(i)), F.lit(spec.bits)) for i in range(spec.hashes)])
-
-
-def bloom_words(df: DataFrame, key: str, spec: BloomSpec) -> DataFrame:
-    """Filter words set by the keys of ``df``: (word, bits)."""
-    pos = df.select(F.explode(_positions(F.col(key), spec)).alias("pos"))
-    words = pos.select(
-        F.floor(F.col("pos") / F.lit(64)).cast("bigint").alias("word"),
-        _mask().alias("mask"),
-    )
-    return words.groupBy("word").agg(F.bit_or("mask").alias("bits"))
-
-
-def merge_words(*filters: DataFrame) -> DataFrame:
-    """Union of filters with the same spec."""
-    rows = filters[0]
-    for f in filters[1:]:
-        rows = rows.unionByName(f)
-    return rows.groupBy("word").agg(F.bit_or("bits").alias("bits"))
-
-
-def maybe_seen(df: DataFrame, key: str, row_id: str, filter_words: DataFrame, spec: BloomSpec) -> DataFrame:
-    """``df`` with boolean ``maybe_seen``: all k bits of the row's key are set in the filter."""
-    probes = df.select(F.col(row_id), F.explode(_positions(F.col(key), spec)).alias("pos")).select(
-        row_id,
-        F.floor(F.col("pos") / F.lit(64)).cast("bigint").alias("word"),
-        _mask().alias("mask"),
-    )
-    hits = probes.join(filter_words, "word", "left").select(
-        row_id, F.coalesce((F.col("bits").bitwiseAND(F.col("mask"))) != 0, F.lit(False)).alias("hit")
-    )
-    flags = hits.groupBy(row_id).agg((F.count_if("hit") == spec.hashes).alias("maybe_seen"))
-    return df.join(flags, row_id, "left").withColumn("maybe_seen", F.coalesce("maybe_seen", F.lit(False)))
+        bits = -expected_items * math.log(false_positive_rate) / math.log(2) ** 2
+        return BloomSpec(max(1, math.ceil(BLOCK_COST * bits / 256)))
+
+
+def _marks(key: str, spec: BloomSpec) -> list[Column]:
+    """The block of a key and the bits it sets in each of the block's words."""
+    places = F.xxhash64(F.col(key), F.lit(1))
+
+    def bit(i: int) -> Column:
+        place = F.shiftrightunsigned(places, 6 * i).bitwiseAND(F.lit(63)).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    words = [bit(2 * i).bitwiseOR(bit(2 * i + 1)).alias(w) for i, w in enumerate(WORDS)]
+    return [F.pmod(F.xxhash64(key), F.lit(spec.blocks)).alias("block"), *words]
+
+
+def bloom_blocks(df: DataFrame, key: str, spec: BloomSpec) -> DataFrame:
+    """The filter that holds the keys of ``df``: ``block, w0, w1, w2, w3``."""
+    return df.select(*_marks(key, spec)).groupBy("block").agg(*[F.bit_or(w).alias(w) for w in WORDS])
+
+
+def not_seen(df: DataFrame, key: str, filters: DataFrame, spec: BloomSpec) -> DataFrame:
+    """Rows whose key is in none of the filters of this ``spec``; ``filters`` may be several of them, one below the other."""
+    marked = df.select(F.struct(*df.columns).alias("row"), *_marks(key, spec)).alias("m")
+    blocks = filters.select("block", *WORDS).alias("f")
+    held = F.col("m.block") == F.col("f.block")
+    for w in WORDS:
+        held = held & (F.col(f"f.{w}").bitwiseAND(F.col(f"m.{w}")) == F.col(f"m.{w}"))
+    return marked.join(blocks, held, "left_anti").select("row.*")

@@ -17,13 +17,14 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyflow.functions.text import normalize_action
 from keyflow.functions.time import hour_start
-from keyflow.operators.bloom import BloomSpec, bloom_words, maybe_seen, merge_words
+from keyflow.operators.bloom import BloomSpec, bloom_blocks, not_seen
 from keyflow.operators.joins import latest_versions
 from keyflow.operators.ordered import first_rows
 from keyflow.plans.dimensions import LATEST_PROFILE_SQL, PROFILE_COLUMNS, VERSION_TIEBREAK, profile_at_arrival
 from keyflow.sources.tables import SCHEMAS, read_table
+from keyflow.streaming.arrival import stored_bytes
 from keyflow.streaming.dedup import init_store, key_store_sink
-from keyflow.streaming.runner import replay_table, run_dirs
+from keyflow.streaming.runner import replay_in_order, replay_table, run_dirs
 from keyflow.streaming.sinks import latest_per_key, read_batches, write_batch
 
 
@@ -86,17 +87,14 @@ def new_events_run(
     """
     landing, ckpt, out = run_dirs(spark, job)
     store = store_root or f"{out}_keys"
-    init_store(spark, store)
+    init_store(spark, store, base=base)
     run_id = uuid.uuid5(uuid.NAMESPACE_URL, ckpt).hex
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         more = (batch.agg(F.max("arrival_ts")).first()[0],) if with_newest else ()
-        key_store_sink(spark, store, ARRIVAL, lambda df, bid: on_new(df, bid, out, *more), run_id, base=base)(batch, batch_id)
+        key_store_sink(spark, store, ARRIVAL, lambda df, bid: on_new(df, bid, out, *more), run_id)(batch, batch_id)
 
-    replay_table(
-        spark, base_dir, "activity_log", "arrival_ts", landing, ckpt,
-        lambda s: s.writeStream.foreachBatch(sink), slices=slices,
-    )
+    replay_in_order(spark, base_dir, "activity_log", "arrival_ts", landing, ckpt, sink, slices=slices)
     return out
 
 
@@ -146,58 +144,34 @@ SELECT page_type, time_bucket(INTERVAL 1 HOUR, event_ts) AS hour_start, count(*)
 """
 
 
-def _latest_version_before(spark: SparkSession, root: str, batch_id: int) -> str | None:
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    best = None
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch_id="):
-            v = int(name.split("=", 1)[1])
-            if v < batch_id and (best is None or v > best):
-                best = v
-    return None if best is None else f"{root}/batch_id={best}"
-
-
 def bloom_screen_dedup(
-    spark: SparkSession, base_dir: str, false_positive_rate: float = 0.001, slices: int = 0
+    spark: SparkSession, base_dir: str, false_positive_rate: float = 0.001, periods: int = 4, keep: int | None = None
 ) -> DataFrame:
-    """Drop redeliveries by screening ids against a Bloom filter of ids seen in earlier micro-batches.
+    """Drop redeliveries by screening ids against Bloom filters of the ids seen in earlier periods.
 
-    Within a batch the first arrival of each id is kept exactly; across
-    batches the compact filter replaces an exact key store, so a first
-    delivery is lost only when the filter gives a false positive. The filter
-    is sized for the log's row count at ``false_positive_rate`` and stored as
-    one version per batch (a replayed batch rebuilds its own version).
+    The log is read in ``periods`` micro-batches in order of arrival. Within one the
+    first arrival of each id is kept exactly. Earlier ones are known only by
+    a compact filter each, so a first delivery is lost when a filter gives a false
+    positive. ``keep`` limits the filters looked at to the latest ones, for streams
+    without end whose redeliveries come soon; by default all are.
     """
     landing, ckpt, out = run_dirs(spark, "bloom_screen_dedup")
-    table = read_table(spark, base_dir, "activity_log")
-    spec = BloomSpec.for_items(table.count(), false_positive_rate)
-    filters = f"{out}_filter"
+    spec = BloomSpec.for_items(read_table(spark, base_dir, "activity_log").count() // periods, false_positive_rate)
+    filters = f"{out}_filters"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         firsts = first_rows(batch.select("event_id", *ARRIVAL), ["event_id"], ARRIVAL).persist()
         try:
-            prev = _latest_version_before(spark, filters, batch_id)
-            if prev is None:
-                kept = firsts
-                words = bloom_words(firsts, "event_id", spec)
-            else:
-                old = spark.read.parquet(prev)
-                kept = maybe_seen(firsts, "event_id", "arrival_seq", old, spec).filter(~F.col("maybe_seen"))
-                words = merge_words(old, bloom_words(firsts, "event_id", spec))
+            kept = firsts
+            if batch_id:
+                earlier = read_batches(spark, filters).where(F.col("batch_id").between(batch_id - (keep or batch_id), batch_id - 1))
+                kept = not_seen(firsts, "event_id", earlier, spec)
             write_batch(kept.select("arrival_seq", "event_id"), out, batch_id)
-            words.write.mode("overwrite").parquet(f"{filters}/batch_id={batch_id}")
+            write_batch(bloom_blocks(firsts, "event_id", spec), filters, batch_id)
         finally:
             firsts.unpersist()
 
-    replay_table(
-        spark, base_dir, "activity_log", "arrival_ts", landing, ckpt,
-        lambda s: s.writeStream.foreachBatch(sink), slices=slices,
-    )
+    replay_in_order(spark, base_dir, "activity_log", "arrival_ts", landing, ckpt, sink, batch_bytes=-(-stored_bytes(spark, base_dir, "activity_log") // periods))
     return read_batches(spark, out, "arrival_seq bigint, event_id string, batch_id int").select("arrival_seq", "event_id")
 
 
@@ -239,10 +213,7 @@ def profile_lookup_live_refresh(
             out, batch_id,
         )
 
-    replay_table(
-        spark, base_dir, "activity_log", "arrival_ts", landing, ckpt,
-        lambda s: s.writeStream.foreachBatch(sink), slices=slices,
-    )
+    replay_in_order(spark, base_dir, "activity_log", "arrival_ts", landing, ckpt, sink, slices=slices)
     if "df" in cache:
         cache["df"].unpersist()
     return read_batches(spark, out).drop("batch_id")
@@ -282,10 +253,7 @@ def purchase_profile_asof_stream(
         versions = versions.join(purchases.select("user_id").distinct(), "user_id", "left_semi")
         write_batch(profile_at_arrival(purchases, versions), out, batch_id)
 
-    replay_table(
-        spark, base_dir, "activity_log", "arrival_ts", landing, ckpt,
-        lambda s: s.writeStream.foreachBatch(sink), slices=slices, before_slice=before_slice,
-    )
+    replay_in_order(spark, base_dir, "activity_log", "arrival_ts", landing, ckpt, sink, slices=slices, before_slice=before_slice)
     return read_batches(spark, out).drop("batch_id")
 
 
@@ -341,7 +309,7 @@ def pair_average_processing_ttl(
         )
         return pairs.writeStream.format("parquet").option("path", out).outputMode("append")
 
-    replay_table(spark, base_dir, "activity_log", "arrival_ts", landing, ckpt, build, slices=slices)
+    replay_table(spark, base_dir, "activity_log", "arrival_ts", landing, ckpt, build, slices=slices, in_order=True)
     return spark.read.schema(PAIR_OUTPUT_SCHEMA).parquet(out)
 
 

@@ -15,7 +15,7 @@ from keyflow.functions.text import word_tokens
 from keyflow.plans.text import sliding_counts
 from keyflow.sources.lines import text_line_stream
 from keyflow.sources.tables import read_table
-from keyflow.streaming.runner import replay_table, run_dirs, run_until_caught_up
+from keyflow.streaming.runner import replay_in_order, replay_table, run_dirs, run_until_caught_up
 from keyflow.streaming.sinks import latest_per_key, read_batches, write_batch
 from keyflow.streaming.watermark import flush, has_window, window_sink
 
@@ -51,7 +51,7 @@ def sliding_word_count(spark: SparkSession, base_dir: str, slices: int = 0) -> D
         counts = sliding_counts(stream.withWatermark("arrival_ts", "10 seconds"))
         return counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, out, bid))
 
-    replay_table(spark, base_dir, "word_lines", "arrival_ts", landing, ckpt, build, slices=slices)
+    replay_table(spark, base_dir, "word_lines", "arrival_ts", landing, ckpt, build, slices=slices, in_order=True)
     return latest_per_key(spark, out, ["word", "window_start"]).select("word", "window_start", "window_end", "count")
 
 
@@ -108,10 +108,7 @@ def _tick_window_stream(spark: SparkSession, base_dir: str, job: str, window_ms:
         return parsed.select("line_no", "arrival_ts", "p.key", "p.ts_ms", F.when(~usable, F.coalesce("line", F.lit(""))).alias("rejected"))
 
     sink = window_sink(spark, state, out, ["arrival_ts", "line_no"], window_ms, 5000, aggregate, prepare, rejects)
-    replay_table(
-        spark, base_dir, "tick_lines", "arrival_ts", landing, ckpt,
-        lambda s: s.writeStream.foreachBatch(sink), slices=slices,
-    )
+    replay_in_order(spark, base_dir, "tick_lines", "arrival_ts", landing, ckpt, sink, slices=slices)
     flush(spark, state, out, window_ms, aggregate)
     return out
 

@@ -13,10 +13,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import TimestampType
 
 from keyflow.session import new_run_dir
 from keyflow.sources.tables import read_table, stream_table
+from keyflow.streaming.arrival import ArrivalBatches, as_number, batches_for, within
 
 #: Most input, in bytes, that one micro-batch takes.
 BATCH_BYTES = 100 << 30
@@ -53,18 +53,6 @@ def run_until_caught_up(writer: DataStreamWriter, timeout_s: int | None = None,
         raise RuntimeError(str(query.exception()))
 
 
-def _slice_index(df: DataFrame, order_col: str, slices: int) -> DataFrame:
-    dtype = df.schema[order_col].dataType
-    t = F.unix_micros(F.col(order_col)) if isinstance(dtype, TimestampType) else F.col(order_col).cast("bigint")
-    bounds = df.agg(F.min(t).alias("lo"), F.max(t).alias("hi")).collect()[0]
-    lo, hi = bounds["lo"], bounds["hi"]
-    if lo is None:
-        return df.withColumn("_kf_slice", F.lit(0))
-    span = float(hi - lo + 1)
-    idx = F.least(F.lit(slices - 1), F.floor((t - F.lit(lo)).cast("double") * F.lit(slices) / F.lit(span)))
-    return df.withColumn("_kf_slice", idx.cast("int"))
-
-
 def replay(
     spark: SparkSession,
     table: DataFrame,
@@ -73,7 +61,7 @@ def replay(
     checkpoint: str,
     build: Callable[[DataFrame], DataStreamWriter],
     slices: int = 3,
-    batch_bytes: int = BATCH_BYTES,
+    batch_bytes: int | None = None,
     before_slice: Callable[[int], None] | None = None,
     interval: str | None = None,
 ) -> None:
@@ -85,15 +73,20 @@ def replay(
     ``interval`` runs each resume on a processing-time trigger instead of
     ``availableNow`` (see ``run_until_caught_up``).
     """
-    sliced = _slice_index(table, order_col, slices)
-    schema = table.schema
-    for i in range(slices):
+    at = as_number(table, order_col)
+    low, high = table.agg(F.min(at), F.max(at)).first()
+    ends = [] if low is None else [low + (high - low) * i // slices for i in range(1, slices)]
+    for i, (after, upto) in enumerate(zip([None, *ends], [*ends, None])):
         if before_slice is not None:
             before_slice(i)
-        part = sliced.filter(F.col("_kf_slice") == i).drop("_kf_slice")
-        part.write.mode("append").parquet(landing)
-        stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(landing)
-        run_until_caught_up(build(stream).option("checkpointLocation", checkpoint), interval=interval)
+        _land(spark, within(table, order_col, after, upto), landing, checkpoint, build, batch_bytes, interval)
+
+
+def _land(spark, rows: DataFrame, landing: str, checkpoint: str, build, batch_bytes: int | None, interval: str | None) -> None:
+    """Add rows to the folder that a stream watches, and run the stream until it has taken them."""
+    rows.write.mode("append").parquet(landing)
+    stream = spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", batch_bytes or BATCH_BYTES).parquet(landing)
+    run_until_caught_up(build(stream).option("checkpointLocation", checkpoint), interval=interval)
 
 
 def replay_table(
@@ -105,9 +98,10 @@ def replay_table(
     checkpoint: str,
     build: Callable[[DataFrame], DataStreamWriter],
     slices: int = 0,
-    batch_bytes: int = BATCH_BYTES,
+    batch_bytes: int | None = None,
     before_slice: Callable[[int], None] | None = None,
     interval: str | None = None,
+    in_order: bool = False,
 ) -> None:
     """Stream the stored table ``name`` of ``base_dir`` through ``build``.
 
@@ -116,10 +110,57 @@ def replay_table(
     caught up; run it again later to pick up new files. With ``slices`` > 0 the
     table is copied to ``landing`` in arrival-ordered slices instead (see
     ``replay``) and the run stops and resumes after each.
+
+    ``in_order`` is for state that needs rows in order of arrival: a table larger
+    than one batch is then copied to ``landing`` batch by batch in that order.
+    Jobs that take whole micro-batches use ``replay_in_order``, which copies nothing.
     """
-    if slices == 0:
-        stream = stream_table(spark, base_dir, name, max_bytes_per_trigger=batch_bytes)
+    if slices > 0:
+        replay(spark, read_table(spark, base_dir, name), order_col, landing, checkpoint, build, slices, batch_bytes, before_slice, interval)
+        return
+    needed = batches_for(spark, base_dir, name, batch_bytes or BATCH_BYTES) if in_order else 1
+    if needed == 1:
+        stream = stream_table(spark, base_dir, name, max_bytes_per_trigger=batch_bytes or BATCH_BYTES)
         run_until_caught_up(build(stream).option("checkpointLocation", checkpoint), interval=interval)
         return
-    table = read_table(spark, base_dir, name)
-    replay(spark, table, order_col, landing, checkpoint, build, slices, batch_bytes, before_slice, interval)
+    batches = ArrivalBatches(spark, base_dir, name, order_col, f"{landing}_list")
+    for number, span in enumerate(batches.plan(needed)):
+        batches.add(number, span)
+        _land(spark, batches.rows(number), landing, checkpoint, build, 1 << 62, interval)
+
+
+def replay_in_order(
+    spark: SparkSession,
+    base_dir: str,
+    name: str,
+    order_col: str,
+    folder: str,
+    checkpoint: str,
+    sink: Callable[[DataFrame, int], None],
+    slices: int = 0,
+    batch_bytes: int | None = None,
+    before_slice: Callable[[int], None] | None = None,
+) -> None:
+    """Hand a stored table to ``sink(rows, batch_id)`` in micro-batches that follow the order of arrival.
+
+    The rows of a batch all arrived after those of the batch before, however the
+    table's files are named, dated or filled (see ``keyflow.streaming.arrival``). A
+    batch has about ``batch_bytes`` of input. Run it again with the same ``folder``
+    and ``checkpoint`` to go on after a failure and to pick up new files. With
+    ``slices`` > 0 there are so many batches, and the run stops and resumes after each.
+    """
+    batches = ArrivalBatches(spark, base_dir, name, order_col, folder)
+    first = batches.count()
+
+    def run() -> None:
+        run_until_caught_up(batches.stream(sink).option("checkpointLocation", checkpoint))
+
+    spans = batches.plan(slices or batches_for(spark, base_dir, name, batch_bytes or BATCH_BYTES))
+    for i, span in enumerate(spans):
+        if before_slice is not None:
+            before_slice(i)
+        batches.add(first + i, span)
+        if slices:
+            run()
+    if not slices and (first or spans):
+        run()

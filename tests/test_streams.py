@@ -72,14 +72,31 @@ def test_bloom_screen_keeps_guarantees(spark, sf_dir):
 
 
 def test_bloom_filter_has_no_false_negatives(spark):
-    from keyflow.operators.bloom import BloomSpec, bloom_words, maybe_seen
-
-    spec = BloomSpec.for_items(500, 0.01)
-    seen = spark.range(0, 500).select(F.col("id").cast("string").alias("k"))
-    probe = spark.range(0, 1000).select(F.col("id").alias("rid"), F.col("id").cast("string").alias("k"))
-    flags = {r.rid: r.maybe_seen for r in maybe_seen(probe, "k", "rid", bloom_words(seen, "k", spec), spec).collect()}
-    assert all(flags[i] for i in range(500))
-    assert sum(flags[i] for i in range(500, 1000)) <= 25
+    from keyflow.operators.bloom import BloomSpec, bloom_blocks, not_seen
+
+    spec = BloomSpec.for_items(5000, 0.01)
+    keys = spark.range(0, 20_000).select(F.col("id"), F.col("id").cast("string").alias("block"))
+    filters = bloom_blocks(keys.where("id < 5000"), "block", spec).union(bloom_blocks(keys.where("id BETWEEN 5000 AND 9999"), "block", spec))
+    unseen = [r["id"] for r in not_seen(keys, "block", filters, spec).collect()]
+    assert min(unseen) >= 10_000 and len(unseen) >= 0.98 * 10_000
+
+
+def test_key_store_reads_few_segments_and_only_touched_buckets(spark, monkeypatch):
+    from keyflow.streaming import dedup
+
+    monkeypatch.setattr(dedup, "FAN", 3)
+    assert dedup.cover(0) == [] and dedup.cover(14) == [(2, 0), (1, 3), (0, 12), (0, 13)]
+    root = new_run_dir(spark, "test_buckets")
+    dedup.init_store(spark, root, base=spark.createDataFrame([("old",)], "event_id string"))
+    loaded = []
+    sink = dedup.key_store_sink(spark, root, ["n"], lambda rows, bid: loaded.append(sorted(r["event_id"] for r in rows.collect())), "run")
+    for batch in range(10):
+        sink(spark.createDataFrame([(f"k{batch}", 1), (f"k{batch // 2}", 2), ("old", 3), (f"k{batch}", 4)], "event_id string, n int"), batch)
+    assert loaded == [[f"k{i}"] for i in range(10)]
+    store = dedup.KeyStore(spark, root)
+    assert len(store.before("run", 10)) == 3
+    read = store.read(store.before("run", 10), [5])
+    assert all("/bucket=5/" in p for (p,) in read.select(F.input_file_name()).collect()) and "PartitionFilters: [isnotnull(bucket" in read._jdf.queryExecution().toString()
 
 
 @pytest.mark.parametrize("slices", [1, 4])
