@@ -10,7 +10,6 @@ from __future__ import annotations
 import time
 import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -24,6 +23,7 @@ from keyflow.plans.dimensions import LATEST_PROFILE_SQL, PROFILE_COLUMNS, VERSIO
 from keyflow.sources.tables import SCHEMAS, read_table
 from keyflow.streaming.arrival import stored_bytes
 from keyflow.streaming.dedup import init_store, key_store_sink
+from keyflow.streaming.keyed import PAIR_STATE, PAIRS, pair_averages, state_on_disk
 from keyflow.streaming.runner import replay_in_order, replay_table, run_dirs
 from keyflow.streaming.sinks import latest_per_key, read_batches, write_batch
 
@@ -257,60 +257,29 @@ def purchase_profile_asof_stream(
     return read_batches(spark, out).drop("batch_id")
 
 
-PAIR_STATE_SCHEMA = "seq long, qty long, written_us long"
-PAIR_OUTPUT_SCHEMA = "user_id long, first_seq long, second_seq long, avg_qty long"
-
-
-def _pair_on_clock(ttl_us: int):
-    """Keyed state function: one waiting (seq, qty, written_us) per user; pairs within the TTL of the clock."""
-
-    def fn(key, pdfs, state):
-        waiting = state.get if state.exists else None
-        out = []
-        frames = list(pdfs)
-        rows = pd.concat(frames).sort_values(["arrival_ts", "arrival_seq"]) if frames else pd.DataFrame()
-        for r in rows.itertuples(index=False):
-            now_us = pd.Timestamp(r.clock_ts).value // 1000
-            if waiting is not None and now_us - waiting[2] < ttl_us:
-                total = int(waiting[1]) + int(r.qty)
-                half = abs(total) // 2
-                out.append((int(key[0]), int(waiting[0]), int(r.arrival_seq), half if total >= 0 else -half))
-                waiting = None
-            else:
-                waiting = (int(r.arrival_seq), int(r.qty), now_us)
-        if waiting is None:
-            state.remove()
-        else:
-            state.update(waiting)
-        yield pd.DataFrame(out, columns=["user_id", "first_seq", "second_seq", "avg_qty"])
-
-    return fn
-
-
 def pair_average_processing_ttl(
-    spark: SparkSession, base_dir: str, ttl_seconds: int = 10, slices: int = 0, clock: str | None = None
+    spark: SparkSession, base_dir: str, ttl_seconds: int = 10, slices: int = 0, event_time: bool = False
 ) -> DataFrame:
     """Pair averages per user where a waiting value expires ``ttl_seconds`` of wall-clock processing time after its write.
 
-    Keyed state (the waiting value and when it was written) is kept by
-    ``applyInPandasWithState``; an expired value is never used and is
-    replaced by the next row. The clock is the micro-batch's processing time,
-    or the timestamp column ``clock`` when given (with ``clock="arrival_ts"``
-    the result equals the batch job ``pair_average_ttl``).
+    The clock is the micro-batch's processing time, or that of arrival with
+    ``event_time`` (the result then equals the batch job ``pair_average_ttl``).
+    Expired values leave the state, so it holds users with a waiting value only.
     """
     landing, ckpt, out = run_dirs(spark, "pair_average_processing_ttl")
 
     def build(stream: DataFrame):
-        rows = stream.filter(F.col("user_id").isNotNull() & F.col("qty").isNotNull()).select(
-            "user_id", "arrival_ts", "arrival_seq", "qty", (F.col(clock) if clock else F.current_timestamp()).alias("clock_ts")
-        )
+        clock = F.col("arrival_ts") if event_time else F.current_timestamp()
+        rows = stream.withColumn("clock", clock).withWatermark("clock", "0 seconds").where("user_id IS NOT NULL AND qty IS NOT NULL")
+        rows = rows.select("user_id", "arrival_ts", "arrival_seq", "qty", "clock", F.unix_micros("clock").alias("clock_us"))
         pairs = rows.groupBy("user_id").applyInPandasWithState(
-            _pair_on_clock(ttl_seconds * 1_000_000), PAIR_OUTPUT_SCHEMA, PAIR_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+            pair_averages(ttl_seconds * 1_000_000), PAIRS, PAIR_STATE, "append", GroupStateTimeout.EventTimeTimeout
         )
         return pairs.writeStream.format("parquet").option("path", out).outputMode("append")
 
-    replay_table(spark, base_dir, "activity_log", "arrival_ts", landing, ckpt, build, slices=slices, in_order=True)
-    return spark.read.schema(PAIR_OUTPUT_SCHEMA).parquet(out)
+    with state_on_disk(spark):
+        replay_table(spark, base_dir, "activity_log", "arrival_ts", landing, ckpt, build, slices=slices, in_order=True)
+    return spark.read.schema(PAIRS).parquet(out)
 
 
 def views_per_type_minute_stream(spark: SparkSession, base_dir: str, slices: int = 0) -> DataFrame:

@@ -45,7 +45,7 @@ def test_many_batches_give_the_rows_of_one(spark, sf_dir, reversed_dir, monkeypa
 
 def test_keyed_state_meets_rows_in_order(spark, sf_dir, reversed_dir, monkeypatch):
     monkeypatch.setattr(runner, "BATCH_BYTES", runner.batches_for(spark, reversed_dir, "activity_log", 1) // 2)
-    assert_same(pair_average_processing_ttl(spark, reversed_dir, clock="arrival_ts"), sf_dir, rolling.PAIR_AVERAGE_TTL_SQL)
+    assert_same(pair_average_processing_ttl(spark, reversed_dir, event_time=True), sf_dir, rolling.PAIR_AVERAGE_TTL_SQL)
 
 
 def test_a_later_run_takes_only_new_files(spark, sf_dir):

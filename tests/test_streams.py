@@ -130,7 +130,7 @@ def test_asof_stream_picks_up_new_versions_without_restart(spark, sf_dir):
 def test_keyed_state_pairs_on_arrival_clock_equal_batch_rule(spark, sf_dir, slices):
     from keyflow.plans.rolling import PAIR_AVERAGE_TTL_SQL
 
-    out = activity_streams.pair_average_processing_ttl(spark, sf_dir, slices=slices, clock="arrival_ts")
+    out = activity_streams.pair_average_processing_ttl(spark, sf_dir, slices=slices, event_time=True)
     assert_same(out, sf_dir, PAIR_AVERAGE_TTL_SQL)
 
 
