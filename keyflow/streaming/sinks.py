@@ -39,3 +39,9 @@ def latest_per_key(spark: SparkSession, root: str, keys: list[str]) -> DataFrame
     cols = [c for c in rows.columns if c not in keys and c != "batch_id"]
     return latest.select(*keys, *[F.col("_kf_n")[c].alias(c) for c in cols])
 
+
+
+def newest_groups(rows: DataFrame, key: str) -> DataFrame:
+    """For jobs that write a key's rows anew whenever one changes: those of the last batch that wrote the key."""
+    last = rows.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(last, [key, "batch_id"]).drop("batch_id")
