@@ -17,7 +17,8 @@ import json
 import re
 import sys
 import unicodedata
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -38,7 +39,7 @@ SLICE_ROWS = 256
 #: Tokens decoded at once.
 DECODE_SLICE = 1 << 14
 #: Ranks behind every merge.
-NO_MERGE = (1 << 62, 0)
+NO_MERGE = 1 << 62
 
 
 def byte_letters() -> list[str]:
@@ -80,10 +81,11 @@ class Encoder:
         model = file["model"]
         self.ids: dict[str, int] = model["vocab"]
         pairs = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
-        self.merges = {(self.ids[a], self.ids[b]): (rank, self.ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        # A merge's rank and its token in one number, so that the least is the earliest.
+        self.merges = {(self.ids[a], self.ids[b]): rank << 32 | self.ids[a + b] for rank, (a, b) in enumerate(pairs)}
         self.lookahead = sufficient_lookahead(pairs)
         self.widths = {i: len(t.removesuffix("</w>")) for t, i in self.ids.items()}
-        self.longest = max(self.widths.values())
+        self.held = self.lookahead + max(self.widths.values()) + WINDOW
         letters = byte_letters()
         self.first = [self.ids[c] for c in letters]
         end = model.get("end_of_word_suffix") or ""
@@ -100,7 +102,7 @@ class Encoder:
         found = [merge(pair, NO_MERGE) for pair in zip(symbols, symbols[1:])]
         while found and (best := min(found)) != NO_MERGE:
             i = found.index(best)
-            symbols[i : i + 2] = [best[1]]
+            symbols[i : i + 2] = [best & 0xFFFFFFFF]
             del found[i]
             if i:
                 found[i - 1] = merge((symbols[i - 1], symbols[i]), NO_MERGE)
@@ -114,10 +116,9 @@ class Encoder:
         At most the lookahead, the longest token and a window are held.
         """
         waiting: list[int] = []
-        held = self.lookahead + self.longest + WINDOW
         for byte in data:
             waiting.append(byte)
-            if len(waiting) > held:
+            if len(waiting) > self.held:
                 used = 0
                 for token in self.merged([self.first[b] for b in waiting]):
                     size = self.widths[token]
@@ -126,14 +127,19 @@ class Encoder:
                     used += size
                     yield token
                 del waiting[:used]
-        if waiting:
-            yield from self.merged([*(self.first[b] for b in waiting[:-1]), self.last[waiting[-1]]])
+        yield from self.ending(waiting)
+
+    def ending(self, data: Sequence[int]) -> list[int]:
+        """Token ids of the last bytes of a word."""
+        return self.merged([*map(self.first.__getitem__, data[:-1]), *map(self.last.__getitem__, data[-1:])])
 
     def word(self, word: str) -> bytes:
         """Ids of one word, as 32-bit integers."""
         found = self.words.get(word)
         if found is None:
-            found = np.fromiter(self.stream(word.encode()), np.int32).tobytes()
+            data = word.encode()
+            short = len(data) <= self.held  # nothing is stable before its end
+            found = array("i", self.ending(data) if short else self.stream(data)).tobytes()
             if len(word) <= MEMO_CHARS:
                 if len(self.words) >= MEMO:
                     self.words.clear()
