@@ -19,6 +19,11 @@ from keyflow.llm.pages import Page, extract_main_text
         ("<article><p>a</p><section id='search-methods'>b</section><h2 id='related-work'>c</h2></article>", "a b c"),
         ("<div class='has-sidebar'><p>a</p></div>", "a"),
         ("<article class='post social'>long text</article><div>x</div>", "long text"),
+        ("<article><p>One.</p><svg class='icon'/><p>Two.</p><div class=clear /><p>Three.</p></article>", "One. Two. Three."),
+        ("<article><a href=http://a.example/>link</a> text</article>", "link text"),
+        ("<article>Text<ol class='comment-list'><li>Comments that are longer than the text</ol></article>", "Text"),
+        ("<article>Long text<div class='ad-slot'>Buy</div><div id=readerComments>No!</div><h2 id=search>Search</h2></article>", "Long text Search"),
+        ("<article>Text</article><div id=comments><article>A longer comment</article></div>", "Text"),
         ("<article>never closed <!-- comment", "never closed"),
     ],
 )
@@ -39,11 +44,11 @@ def test_site_frame_is_learnt_from_the_host(spark):
     assert got[100] == ""
 
 
-def test_the_tree_decides_within_articles_and_over_names(spark):
+def test_frames_and_notices_within_articles_are_cut(spark):
     page = lambda i: f"<body><article><p>{'Long story. ' * 5}{i}</p><div class=box>Write to us</div><div class=notice>Notice {i}</div></article></body>"
     rows = [(i, f"http://daily.example/{i}", page(i)) for i in range(20)]
     got = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert got[7] == "Long story. " * 5 + "7 Notice 7"
+    assert got[7] == "Long story. " * 5 + "7"
 
 
 def test_frames_of_small_sections_are_cut(spark):
@@ -53,6 +58,13 @@ def test_frames_of_small_sections_are_cut(spark):
     assert got == {i: f"Number {i}." for i in range(100)}
 
 
+def test_repeated_pages_keep_their_text(spark):
+    page = lambda i: f"<body><div class=top>Menu</div><div class=story><p>Number {i}.</p></div></body>"
+    rows = [(i, "http://daily.example/", page(i % 20)) for i in range(60)]
+    got = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Number {i % 20}." for i in range(60)}
+
+
 def test_clashing_names_and_empty_table(spark):
     rows = spark.createDataFrame([(1, "u", "<p>x", "old", "h")], "page_id long, url string, html string, text string, host string")
     got = extract_main_text(rows)
