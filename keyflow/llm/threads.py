@@ -3,8 +3,8 @@
 A reply holds the text it answers behind quote marks. Taking one mark off gives
 back the earlier message, with what that one quoted in turn. Both the whole of
 it and its single lines are hashed after normalisation and joined to the first
-message that said the same. This is done for every level of quotation: the parent
-comes from the nearest level with a known message, and has the most matches there.
+message that said the same, and the one with the most matches is the parent. Only
+where no message of the nearest level is known are the deeper levels looked up.
 """
 
 from __future__ import annotations
@@ -97,6 +97,7 @@ def link_conversations(messages: DataFrame, key: str = "msg_id", sent: str = "se
     Where several messages said the same, the first is taken for the source. If
     the message answered is missing, the nearest one quoted in it is the parent.
     Null texts are empty; messages that quote nothing known start a conversation.
+    Rows with a null key can't be named in the result and are left out.
     """
 
     def read(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -106,19 +107,24 @@ def link_conversations(messages: DataFrame, key: str = "msg_id", sent: str = "se
 
     parsed = F.pandas_udf(read, "own string, said array<bigint>, quoted array<bigint>, older array<array<bigint>>")(text)
     rows = materialize(messages.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(sent).alias("sent"), parsed.alias("p")).select("id", "sent", "p.*"))
-    hashes = lambda levels: (
-        rows.select("id", "sent", F.posexplode(levels).alias("depth", "level")).select("id", "sent", "depth", F.posexplode("level").alias("at", "hash")).where("hash != 0")
+    hashes = lambda of, levels: (
+        of.select("id", "sent", F.posexplode(levels).alias("depth", "level")).select("id", "sent", "depth", F.posexplode("level").alias("at", "hash")).where("hash != 0")
     )
-    source = hashes(F.array("said")).groupBy((F.col("at") == 0).alias("whole"), "hash").agg(F.min(F.struct("sent", "id")).alias("first"))
-    votes = (
-        hashes(F.concat(F.array("quoted"), "older")).withColumn("whole", F.col("at") == 0)
-        .join(source, ["whole", "hash"])
-        .where(F.col("first.sent") < F.col("sent"))
-        .groupBy("id", "depth", "first").agg(F.sum(F.when(F.col("whole"), WHOLE).otherwise(1)).alias("weight"))
-        .groupBy("id").agg(F.max(F.struct(-F.col("depth"), "weight", "first")).alias("best"))
-        .select("id", F.col("best.first.id").alias("parent_id"))
-    )
-    votes = materialize(votes)
+    source = materialize(hashes(rows, F.array("said")).groupBy((F.col("at") == 0).alias("whole"), "hash").agg(F.min(F.struct("sent", "id")).alias("first")))
+
+    def parents(quotes: DataFrame) -> DataFrame:
+        return (
+            quotes.withColumn("whole", F.col("at") == 0)
+            .join(source, ["whole", "hash"])
+            .where(F.col("first.sent") < F.col("sent"))
+            .groupBy("id", "depth", "first").agg(F.sum(F.when(F.col("whole"), WHOLE).otherwise(1)).alias("weight"))
+            .groupBy("id").agg(F.max(F.struct(-F.col("depth"), "weight", "first")).alias("best"))
+            .select("id", F.col("best.first.id").alias("parent_id"))
+        )
+
+    nearest = materialize(parents(hashes(rows, F.array("quoted"))))
+    orphans = rows.where(F.size("older") > 0).join(nearest, "id", "left_anti")
+    votes = materialize(nearest.union(parents(hashes(orphans, "older"))))
     linked = rows.select("id", "sent", "own").join(votes, "id", "left").join(first_ancestors(votes), "id", "left")
     linked = materialize(linked.withColumn("conversation_id", F.coalesce("ancestor", "id")))
     placed = keyed_scan(linked, ["conversation_id"], ["sent", "id"], [scan("position", "count")])
