@@ -19,8 +19,9 @@ from keyflow.session import materialize
 
 #: Bits by which every pass refines the candidates.
 STEP = 8
-#: Rows numbered in one task, about.
+#: Rows and bytes numbered in one task at most, about.
 PIECE_ROWS = 500_000
+PIECE_BYTES = 128 << 20
 LEAST, BITS = -(1 << 63), 64
 
 
@@ -109,7 +110,8 @@ def shard_by_bytes(docs: DataFrame, shards: int, key: str = "doc_id", text: str
     keys = materialize(keyed.drop("row"))
     splitters = find_splitters(keys, shards, tolerance)
     shard = reduce(Column.__add__, (at_or_above(s).cast("int") for s in splitters), F.lit(0))
-    pieces = keys.count() // (PIECE_ROWS * shards) + 1
+    rows, size = keys.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    pieces = max(rows // PIECE_ROWS, size // PIECE_BYTES) // shards + 1
     piece = F.pmod("key_hash", F.lit(pieces))
     counts = keys.groupBy(shard.alias("shard"), piece.alias("piece")).agg(F.count("*").alias("n"))
     before = Window.partitionBy("shard").orderBy("piece")
