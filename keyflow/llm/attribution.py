@@ -8,6 +8,7 @@ boundary belongs to the section that holds its first character.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,20 +23,36 @@ from keyflow.llm.common import free_name
 #: How byte-level vocabularies of this family cut text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: What counts as white space there.
+SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+#: The library can't match a very long run of white space under that pattern.
+LONG_SPACE = re.compile(SPACE + "{1000,}")
+
 
 @lru_cache(maxsize=2)
-def encoding(ranks: str) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The encoder of a rank file's text, and the bytes of each token."""
+def encoding(ranks: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding, np.ndarray]:
+    """The encoder of a rank file's text, one that takes white space as one piece, and the bytes of each token."""
     table = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
     size = np.zeros(max(table.values()) + 1, np.int64)
     size[list(table.values())] = [len(token) for token in table]
-    return tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=table, special_tokens={}), size
+    encoder, spaces = (tiktoken.Encoding("file", pat_str=p, mergeable_ranks=table, special_tokens={}) for p in (SPLIT, r"\s+"))
+    return encoder, spaces, size
+
+
+def encode(text: str, encoder: tiktoken.Encoding, spaces: tiktoken.Encoding) -> list[int]:
+    """The ids of a whole text. Long white space is cut out where the pattern does it: before its last character if more text follows."""
+    ids, done = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoder.encode_ordinary(text[done : run.start()]) + spaces.encode_ordinary(text[run.start() : end])
+        done = end
+    return ids + encoder.encode_ordinary(text[done:])
 
 
 def token_starts(text: str, ranks: str) -> np.ndarray:
     """The character at which each token starts; a token may start within one, which then counts."""
-    encoder, size = encoding(ranks)
-    ids = np.array(encoder.encode_ordinary(text), np.int64)
+    encoder, spaces, size = encoding(ranks)
+    ids = np.array(encode(text, encoder, spaces), np.int64)
     at = np.cumsum(size[ids]) - size[ids]
     if text.isascii():
         return at
@@ -45,14 +62,14 @@ def token_starts(text: str, ranks: str) -> np.ndarray:
 
 def line_sections(text: Column) -> Column:
     """The lines of a text as sections: an array of (start, end), the line break with its line."""
-    lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    sizes = F.transform(lines, lambda line: F.char_length(line) + 1)
-    ends = F.aggregate(
-        sizes, F.array(F.lit(0)), lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n))
-    )
-    spans = lambda at: F.transform(F.slice(at, 2, F.size(at)), lambda end, i: F.struct(F.get(at, i).alias("start"), end.alias("end")))
-    # Through an array of one, so that the ends are worked out once and not for every line.
-    return F.get(F.transform(F.array(ends), spans), 0)
+
+    def line_spans(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            at = [np.cumsum([0, *(len(line) + 1 for line in (body or "").split("\n"))]) for body in part]
+            yield pd.DataFrame({"start": [a[:-1] for a in at], "end": [a[1:] for a in at]})
+
+    spans = F.pandas_udf(line_spans, "start array<int>, end array<int>")(text)
+    return F.arrays_zip(spans["start"], spans["end"]).cast("array<struct<start:int,end:int>>")
 
 
 def attribute_tokens(docs: DataFrame, ranks: str, sections: str, text: str = "text", counts: str = "section_tokens") -> DataFrame:

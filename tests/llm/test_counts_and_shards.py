@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyflow.llm import neighbours
-from keyflow.llm.attribution import encoding, section_counts
+from keyflow.llm.attribution import encode, encoding, section_counts
 from keyflow.llm.jobs import vocabulary
 from keyflow.llm.maxent import score_documents
 from keyflow.llm.neighbours import nearest
@@ -52,6 +52,39 @@ def test_section_tokens_add_up(spark):
         assert [(text or "")[r["start"] : r["end"]].removesuffix("\n") for r in own] == (text or "").split("\n")
 
 
+def test_boundary_tokens_belong_to_the_section_of_their_first_character(spark):
+    ranks = vocabulary("byte_bpe_50k.tiktoken")
+    encoder = encoding(ranks)[0]
+    texts = ["a\n\n\n\nb", "  \n  \n\n x\ny", "é\n💑💑\n\nend\n", " \n" * 700 + "z"]
+    want = Counter()
+    for i, text in enumerate(texts):
+        lines = [line for line, char in zip((text[:at].count("\n") for at in range(len(text))), text) for _ in char.encode()]
+        at = 0
+        for token in encoder.decode_tokens_bytes(encoder.encode_ordinary(text)):
+            want[i, lines[at]] += 1
+            at += len(token)
+    got = section_counts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ranks).where("n_tokens > 0").collect()
+    assert {(r["doc_id"], r["section"]): r["n_tokens"] for r in got} == want
+
+
+def test_sections_of_very_long_texts(spark):
+    ranks = vocabulary("byte_bpe_50k.tiktoken")
+    encoder, spaces, _ = encoding(ranks)
+    for text in ["a" + " " * 5000 + "b", "\n" * 3000 + "b" + "\t" * 2000, " " * 999 + "\xa0" * 4 + "\nb", "a" + " " * 1500]:
+        assert encode(text, encoder, spaces) == encoder.encode_ordinary(text)
+    rows = spark.createDataFrame([(1, " " * 1_000_000 + "b"), (2, "a\n" * 300_000)], "doc_id long, text string")
+    got = section_counts(rows, ranks).groupBy("doc_id").agg(F.count("*").alias("lines"), F.sum("n_tokens").alias("tokens")).collect()
+    assert {r["doc_id"]: r["lines"] for r in got} == {1: 1, 2: 300_001}
+    assert {r["doc_id"]: r["tokens"] for r in got}[2] == 600_000
+
+
+def test_sections_of_repeated_rows_clashing_names_and_empty_tables(spark):
+    ranks = vocabulary("byte_bpe_50k.tiktoken")
+    docs = spark.createDataFrame([(1, "a\nb", "x", 5)] * 2, "doc_id long, text string, sections string, section_tokens int")
+    assert [tuple(r) for r in section_counts(docs, ranks).orderBy("section").collect()] == [(1, 0, 0, 2, 2)] * 2 + [(1, 1, 2, 4, 1)] * 2
+    assert section_counts(docs.limit(0), ranks).count() == 0
+
+
 @pytest.mark.parametrize("block", [16_384, 1024])
 def test_neighbours_reach_the_recall(spark, monkeypatch, block):
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", block)
