@@ -119,8 +119,8 @@ def nearest(
 
     Queries are the rows for which ``is_query`` holds; a row never finds itself.
     Vectors that are null, zero or have a null or non-finite component take no
-    part, and vectors of different length never meet. Ties go to the smaller
-    key. ``recall`` is what each block's candidates must reach on its own trials.
+    part, and vectors of different length never meet. Rows that repeat a key
+    count once, with one of their vectors. Ties go to the smaller key. ``recall`` is what each block's candidates must reach on its own trials.
     """
     rows = vectors.where(usable(F.col(vector)) & F.col(key).isNotNull()).select(
         F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"), is_query.alias("asks"), F.size(vector).alias("dim")
@@ -129,7 +129,7 @@ def nearest(
     packed = "dim int, block int, ids binary, matrix binary"
 
     def pack(pdf: pd.DataFrame) -> tuple[int, bytes, np.ndarray]:
-        pdf = pdf.sort_values("id")
+        pdf = pdf.assign(bytes=[v.tobytes() for v in pdf["v"]]).sort_values(["id", "bytes"]).drop_duplicates("id")
         return int(pdf["dim"].iloc[0]), pdf["id"].to_numpy(np.int64).tobytes(), np.stack(pdf["v"])
 
     def build(group: tuple, pdf: pd.DataFrame) -> pd.DataFrame:

@@ -1,8 +1,9 @@
 """Recall of the nearest-neighbour search; the vectors are made up for the test."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from keyflow.llm.neighbours import BLOCK_ROWS, Forest
+from keyflow.llm.neighbours import BLOCK_ROWS, Forest, nearest
 
 
 def test_a_common_vector_does_not_lower_the_recall_of_others():
@@ -18,3 +19,11 @@ def test_a_common_vector_does_not_lower_the_recall_of_others():
     true[np.arange(200), asked] = found[np.arange(200), asked] = -np.inf
     least = np.partition(true, -k, axis=1)[:, -k][:, None]
     assert (np.minimum((found >= least - 1e-9).sum(axis=1), k) / k).mean() >= 0.95
+
+
+def test_repeated_rows_clashing_names_and_empty_tables(spark):
+    rows = [(i, [1.0, float(i)], "x", 0) for i in range(5)] * 2 + [(None, [1.0, 1.0], "x", 0), (9, None, "x", 0)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, block string, rank int")
+    got = nearest(vectors, F.col("vec_id") == 2, k=10)
+    assert [tuple(r) for r in got.orderBy("rank").collect()] == [(2, 1, 4, 9.0), (2, 2, 3, 7.0), (2, 3, 1, 3.0), (2, 4, 0, 1.0)]
+    assert nearest(vectors.limit(0), F.lit(True)).count() == 0
