@@ -69,6 +69,7 @@ class Page:
 
     def __init__(self, source: str):
         self.parent, self.tag, self.path, self.frame, self.named, self.comments, self.inside = [-1], [""], [0], [False], [False], [False], [False]
+        self.judged = [False]  # whether the site's tree has a say: not on what a frame tag cuts
         self.texts: list[tuple[int, str]] = []  # element and text; a break between blocks is None
         at, pos, end = 0, 0, len(source)
         while pos < end:
@@ -113,6 +114,7 @@ class Page:
         self.named.append(tag not in ("html", "body") and bool(telling))
         self.comments.append(self.named[-1] and not telling.isdisjoint(COMMENT_WORDS))
         self.inside.append(inside or tag in MAIN)
+        self.judged.append(not self.frame[-1] and (at == 0 or self.judged[at] or tag in MAIN))
         return len(self.tag) - 1
 
     def _close(self, at: int, tags: tuple[str, ...], within: str = "") -> int:
@@ -127,7 +129,7 @@ class Page:
         return at
 
     def branches(self) -> Iterator[tuple[int, int, int]]:
-        """For every block with text: its path, a hash of its layout, and a hash of its content."""
+        """For every block with text that the site's tree judges: its path, a hash of its layout, and a hash of its content."""
         layout: list[list[str]] = [[] for _ in self.tag]
         content = [xxhash.xxh3_64() for _ in self.tag]
         full = [False] * len(self.tag)
@@ -143,7 +145,7 @@ class Page:
                     full[node] = True
                     node = self.parent[node]
         for node in range(1, len(self.tag)):
-            if full[node] and self.tag[node] not in INLINE:
+            if full[node] and self.judged[node] and self.tag[node] not in INLINE:
                 yield self.path[node], crc32(" ".join(layout[node]).encode()), content[node].intdigest() - (1 << 63)
 
     def main_text(self, frame_paths: set[int]) -> str:
@@ -196,8 +198,7 @@ def frame_branches(pages: DataFrame) -> DataFrame:
             rows = []
             for host, key, source in zip(part["host"], part["page"], part["html"]):
                 page = Page(source or "")
-                # Inline elements are never judged, and frame tags need no judgement.
-                own = {path for tag, path, frame in zip(page.tag[1:], page.path[1:], page.frame[1:]) if not frame and tag not in INLINE}
+                own = {path for tag, path, judged in zip(page.tag, page.path, page.judged) if judged and tag not in INLINE}
                 rows += [(host, key, path) for path in own]
             yield pd.DataFrame(rows, columns=["host", "page", "path"])
 
