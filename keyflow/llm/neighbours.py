@@ -1,33 +1,31 @@
 """Nearest neighbours by inner product, from forests of random-projection trees.
 
-Vectors are dealt into blocks and each block gets a forest of its own, built on
-all its vectors. A search keeps one priority queue for all trees of a block and
-visits leaves in order of their margin; the candidates in them are ranked by
-their exact inner product. How many candidates a block needs is measured there
-against brute force on some of its own vectors.
+Vectors are dealt into blocks and queries into parts. Every block meets every
+part once, in a task of its own that builds a forest on all vectors of the block.
+A search visits leaves of all trees in order of their margin; the candidates in
+them are ranked by their exact inner product. How many leaves, and of how many
+trees, a block needs is measured there against brute force on some of its own vectors.
 """
 
 from __future__ import annotations
 
-import heapq
-import pickle
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
-from keyflow.session import materialize
-
-BLOCK_ROWS = 16_384
+#: Rows of a block. Small tables have blocks of the least size, larger ones ``SPREAD`` blocks until these are full.
+LEAST_ROWS, BLOCK_ROWS = 4_096, 131_072
+SPREAD = 24
+#: Most queries that meet a block in one task.
+PART_ROWS = 65_536
 LEAF_ROWS = 128
 TREES = 6
 #: Vectors of a block used to measure recall.
 TRIALS = 48
-#: Queries searched at once, and the groups they travel in for each block of vectors.
-QUERY_ROWS = 256
-BUNDLES = 4
+#: Scores held at once.
+CELLS = 1 << 23
 
 
 class Forest:
@@ -51,41 +49,32 @@ class Forest:
                     below += [rows[order[:half]], rows[order[half:]]]
                 level = below
             self.leaves += level
-        self.budget = len(x)
+        self.trees, self.visited = 1, 1 << self.depth
 
     def visits(self, queries: np.ndarray) -> np.ndarray:
-        """Which leaves each query looks into: (queries, leaves), best margin first until the budget is met."""
-        inner = len(self.cuts[0])
-        margin = queries @ self.planes.reshape(-1, queries.shape[1]).T - self.cuts.reshape(-1) if inner else None
-        seen = np.zeros((len(queries), len(self.leaves)), bool)
-        for q in range(len(queries)):
-            own = margin[q].tolist() if inner else []
-            queue, found = [(0.0, tree, 0) for tree in range(TREES)], 0
-            while queue and found < self.budget * TREES:
-                far, tree, node = heapq.heappop(queue)
-                if node >= inner:
-                    leaf = tree * (inner + 1) + node - inner
-                    seen[q, leaf] = True
-                    found += len(self.leaves[leaf])
-                    continue
-                m = own[tree * inner + node]
-                heapq.heappush(queue, (far, tree, 2 * node + 1 + (m >= 0)))
-                heapq.heappush(queue, (max(far, abs(m)), tree, 2 * node + 1 + (m < 0)))
-        return seen
+        """Which leaves of the trees in use each query looks into: (queries, leaves), those with the best margins."""
+        far = np.zeros((len(queries), self.trees, 1), np.float32)
+        for depth in range(self.depth):
+            level = slice((1 << depth) - 1, (2 << depth) - 1)
+            planes, cuts = self.planes[: self.trees, level], self.cuts[: self.trees, level]
+            margin = (queries @ planes.reshape(-1, queries.shape[1]).T).reshape(far.shape) - cuts
+            far = np.stack([np.maximum(far, margin), np.maximum(far, -margin)], axis=3).reshape(len(queries), self.trees, -1)
+        far = far.reshape(len(queries), -1)
+        return far <= np.partition(far, self.visited - 1, axis=1)[:, self.visited - 1 : self.visited]
 
     def scores(self, x: np.ndarray, queries: np.ndarray) -> np.ndarray:
         """Exact inner products with the candidates of each query, minus infinity elsewhere."""
         out = np.full((len(queries), len(x)), -np.inf)
         seen = self.visits(queries.astype(np.float32))
-        for leaf, rows in enumerate(self.leaves):
-            asking = np.flatnonzero(seen[:, leaf])
-            if len(asking) and len(rows):
-                out[np.ix_(asking, rows)] = queries[asking] @ x[rows].T
+        for leaf in np.flatnonzero(seen.any(axis=0)):
+            asking, rows = np.flatnonzero(seen[:, leaf]), self.leaves[leaf]
+            out[np.ix_(asking, rows)] = queries[asking] @ x[rows].T
         return out
 
     def fit_budget(self, x: np.ndarray, k: int, recall: float, seed: int) -> None:
-        """The smallest share of the rows, in eighths of each tree, whose candidates hold enough true neighbours.
+        """The fewest leaves, of all trees or of one, whose candidates hold enough true neighbours.
 
+        As many leaves as one tree has are always enough, as they hold every row.
         Trials have different vectors and count alike, so a large group of equal
         rows can't speak for the others.
         """
@@ -98,12 +87,14 @@ class Forest:
         true = x[rows] @ x.T
         true[own] = -np.inf
         least = np.partition(true, -k, axis=1)[:, -k][:, None]
-        for eighths in range(1, 9):
-            self.budget = int(np.ceil(len(x) * eighths / 8))
-            found = self.scores(x, x[rows])
-            found[own] = -np.inf
-            if (np.minimum((found >= least - 1e-9).sum(axis=1), k) / k).mean() >= recall:
-                return
+        for sixteenths in (1, 2, 4, 8, 10, 12, 13, 14, 15):
+            self.visited = -(-(1 << self.depth) * sixteenths // 16)
+            for self.trees in (TREES, 1):
+                found = self.scores(x, x[rows])
+                found[own] = -np.inf
+                if (np.minimum((found >= least - 1e-9).sum(axis=1), k) / k).mean() >= recall:
+                    return
+        self.trees, self.visited = 1, 1 << self.depth
 
 
 def usable(vector: Column) -> Column:
@@ -122,57 +113,54 @@ def nearest(
     part, and vectors of different length never meet. Rows that repeat a key
     count once, with one of their vectors. Ties go to the smaller key. ``recall`` is what each block's candidates must reach on its own trials.
     """
+    kind = vectors.schema[vector].dataType
+    as_stored = isinstance(kind, ArrayType) and isinstance(kind.elementType, FloatType)
     rows = vectors.where(usable(F.col(vector)) & F.col(key).isNotNull()).select(
-        F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"), is_query.alias("asks"), F.size(vector).alias("dim")
+        F.col(key).cast("long").alias("id"), F.col(vector).cast("array<float>" if as_stored else "array<double>").alias("v"),
+        is_query.alias("asks"), F.size(vector).alias("dim"),
+    )
+    full, small = (F.ceil(F.count("*") / n) for n in (BLOCK_ROWS, LEAST_ROWS))
+    sizes = rows.groupBy("dim").agg(
+        F.greatest(full, F.least(small, F.lit(SPREAD))).cast("int").alias("blocks"), F.ceil((F.count_if("asks") + 1) / PART_ROWS).cast("int").alias("parts")
     )
-    sizes = rows.groupBy("dim").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    packed = "dim int, block int, ids binary, matrix binary"
-
-    def pack(pdf: pd.DataFrame) -> tuple[int, bytes, np.ndarray]:
-        pdf = pdf.assign(bytes=[v.tobytes() for v in pdf["v"]]).sort_values(["id", "bytes"]).drop_duplicates("id")
-        return int(pdf["dim"].iloc[0]), pdf["id"].to_numpy(np.int64).tobytes(), np.stack(pdf["v"])
 
-    def build(group: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        dim, ids, x = pack(pdf)
+    def search(group: tuple, block: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        if block.empty or asked.empty:
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        (ids, x), (asking, queries) = matrix(block), matrix(asked)
         forest = Forest(x.astype(np.float32), seed)
         forest.fit_budget(x, k, recall, seed)
-        return pd.DataFrame([(dim, int(group[1]), ids, x.tobytes(), pickle.dumps(forest))], columns=["dim", "block", "ids", "matrix", "forest"])
-
-    def bundle(group: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        dim, ids, x = pack(pdf)
-        return pd.DataFrame([(dim, int(pdf["blocks"].iloc[0]), ids, x.tobytes())], columns=["dim", "blocks", "ids", "matrix"])
-
-    dealt = rows.join(F.broadcast(sizes), "dim").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    index = materialize(dealt.groupBy("dim", "block").applyInPandas(build, f"{packed}, forest binary"))
-    part = F.pmod(F.xxhash64("id", F.lit(seed)), F.col("blocks") * BUNDLES).alias("part")
-    bundles = dealt.where("asks").groupBy("dim", part).applyInPandas(bundle, "dim int, blocks int, ids binary, matrix binary")
-    asked = bundles.select(
-        F.col("dim").alias("of"), F.col("ids").alias("asking"), F.col("matrix").alias("queries"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("at")
-    )
-
-    def search(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            for row in part.itertuples():
-                ids, asking = np.frombuffer(row.ids, np.int64), np.frombuffer(row.asking, np.int64)
-                x, queries = (np.frombuffer(m, np.float64).reshape(-1, row.dim) for m in (row.matrix, row.queries))
-                forest = pickle.loads(row.forest)
-                for start in range(0, len(asking), QUERY_ROWS):
-                    yield best(forest.scores(x, queries[start : start + QUERY_ROWS]), asking[start : start + QUERY_ROWS], ids, k)
-
-    met = index.join(asked, (F.col("dim") == F.col("of")) & (F.col("block") == F.col("at")))
-    met = met.repartition("block", F.xxhash64("asking")).select("dim", "ids", "matrix", "forest", "asking", "queries")
-    found = met.mapInPandas(search, "query_id bigint, vec_id bigint, score double")
+        step = max(1, CELLS // len(x))
+        return pd.concat([best(forest.scores(x, queries[i : i + step]), asking[i : i + step], ids, k) for i in range(0, len(asking), step)])
+
+    dealt = rows.join(F.broadcast(sizes), "dim")
+    to_all = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    own = lambda n, salt: F.pmod(F.xxhash64("id", F.lit(salt)), F.col(n)).cast("int")
+    blocks = dealt.select("dim", "id", "v", own("blocks", 0).alias("block"), to_all("parts").alias("part"))
+    asked = dealt.where("asks").select(*(F.col(c).alias(c) for c in ("dim", "id", "v")), own("parts", 1).alias("part"), to_all("blocks").alias("block"))
+    cell = ["dim", "block", "part"]
+    found = blocks.groupBy(*cell).cogroup(asked.groupBy(*cell)).applyInPandas(search, "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def matrix(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Ids in ascending order, each once, and their vectors."""
+    if rows["id"].duplicated().any():
+        rows = rows.assign(bytes=[v.astype(np.float64).tobytes() for v in rows["v"]]).sort_values(["id", "bytes"]).drop_duplicates("id")
+    rows = rows.sort_values("id")
+    return rows["id"].to_numpy(np.int64), np.stack(rows["v"]).astype(np.float64)
+
+
 def best(scores: np.ndarray, asking: np.ndarray, ids: np.ndarray, k: int) -> pd.DataFrame:
-    """The ``k`` best rows of each query but its own, ties to the smaller id."""
-    scores[asking[:, None] == ids] = -np.inf
-    out = []
-    least = np.partition(scores, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
-    for q, own in enumerate(scores):
-        rows = np.flatnonzero((own >= least[q]) & (own > -np.inf))
-        rows = rows[np.lexsort((ids[rows], -own[rows]))][:k]
-        out.append(pd.DataFrame({"query_id": asking[q], "vec_id": ids[rows], "score": own[rows]}))
-    return pd.concat(out)
+    """The ``k`` best rows of each query but its own, ties to the smaller id; ``ids`` ascend."""
+    at = np.searchsorted(ids, asking).clip(max=len(ids) - 1)
+    own = np.flatnonzero(ids[at] == asking)
+    scores[own, at[own]] = -np.inf
+    least = np.partition(scores, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))][:, None]
+    query, row = np.nonzero((scores >= least) & (scores > -np.inf))
+    score = scores[query, row]
+    order = np.lexsort((row, -score, query))
+    query, row, score = query[order], row[order], score[order]
+    kept = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return pd.DataFrame({"query_id": asking[query[kept]], "vec_id": ids[row[kept]], "score": score[kept]})
