@@ -12,16 +12,19 @@ cores and sorted again, until the core is the string itself.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.session import materialize
+from keyflow.session import materialize_and_free
 
 #: Widths of the ranges of starts as shares of the length, from the range before an anchor down to one start.
 WIDTHS = (0.66, 0.34, 0.18, 0)
+#: The first ranges are by far the most; they are sorted in so many parts, one after the other, to take less disk.
+PARTS = 2
 #: A position below this and a digest of the text's own fit one number.
 MOST_BYTES = 1 << 39
 #: Zeros around a text, so that hulls at its ends can be read alike.
@@ -63,10 +66,16 @@ class Text:
         none = np.zeros(width - 1, np.uint32)
         return np.flatnonzero(sliding(np.concatenate([none, least, none]), width, np.maximum) == mixed)
 
-    def ranges(self, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ranges of ``width`` starts that hold a whole string, with the digests of their cores and hulls."""
+    def ranges(self, starts: np.ndarray, width: int, part: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ranges of ``width`` starts that hold a whole string, with the digests of their cores and hulls.
+
+        ``part`` leaves only the cores of that part; equal cores are in the same one.
+        """
         starts = starts[(starts + width > 0) & (starts <= self.n - self.length)]
         core = self.digests(starts + width - 1, self.length - width + 1, 1)
+        if part is not None:
+            own = core % PARTS == part
+            starts, core = starts[own], core[own]
         cut = np.maximum(0, -starts) * 4 * self.length + np.maximum(0, starts + width - 1 + self.length - self.n)
         return starts, core, self.digests(starts, self.length + width - 1, cut)
 
@@ -80,13 +89,13 @@ def sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
     return values
 
 
-def first_ranges(length: int, width: int):
-    """Ranges before the anchors of every text."""
+def first_ranges(length: int, width: int, part: int):
+    """Ranges before the anchors of every text, those of one part."""
 
-    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            texts = ((row.doc, row.tag, Text(row.text, length)) for row in part.itertuples() if len(row.text) >= length)
-            yield from in_frames(((doc, tag, text, text.anchors(width) - width + 1) for doc, tag, text in texts), width)
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            texts = ((row.doc, row.tag, Text(row.text, length)) for row in frame.itertuples() if len(row.text) >= length)
+            yield from in_frames(((doc, tag, text, text.anchors(width) - width + 1) for doc, tag, text in texts), width, part)
 
     return run
 
@@ -104,11 +113,11 @@ def split_ranges(length: int, wide: int, width: int):
     return run
 
 
-def in_frames(items, width: int, most: int = 1 << 18) -> Iterator[pd.DataFrame]:
+def in_frames(items, width: int, part: int | None = None, most: int = 1 << 18) -> Iterator[pd.DataFrame]:
     """Frames of about ``most`` ranges."""
     out, rows = [], 0
     for doc, tag, text, starts in items:
-        starts, core, hull = text.ranges(starts, width)
+        starts, core, hull = text.ranges(starts, width, part)
         out.append((np.full(len(starts), doc), packed(tag, starts, text.length), core, hull))
         rows += len(starts)
         if rows >= most:
@@ -170,7 +179,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text:
     doc = F.col(key).cast("long")
     docs = docs.select(doc.alias("doc_id"), F.coalesce(doc, F.lit(NO_DOC)).alias("doc"), F.crc32(data).bitwiseAND(F.lit((1 << 24) - 1)).alias("tag"), data.alias("text"))
     sizes = widths(length)
-    open_ranges = materialize(judged(docs.select("doc", "tag", "text").mapInPandas(first_ranges(length, sizes[0]), RANGES)))
+    texts = docs.select("doc", "tag", "text")
+    parts = (judged(texts.mapInPandas(first_ranges(length, sizes[0], part), RANGES)) for part in range(PARTS))
+    open_ranges = reduce(DataFrame.union, map(materialize_and_free, parts))
     start = (F.col("at") % MOST_BYTES - length).alias("start")
     tag = F.floor(F.col("at") / MOST_BYTES)
     found = None
@@ -180,8 +191,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text:
         found = spans if found is None else found.union(spans)
         if width:
             of_text = rows.where("NOT repeated").groupBy("doc", "tag").agg(F.collect_list("start").alias("starts"))
-            met = docs.join(of_text, ["doc", "tag"])  # the same columns as below, so that texts are shuffled once
-            open_ranges = judged(met.mapInPandas(split_ranges(length, wide, width), RANGES))
+            met = texts.join(of_text, ["doc", "tag"])
+            open_ranges = materialize_and_free(judged(met.mapInPandas(split_ranges(length, wide, width), RANGES)))
     found = found.groupBy("doc", "tag").agg(F.collect_list(F.struct("start", "end")).alias("found"))
     cut = docs.join(found, ["doc", "tag"], "left").select("doc_id", "text", "found")
     return cut.mapInPandas(cut_out, "doc_id bigint, kept binary, removed array<struct<start: bigint, end: bigint>>")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -62,6 +63,30 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str):
+    """``name`` has ``value`` inside, and what it had before afterwards."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def materialize_and_free(df):
+    """As ``materialize``, and remove the shuffle files of ``df`` at once.
+
+    Spark otherwise keeps them until the driver happens to collect garbage. For
+    jobs of several large steps, so that only one step's files are on disk.
+    """
+    with setting(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        return materialize(df)
+
+
 def materialize(df):
     """Write ``df`` once as Parquet under the shared checkpoint folder and continue from the written table.
 

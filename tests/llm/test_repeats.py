@@ -1,5 +1,6 @@
 """Removal of repeated passages against a direct search; the texts are made up for the test."""
 
+import glob
 import random
 
 import pytest
@@ -55,3 +56,14 @@ def test_equal_to_a_direct_search(spark, seed, length):
 
 def test_no_documents(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_shuffle_files_of_finished_steps_are_freed(spark):
+    def shuffled():
+        folders = [str(f) for f in spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+        return {f for folder in folders for f in glob.glob(f"{folder}/*/shuffle_*.data")}
+
+    before = shuffled()
+    cut = remove_repeats(spark.createDataFrame(passages(5), "doc_id long, text string"))
+    assert shuffled() <= before
+    assert cut.count() == len(passages(5))
