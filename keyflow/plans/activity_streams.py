@@ -29,6 +29,8 @@ from keyflow.streaming.sinks import latest_per_key, read_batches, write_batch
 
 
 ARRIVAL = ["arrival_ts", "arrival_seq"]
+#: Groups of users that share one state of waiting values.
+PAIR_BUCKETS = 2_048
 
 
 def activity_replay_to_table(spark: SparkSession, base_dir: str, slices: int = 0) -> DataFrame:
@@ -271,8 +273,8 @@ def pair_average_processing_ttl(
     def build(stream: DataFrame):
         clock = F.col("arrival_ts") if event_time else F.current_timestamp()
         rows = stream.withColumn("clock", clock).withWatermark("clock", "0 seconds").where("user_id IS NOT NULL AND qty IS NOT NULL")
-        rows = rows.select("user_id", "arrival_ts", "arrival_seq", "qty", "clock", F.unix_micros("clock").alias("clock_us"))
-        pairs = rows.groupBy("user_id").applyInPandasWithState(
+        rows = rows.select("user_id", "arrival_ts", "arrival_seq", "qty", "clock", F.unix_micros("clock").alias("clock_us"), F.pmod(F.xxhash64("user_id"), F.lit(PAIR_BUCKETS)).alias("bucket"))
+        pairs = rows.groupBy("bucket").applyInPandasWithState(
             pair_averages(ttl_seconds * 1_000_000), PAIRS, PAIR_STATE, "append", GroupStateTimeout.EventTimeTimeout
         )
         return pairs.writeStream.format("parquet").option("path", out).outputMode("append")

@@ -54,39 +54,57 @@ def silence_alerts(wait_ms: int):
     return run
 
 
-PAIR_STATE = "seq long, qty long, clock_us long"
+PAIR_STATE = "user_id array<long>, seq array<long>, qty array<long>, clock_us array<long>"
 PAIRS = "user_id long, first_seq long, second_seq long, avg_qty long"
 
 
 def pair_averages(ttl_us: int):
-    """Keyed state function: every two consecutive values of a key give their average, unless the first has waited for ``ttl_us`` by then.
+    """Keyed state function: every two consecutive values of a user give their average, unless the first has waited for ``ttl_us`` by then.
 
-    The state is the waiting value alone. It leaves the store once the watermark,
-    which must be that of the clock in ``clock_us``, shows that it has expired.
+    A key may stand for one user or, as each call has its cost, for a bucket of many.
+    The state is their waiting values alone. They leave the store once the watermark,
+    which must be that of the clock in ``clock_us``, shows that they have expired.
     """
 
     def run(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        waiting = state.get if state.exists and not state.hasTimedOut else None
-        parts = list(rows)
-        values = pd.concat(parts).sort_values(["arrival_ts", "arrival_seq"])[["arrival_seq", "qty", "clock_us"]] if parts else pd.DataFrame()
-        out = []
-        for row in values.itertuples(index=False):
-            if waiting is None or row.clock_us - waiting[2] >= ttl_us:
-                waiting = tuple(map(int, row))
-                continue
-            total = int(waiting[1]) + int(row.qty)
-            out.append((key[0], waiting[0], row.arrival_seq, abs(total) // 2 * (1 if total >= 0 else -1)))
-            waiting = None
-        if waiting is None:
-            state.remove()
+        user, seq, qty, clock = np.array(state.get if state.exists else [[]] * 4, np.int64)
+        parts = [[part[name].to_numpy().astype(np.int64) for name in ("user_id", "arrival_seq", "qty", "clock_us", "arrival_ts")] for part in rows if len(part)]
+        if parts:
+            before = np.full(len(user), np.iinfo(np.int64).min)
+            user, seq, qty, clock, arrival = map(np.concatenate, zip((user, seq, qty, clock, before), *parts))
+            order = np.lexsort((seq, arrival, user))
+            user, seq, qty, clock = user[order], seq[order], qty[order], clock[order]
+            first = first_of_pairs(user, clock, ttl_us)
+            a, b = qty[first], qty[first + 1]
+            half = (a >> 1) + (b >> 1) + (a & b & 1)  # rounded down, without overflow
+            if len(first):
+                average = half + ((half < 0) & ((a ^ b) & 1))
+                yield pd.DataFrame({"user_id": user[first], "first_seq": seq[first], "second_seq": seq[first + 1], "avg_qty": average})
+            waits = np.append(user[1:] != user[:-1], True)  # the last value of each user, if it is in no pair
+            waits[first + 1] = False
+            user, seq, qty, clock = user[waits], seq[waits], qty[waits], clock[waits]
+        expiry = -(-(clock + ttl_us) // 1000)
+        kept = expiry >= state.getCurrentWatermarkMs()
+        if kept.any():
+            state.update(tuple(column[kept].tolist() for column in (user, seq, qty, clock)))
+            state.setTimeoutTimestamp(int(expiry[kept].min()))
         else:
-            state.update(waiting)
-            state.setTimeoutTimestamp(-(-(waiting[2] + ttl_us) // 1000))
-        yield pd.DataFrame(out, columns=["user_id", "first_seq", "second_seq", "avg_qty"])
+            state.remove()
 
     return run
 
 
+def first_of_pairs(user: np.ndarray, clock: np.ndarray, ttl_us: int) -> np.ndarray:
+    """Where each pair begins when every value meets its user's next one, unless it has expired by then.
+
+    Pairs can't reach over an expiry, so within each run of close values every second one begins a pair.
+    """
+    at = np.arange(len(clock))
+    starts = np.append(True, (np.diff(clock) >= ttl_us) | (np.diff(user) != 0))
+    place = at - np.maximum.accumulate(np.where(starts, at, 0))
+    return np.flatnonzero((place[:-1] % 2 == 0) & ~starts[1:])
+
+
 class BoardChanges(StatefulProcessor):
     """Changes of a ranked board as retractions and additions: ``at, is_add, rank, item, score``.
 

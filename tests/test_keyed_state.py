@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -56,3 +58,33 @@ def test_expired_values_leave_the_state(spark):
             values = spark.read.format("statestore").load(f"{folder}/checkpoint")
             kept.append(sorted(r[0] for r in values.select("key.user_id").collect()))
     assert kept == [[1, 2, 3, 4, 5, 6], [7]]
+
+
+def test_pairs_of_several_users_in_one_state():
+    class State:
+        exists = hasTimedOut = False
+        setTimeoutTimestamp = lambda self, at: None
+        getCurrentWatermarkMs = lambda self: 0
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+        def remove(self):
+            self.exists = False
+
+    rng, state, got, want, waiting, seq = np.random.default_rng(2), State(), [], [], {}, 0
+    for batch in range(5):
+        n = 200
+        rows = pd.DataFrame({"user_id": rng.integers(0, 9, n), "arrival_seq": np.arange(seq, seq + n), "qty": rng.integers(-9, 9, n)})
+        rows["clock_us"] = seq * 2 + np.cumsum(rng.integers(0, 3, n))
+        rows["arrival_ts"] = pd.to_datetime(rows["clock_us"], unit="us")
+        seq += n
+        for row in rows.itertuples():
+            old = waiting.pop(row.user_id, None)
+            if old is None or row.clock_us - old.clock_us >= 10:
+                waiting[row.user_id] = row
+            else:
+                want.append((row.user_id, old.arrival_seq, row.arrival_seq, int((old.qty + row.qty) / 2)))
+        for frame in pair_averages(10)((0,), iter([rows[:120].sample(frac=1, random_state=1), rows[120:]]), state):
+            got += list(frame.itertuples(index=False, name=None))
+    assert sorted(got) == sorted(want)
