@@ -18,8 +18,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyflow.operators.joins import checked_broadcast
 from keyflow.operators.ordered import keyed_scan, scan
-from keyflow.session import materialize
+from keyflow.session import materialize, materialize_and_free
 
 MARKS = re.compile(r"^((?:[ \t]*>)*)(.*)$", re.S)
 #: A line that introduces a quotation.
@@ -44,29 +45,39 @@ def line_hash(level: int, said: str) -> int:
     return xxhash.xxh3_64_intdigest(" ".join(said.lower().split()).encode(), level)
 
 
-def parse(text: str | None) -> dict:
-    """A message's own text, and hashes of what it says and what it quotes.
+def passages(lines: list[tuple[int, str]], levels: range) -> dict[int, list[int]]:
+    """What is said at each of the quote ``levels`` that the lines have, as hashes.
 
-    ``said`` and ``quoted`` start with the hash of the whole (0 if there is
-    none), then have one for each line of the upper level. The whole is a text
-    with what it quotes itself; older quotations are often cut and don't count.
-    ``older`` has the same for each deeper level of quotation, nearest first.
+    They start with the hash of the whole, then have one for each line of the
+    level. The whole is a text with what it quotes itself; older quotations are
+    often cut and don't count.
     """
-    lines = quote_levels(text)
-    passages = defaultdict(list)
+    seen = defaultdict(list)
     for level, said in lines:
-        if said.strip():
+        if (level in levels or level - 1 in levels) and said.strip():
             h = line_hash(0, said)
-            passages[level].append((0, h))
-            passages[level - 1].append((1, h))
+            seen[level].append((0, h))
+            seen[level - 1].append((1, h))
 
     def hashes(level: int) -> list[int]:
-        seen = passages.get(level)
-        whole = xxhash.xxh3_64_intdigest(repr(seen).encode(), 1) - (1 << 63) if seen else 0
-        return [whole, *dict.fromkeys(h - (1 << 63) for below, h in seen or () if not below)]
+        whole = xxhash.xxh3_64_intdigest(repr(seen[level]).encode(), 1) - (1 << 63)
+        return [whole, *dict.fromkeys(h - (1 << 63) for below, h in seen[level] if not below)]
+
+    return {level: hashes(level) for level in levels if level in seen}
+
 
+def parse(text: str | None) -> dict:
+    """A message's own text, hashes of what it says and what it quotes, and whether that quotes something in turn."""
+    lines = quote_levels(text)
     own = "\n".join(said for level, said in lines if not level).strip()
-    return {"own": own, "said": hashes(0), "quoted": hashes(1), "older": [hashes(level) for level in sorted(passages) if level > 1]}
+    near = passages(lines, range(2))
+    return {"own": own, "said": near.get(0, [0]), "quoted": near.get(1, [0]), "nested": any(level > 1 and said.strip() for level, said in lines)}
+
+
+def older_passages(text: str | None) -> list[list[int]]:
+    """The hashes of each deeper level of quotation, nearest first."""
+    lines = quote_levels(text)
+    return list(passages(lines, range(2, 1 + max((level for level, _ in lines), default=0))).values())
 
 
 def first_ancestors(parents: DataFrame) -> DataFrame:
@@ -98,19 +109,29 @@ def link_conversations(messages: DataFrame, key: str = "msg_id", sent: str = "se
     the message answered is missing, the nearest one quoted in it is the parent.
     Null texts are empty; messages that quote nothing known start a conversation.
     Rows with a null key can't be named in the result and are left out.
+
+    Quotations of quotations make up most of long conversations, so they are not
+    stored: ``messages`` is read once more for the few whose nearest level is
+    unknown, and must give the same rows again.
     """
+    messages = messages.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(sent).alias("sent"), F.col(text).alias("text"))
 
     def read(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for part in parts:
             for start in range(0, len(part), SLICE):
-                yield pd.DataFrame([parse(t) for t in part.iloc[start : start + SLICE]], columns=["own", "said", "quoted", "older"])
+                yield pd.DataFrame([parse(t) for t in part.iloc[start : start + SLICE]], columns=["own", "said", "quoted", "nested"])
+
+    def read_older(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for part in parts:
+            for start in range(0, len(part), SLICE):
+                yield pd.Series([older_passages(t) for t in part.iloc[start : start + SLICE]], dtype=object)
 
-    parsed = F.pandas_udf(read, "own string, said array<bigint>, quoted array<bigint>, older array<array<bigint>>")(text)
-    rows = materialize(messages.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(sent).alias("sent"), parsed.alias("p")).select("id", "sent", "p.*"))
+    parsed = F.pandas_udf(read, "own string, said array<bigint>, quoted array<bigint>, nested boolean")("text")
+    rows = materialize_and_free(messages.select("id", "sent", parsed.alias("p")).select("id", "sent", "p.*"))
     hashes = lambda of, levels: (
         of.select("id", "sent", F.posexplode(levels).alias("depth", "level")).select("id", "sent", "depth", F.posexplode("level").alias("at", "hash")).where("hash != 0")
     )
-    source = materialize(hashes(rows, F.array("said")).groupBy((F.col("at") == 0).alias("whole"), "hash").agg(F.min(F.struct("sent", "id")).alias("first")))
+    source = materialize_and_free(hashes(rows, F.array("said")).groupBy((F.col("at") == 0).alias("whole"), "hash").agg(F.min(F.struct("sent", "id")).alias("first")))
 
     def parents(quotes: DataFrame) -> DataFrame:
         return (
@@ -122,10 +143,11 @@ def link_conversations(messages: DataFrame, key: str = "msg_id", sent: str = "se
             .select("id", F.col("best.first.id").alias("parent_id"))
         )
 
-    nearest = materialize(parents(hashes(rows, F.array("quoted"))))
-    orphans = rows.where(F.size("older") > 0).join(nearest, "id", "left_anti")
-    votes = materialize(nearest.union(parents(hashes(orphans, "older"))))
+    nearest = materialize_and_free(parents(hashes(rows, F.array("quoted"))))
+    orphans = materialize_and_free(rows.where("nested").select("id").join(nearest, "id", "left_anti"))
+    older = messages.join(checked_broadcast(orphans), "id", "left_semi").select("id", "sent", F.pandas_udf(read_older, "array<array<bigint>>")("text").alias("older"))
+    votes = materialize_and_free(nearest.union(parents(hashes(older, "older"))))
     linked = rows.select("id", "sent", "own").join(votes, "id", "left").join(first_ancestors(votes), "id", "left")
-    linked = materialize(linked.withColumn("conversation_id", F.coalesce("ancestor", "id")))
+    linked = materialize_and_free(linked.withColumn("conversation_id", F.coalesce("ancestor", "id")))
     placed = keyed_scan(linked, ["conversation_id"], ["sent", "id"], [scan("position", "count")])
     return placed.select("conversation_id", "position", F.col("id").alias(key), "parent_id", F.col("own").alias(text))

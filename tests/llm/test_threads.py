@@ -36,6 +36,15 @@ def test_older_quotes_link_when_the_message_answered_is_missing(spark):
     assert got == {0: (0, None), 2: (0, 0), 4: (0, 2)}
 
 
+def test_quotations_of_quotations_are_not_stored(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("keyflow.session.checkpoint_root", lambda _: str(tmp_path))
+    older = lambda i: "\n".join(f">> old line {i} {j}" for j in range(20_000))
+    rows = [(0, 0, "Is it open?")] + [(i, i, f"Answer {i}.\n> Is it open?\n{older(i)}") for i in range(1, 21)]
+    got = link_conversations(spark.createDataFrame(rows, "msg_id long, sent_at long, text string")).collect()
+    assert {r["msg_id"]: r["parent_id"] for r in got} == {0: None} | {i: 0 for i in range(1, 21)}
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet") if f.is_file()) < 500_000
+
+
 def test_empty_table(spark):
     assert link_conversations(spark.createDataFrame([], "msg_id long, sent_at long, text string")).count() == 0
 
